@@ -61,7 +61,7 @@ def _plain(value):
 
 
 def _sort_key(row: tuple) -> list:
-    return [(value is None, round(value, 6) if isinstance(value, float) else value) for value in row]
+    return [(x is None, round(x, 6) if isinstance(x, float) else x) for x in row]
 
 
 def _same(a, b) -> bool:

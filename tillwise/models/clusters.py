@@ -42,7 +42,9 @@ def _nearest(point: Sequence[Column], centres: Sequence[Sequence[float]]) -> Col
     return F.array_position(spread, F.array_min(spread)) - 1
 
 
-def fit_clusters(measures: DataFrame, groups: int = GROUPS, seed: int = DEFAULT_SEED) -> FittedModel:
+def fit_clusters(
+    measures: DataFrame, groups: int = GROUPS, seed: int = DEFAULT_SEED
+) -> FittedModel:
     """Run k-means on stored RFM measures. The tables are the ``scaling`` and the ``centres``."""
     moments = (F.struct(F.lit(axis), F.avg(x), F.stddev_pop(x)) for axis, x in _axes().items())
     buyers, *scaling = measures.agg(F.count("*"), *moments).first()

@@ -43,7 +43,8 @@ class FittedModel:
         regression = None
         if name := parts["regression"]:
             regression = GeneralizedLinearRegressionModel.load(f"{folder.root}/{name}")
-        return cls(regression, {name: folder.read(name) for name in parts["tables"]}, parts["values"])
+        tables = {table: folder.read(table) for table in parts["tables"]}
+        return cls(regression, tables, parts["values"])
 
     def predict(self, rows: DataFrame, features: Sequence[Column]) -> DataFrame:
         """Add the regression's ``prediction``."""
@@ -69,7 +70,8 @@ def fit_regression(
         [([0.0] * len(features), outcome, _PRIOR_WEIGHT) for outcome in (0.0, 1.0)],
         "features array<double>, label double, weight double",
     )
-    training = materialize(prior.union(observed)).withColumn("features", array_to_vector("features"))
+    stored = materialize(prior.coalesce(1).union(observed))
+    training = stored.withColumn("features", array_to_vector("features"))
     return GeneralizedLinearRegression(
         family=family, weightCol="weight", regParam=_RIDGE, tol=1e-3
     ).fit(training)

@@ -18,6 +18,7 @@ from tillwise.functions.money import cents
 from tillwise.model import Shop
 from tillwise.reports import products
 from tillwise.scratch import materialize
+from tillwise.session import run_concurrently
 
 PRICE_RISES = (0.0, 0.025, 0.05, 0.075, 0.1)
 DISCOUNTS = (0.0, 0.05, 0.1, 0.15, 0.2)
@@ -45,16 +46,23 @@ def price_recommendations(
         response = 1 + F.col("unit_response") * (discount - F.col("current_discount"))
         units = F.col("units") * F.greatest(response, F.lit(0.0))
         profit = units * F.pow(new_price / price, -elasticity) * (new_price * (1 - discount) - cost)
-        return F.struct(profit.alias("profit"), new_price.alias("price"), discount.alias("discount"))
+        return F.struct(
+            profit.alias("profit"), new_price.alias("price"), discount.alias("discount")
+        )
 
     rises, offers = (F.lit([float(x) for x in values]) for values in (price_rises, discounts))
     grid = F.transform(rises, lambda rise: F.transform(offers, lambda offer: option(rise, offer)))
-    due = products.high_volume_low_margin_products(shop).select("product_id")
+    gain = F.col("best.profit") - F.col("current.profit")
+    due, responses = run_concurrently(
+        shop.spark,
+        lambda: products.high_volume_low_margin_products(shop),
+        lambda: _discount_responses(shop),
+    )
     return (
-        _discount_responses(shop)
-        .join(due, "product_id")
+        responses.join(due, "product_id", "left_semi")
         .withColumn("current", option(F.lit(0.0), F.col("current_discount")))
-        .withColumn("best", F.array_max(F.array_append(F.flatten(grid), F.col("current"))))
+        .withColumn("best", F.array_max(F.flatten(grid)))
+        .withColumn("best", F.when(gain > 0, F.col("best")).otherwise(F.col("current")))
         .select(
             "product_id",
             "category",
@@ -65,7 +73,7 @@ def price_recommendations(
             F.col("best.discount").alias("recommended_discount"),
             cents("current.profit").alias("current_profit"),
             cents("best.profit").alias("expected_profit"),
-            cents(F.col("best.profit") - F.col("current.profit")).alias("expected_gain"),
+            cents(gain).alias("expected_gain"),
         )
     )
 
@@ -82,10 +90,11 @@ def _discount_responses(shop: Shop) -> DataFrame:
             F.regr_sxx(quantity, discount).alias("spread"),
             (F.regr_sxy(quantity, discount) / F.avg(quantity)).alias("movement"),
         )
-        .join(shop.products.select("product_id", "category", "price", "cost"), "product_id")
+        .join(shop.products.drop("name", "sub_category"), "product_id", "right")
+        .fillna(0, ["units", "current_discount", "spread", "movement"])
     )
     pooled = zero_if_null(F.try_divide(F.sum("movement"), F.sum("spread") + _PRIOR_SPREAD))
-    categories = materialize(fits.groupBy(F.col("category").alias("peers")).agg(pooled.alias("pooled")))
+    categories = materialize(fits.groupBy("category").agg(pooled).toDF("peers", "pooled"))
     blended = F.col("movement") + _PRIOR_SPREAD * F.col("pooled")
     return fits.join(categories, F.col("category").eqNullSafe(F.col("peers"))).withColumn(
         "unit_response", blended / (F.col("spread") + _PRIOR_SPREAD)

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import ColumnOrName, as_column
 
+REPORT = "metric string, predictor string, value double"
+
 _BINS_PER_E_FOLD = 1000
 
 Predictors = Mapping[str, ColumnOrName]

@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import total
 from tillwise.model import Shop
+from tillwise.models import quality
 from tillwise.models.fitted import FittedModel
+from tillwise.operators.frames import stack
 from tillwise.operators.ranking import top_k_per_group, with_position
 from tillwise.reports import sales
 from tillwise.reports.baskets import frequent_pairs
 from tillwise.scratch import materialize, scope
-from tillwise.session import map_concurrently
-from tillwise.sources.tables import TableFolder, Write
+from tillwise.session import run_concurrently
+from tillwise.sources.literals import literal_rows
+from tillwise.sources.tables import TableFolder
 
 LIST_LENGTH = 10
 
@@ -37,19 +40,18 @@ def purchases(shop: Shop) -> DataFrame:
     """Each known product in each completed order of a known customer, once."""
     orders = sales.completed_orders(shop).join(shop.customers.select("customer_id"), "customer_id")
     lines = shop.order_items.join(shop.products.select("product_id"), "product_id")
-    return lines.join(orders, "order_id").select("order_id", *_PAIR).distinct()
+    return lines.join(orders, "order_id").select("order_id", "order_date", *_PAIR).distinct()
 
 
 def fit_recommender(history: DataFrame) -> FittedModel:
     """Learn the ``popularity`` ranking and the ``associations`` from stored ``purchases``."""
     members = history.select("order_id", "product_id").toDF("basket", "item")
-    counts = history.groupBy("product_id").count()
-    steps = (
+    pairs, ranking, baskets = run_concurrently(
+        history.sparkSession,
         lambda: frequent_pairs(members, min_orders=2),
-        lambda: with_position(counts, [F.desc("count"), "product_id"]),
+        lambda: _rank_products(history),
         lambda: members.select("basket").distinct().count() or 1,
     )
-    pairs, ranking, baskets = map_concurrently(history.sparkSession, lambda step: step(), steps)
     by_chance = F.col("orders_a") / baskets * F.col("orders_b")
     # One standard deviation is taken off, so that a lucky meeting or two counts for nothing.
     excess = F.col("pair_orders") - F.sqrt("pair_orders") - by_chance
@@ -57,6 +59,7 @@ def fit_recommender(history: DataFrame) -> FittedModel:
         F.struct(
             F.col(f"product_{given}").alias("product_id"),
             F.col(f"product_{other}").alias("suggestion"),
+            (F.col(f"orders_{other}") / baskets).alias("share"),
             (excess / (F.col(f"orders_{given}") + _PRIOR_BASKETS)).alias("strength"),
         )
         for given, other in ("ab", "ba")
@@ -67,69 +70,84 @@ def fit_recommender(history: DataFrame) -> FittedModel:
     return FittedModel(tables={"popularity": popularity, "associations": strong})
 
 
-def recommend(model: FittedModel, history: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
-    """For each buyer in ``history``, the best-scoring products outside their own purchases."""
-    popularity = model.tables["popularity"]
-    owned = materialize(history.groupBy(*_PAIR).agg(F.count("*").alias("times")))
+def holdings(history: DataFrame) -> DataFrame:
+    """Per buyer and product in ``purchases``: its ``part`` of them, and their ``kinds`` in all."""
+    owned = materialize(history.groupBy(*_PAIR).count())
     buyers = materialize(
-        owned.groupBy("customer_id").agg(F.count("*").alias("kinds"), F.sum("times").alias("all_times"))
+        owned.groupBy("customer_id").agg(F.count("*").alias("kinds"), F.sum("count").alias("total"))
     )
-    # Even if a buyer owns only best sellers, this far down the ranking there are enough others.
-    depth = F.sequence(F.lit(1), F.col("kinds") + length)
-    popular = buyers.select("customer_id", F.explode(depth).alias("position"))
-    pull = _TASTE_WEIGHT * F.col("strength") * F.col("times") / F.col("all_times")
+    part = F.col("count") / F.col("total")
+    return owned.join(buyers, "customer_id").select(*_PAIR, "kinds", part.alias("part"))
+
+
+def recommend(model: FittedModel, owned: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
+    """For each buyer, the best-scoring products outside their ``holdings``."""
     # Pulls are added as decimals, so that ties do not depend on the order of the rows.
-    suggested = (
-        owned.join(buyers, "customer_id")
-        .join(model.tables["associations"], "product_id")
-        .select("customer_id", "suggestion", pull.cast("decimal(10,9)"))
-        .toDF(*_PAIR, "pull")
+    pull = (_TASTE_WEIGHT * F.col("strength") * F.col("part")).cast("decimal(8,7)")
+    suggested = owned.join(model.tables["associations"], "product_id").select(
+        "customer_id", F.col("suggestion").alias("product_id"), "share", pull.alias("pull")
     )
+    popular = _top_of_ranking(owned, model.tables["popularity"], length).select(*_PAIR, "share")
     candidates = (
-        suggested.unionByName(popular.join(popularity, "position").select(*_PAIR), True)
-        .unionByName(owned, allowMissingColumns=True)
+        stack([suggested, popular, owned.select(*_PAIR, "kinds")])
         .groupBy(*_PAIR)
-        .agg(total("pull").alias("pull"), F.count("times").alias("owned"))
+        .agg((F.max("share") + total("pull")).alias("score"), F.count("kinds").alias("owned"))
         .where(F.col("owned") == 0)
-        .join(popularity, "product_id")
-        .select(*_PAIR, (F.col("share") + F.col("pull")).alias("score"))
     )
     best = top_k_per_group(candidates, ["customer_id"], "score", "product_id", length)
     return best.select("customer_id", "position", "product_id", "score")
 
 
+def _rank_products(rows: DataFrame) -> DataFrame:
+    return with_position(rows.groupBy("product_id").count(), [F.desc("count"), "product_id"])
+
+
+def _top_of_ranking(owned: DataFrame, ranking: DataFrame, length: int) -> DataFrame:
+    """For each buyer, enough of the ranking to hold its first ``length`` products new to them.
+
+    The ranking is read in pages of ``length``. Everyone gets the first page, and needs another
+    only after a page on which they own something.
+    """
+    position, page = F.col("position"), F.col("page")
+    within_reach = owned.join(ranking, "product_id").where(position < F.col("kinds") + length)
+    pages = owned.select("customer_id", F.lit(0).alias("page")).union(
+        within_reach.select("customer_id", F.ceil(position / length))
+    )
+    positions = F.explode(F.sequence(page * length + 1, page * length + length))
+    return pages.distinct().withColumn("position", positions).join(ranking, "position")
+
+
 def backtest_recommender(shop: Shop, cutoff: date, output_dir: str) -> DataFrame:
     """Recommend from the purchases before ``cutoff``. Publishes model, lists and quality.
 
     Quality is the number of recommendations bought from ``cutoff`` on, next to that of offering
-    everyone the products with the most buyers.
+    everyone the new products that have the most buyers.
     """
     folder = TableFolder(shop.spark, output_dir)
     with scope(shop.spark):
-        periods = (shop.before(cutoff), shop.between(start=cutoff))
-        history, later = map_concurrently(shop.spark, materialize, map(purchases, periods))
-        lists = materialize(recommend(fit_recommender(history).save(folder), history))
-        hits = {"model": lists.join(later, _PAIR, "left_semi")}
-        hits["popularity"] = _popular_hits(history, later)
-        model_hits, popular_hits = (
-            rows.agg(F.lit("hits"), F.lit(name), F.count("*").cast("double"))
-            for name, rows in hits.items()
+        bought = materialize(purchases(shop))
+        history = bought.where(F.col("order_date") < cutoff)
+        later = bought.where(F.col("order_date") >= cutoff)
+        model, owned = run_concurrently(
+            shop.spark, lambda: fit_recommender(history).save(folder), lambda: holdings(history)
         )
-        report = model_hits.union(popular_hits).toDF("metric", "predictor", "value")
-        folder.publish(Write("recommendations", lists), Write("quality", report))
-    return folder.read("recommendations")
-
-
-def _popular_hits(history: DataFrame, later: DataFrame) -> DataFrame:
-    """The later purchases that were among the buyer's most widely bought new products."""
-    owned = history.select(*_PAIR).distinct()
-    ranking = with_position(owned.groupBy("product_id").count(), [F.desc("count"), "product_id"])
-    depth = F.sequence(F.lit(1), F.count("*") + LIST_LENGTH)
-    offers = (
-        owned.groupBy("customer_id")
-        .agg(F.explode(depth).alias("position"))
-        .join(ranking, "position")
-        .join(owned, _PAIR, "left_anti")
-    )
-    best = top_k_per_group(offers, ["customer_id"], "count", "product_id", LIST_LENGTH)
-    return best.join(later, _PAIR, "left_semi")
+        lists, baseline_hits = run_concurrently(
+            shop.spark,
+            lambda: folder.save("recommendations", recommend(model, owned)),
+            lambda: _hits(_most_bought(owned, later), later),
+        )
+        hits = [("hits", "model", _hits(lists, later)), ("hits", "popularity", baseline_hits)]
+        folder.save("quality", literal_rows(shop.spark, hits, quality.REPORT).coalesce(1))
+    return lists
+
+
+def _most_bought(owned: DataFrame, later: DataFrame) -> DataFrame:
+    """The baseline's lists, for just those buyers who bought again and so can score a hit."""
+    returning = owned.join(later, "customer_id", "left_semi")
+    offers = _top_of_ranking(returning, _rank_products(owned), LIST_LENGTH)
+    new = offers.join(owned, _PAIR, "left_anti")
+    return top_k_per_group(new, ["customer_id"], "count", "product_id", LIST_LENGTH)
+
+
+def _hits(lists: DataFrame, later: DataFrame) -> int:
+    return lists.join(later, _PAIR, "left_semi").count()

@@ -33,7 +33,9 @@ def _lines(shop: Shop) -> DataFrame:
 
 
 def _tally(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(key).agg(F.count("*").alias("cases"), F.count_if("returned").alias("returns"))
+    return rows.groupBy(key).agg(
+        F.count("*").alias("cases"), F.count_if("returned").alias("returns")
+    )
 
 
 def _log_lift(returns: Column, cases: Column, prior: int, base_rate: float) -> Column:

@@ -10,12 +10,12 @@ to do in a bulk basket is cut into blocks that spread over the cluster.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import is_true, zero_if_null
+from tillwise.operators.frames import stack
 from tillwise.operators.ranking import top_k_per_group
 from tillwise.scratch import ScratchTable, materialize
 
@@ -29,8 +29,8 @@ class _Baskets:
     """
 
     def __init__(self, members: DataFrame, scope: Sequence[str], rests: int, bulk_size: int):
-        self._basket = [*scope, "basket"]
-        item = [*scope, "item"]
+        self._basket = ["basket", *scope]
+        item = ["item", *scope]
         sizes = members.groupBy(*self._basket).agg(F.count("*").alias("size"))
         bulk = ScratchTable(sizes.where(F.col("size") > bulk_size), baskets=F.count("*"))
         # An empty limit lets the optimizer drop every step that serves bulk baskets.
@@ -93,7 +93,7 @@ def frequent_itemsets(
         if size == max_size or not pairs.metrics["size"]:
             break
         members = materialize(_longer_stems(meetings, pairs.rows))
-    return reduce(DataFrame.unionByName, found)
+    return stack(found)
 
 
 def _pair_meetings(members: DataFrame, min_baskets: int, bulk_size: int) -> DataFrame:
@@ -114,7 +114,7 @@ def _pair_meetings(members: DataFrame, min_baskets: int, bulk_size: int) -> Data
 
 def _longer_stems(meetings: DataFrame, frequent: DataFrame) -> DataFrame:
     """The baskets of the frequent pairs, with each pair's first item moved into the stem."""
-    pair = ["stem", "a", "b"]
+    pair = ["b", "a", "stem"]
     seen = meetings.join(frequent, pair, "left_semi").select(*pair, "basket")
     unseen = frequent.select(*pair, F.explode("both_rest_in").alias("basket"))
     return seen.unionByName(unseen).select(

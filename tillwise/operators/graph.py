@@ -21,7 +21,7 @@ def connected_components(nodes: DataFrame, key: str, links: DataFrame) -> DataFr
 
     ``links`` has two columns of keys. A node without links is a component alone.
     """
-    members = _contract_to_stars(links.toDF("a", "b"))
+    members = _collapse_to_stars(links.toDF("a", "b"))
     roots = materialize(members.groupBy("parent").agg((F.count("*") + 1).alias("component_size")))
     linked = (
         members.join(roots, "parent")
@@ -39,7 +39,7 @@ def _downwards(a: ColumnOrName, b: ColumnOrName) -> list[Column]:
     return [F.greatest(a, b).alias("child"), F.least(a, b).alias("parent")]
 
 
-def _contract_to_stars(links: DataFrame) -> DataFrame:
+def _collapse_to_stars(links: DataFrame) -> DataFrame:
     """Rewire the graph until each node's only edge leads to the smallest node of its component.
 
     Edges point from the larger key to the smaller. In each step a node's lowest edge jumps on to

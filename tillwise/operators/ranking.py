@@ -58,7 +58,7 @@ def with_position(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
 
 
 def with_running_total(rows: DataFrame, order: Sequence[ColumnOrName], value: str) -> DataFrame:
-    """Add ``position``, the ``running_total`` of a column up to each row and its ``grand_total``."""
+    """Add ``position``, a column's ``running_total`` up to each row, and its ``grand_total``."""
     ranges = _SortedRows(rows, order, value)
     so_far = (
         Window.partitionBy(ranges.range)
@@ -82,29 +82,23 @@ def group_spans(positioned: DataFrame, group: str) -> DataFrame:
     return materialize(spans)
 
 
-def tile_columns(
-    rows: DataFrame, measures: Mapping[str, ColumnOrName], key: str, tiles: int
-) -> dict[str, Column]:
-    """For each numeric measure, an expression equal to ``ntile(tiles)`` over ``(measure, key)``.
+def global_ntile(rows: DataFrame, measure: ColumnOrName, key: str, tiles: int) -> Column:
+    """An expression for ``rows`` that equals ``ntile(tiles)`` over ``(measure, key)``.
 
-    Nulls come first. One distributed sort finds the last row of every tile of every measure. A
-    row's tile then follows from comparing it with those few rows, which needs no join. ``rows``
-    is scanned here and again by the caller, so it should be cheap to read.
+    The measure is a number, and nulls come first. A distributed sort of just these two columns
+    finds the last row of every tile. A row's tile then follows from comparing it with those few
+    rows, which needs no join. ``rows`` is scanned here and again by the caller, so it should be
+    cheap to read.
     """
-    values = [as_column(measure) for measure in measures.values()]
-    stacked = rows.select(F.posexplode(F.array(*values)).alias("measure", "value"), key)
-    ranges = _SortedRows(stacked, ["measure", "value", key])
-    size = ranges.overall("size") // len(values)
-    ends = [index * size + end for index in range(len(values)) for end in _tile_ends(size, tiles)]
-    last_rows = ranges.rows.where(ranges.position().isin(ends)).collect()
+    value = as_column(measure)
+    # Most comparisons are settled by the double, which is far cheaper than a wide decimal.
+    order = [F.col("value").cast("double"), "value", key]
+    ranges = _SortedRows(rows.select(value.alias("value"), key), order)
+    ends = _tile_ends(ranges.overall("size"), tiles)
+    last_rows = ranges.rows.where(ranges.position().isin(*ends)).collect()
     last_rows.sort(key=lambda row: row[_ROW_ID])
-
-    def tile(index: int) -> Column:
-        limits = (row for row in last_rows if row["measure"] == index)
-        within = (_up_to(values[index], F.col(key), row["value"], row[key]) for row in limits)
-        return first_match(zip(within, range(1, tiles)), default=tiles).cast("long")
-
-    return {name: tile(index) for index, name in enumerate(measures)}
+    within = (_up_to(value, F.col(key), row["value"], row[key]) for row in last_rows)
+    return first_match(zip(within, range(1, tiles)), default=tiles).cast("long")
 
 
 def _tile_ends(size: int, tiles: int) -> Iterable[int]:

@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import ColumnOrName, first_match, is_true
 from tillwise.operators.ranking import group_spans, with_position
-from tillwise.scratch import materialize
+from tillwise.scratch import ScratchTable
 
 DEFAULT_SEED = 42
 
-_BUCKETS = 2**14
+# A weighted draw picks among 2**14 buckets, and among 2**8 parts of a bucket while it is too big.
+MAX_BUCKET_ROWS = 20_000
+_FIRST_BUCKET_BITS = 14
+_FURTHER_BUCKET_BITS = 8
+
 _MANTISSA_BITS = 53
 
 
@@ -31,7 +35,7 @@ def uniform(seed: int, purpose: str, *keys: ColumnOrName) -> Column:
 
 
 def weighted_choice(key: ColumnOrName, weights: Mapping[object, float], seed: int) -> Column:
-    """One of the values of ``weights`` for each key, with probability proportional to its weight."""
+    """For each key one of the values in ``weights``, drawn in proportion to its weight."""
     if any(weight < 0 for weight in weights.values()) or not any(weights.values()):
         raise ValueError("Weights must not be negative, and one must be positive")
     *leading, last = [value for value, weight in weights.items() if weight]
@@ -53,19 +57,25 @@ def random_flag(
 def weighted_sample(rows: DataFrame, key: str, weight: Column, draws: int, seed: int) -> DataFrame:
     """Draw rows with replacement, each with probability proportional to its positive weight.
 
-    Returns ``draw_no``, the key and the ``weight``. Rows are hashed into a fixed number of
-    buckets. A draw first picks a bucket by its total weight and then a row inside it, so only
-    the buckets that were hit are shuffled and nothing is sorted as a whole.
+    Returns ``draw_no``, the unique key and the ``weight``. Rows are hashed into buckets, and a
+    draw picks a bucket by its total weight, then a part of that bucket, until the part is small.
+    Only the rows of the parts that were hit are shuffled, however large the input is.
     """
-    candidates = rows.select(
-        key, weight.alias("weight"), F.pmod(_hash(seed, "bucket", key), _BUCKETS).alias("bucket")
-    ).where(F.col("weight") > 0)
-    buckets = candidates.groupBy("bucket").agg(F.sum("weight").alias("weight"))
-    numbers = rows.sparkSession.range(1, draws + 1).toDF("draw_no")
-    placed = materialize(_draw(buckets, "bucket", numbers, [], seed).drop("weight"))
-    # There are at most _BUCKETS of these, whatever the size of the input.
-    hit = F.broadcast(placed.select("bucket").distinct())
-    return _draw(candidates.join(hit, "bucket", "left_semi"), key, placed, ["bucket"], seed)
+    hashed = _hash(seed, "bucket", key)
+    candidates = rows.select(key, weight.alias("weight")).where(F.col("weight") > 0)
+    placed, within = rows.sparkSession.range(1, draws + 1).toDF("draw_no"), []
+    for bits in range(_FIRST_BUCKET_BITS, 64, _FURTHER_BUCKET_BITS):
+        bucket = f"bucket_{bits}"
+        candidates = candidates.withColumn(bucket, F.shiftrightunsigned(hashed, 64 - bits))
+        buckets = candidates.groupBy(*within, bucket).agg(
+            F.sum("weight").alias("weight"), F.count("*").alias("size")
+        )
+        picked = ScratchTable(_draw(buckets, bucket, placed, within, seed), largest=F.max("size"))
+        placed, within = picked.rows, [bucket]
+        candidates = candidates.join(placed, bucket, "left_semi")
+        if (picked.metrics["largest"] or 0) <= MAX_BUCKET_ROWS:
+            break
+    return _draw(candidates, key, placed, within, seed).select("draw_no", key, "weight")
 
 
 def _draw(
@@ -77,7 +87,7 @@ def _draw(
     starts = options.select(
         *within,
         (before.cast("double") / F.sum("weight").over(group).cast("double")).alias("point"),
-        F.struct(key, "weight").alias("option"),
+        F.struct("*").alias("option"),
     )
     points = draws.select(*within, uniform(seed, key, "draw_no").alias("point"), "draw_no")
     leftwards = group.orderBy("point", "draw_no", "option").rowsBetween(

@@ -3,7 +3,6 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +10,9 @@ from pyspark.sql import functions as F
 from tillwise import scratch
 from tillwise.functions.columns import total
 from tillwise.model import Shop
+from tillwise.operators.frames import stack
 from tillwise.reports import buyers, cohorts, products, revenue, rfm, sales
-from tillwise.session import map_concurrently
+from tillwise.session import run_concurrently
 from tillwise.sources.store import read_shop
 from tillwise.sources.tables import TableFolder, Write
 
@@ -72,12 +72,12 @@ def _cached(*shared: DataFrame) -> Iterator[None]:
 
 
 def _build_reports(shop: Shop, as_of: date | None) -> dict[str, DataFrame]:
-    reused = (
+    monthly, retention, segments = run_concurrently(
+        shop.spark,
         lambda: scratch.materialize(revenue.monthly_revenue_growth(shop)),
         lambda: scratch.materialize(cohorts.cohort_retention(shop)),
         lambda: rfm.rfm_segments(shop, as_of),
     )
-    monthly, retention, segments = map_concurrently(shop.spark, lambda build: build(), reused)
     return {
         "revenue_by_category": revenue.revenue_by_category(shop),
         "revenue_by_region": revenue.revenue_by_region(shop),
@@ -118,4 +118,4 @@ def key_findings(reports: TableFolder) -> DataFrame:
         finding("repeat_rate", "repeat_purchase_rate", F.max("repeat_purchase_rate_pct")),
         *(leader(name, *source) for name, source in _LEADERS.items()),
     ]
-    return reduce(DataFrame.unionByName, findings)
+    return stack(findings)

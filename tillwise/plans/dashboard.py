@@ -3,13 +3,15 @@
 import hashlib
 import time
 from datetime import timedelta
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.operators.frames import stack
 from tillwise.reports import slices
 from tillwise.reports.slices import SalesFilter
+from tillwise.scratch import materialize
+from tillwise.session import run_concurrently
 from tillwise.sources.store import read_shop
 from tillwise.sources.tables import TableFolder, Write
 
@@ -43,7 +45,7 @@ def refresh_dashboard(
     """Publish the panels and ``filter_options`` for a selection, unless they are still fresh.
 
     Every selection has its own folder under ``output_dir``, which is returned. A bound or list
-    that the selection leaves open takes in all that the data offers.
+    that it leaves open is taken from the data, as the table ``selection`` records.
     """
     key = hashlib.sha256(repr((store_dir, selection)).encode()).hexdigest()[:24]
     panels = TableFolder(spark, f"{output_dir}/selection-{key}")
@@ -52,16 +54,21 @@ def refresh_dashboard(
         return panels
     shop = read_shop(spark, store_dir)
     with slices.cached_slice(shop, selection) as lines:
+        options, segments = run_concurrently(
+            spark,
+            lambda: materialize(slices.filter_options(shop)),
+            lambda: slices.slice_rfm_distribution(lines),
+        )
         panels.publish(
-            Write("filter_options", slices.filter_options(shop)),
+            Write("filter_options", options),
+            Write("selection", slices.chosen_options(options, selection)),
             Write("kpi", slices.slice_kpis(lines)),
             Write("month", slices.slice_monthly_trend(lines)),
             Write("product", slices.slice_top_products(lines, shop)),
             Write("region", slices.slice_revenue_by_region(lines)),
             Write("category", slices.slice_revenue_by_category(lines)),
-            Write("rfm", slices.slice_rfm_distribution(lines)),
+            Write("rfm", segments),
             refreshed_at=now,
-            selection=repr(selection),
         )
     return panels
 
@@ -77,6 +84,5 @@ def panel_rows(panels: TableFolder) -> DataFrame:
             *(measure for measure in _MEASURES if measure in rows.columns),
         )
 
-    union = partial(DataFrame.unionByName, allowMissingColumns=True)
-    stacked = reduce(union, (rows_of(panel, item) for panel, item in _PANEL_ITEMS.items()))
+    stacked = stack(rows_of(panel, item) for panel, item in _PANEL_ITEMS.items())
     return stacked.select("panel", "item", *_MEASURES)

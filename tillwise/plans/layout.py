@@ -1,12 +1,14 @@
 """File layouts that do for Parquet what indexes on dates and foreign keys do for a database."""
 
 from collections.abc import Collection
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import year_month
 from tillwise.model import ORDER_MONTH, SCHEMAS, Shop
+from tillwise.operators.frames import stack
 from tillwise.sources.store import read_shop
 from tillwise.sources.tables import TableFolder, Write
 
@@ -37,7 +39,9 @@ def clustered_write(table: str, rows: DataFrame, months: Collection | None = Non
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
     )
-    return Write(table, arranged, partition_by=ORDER_MONTH, partitions=months, options=_ORDER_LOOKUP)
+    return Write(
+        table, arranged, partition_by=ORDER_MONTH, partitions=months, options=_ORDER_LOOKUP
+    )
 
 
 def write_clustered(shop: Shop, store_dir: str) -> Shop:
@@ -60,6 +64,22 @@ def write_clustered(shop: Shop, store_dir: str) -> Shop:
     return read_shop(shop.spark, store_dir)
 
 
+def write_bucketed(shop: Shop, folder: str, prefix: str, buckets: int) -> Shop:
+    """Create the catalog tables ``<prefix>orders`` and ``<prefix>order_items`` under a folder.
+
+    Both are bucketed and sorted by order id. Reports on the returned shop join them, and add up
+    each order's lines, without the shuffle that is otherwise their main cost.
+    """
+
+    def bucketed(table: str, rows: DataFrame) -> DataFrame:
+        writer = rows.repartition(buckets, "order_id").write.bucketBy(buckets, "order_id")
+        writer.sortBy("order_id").saveAsTable(prefix + table, "parquet", path=f"{folder}/{table}")
+        return shop.spark.table(prefix + table)
+
+    tables = shop.declared().tables()
+    return replace(shop, **{table: bucketed(table, tables[table]) for table in _SORT_KEYS})
+
+
 def month_contents(clustered: Shop) -> DataFrame:
     """What each month of a clustered store holds: orders, customers, lines and products."""
 
@@ -68,8 +88,7 @@ def month_contents(clustered: Shop) -> DataFrame:
             F.count("*").alias(name), F.count_distinct(key).alias(keys_name)
         )
 
-    both = count(clustered.orders, "orders", "customer_id", "customers").unionByName(
-        count(clustered.order_items, "lines", "product_id", "products"), allowMissingColumns=True
-    )
+    orders = count(clustered.orders, "orders", "customer_id", "customers")
+    both = stack([orders, count(clustered.order_items, "lines", "product_id", "products")])
     sums = (F.sum(name).alias(name) for name in both.columns[1:])
     return both.groupBy(ORDER_MONTH).agg(*sums).fillna(0)

@@ -8,7 +8,6 @@ away, the ``header_faults`` and the ``record_counts``.
 """
 
 import logging
-from functools import reduce
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from tillwise import scratch
 from tillwise.functions.columns import total
 from tillwise.model import ORDER_MONTH, SCHEMAS, Shop
+from tillwise.operators.frames import stack
 from tillwise.reports import quality
 from tillwise.sources import csv_records
 from tillwise.sources.csv_files import read_checked_lines
@@ -50,7 +50,7 @@ def load_csv_export(
         if strict:
             _refuse_any(records.where(F.col("reason") == csv_records.REPEATED_KEY))
         _publish_records(store, lines, records, append=False, notes=notes)
-    loaded = reduce(DataFrame.unionByName, (_control_figures(store, name) for name in SCHEMAS))
+    loaded = stack(_control_figures(store, name) for name in SCHEMAS)
     return (
         loaded.join(store.read("record_counts"), "table_name", "left")
         .fillna(0, ["records", "rejected"])
@@ -71,18 +71,19 @@ def append_csv_export(spark: SparkSession, source_dir: str, store_dir: str) -> D
         records = csv_records.reject_repeats(csv_records.records_of(lines))
         records = csv_records.reject_taken(records, quality.stored_keys(before))
         _publish_records(store, lines, records, append=True, notes={})
-    after = quality.table_row_counts(read_shop(spark, store_dir))
+    counts = (
+        quality.table_row_counts(before).toDF("table_name", "rows_before"),
+        quality.table_row_counts(read_shop(spark, store_dir)).toDF("table_name", "rows_after"),
+        store.read("record_counts"),
+    )
     return (
-        quality.table_row_counts(before)
-        .withColumnRenamed("row_count", "rows_before")
-        .unionByName(store.read("record_counts"), allowMissingColumns=True)
-        .unionByName(after, allowMissingColumns=True)
+        stack(counts)
         .groupBy("table_name")
         .agg(
             total("rows_before").alias("rows_before"),
             total(F.col("records") - F.col("rejected")).alias("appended"),
             total("refused").alias("refused"),
-            total("row_count").alias("rows_after"),
+            total("rows_after").alias("rows_after"),
         )
     )
 

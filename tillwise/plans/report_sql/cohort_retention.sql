@@ -16,7 +16,8 @@ activity AS (
 sized AS (
   SELECT
     *,
-    max(if(period_number = 0, active_customers, NULL)) OVER (PARTITION BY cohort_month) AS cohort_size
+    max(if(period_number = 0, active_customers, NULL)) OVER (PARTITION BY cohort_month)
+      AS cohort_size
   FROM activity
   WHERE period_number BETWEEN 0 AND 11
 )

@@ -1,8 +1,9 @@
 -- Every known buyer scored by quartiles of recency (as of :as_of), frequency and spend.
 --
 -- NTILE over all buyers would sort them in one task. Here buyers fall into small blocks, by value
--- and by the start of their id. A buyer's position is the number with lower values, plus the
--- number in earlier blocks of the same value, plus their place within the block.
+-- and by the start of their id, and blocks into a bounded number of bands of similar values.
+-- A buyer's position is the number in lower bands, plus the number in earlier blocks of the same
+-- band, plus their place within the block.
 WITH order_values AS (
   SELECT order_id, sum(quantity * unit_price * (1 - discount)) AS value
   FROM order_items
@@ -24,20 +25,26 @@ entries AS (
   FROM buyers LEFT SEMI JOIN customers USING (customer_id)
 ),
 blocks AS (
-  SELECT measure, value, block, count(*) AS size FROM entries GROUP BY ALL
+  SELECT
+    measure, value, block,
+    floor(sign(value) * log1p(abs(value)) * 1000) AS band,
+    count(*) AS size
+  FROM entries
+  GROUP BY measure, value, block
 ),
-value_starts AS (
+band_starts AS (
   SELECT
-    measure, value,
-    sum(size) OVER (PARTITION BY measure ORDER BY value NULLS FIRST) - size AS below,
+    measure, band,
+    sum(size) OVER (PARTITION BY measure ORDER BY band NULLS FIRST) - size AS below,
     sum(size) OVER (PARTITION BY measure) AS n
-  FROM (SELECT measure, value, sum(size) AS size FROM blocks GROUP BY ALL)
+  FROM (SELECT measure, band, sum(size) AS size FROM blocks GROUP BY ALL)
 ),
 block_starts AS (
   SELECT
-    b.measure, b.value, b.block, v.n,
-    v.below + sum(b.size) OVER (PARTITION BY b.measure, b.value ORDER BY b.block) - b.size AS below
-  FROM blocks b JOIN value_starts v ON v.measure = b.measure AND v.value <=> b.value
+    b.measure, b.value, b.block, s.n,
+    s.below - b.size
+      + sum(b.size) OVER (PARTITION BY b.measure, b.band ORDER BY b.value, b.block) AS below
+  FROM blocks b JOIN band_starts s ON s.measure = b.measure AND s.band <=> b.band
 ),
 positions AS (
   SELECT

@@ -2,7 +2,6 @@
 
 import re
 from collections.abc import Mapping
-from functools import reduce
 from pathlib import Path
 
 from pyspark.errors import PySparkException
@@ -10,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import total
+from tillwise.operators.frames import stack
 from tillwise.session import fork
 from tillwise.sources.files import Location
 from tillwise.sources.store import read_shop
@@ -30,7 +30,10 @@ CONTROL_COLUMNS = {
     "repeat_purchase_rate": "repeat_customers",
 }
 
-_FINAL_SEMICOLON = re.compile(r";\s*(?:--[^\n]*\n\s*)*\Z")
+# Quoted text and comments are matched, and kept, so that a semicolon inside them is not.
+_QUOTED = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
+_COMMENT = r"--[^\n]*|/\*.*?\*/"
+_FINAL_SEMICOLON = re.compile(rf"({_QUOTED}|{_COMMENT})|;(?=(?:\s|{_COMMENT})*+\Z)", re.DOTALL)
 
 
 class ReportError(RuntimeError):
@@ -51,9 +54,9 @@ class SqlConsole:
 
     def query(self, statement: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
         """The rows of one query. ``:name`` markers take their values from ``parameters``."""
+        bare = _FINAL_SEMICOLON.sub(r"\1", statement)
         # Only a query parses between parentheses, so a command fails before it can run.
-        enclosed = f"({_FINAL_SEMICOLON.sub('', statement)}\n)"
-        return self._session.sql(enclosed, args=dict(parameters or {}))
+        return self._session.sql(f"({bare}\n)", args=dict(parameters or {}))
 
 
 def run_sql_reports(
@@ -75,9 +78,10 @@ def run_sql_reports(
     for file_name in file_names:
         statement = Location(spark, f"{sql_dir}/{file_name}").read_text()
         try:
-            writes.append(Write(file_name.removesuffix(".sql"), console.query(statement, parameters)))
+            rows = console.query(statement, parameters)
         except PySparkException as error:
             raise ReportError(file_name, error) from error
+        writes.append(Write(file_name.removesuffix(".sql"), rows))
     results = TableFolder(spark, output_dir)
     try:
         results.publish(*writes)
@@ -88,7 +92,7 @@ def run_sql_reports(
 
 def control_totals(results: TableFolder, columns: Mapping[str, str] = CONTROL_COLUMNS) -> DataFrame:
     """Per written report, its rows and the sum of one column, to compare runs by."""
-    totals = (
+    return stack(
         results.read(report).agg(
             F.lit(report).alias("report"),
             F.count("*").alias("row_count"),
@@ -96,4 +100,3 @@ def control_totals(results: TableFolder, columns: Mapping[str, str] = CONTROL_CO
         )
         for report, column in columns.items()
     )
-    return reduce(DataFrame.unionByName, totals)

@@ -73,6 +73,7 @@ def merged_orders(spark: SparkSession, store_dir: str) -> DataFrame:
         F.count("*").alias("line_count"), F.sum("quantity").alias("units")
     )
     inserted = F.col("inserted")
+    change = F.when(inserted, "inserted").when(~inserted, "updated").otherwise("kept")
     return (
         shop.orders.join(contents, "order_id", "left")
         .join(applied, "order_id", "left")
@@ -80,7 +81,7 @@ def merged_orders(spark: SparkSession, store_dir: str) -> DataFrame:
             *shop.orders.columns,
             zero_if_null("line_count").alias("line_count"),
             zero_if_null("units").alias("units"),
-            F.when(inserted, "inserted").when(~inserted, "updated").otherwise("kept").alias("change"),
+            change.alias("change"),
         )
     )
 
@@ -138,7 +139,8 @@ def _if_completed(value: Column) -> Column:
 
 def _order_values(orders: DataFrame, items: DataFrame) -> DataFrame:
     totals = items.groupBy("order_id").agg(F.sum(line_revenue()).alias("value"))
-    return orders.join(totals, "order_id", "left").select("order_date", _if_completed(F.col("value")))
+    valued = orders.join(totals, "order_id", "left")
+    return valued.select("order_date", _if_completed(F.col("value")))
 
 
 def _monthly_revenue(order_values: DataFrame) -> DataFrame:

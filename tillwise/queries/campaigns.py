@@ -8,6 +8,7 @@ from tillwise.functions.money import as_doubles
 from tillwise.operators.sampling import DEFAULT_SEED
 from tillwise.queries import settings
 from tillwise.reports import campaigns, estimates
+from tillwise.scratch import materialize
 from tillwise.sources.csv_files import csv_write
 from tillwise.sources.store import read_shop
 from tillwise.sources.tables import TableFolder, Write
@@ -18,9 +19,9 @@ def win_back_audience(
 ) -> DataFrame:
     """Write the mailing list of lapsing buyers as CSV, one folder per segment."""
     folder = TableFolder(spark, settings.output_folder(spark, output_dir))
-    audience = campaigns.win_back_audience(read_shop(spark, store_dir), as_of)
+    audience = materialize(campaigns.win_back_audience(read_shop(spark, store_dir), as_of))
     folder.publish(csv_write("win_back_audience", audience, partition_by="rfm_segment"))
-    return as_doubles(folder.read("win_back_audience"))
+    return as_doubles(audience)
 
 
 def follow_up_schedule(spark: SparkSession, store_dir: str) -> DataFrame:

@@ -62,6 +62,12 @@ def rfm_segment_summary(
     return as_doubles(rfm.rfm_segment_summary(segments))
 
 
+def rfm_label(spark: SparkSession, store_dir: str, as_of: date = settings.AS_OF) -> DataFrame:
+    """Each combination of RFM scores with its segment label, buyers and spend."""
+    segments = rfm.score_buyers(rfm.rfm_measures(read_shop(spark, store_dir), as_of))
+    return as_doubles(rfm.rfm_score_grid(segments))
+
+
 def rfm_segment_migration(spark: SparkSession, store_dir: str) -> DataFrame:
     """How buyers moved between RFM segments over the last half year."""
     shop = read_shop(spark, store_dir)

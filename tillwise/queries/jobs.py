@@ -47,12 +47,18 @@ def append_csv_export(
         return load.append_csv_export(spark, source_dir, output_dir)
 
 
+def load_tables(spark: SparkSession, store_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Copy the store after checking its columns and primary keys, and count the copied rows."""
+    return load.load_tables(read_shop(spark, store_dir), settings.output_folder(spark, output_dir))
+
+
 def export_tables_csv(
     spark: SparkSession, store_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the four tables as CSV and profile every column as read back."""
     output_dir = settings.output_folder(spark, output_dir)
-    return quality.column_profile(exports.export_tables_csv(read_shop(spark, store_dir), output_dir))
+    read_back = exports.export_tables_csv(read_shop(spark, store_dir), output_dir)
+    return quality.column_profile(read_back)
 
 
 def write_clustered_tables(

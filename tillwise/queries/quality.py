@@ -32,6 +32,16 @@ def table_row_counts(spark: SparkSession, store_dir: str) -> DataFrame:
     return quality.table_row_counts(read_shop(spark, store_dir))
 
 
+def preview(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The first five rows of each stored table, cell by cell."""
+    return quality.previews(read_shop(spark, store_dir))
+
+
+def value_counts(spark: SparkSession, store_dir: str) -> DataFrame:
+    """How often each region, tier, category and status occurs, to spot misspelt ones."""
+    return quality.value_counts(read_shop(spark, store_dir))
+
+
 def null_violations(spark: SparkSession, store_dir: str) -> DataFrame:
     """The nulls in each column, which a strict schema would forbid."""
     return quality.null_violations(read_shop(spark, store_dir))

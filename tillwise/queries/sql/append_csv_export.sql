@@ -1,6 +1,7 @@
 WITH accepted AS (
   SELECT r.table_name, key IS NOT NULL AS taken
-  FROM {{judged_records}} r LEFT JOIN {{stored_keys}} s ON s.table_name = r.table_name AND key = f[1]
+  FROM {{judged_records}} r
+  LEFT JOIN {{stored_keys}} s ON s.table_name = r.table_name AND key = f[1]
   WHERE reason IS NULL
 )
 SELECT table_name, row_count AS rows_before, count(*) FILTER (NOT taken) AS appended,

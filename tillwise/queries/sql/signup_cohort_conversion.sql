@@ -3,7 +3,8 @@ WITH cohorts AS (
   FROM shop_customers GROUP BY ALL
 ),
 grid AS (
-  SELECT *, strftime(start, '%Y-%m') AS cohort_month, unnest(range(12)) AS period_number FROM cohorts
+  SELECT *, strftime(start, '%Y-%m') AS cohort_month, unnest(range(12)) AS period_number
+  FROM cohorts
 )
 SELECT g.cohort_month, g.period_number, signups,
        count(DISTINCT customer_id) FILTER (a.period_number = g.period_number) AS active_customers,

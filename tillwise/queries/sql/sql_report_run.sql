@@ -1,7 +1,8 @@
 WITH controls(report, figures) AS (
   SELECT 'monthly_revenue_growth', list(monthly_revenue) FROM {{monthly_revenue_growth}}
   UNION ALL SELECT 'top_products_by_revenue', list(total_revenue) FROM {{top_products_by_revenue}}
-  UNION ALL SELECT 'top_products_by_margin', list(total_gross_profit) FROM {{top_products_by_margin}}
+  UNION ALL SELECT 'top_products_by_margin', list(total_gross_profit)
+            FROM {{top_products_by_margin}}
   UNION ALL SELECT 'revenue_by_region', list(total_revenue) FROM {{revenue_by_region}}
   UNION ALL SELECT 'revenue_by_category', list(total_revenue) FROM {{revenue_by_category}}
   UNION ALL SELECT 'rfm_segments', list(monetary) FROM {{rfm_segments}}

@@ -89,7 +89,8 @@ def approx_best_sellers(shop: Shop, min_share: float = 0.005) -> DataFrame:
         .agg(F.count("*").alias("month_lines"), frequent.alias("frequent"))
         .select("month", "month_lines", F.inline("frequent").alias("product_id", "approx_lines"))
         .where(F.col("approx_lines") >= threshold * F.col("month_lines"))
-        .select(year_month("month").alias("year_month"), "product_id", "month_lines", "approx_lines")
+        .withColumn("year_month", year_month("month"))
+        .select("year_month", "product_id", "month_lines", "approx_lines")
     )
 
 
@@ -126,7 +127,7 @@ def sampled_revenue_estimate(shop: Shop, rate: float = 0.1, seed: int = DEFAULT_
     These are the Horvitz-Thompson estimates. The draw depends on the order id alone, so it is
     made on the items as they are scanned, and only the sampled ones are shuffled.
     """
-    drawn = random_flag("order_id", rate, seed)
+    drawn, value = random_flag("order_id", rate, seed), F.col("value")
     orders = sales.dated(sales.completed_orders(shop))
     counts = orders.groupBy(_month()).agg(
         F.count("*").alias("orders"), F.count_if(drawn).alias("sampled_orders")
@@ -138,7 +139,7 @@ def sampled_revenue_estimate(shop: Shop, rate: float = 0.1, seed: int = DEFAULT_
         .agg(F.sum(line_revenue()).alias("value"))
         .join(orders.where(drawn), "order_id")
         .groupBy(_month())
-        .agg(F.sum("value").alias("values"), F.sum(F.col("value") * F.col("value")).alias("squares"))
+        .agg(F.sum(value).alias("values"), F.sum(value * value).alias("squares"))
     )
     return counts.join(sums, "month", "left").select(
         year_month("month").alias("year_month"),

@@ -5,7 +5,6 @@ Events may arrive late, out of order and more than once. An order's events are o
 """
 
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from tillwise.functions.columns import is_true, zero_if_null
 from tillwise.functions.dates import shift_time
 from tillwise.functions.money import EXACT, cents, line_revenue
 from tillwise.model import SCHEMAS
+from tillwise.operators.frames import stack
 from tillwise.operators.ranking import group_spans, with_position
 from tillwise.scratch import ScratchTable
 
@@ -93,7 +93,7 @@ def order_status_history(
     else:
         parts = [_periods_by_window(events)]
     columns = ("order_id", "step_no", "status", F.col("event_time").alias("valid_from"), "valid_to")
-    return reduce(DataFrame.unionByName, (part.select(*columns) for part in parts))
+    return stack(part.select(*columns) for part in parts)
 
 
 def _periods_by_window(events: DataFrame) -> DataFrame:
@@ -118,5 +118,7 @@ def _periods_by_position(events: DataFrame) -> DataFrame:
     steps = starts.join(group_spans(starts, "order_id"), "order_id").withColumn(
         "step_no", position - F.col("first_position") + 1
     )
-    ends = steps.select("order_id", step_no - 1, "event_time").toDF("order_id", "step_no", "valid_to")
+    ends = steps.select(
+        "order_id", (step_no - 1).alias("step_no"), F.col("event_time").alias("valid_to")
+    )
     return steps.join(ends, ["order_id", "step_no"], "left")

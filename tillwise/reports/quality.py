@@ -1,7 +1,6 @@
 """Checks of a loaded store: what constraints would have refused, and what distorts reports."""
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,17 +9,30 @@ from tillwise.functions.columns import total
 from tillwise.functions.dates import month_start, year_month
 from tillwise.functions.money import cents, line_revenue
 from tillwise.model import FOREIGN_KEYS, SCHEMAS, STATUSES, Shop, primary_key
+from tillwise.operators.frames import stack
 from tillwise.reports import sales
 from tillwise.sources.literals import literal_rows
 
+# The columns that hold a value from a short list.
+LABEL_COLUMNS = {
+    "customers": ("region", "segment"),
+    "products": ("category", "sub_category"),
+    "orders": ("status",),
+}
 
-def _stack(parts: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)
+
+def _cells(
+    rows: DataFrame, table: str, columns: Iterable[str], key: str | None = None
+) -> DataFrame:
+    """Some columns turned into rows of ``column_name`` and ``value``, with the key if asked."""
+    ids = [F.lit(table).alias("table_name"), *([F.col(key).alias("record_key")] if key else [])]
+    values = [F.col(name).cast("string").alias(name) for name in columns]
+    return rows.unpivot(ids, values, "column_name", "value")
 
 
 def table_row_counts(shop: Shop) -> DataFrame:
     """The number of rows in each of the four tables."""
-    return _stack(
+    return stack(
         rows.agg(F.lit(table).alias("table_name"), F.count("*").alias("row_count"))
         for table, rows in shop.tables().items()
     )
@@ -31,9 +43,28 @@ def preview(shop: Shop, table: str, size: int = 5) -> DataFrame:
     return shop.tables()[table].orderBy(primary_key(table)).limit(size)
 
 
+def previews(shop: Shop, size: int = 5) -> DataFrame:
+    """The ``preview`` of all four tables in one, with a row per cell and values as text."""
+    return stack(
+        _cells(preview(shop, table, size), table, schema.names, primary_key(table))
+        for table, schema in SCHEMAS.items()
+    )
+
+
+def value_counts(shop: Shop) -> DataFrame:
+    """Rows per value of each label column, most frequent first. Misspelt labels trail behind."""
+    tables = shop.tables()
+    labels = stack(_cells(tables[table], table, names) for table, names in LABEL_COLUMNS.items())
+    return (
+        labels.groupBy("table_name", "column_name", "value")
+        .agg(F.count("*").alias("row_count"))
+        .orderBy("table_name", "column_name", F.desc("row_count"), "value")
+    )
+
+
 def stored_keys(shop: Shop) -> DataFrame:
     """``table_name`` and ``record_key`` of every row of the four tables."""
-    return _stack(
+    return stack(
         rows.select(F.lit(table).alias("table_name"), F.col(primary_key(table)).alias("record_key"))
         for table, rows in shop.tables().items()
     )
@@ -63,7 +94,7 @@ def null_violations(shop: Shop) -> DataFrame:
         columns = F.array(*(violations(table, column) for column in SCHEMAS[table].names[1:]))
         return rows.agg(F.lit(table).alias("table_name"), columns.alias("columns"))
 
-    checked = _stack(check(table, rows) for table, rows in shop.tables().items())
+    checked = stack(check(table, rows) for table, rows in shop.tables().items())
     return checked.select("table_name", F.inline("columns"))
 
 
@@ -84,18 +115,13 @@ def orphan_keys(shop: Shop) -> DataFrame:
             F.count_if(orphan).alias("missing_keys"),
         )
 
-    return _stack(check(child, parent) for child, parent in FOREIGN_KEYS)
+    return stack(check(child, parent) for child, parent in FOREIGN_KEYS)
 
 
 def column_profile(shop: Shop) -> DataFrame:
     """Rows, nulls, exact distinct values and, for text, total characters of every column."""
     column = ["table_name", "column_name"]
-    cells = _stack(
-        rows.select(*(F.col(name).cast("string") for name in SCHEMAS[table].names))
-        .withColumn("table_name", F.lit(table))
-        .unpivot("table_name", None, "column_name", "value")
-        for table, rows in shop.tables().items()
-    )
+    cells = stack(_cells(rows, name, SCHEMAS[name].names) for name, rows in shop.tables().items())
     measured = (
         cells.groupBy(*column, "value")
         .count()

@@ -6,6 +6,7 @@ values may be split between quartiles, by customer id. The three scores decide t
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,20 +15,20 @@ from tillwise.functions.columns import first_match, zero_if_null
 from tillwise.functions.dates import days_since
 from tillwise.functions.money import cents, percent, ratio
 from tillwise.model import Shop
-from tillwise.operators.ranking import tile_columns
+from tillwise.operators.ranking import global_ntile
 from tillwise.operators.series import share_of_total
 from tillwise.reports import sales
 from tillwise.scratch import materialize
 from tillwise.session import map_concurrently
 
-# Segments in order of precedence, each with its inclusive ranges of r, f and m scores.
+# The segments in order of precedence, with the scores that each requires.
 SEGMENT_RULES = {
-    "Champions": ((4, 4), (3, 4), (3, 4)),
-    "Loyal": ((3, 4), (3, 4), (1, 4)),
-    "Recent": ((4, 4), (1, 4), (1, 4)),
-    "Potential Loyalist": ((2, 4), (1, 4), (3, 4)),
-    "At Risk": ((1, 2), (3, 4), (1, 4)),
-    "Lost": ((1, 1), (2, 4), (1, 4)),
+    "Champions": "r_score = 4 AND f_score >= 3 AND m_score >= 3",
+    "Loyal": "r_score >= 3 AND f_score >= 3",
+    "Recent": "r_score = 4",
+    "Potential Loyalist": "r_score >= 2 AND m_score >= 3",
+    "At Risk": "r_score <= 2 AND f_score >= 3",
+    "Lost": "r_score = 1 AND f_score >= 2",
 }
 FALLBACK_SEGMENT = "Needs Attention"
 
@@ -35,26 +36,18 @@ LAPSING_SEGMENTS = ("At Risk", "Lost")
 DISENGAGED_SEGMENTS = (*LAPSING_SEGMENTS, FALLBACK_SEGMENT)
 
 QUARTILES = 4
+SCORES = ("r_score", "f_score", "m_score")
 
 
 def merits() -> dict[str, Column]:
     """For each score, the measure behind it, signed so that larger is better."""
-    return {
-        "r_score": -F.col("recency_days"),
-        "f_score": F.col("frequency"),
-        "m_score": F.col("monetary"),
-    }
+    return dict(zip(SCORES, (-F.col("recency_days"), F.col("frequency"), F.col("monetary"))))
 
 
-def rfm_label(r: Column, f: Column, m: Column) -> Column:
-    """The first segment whose ranges hold the three scores."""
-    return first_match(
-        (
-            (r.between(*r_range) & f.between(*f_range) & m.between(*m_range), segment)
-            for segment, (r_range, f_range, m_range) in SEGMENT_RULES.items()
-        ),
-        default=FALLBACK_SEGMENT,
-    )
+def rfm_label() -> Column:
+    """The first segment whose rule the row's three scores meet."""
+    rules = ((F.expr(rule), segment) for segment, rule in SEGMENT_RULES.items())
+    return first_match(rules, default=FALLBACK_SEGMENT)
 
 
 def day_after_last_order(shop: Shop) -> date:
@@ -86,10 +79,11 @@ def score_buyers(measures: DataFrame) -> DataFrame:
 
 
 def _score_stored(measures: DataFrame) -> DataFrame:
-    scores = tile_columns(measures, merits(), "customer_id", QUARTILES)
-    r, f, m = map(F.col, scores)
-    return measures.withColumns(scores).withColumns(
-        {"rfm_total": r + f + m, "rfm_segment": rfm_label(r, f, m)}
+    quartile = partial(global_ntile, measures, key="customer_id", tiles=QUARTILES)
+    scores = map_concurrently(measures.sparkSession, quartile, merits().values())
+    r, f, m = map(F.col, SCORES)
+    return measures.withColumns(dict(zip(SCORES, scores))).withColumns(
+        {"rfm_total": r + f + m, "rfm_segment": rfm_label()}
     )
 
 
@@ -115,6 +109,13 @@ def rfm_segment_summary(segments: DataFrame) -> DataFrame:
     return summary.orderBy(F.desc("customers"), "rfm_segment")
 
 
+def rfm_score_grid(segments: DataFrame) -> DataFrame:
+    """Buyers and their spend for each combination of scores that occurs, with its segment."""
+    return segments.groupBy(*SCORES, "rfm_total", "rfm_segment").agg(
+        F.count("*").alias("customers"), F.sum("monetary").alias("monetary")
+    )
+
+
 def rfm_segment_migration(shop: Shop, earlier: date, later: date) -> DataFrame:
     """How buyers moved between segments from one day to another; newcomers start as ``New``.
 
@@ -157,7 +158,7 @@ def customer_spend_deciles(shop: Shop) -> DataFrame:
         .select("customer_id", cents(zero_if_null("revenue")).alias("spend"))
     )
     return (
-        buyers.withColumns(tile_columns(buyers, {"decile": "spend"}, "customer_id", 10))
+        buyers.withColumn("decile", global_ntile(buyers, "spend", "customer_id", 10))
         .groupBy("decile")
         .agg(
             F.count("*").alias("customers"),

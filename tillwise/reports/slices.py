@@ -19,6 +19,7 @@ from tillwise.model import Shop
 from tillwise.operators.ranking import top_k
 from tillwise.reports import rfm, sales
 from tillwise.scratch import materialize, scope
+from tillwise.sources.literals import literal_rows
 
 _SLICE_COLUMNS = (
     *("order_id", "customer_id", "order_date", "status"),
@@ -76,6 +77,20 @@ def filter_options(shop: Shop) -> DataFrame:
     )
 
 
+def chosen_options(options: DataFrame, selection: SalesFilter) -> DataFrame:
+    """A selection in the form of ``filter_options``, which fill in whatever it leaves open."""
+    chosen = {
+        "min_date": selection.start and [selection.start.isoformat()],
+        "max_date": selection.end and [selection.end.isoformat()],
+        "region": selection.regions,
+        "category": selection.categories,
+    }
+    given = [(dimension, value) for dimension, values in chosen.items() for value in values or ()]
+    left_open = [dimension for dimension, values in chosen.items() if values is None]
+    defaults = options.where(F.col("dimension").isin(left_open))
+    return defaults.union(literal_rows(options.sparkSession, given, options.schema))
+
+
 def sales_slice(shop: Shop, selection: SalesFilter = SalesFilter()) -> DataFrame:
     """The selected sold lines with order, product and customer columns and ``line_revenue``.
 
@@ -139,9 +154,9 @@ def slice_monthly_trend(lines: DataFrame) -> DataFrame:
 def slice_top_products(lines: DataFrame, shop: Shop, k: int = 10) -> DataFrame:
     """The ``k`` products with the most revenue in the slice."""
     products = lines.groupBy("product_id").agg(_revenue())
-    best = top_k(products, "revenue", "product_id", k).join(sales.named_products(shop), "product_id")
-    named = best.select("product_id", "product_name", "category", "revenue")
-    return top_k(named, "revenue", "product_id", k)
+    best = top_k(products, "revenue", "product_id", k)
+    names = sales.named_products(shop).select("product_id", "product_name", "category")
+    return top_k(names.join(best, "product_id"), "revenue", "product_id", k)
 
 
 def slice_revenue_by_region(lines: DataFrame) -> DataFrame:

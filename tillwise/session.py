@@ -13,12 +13,18 @@ Result = TypeVar("Result")
 
 # Spark only splits a hot join key when that costs no further shuffle. Many reports aggregate on
 # the join key next, so they need the split to be forced.
-SKEW_SETTINGS = {
+_SKEW_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# On one machine opening a file is cheap, and Spark's usual minimum sizes leave cores idle.
+_LOCAL_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
+
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -39,7 +45,8 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**_SESSION_SETTINGS, **(settings or {})}).getOrCreate()
-    apply_defaults(spark, {**SKEW_SETTINGS, **local_settings(spark)})
+    tune(spark)
+    fit_partitions_to_cores(spark)
     return spark
 
 
@@ -48,11 +55,16 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def local_settings(spark: SparkSession) -> dict[str, str]:
-    """One shuffle partition per core on a single machine; nothing on a cluster."""
-    if not is_local(spark):
-        return {}
-    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+def tune(spark: SparkSession) -> None:
+    """Turn on the splitting of hot join keys, unless the session's owner has decided otherwise."""
+    apply_defaults(spark, _SKEW_SETTINGS | (_LOCAL_SETTINGS if is_local(spark) else {}))
+
+
+def fit_partitions_to_cores(spark: SparkSession) -> None:
+    """On a single machine, default to one shuffle partition per core."""
+    if is_local(spark):
+        cores = spark.sparkContext.defaultParallelism
+        apply_defaults(spark, {"spark.sql.shuffle.partitions": str(cores)})
 
 
 def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
@@ -84,3 +96,8 @@ def map_concurrently(
             for item in items
         ]
         return [future.result() for future in running]
+
+
+def run_concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """``map_concurrently`` for different steps; returns their results in order."""
+    return map_concurrently(spark, lambda step: step(), steps)

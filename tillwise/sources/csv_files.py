@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwise.model import SCHEMAS, Shop
 from tillwise.scratch import materialize
+from tillwise.session import tune
 from tillwise.sources.csv_records import check_lines
 from tillwise.sources.files import Location
 from tillwise.sources.tables import NULL_PARTITION, TableFolder, Write
@@ -113,6 +114,7 @@ def check_text(located: DataFrame, spark: SparkSession | None = None) -> DataFra
 
 def read_checked_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every line of the CSV files under a folder, numbered and judged."""
+    tune(spark)
     return check_text(locate_text(spark.read.text(source_dir, recursiveFileLookup=True)))
 
 

@@ -6,9 +6,10 @@ Parquet file or directory per table, named ``shop_<table>.parquet``. A plain fol
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillwise.model import EXPORT_LINES, ORDER_FEED, SAVED_FILTERS, SCHEMAS, Shop
-from tillwise.session import SKEW_SETTINGS, apply_defaults
+from tillwise.session import tune
 from tillwise.sources.tables import TableFolder
 
 
@@ -17,12 +18,12 @@ class SchemaError(ValueError):
 
 
 def read_shop(spark: SparkSession, store_dir: str, *, verify: bool = False) -> Shop:
-    """Open the four tables of a store and turn on Spark's splitting of hot join keys.
+    """Open the four tables of a store, and ``tune`` the session for reading them.
 
     Plain files are read with the declared schemas, which spares a look at their footers. With
     ``verify`` their own schemas are read and checked against the declared ones.
     """
-    apply_defaults(spark, SKEW_SETTINGS)
+    tune(spark)
     published = TableFolder(spark, store_dir)
 
     def read(table: str) -> DataFrame:
@@ -52,14 +53,19 @@ def check_columns(shop: Shop) -> None:
 
 def read_order_feed(spark: SparkSession, store_dir: str) -> DataFrame:
     """The order changes received since the store was loaded."""
-    return spark.read.schema(ORDER_FEED).parquet(f"{store_dir}/order_feed.parquet")
+    return _read_extra(spark, f"{store_dir}/order_feed.parquet", ORDER_FEED)
 
 
 def read_export_lines(spark: SparkSession, store_dir: str) -> DataFrame:
     """A raw CSV export, archived as one row per text line."""
-    return spark.read.schema(EXPORT_LINES).parquet(f"{store_dir}/export_lines.parquet")
+    return _read_extra(spark, f"{store_dir}/export_lines.parquet", EXPORT_LINES)
 
 
 def read_saved_filters(spark: SparkSession, store_dir: str) -> DataFrame:
     """The selections that dashboard users have saved."""
-    return spark.read.schema(SAVED_FILTERS).parquet(f"{store_dir}/saved_filters.parquet")
+    return _read_extra(spark, f"{store_dir}/saved_filters.parquet", SAVED_FILTERS)
+
+
+def _read_extra(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    tune(spark)
+    return spark.read.schema(schema).parquet(path)

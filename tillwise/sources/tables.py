@@ -69,7 +69,7 @@ class TableFolder:
     """The tables published under one root, as of its newest manifest when it was opened.
 
     ``notes`` holds small JSON values that were published together with the tables, such as the
-    number of the last stream batch.
+    number of the last stream batch. Changes to it go out with the next ``publish``.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -92,6 +92,18 @@ class TableFolder:
         """The folders that hold a table's current files, for readers other than this class."""
         return [f"{self.root}/{table}/{folder}" for folder in self._entry(table)["folders"]]
 
+    def superseded(self) -> list[str]:
+        """The version folders that no current table uses: older writes, and failed ones.
+
+        They can be expired by the storage's own rules once no reader or writer is using them.
+        """
+        found = []
+        for table, entry in self._tables.items():
+            current = {folder.partition("/")[0] for folder in entry["folders"]}
+            versions = Location(self.spark, f"{self.root}/{table}").children(f"{_VERSION}=*")
+            found += [f"{self.root}/{table}/{name}" for name in versions if name not in current]
+        return found
+
     def read(self, table: str, partitions: Collection | None = None) -> DataFrame:
         """A table's current rows, or only those of some values of its partition column."""
         entry, folders = self._entry(table), self.folders(table)
@@ -192,10 +204,16 @@ class TableFolder:
 
 def _holding(folders: list[str], partitions: Collection) -> list[str]:
     """Those of the partition folders that stand for one of the values."""
-    wanted = {NULL_PARTITION if value is None else str(value) for value in partitions}
+    wanted = set(map(_partition_name, partitions))
     return [folder for folder in folders if unquote(folder.rpartition("=")[2]) in wanted]
 
 
+def _partition_name(value: object) -> str:
+    if value is None or value == "":
+        return NULL_PARTITION
+    return str(value).lower() if isinstance(value, bool) else str(value)
+
+
 def _overlay(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     return changes.unionByName(rows.join(changes, key, "left_anti"))
 

@@ -4,13 +4,13 @@ Records are judged one by one, so repeated keys land. Faulty records go to a ``q
 """
 
 from collections.abc import Iterator
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.model import SCHEMAS
+from tillwise.operators.frames import stack
 from tillwise.sources import csv_records
 from tillwise.sources.csv_files import check_text, locate_text
 from tillwise.sources.tables import TableFolder, Write
@@ -38,10 +38,12 @@ def read_ingest_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     """Per file, the records that landed and those quarantined for each reason."""
     tables = TableFolder(spark, output_dir)
     columns = "table_name string, file_name string, reason string"
-    faulty = tables.read_or_empty("quarantine", columns).select("table_name", "file_name", "reason")
     landed = (
-        tables.read_or_empty(table, columns).select(F.lit(table), "file_name", F.lit("landed"))
+        tables.read_or_empty(table, columns).select(F.lit(table).alias("table_name"), "file_name")
         for table in SCHEMAS
     )
-    counts = (F.count_if(F.col("reason") == fate).alias(fate) for fate in ("landed", *_FAULTS))
-    return reduce(DataFrame.union, landed, faulty).groupBy("table_name", "file_name").agg(*counts)
+    records = stack([tables.read_or_empty("quarantine", columns), *landed])
+    return records.groupBy("table_name", "file_name").agg(
+        F.count_if(F.col("reason").isNull()).alias("landed"),
+        *(F.count_if(F.col("reason") == fault).alias(fault) for fault in _FAULTS),
+    )

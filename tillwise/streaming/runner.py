@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tillwise import scratch
 from tillwise.model import ORDER_FEED
-from tillwise.session import SKEW_SETTINGS, apply_defaults, fork, local_settings
+from tillwise.session import apply_defaults, fit_partitions_to_cores, fork, tune
 from tillwise.sources.tables import TableFolder, Write
 
 # How far the feed's files may stray from the order of receipt, for the jobs that rely on it.
@@ -37,21 +37,22 @@ class Pace:
     """How a job takes in its files.
 
     With an ``interval`` such as ``"5 minutes"`` it keeps running; without one it works through
-    what has arrived and stops. ``max_batch_size``, such as ``"50g"``, splits up a backlog.
+    what has arrived and stops. ``max_batch_bytes`` splits up a backlog.
     """
 
     interval: str | None = None
-    max_batch_size: str | None = None
+    max_batch_bytes: int | None = None
 
 
 def watch(spark: SparkSession, pace: Pace) -> DataStreamReader:
     """A reader for a folder in which files arrive, at any depth and however old they are."""
-    apply_defaults(spark, SKEW_SETTINGS)
+    tune(spark)
     session = fork(spark)
-    apply_defaults(session, {**_STREAM_SETTINGS, **local_settings(spark)})
+    apply_defaults(session, _STREAM_SETTINGS)
+    fit_partitions_to_cores(session)
     reader = session.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
-    if pace.max_batch_size:
-        reader = reader.option("maxBytesPerTrigger", pace.max_batch_size)
+    if pace.max_batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", pace.max_batch_bytes)
     return reader
 
 
