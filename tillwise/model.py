@@ -14,7 +14,7 @@ DELIVERED = "Delivered"
 CANCELLED = "Cancelled"
 RETURNED = "Returned"
 STATUSES = (PROCESSING, SHIPPED, DELIVERED, CANCELLED, RETURNED)
-COMPLETED = (SHIPPED, DELIVERED)
+COMPLETED = (DELIVERED, SHIPPED)
 
 # Partition column (YYYY-MM) that orders and their items carry in a clustered store.
 ORDER_MONTH = "order_month"

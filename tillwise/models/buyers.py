@@ -27,6 +27,10 @@ QUARTER_DAYS = 92
 _TRAINING_LAGS = (QUARTER_DAYS, 365)
 _LOOKBACK_DAYS = (91, 182, 365)
 
+# Counts beyond this say nothing more about a buyer's habits, and would make outliers of the
+# marketplace accounts.
+_SATURATION = 50
+
 # A buyer's mean order value is blended with this many orders of the shop's mean value.
 _PRIOR_ORDERS = 5
 
@@ -67,11 +71,12 @@ def _holiday_share(day: date) -> float:
 def _features(days: Sequence[date]) -> list[Column]:
     recency = F.col("recency")
     usual_gap = (F.col("tenure") - recency + QUARTER_DAYS) / F.col("past_orders")
-    counts = ("recency", "tenure", "past_orders", *(f"orders_{span}d" for span in _LOOKBACK_DAYS))
+    counts = (recency / usual_gap, "past_orders", *(f"orders_{span}d" for span in _LOOKBACK_DAYS))
     return [
-        *map(F.log1p, counts),
+        F.log1p(recency),
         F.least(recency / 365, F.lit(2.0)),
-        F.log1p(recency / usual_gap),
+        F.log1p("tenure"),
+        *(F.log1p(F.least(count, F.lit(_SATURATION))) for count in counts),
         first_match((F.col("snapshot") == day, _holiday_share(day)) for day in days),
     ]
 
@@ -88,12 +93,17 @@ def score_churn(model: FittedModel, buyers: DataFrame, day: date) -> DataFrame:
     return scored.withColumnRenamed("prediction", "churn_probability")
 
 
+def _activity() -> Column:
+    return F.col("orders_182d") + 1
+
+
 def fit_value(examples: DataFrame, days: Sequence[date]) -> FittedModel:
-    """Learn the number of orders in the next quarter, and the shop's mean order value.
+    """Learn next quarter's orders as a multiple of recent ones, and the mean order value.
 
     Counts are far steadier than amounts, which a single bulk order can multiply.
     """
-    orders = fit_regression(examples, _features(days), F.col("next_orders"), "poisson")
+    multiple = F.col("next_orders") / _activity()
+    orders = fit_regression(examples, _features(days), multiple, "poisson", weight=_activity())
     mean = F.try_divide(F.sum("past_revenue"), F.sum("past_orders")).cast("double")
     return FittedModel(orders, values={"order_value": examples.agg(zero_if_null(mean)).first()[0]})
 
@@ -103,7 +113,7 @@ def score_value(model: FittedModel, buyers: DataFrame, day: date) -> DataFrame:
     blended = F.col("past_revenue").cast("double") + _PRIOR_ORDERS * model.values["order_value"]
     order_value = F.greatest(blended, F.lit(0.0)) / (F.col("past_orders") + _PRIOR_ORDERS)
     scored = model.predict(buyers, _features([day]))
-    return scored.withColumn("predicted_revenue", F.col("prediction") * order_value)
+    return scored.withColumn("predicted_revenue", F.col("prediction") * _activity() * order_value)
 
 
 def _split_at(shop: Shop, cutoff: date) -> tuple[DataFrame, DataFrame]:

@@ -7,7 +7,7 @@ keeps small categories from chasing their own noise.
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import total, zero_if_null
@@ -25,6 +25,10 @@ HORIZON_DAYS = 92
 _HALF_LIFE_DAYS = 365
 _TREND_HEAD_START_DAYS = 30
 
+# In training, a day counts as no more than this many of its category's busy days, so that one
+# bulk order is not taken for a season.
+_OUTLIER_FACTOR = 3
+
 
 def category_days(shop: Shop) -> DataFrame:
     """Unrounded ``revenue`` per ``day`` and named ``category`` with a sale."""
@@ -47,9 +51,9 @@ def _features(first_day: date) -> list[Column]:
 
 def fit_daily_revenue(history: DataFrame, cutoff: date) -> FittedModel:
     """Learn from the rows of ``category_days`` before ``cutoff``; older days weigh less."""
-    history = history.where(F.col("day") < cutoff).withColumn(
-        "revenue", F.greatest("revenue", F.lit(0))
-    )
+    busy_day = F.percentile("revenue", 0.9).over(Window.partitionBy("category"))
+    usual = F.greatest(F.least("revenue", _OUTLIER_FACTOR * busy_day), F.lit(0))
+    history = materialize(history.where(F.col("day") < cutoff).withColumn("revenue", usual))
     first_day, level = history.agg(
         F.coalesce(F.min("day"), F.lit(cutoff)),
         zero_if_null(F.try_divide(F.sum("revenue"), F.count_distinct("day")).cast("double")),

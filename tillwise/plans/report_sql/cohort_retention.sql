@@ -3,7 +3,7 @@
 WITH buyer_months AS (
   SELECT DISTINCT customer_id, trunc(order_date, 'month') AS month
   FROM orders
-  WHERE status IN ('Shipped', 'Delivered')
+  WHERE status IN ('Delivered', 'Shipped')
 ),
 activity AS (
   SELECT

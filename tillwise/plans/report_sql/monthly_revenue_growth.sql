@@ -8,7 +8,7 @@ WITH order_values AS (
 months AS (
   SELECT trunc(order_date, 'month') AS month, round(sum(value), 2) AS revenue
   FROM orders JOIN order_values USING (order_id)
-  WHERE status IN ('Shipped', 'Delivered') AND order_date IS NOT NULL
+  WHERE status IN ('Delivered', 'Shipped') AND order_date IS NOT NULL
   GROUP BY ALL
 )
 SELECT

@@ -4,7 +4,7 @@ WITH totals AS (
   FROM (
     SELECT count(*) AS n
     FROM orders
-    WHERE status IN ('Shipped', 'Delivered') AND customer_id IS NOT NULL
+    WHERE status IN ('Delivered', 'Shipped') AND customer_id IS NOT NULL
     GROUP BY customer_id
   )
 )

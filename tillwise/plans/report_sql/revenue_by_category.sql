@@ -7,7 +7,7 @@ WITH categories AS (
     sum(quantity) AS units_sold,
     sum(quantity * unit_price * (1 - discount)) AS revenue
   FROM order_items JOIN products USING (product_id) JOIN orders USING (order_id)
-  WHERE status IN ('Shipped', 'Delivered')
+  WHERE status IN ('Delivered', 'Shipped')
   GROUP BY category
 )
 SELECT

@@ -8,7 +8,7 @@ WITH order_values AS (
 buyers AS (
   SELECT customer_id, count(*) AS orders, sum(value) AS value, sum(priced_lines) AS priced_lines
   FROM orders JOIN order_values USING (order_id)
-  WHERE status IN ('Shipped', 'Delivered')
+  WHERE status IN ('Delivered', 'Shipped')
   GROUP BY customer_id
 )
 SELECT

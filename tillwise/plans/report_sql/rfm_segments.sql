@@ -14,7 +14,7 @@ buyers AS (
     customer_id,
     array(datediff(max(order_date), :as_of), count(*), round(sum(value), 2)) AS merits
   FROM orders JOIN order_values USING (order_id)
-  WHERE status IN ('Shipped', 'Delivered')
+  WHERE status IN ('Delivered', 'Shipped')
   GROUP BY customer_id
 ),
 entries AS (
@@ -68,23 +68,23 @@ scored AS (
     bigint(-max(value) FILTER (WHERE measure = 0)) AS recency_days,
     bigint(max(value) FILTER (WHERE measure = 1)) AS frequency,
     max(value) FILTER (WHERE measure = 2) AS monetary,
-    max(score) FILTER (WHERE measure = 0) AS r,
-    max(score) FILTER (WHERE measure = 1) AS f,
-    max(score) FILTER (WHERE measure = 2) AS m
+    max(score) FILTER (WHERE measure = 0) AS r_score,
+    max(score) FILTER (WHERE measure = 1) AS f_score,
+    max(score) FILTER (WHERE measure = 2) AS m_score
   FROM quartiles
   GROUP BY customer_id
 )
 SELECT
   customer_id, name, region, segment, recency_days, frequency, monetary,
-  r AS r_score, f AS f_score, m AS m_score, r + f + m AS rfm_total,
-  -- The segments in order of precedence, with the scores that they require.
+  r_score, f_score, m_score, r_score + f_score + m_score AS rfm_total,
+  -- The segments in order of precedence, with the scores that each requires.
   CASE
-    WHEN r = 4 AND f >= 3 AND m >= 3 THEN 'Champions'
-    WHEN r >= 3 AND f >= 3 THEN 'Loyal'
-    WHEN r = 4 THEN 'Recent'
-    WHEN r >= 2 AND m >= 3 THEN 'Potential Loyalist'
-    WHEN r <= 2 AND f >= 3 THEN 'At Risk'
-    WHEN r = 1 AND f >= 2 THEN 'Lost'
+    WHEN r_score = 4 AND f_score >= 3 AND m_score >= 3 THEN 'Champions'
+    WHEN r_score >= 3 AND f_score >= 3 THEN 'Loyal'
+    WHEN r_score = 4 THEN 'Recent'
+    WHEN r_score >= 2 AND m_score >= 3 THEN 'Potential Loyalist'
+    WHEN r_score <= 2 AND f_score >= 3 THEN 'At Risk'
+    WHEN r_score = 1 AND f_score >= 2 THEN 'Lost'
     ELSE 'Needs Attention'
   END AS rfm_segment
 FROM scored JOIN customers USING (customer_id)

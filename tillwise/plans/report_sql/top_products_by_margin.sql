@@ -6,7 +6,7 @@ WITH product_sales AS (
     sum(quantity * unit_price * (1 - discount)) AS revenue,
     sum(quantity * (1 - discount)) FILTER (WHERE unit_price IS NOT NULL) AS paid_units
   FROM order_items JOIN orders USING (order_id)
-  WHERE status IN ('Shipped', 'Delivered')
+  WHERE status IN ('Delivered', 'Shipped')
   GROUP BY product_id
 )
 SELECT

@@ -6,7 +6,7 @@ WITH product_sales AS (
     sum(quantity) AS total_units_sold,
     round(sum(quantity * unit_price * (1 - discount)), 2) AS total_revenue
   FROM order_items JOIN orders USING (order_id)
-  WHERE status IN ('Shipped', 'Delivered')
+  WHERE status IN ('Delivered', 'Shipped')
   GROUP BY product_id
 )
 SELECT

@@ -5,6 +5,6 @@ valued_lines AS (
            * (1 - try_cast(i.f[6] AS DECIMAL(5, 4))) AS value
   FROM accepted o JOIN accepted i ON i.f[2] = o.f[1]
   WHERE o.table_name = 'orders' AND i.table_name = 'order_items'
-    AND o.f[4] IN ('Shipped', 'Delivered')
+    AND o.f[4] IN ('Delivered', 'Shipped')
 )
 SELECT * FROM {{growth}}

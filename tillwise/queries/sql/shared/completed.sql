@@ -1 +1 @@
-SELECT * FROM shop_orders WHERE status IN ('Shipped', 'Delivered')
+SELECT * FROM shop_orders WHERE status IN ('Delivered', 'Shipped')

@@ -1,2 +1,2 @@
 SELECT * FROM {{merged_orders}} JOIN {{merged_lines}} USING (order_id)
-WHERE status IN ('Shipped', 'Delivered')
+WHERE status IN ('Delivered', 'Shipped')

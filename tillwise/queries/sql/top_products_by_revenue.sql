@@ -3,4 +3,4 @@ SELECT product_id, name AS product_name, category, sub_category,
        round(sum(value), 2)::DOUBLE AS total_revenue
 FROM {{sold}} JOIN shop_products USING (product_id)
 GROUP BY ALL
-ORDER BY total_revenue DESC, product_id LIMIT 10
+ORDER BY round(sum(value), 2) DESC, product_id LIMIT 10

@@ -132,14 +132,16 @@ def sampled_revenue_estimate(shop: Shop, rate: float = 0.1, seed: int = DEFAULT_
     counts = orders.groupBy(_month()).agg(
         F.count("*").alias("orders"), F.count_if(drawn).alias("sampled_orders")
     )
-    # Squares are added as decimals, whose sum does not depend on the order of the rows.
+    # Squares are added as decimals while they fit, since that sum does not depend on row order.
+    fits = F.max(F.abs(value)) * F.sum(F.abs(value)).cast("double") < 1e30
+    squares = F.when(fits, F.try_sum(F.try_multiply(value, value))).otherwise(F.sum(value**2))
     sums = (
         shop.order_items.where(drawn)
         .groupBy("order_id")
         .agg(F.sum(line_revenue()).alias("value"))
         .join(orders.where(drawn), "order_id")
         .groupBy(_month())
-        .agg(F.sum(value).alias("values"), F.sum(value * value).alias("squares"))
+        .agg(F.sum(value).alias("values"), squares.alias("squares"))
     )
     return counts.join(sums, "month", "left").select(
         year_month("month").alias("year_month"),
