@@ -12,7 +12,7 @@ from tests.stores import GOLDEN, arrow_table, csv_text, event, frame, write_file
 from tillwise import SalesFilter, read_shop
 from tillwise.cli import main
 from tillwise.functions.money import as_doubles
-from tillwise.plans import analysis, dashboard, export_to_reports, layout, sql_reports, upsert
+from tillwise.plans import analysis, dashboard, export_to_reports, layout, load, sql_reports, upsert
 from tillwise.sources.store import SchemaError, read_order_feed
 from tillwise.sources.tables import TableFolder
 
@@ -134,6 +134,16 @@ def test_a_backdated_order_takes_its_items_along_and_other_months_stay(spark, go
     assert_rows(items, [("N1", "O01", "SKU1", 1, 5, 0, "2024-04")])
 
 
+def test_a_full_reload_forgets_which_events_were_applied(spark, golden, tmp_path):
+    store, events = str(tmp_path), frame(spark, "order_feed", [event(1, "O01", "Returned", 0)])
+    for _ in range(2):
+        load.load_tables(golden, store)
+        layout.write_clustered(read_shop(spark, store), store)
+        upsert.upsert_orders(events, store)
+    order = read_shop(spark, store).orders.where("order_id = 'O01'")
+    assert rows_of(order.select("status")) == [("Returned",)]
+
+
 def test_a_refresh_follows_an_order_from_month_to_month(spark, golden, tmp_path):
     output, line = str(tmp_path), [("N1", "SKU1", 1, 5, 0)]
     events = [

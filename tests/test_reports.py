@@ -143,7 +143,7 @@ def test_the_dashboard_rounds_each_line_and_the_reports_round_the_sum(golden):
 
 
 def test_a_selection_includes_both_dates_and_removes_lines_not_orders(golden):
-    selection = SalesFilter(date(2024, 1, 10), date(2024, 1, 15), categories=["Apparel"])
+    selection = SalesFilter(date(2024, 1, 10), "2024-01-15", categories=["Apparel"])
     assert_rows(slices.slice_kpis(slices.sales_slice(golden, selection)), [(19.20, 2, 9.60, 2)])
 
 

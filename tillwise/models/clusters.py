@@ -51,7 +51,7 @@ def fit_clusters(
     centres = []
     if buyers:
         points = measures.withColumn("features", array_to_vector(F.array(*_standardised(scaling))))
-        kmeans = KMeans(k=groups, seed=seed, maxIter=100, tol=1e-3).fit(points)
+        kmeans = KMeans(k=groups, seed=seed, maxIter=100, tol=5e-3).fit(points)
         spend = kmeans.transform(points).groupBy("prediction").agg(F.avg("monetary")).collect()
         found = kmeans.clusterCenters()
         centres = [found[group].tolist() for group, _ in sorted(spend, key=lambda row: row[1])]

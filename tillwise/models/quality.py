@@ -70,8 +70,7 @@ def rank_correlation(rows: DataFrame, actual: ColumnOrName, predictors: Predicto
     for side in sides:
         bins = pairs.groupBy("predictor", side).count()
         ranks = bins.select("predictor", side, _mid_rank("count", side).alias(f"{side}_rank"))
-        # Bounded by the number of bins, whatever the number of rows.
-        ranked = ranked.join(F.broadcast(ranks), ["predictor", side])
+        ranked = ranked.join(ranks, ["predictor", side])
     spreads = F.stddev_pop("predicted_rank") * F.stddev_pop("actual_rank")
     correlation = F.try_divide(F.covar_pop("predicted_rank", "actual_rank"), spreads)
     return _report(ranked, "rank_correlation", correlation)

@@ -7,11 +7,12 @@ shuffle, and by joins between stored tables, whose hot keys Spark splits.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import ColumnOrName
-from tillwise.scratch import ScratchTable, materialize
+from tillwise.operators.frames import stack
+from tillwise.scratch import ScratchTable
 
 _MAX_PAGERANK_STEPS = 200
 
@@ -21,51 +22,54 @@ def connected_components(nodes: DataFrame, key: str, links: DataFrame) -> DataFr
 
     ``links`` has two columns of keys. A node without links is a component alone.
     """
-    members = _collapse_to_stars(links.toDF("a", "b"))
-    roots = materialize(members.groupBy("parent").agg((F.count("*") + 1).alias("component_size")))
-    linked = (
-        members.join(roots, "parent")
-        .unionByName(roots.withColumn("child", F.col("parent")))
-        .withColumnRenamed("child", key)
+    stars = _collapse_to_stars(links.toDF("a", "b"))
+    roots = stars.where(F.col("lowest").isNull()).select(
+        F.col("node").alias("root"), (F.col("children") + 1).alias("size")
     )
-    return nodes.join(linked, key, "left").select(
+    linked = stars.select(F.col("node").alias(key), F.coalesce("lowest", "node").alias("root"))
+    return nodes.join(linked.join(roots, "root"), key, "left").select(
         *nodes.columns,
-        F.coalesce("parent", key).alias("component"),
-        F.coalesce("component_size", F.lit(1)).alias("component_size"),
+        F.coalesce("root", key).alias("component"),
+        F.coalesce("size", F.lit(1)).alias("component_size"),
     )
 
 
-def _downwards(a: ColumnOrName, b: ColumnOrName) -> list[Column]:
-    return [F.greatest(a, b).alias("child"), F.least(a, b).alias("parent")]
+def _store_edges(rows: DataFrame, a: ColumnOrName, b: ColumnOrName) -> ScratchTable:
+    """The distinct edges between two columns, each pointing from its larger key to its smaller."""
+    edges = rows.select(F.greatest(a, b).alias("child"), F.least(a, b).alias("parent"))
+    return ScratchTable(edges.where(F.col("child") != F.col("parent")).distinct())
 
 
 def _collapse_to_stars(links: DataFrame) -> DataFrame:
     """Rewire the graph until each node's only edge leads to the smallest node of its component.
 
-    Edges point from the larger key to the smaller. In each step a node's lowest edge jumps on to
-    its grandparent, which halves every chain, and its other edges are handed down to the lowest
-    parents of both ends, which merges trees. The number of edges never grows.
+    In each step a node's edge to its ``lowest`` parent jumps on to the grandparent, which halves
+    every chain, and its other edges are handed down to the lowest parents of both ends, which
+    merges trees. The number of edges never grows. Returns every linked ``node`` with its
+    ``lowest`` parent, null for a root, and its number of ``children``.
     """
-    child, parent = F.col("child"), F.col("parent")
-    edges = ScratchTable(links.select(*_downwards("a", "b")).where(child != parent))
+    near = F.when(F.col("parent") == F.col("lowest"), F.col("child")).otherwise(F.col("lowest"))
+    far = F.coalesce("grandparent", "parent")
+    unsettled = F.count_if(F.col("lowest").isNotNull() & (F.col("edges") > 1))
+    summary = (
+        F.min("parent").alias("lowest"),
+        F.count("child").alias("children"),
+        F.count("*").alias("edges"),
+    )
+    edges = _store_edges(links, "a", "b")
     while True:
-        lowest = ScratchTable(edges.rows.groupBy("child").agg(F.min("parent").alias("lowest")))
-        near = F.when(parent == F.col("lowest"), child).otherwise(F.col("lowest"))
-        far = F.coalesce("grandparent", "parent")
-        rewired = ScratchTable(
-            edges.rows.join(lowest.rows, "child")
-            .join(lowest.rows.toDF("parent", "grandparent"), "parent", "left")
-            .where(near != far)
-            .select(*_downwards(near, far), ((near != child) | (far != parent)).alias("moved"))
-            .groupBy("child", "parent")
-            .agg(F.bool_or("moved").alias("moved")),
-            moved=F.count_if("moved"),
+        ends = stack(edges.rows.withColumnRenamed(end, "node") for end in ("child", "parent"))
+        nodes = ScratchTable(ends.groupBy("node").agg(*summary), unsettled=unsettled)
+        if not nodes.metrics["unsettled"]:
+            edges.discard()
+            return nodes.rows
+        lowest = nodes.rows.select("node", "lowest")
+        with_ancestors = edges.rows.join(lowest.toDF("child", "lowest"), "child").join(
+            lowest.toDF("parent", "grandparent"), "parent", "left"
         )
-        edges.discard()
-        lowest.discard()
-        edges = rewired
-        if not edges.metrics["moved"]:
-            return edges.rows.drop("moved")
+        previous, edges = edges, _store_edges(with_ancestors, near, far)
+        previous.discard()
+        nodes.discard()
 
 
 def pagerank(

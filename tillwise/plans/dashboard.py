@@ -2,11 +2,13 @@
 
 import hashlib
 import time
+from contextlib import suppress
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.model import Shop
 from tillwise.operators.frames import stack
 from tillwise.reports import slices
 from tillwise.reports.slices import SalesFilter
@@ -52,10 +54,16 @@ def refresh_dashboard(
     now = time.time()
     if now - panels.notes.get("refreshed_at", 0) < max_age.total_seconds():
         return panels
-    shop = read_shop(spark, store_dir)
+    # If someone else has refreshed the same selection meanwhile, their result is as good.
+    with suppress(FileExistsError):
+        _publish_panels(read_shop(spark, store_dir), selection, panels, now)
+    return TableFolder(spark, panels.root)
+
+
+def _publish_panels(shop: Shop, selection: SalesFilter, panels: TableFolder, now: float) -> None:
     with slices.cached_slice(shop, selection) as lines:
         options, segments = run_concurrently(
-            spark,
+            shop.spark,
             lambda: materialize(slices.filter_options(shop)),
             lambda: slices.slice_rfm_distribution(lines),
         )
@@ -70,7 +78,6 @@ def refresh_dashboard(
             Write("rfm", segments),
             refreshed_at=now,
         )
-    return panels
 
 
 def panel_rows(panels: TableFolder) -> DataFrame:

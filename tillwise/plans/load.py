@@ -38,7 +38,7 @@ class LoadRefused(ValueError):
 def load_csv_export(
     spark: SparkSession, source_dir: str, store_dir: str, *, strict: bool = False, **notes
 ) -> DataFrame:
-    """Replace a store's four tables with the sound records of a folder of CSV files.
+    """Replace everything in a store with the sound records of a folder of CSV files.
 
     With ``strict``, a repeated key refuses the whole load. ``notes`` are published with the
     tables. Returns one row per table, counted on the tables as reopened.
@@ -49,6 +49,7 @@ def load_csv_export(
         records = csv_records.reject_repeats(csv_records.records_of(lines))
         if strict:
             _refuse_any(records.where(F.col("reason") == csv_records.REPEATED_KEY))
+        store.start_over()
         _publish_records(store, lines, records, append=False, notes=notes)
     loaded = stack(_control_figures(store, name) for name in SCHEMAS)
     return (
@@ -104,7 +105,9 @@ def load_tables(
         stored = _appendable(store).tables()
         result = {name: stored[name].unionByName(rows) for name, rows in incoming.items()}
     _refuse_any(quality.broken_keys(Shop(**result)))
-    wanted = [name for name in SCHEMAS if mode != "create" or name not in store]
+    if mode == "replace":
+        store.start_over()
+    wanted = [name for name in SCHEMAS if mode == "append" or name not in store]
     store.publish(*(Write(name, incoming[name], append=mode == "append") for name in wanted))
     return quality.table_row_counts(read_shop(shop.spark, store_dir))
 

@@ -32,14 +32,20 @@ _UNUSED_BY_PANELS = ("status", "order_item_id", "sub_category", "price", "cost",
 
 @dataclass(frozen=True)
 class SalesFilter:
-    """A selection. Dates are inclusive, and ``None`` selects every value that is not null."""
+    """A selection, in which ``None`` stands for every value that is not null.
 
-    start: date | None = None
-    end: date | None = None
+    Dates are inclusive, and may be given as ``YYYY-MM-DD`` text.
+    """
+
+    start: date | str | None = None
+    end: date | str | None = None
     regions: Sequence[str] | None = None
     categories: Sequence[str] | None = None
 
     def __post_init__(self):
+        for name in ("start", "end"):
+            if isinstance(day := getattr(self, name), str):
+                object.__setattr__(self, name, date.fromisoformat(day))
         for name in ("regions", "categories"):
             values = getattr(self, name)
             if values is None:

@@ -11,12 +11,14 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Spark only splits a hot join key when that costs no further shuffle. Many reports aggregate on
-# the join key next, so they need the split to be forced.
-_SKEW_SETTINGS = {
+_ADAPTIVE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Spark only splits a hot join key when that costs no further shuffle. Many reports aggregate
+    # on the join key next, so they need the split to be forced.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets the partitions of cached results be split and merged as well.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 # On one machine opening a file is cheap, and Spark's usual minimum sizes leave cores idle.
@@ -57,7 +59,7 @@ def is_local(spark: SparkSession) -> bool:
 
 def tune(spark: SparkSession) -> None:
     """Turn on the splitting of hot join keys, unless the session's owner has decided otherwise."""
-    apply_defaults(spark, _SKEW_SETTINGS | (_LOCAL_SETTINGS if is_local(spark) else {}))
+    apply_defaults(spark, _ADAPTIVE_SETTINGS | (_LOCAL_SETTINGS if is_local(spark) else {}))
 
 
 def fit_partitions_to_cores(spark: SparkSession) -> None:

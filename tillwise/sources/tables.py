@@ -144,6 +144,10 @@ class TableFolder:
         draft.move_to(f"{self._manifests}/{number:010d}.json")
         self._adopt(manifest)
 
+    def start_over(self) -> None:
+        """Have the next ``publish`` leave out all tables and notes published so far."""
+        self._tables, self.notes = {}, {}
+
     def save(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace one table and return it as read back."""
         self.publish(Write(table, rows))

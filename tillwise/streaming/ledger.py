@@ -16,7 +16,7 @@ from tillwise.functions.dates import month_start, year_month
 from tillwise.functions.money import cents
 from tillwise.model import Shop
 from tillwise.reports import feed, sales
-from tillwise.scratch import materialize
+from tillwise.scratch import ScratchTable, materialize
 from tillwise.sources.tables import TableFolder, Write
 from tillwise.streaming.runner import Pace, start_publishing, watch_feed
 
@@ -37,10 +37,15 @@ def _open_ledger(shop: Shop, output_dir: str) -> TableFolder:
             F.lit(None).cast("timestamp").alias("event_time"),
             F.lit(None).cast("long").alias("event_id"),
         )
-        tables.publish(Write(_LEDGER, entries, upsert_key="order_id"))
+        tables.publish(_enter(entries))
     return tables
 
 
+def _enter(entries: DataFrame) -> Write:
+    """Sorted files let a batch skip the Parquet pages outside its range of order ids."""
+    return Write(_LEDGER, entries.sortWithinPartitions("order_id"), upsert_key="order_id")
+
+
 def _changes(tables: TableFolder, events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ledger entries that a batch withdraws, and those that it enters."""
     has_lines = F.array_size(F.array_compact("order_lines")) > 0
@@ -52,8 +57,11 @@ def _changes(tables: TableFolder, events: DataFrame) -> tuple[DataFrame, DataFra
         feed.event_value().alias("revenue"),
         *feed.EVENT_ORDER,
     )
-    latest = materialize(feed.latest_events(entries), tables.spark)
-    changes = materialize(feed.superseding(latest, tables.read(_LEDGER)))
+    latest = ScratchTable(
+        feed.latest_events(entries), tables.spark, low=F.min("order_id"), high=F.max("order_id")
+    )
+    in_range = F.col("order_id").between(latest.metrics["low"], latest.metrics["high"])
+    changes = materialize(feed.superseding(latest.rows, tables.read(_LEDGER).where(in_range)))
     return changes.select("previous.*").where("sold"), changes.drop("previous")
 
 
@@ -84,7 +92,7 @@ def _sum_months(postings: DataFrame) -> DataFrame:
 def _update_months(tables: TableFolder, events: DataFrame) -> Iterator[Write]:
     withdrawn, entered = _changes(tables, events)
     postings = _postings(withdrawn, -1).unionByName(_postings(entered, 1))
-    yield Write(_LEDGER, entered, upsert_key="order_id")
+    yield _enter(entered)
     yield Write(_MONTHS, _sum_months(tables.read(_MONTHS).unionByName(postings)))
 
 
@@ -130,7 +138,7 @@ def _update_buyers(tables: TableFolder, events: DataFrame) -> Iterator[Write]:
         .join(touched.select("customer_id"), "customer_id", "left_semi")
         .join(entered.select("order_id"), "order_id", "left_anti")
     )
-    yield Write(_LEDGER, entered, upsert_key="order_id")
+    yield _enter(entered)
     yield _measure_buyers(others.unionByName(touched))
 
 
