@@ -238,12 +238,31 @@ def test_discounts_are_recommended_only_where_they_sell_enough_more(spark):
     ]
     order = ("O1", "C1", "2025-01-01", "Shipped", 0)
     shop = make_shop(spark, products=products, orders=[order], order_items=items)
-    found = pricing.price_recommendations(shop, price_rises=[0, 0.1], elasticity=1.0).collect()
+    found = pricing.price_recommendations(shop, price_changes=[0]).collect()
     advice = {row.product_id: (row.recommended_price, row.recommended_discount) for row in found}
-    assert advice == {"responsive": (110, 0.2), "indifferent": (110, 0)}
+    assert advice == {"responsive": (100, 0.2), "indifferent": (100, 0)}
     assert all(row.expected_gain > 0 for row in found)
 
 
+def test_prices_rise_only_where_an_earlier_rise_cost_few_orders(spark):
+    # Lines in January and in February, when prices had gone from 80 to 100.
+    lines = {"sensitive": (3000, 1000), "loyal": (2000, 2000)}
+    products, items = [("filler", "", None, "", 1, 0)], []
+    orders = [(f"O{month}", "C1", f"2025-0{month}-01", "Shipped", 0) for month in (1, 2)]
+    for key, (january, february) in lines.items():
+        products += [(key, "", key, "", 100, 50), (f"rare {key}", "", key, "", 100, 1)]
+        items += [("O1", key, 1, 80, 0)] * january + [("O2", key, 1, 100, 0)] * february
+        items += [("O1", f"rare {key}", 1, 100, 0)]
+    items += [("O2", "filler", 1, 1, 0)] * 2000
+    numbered = [(f"I{n}", *item) for n, item in enumerate(items)]
+    shop = make_shop(spark, products=products, orders=orders, order_items=numbered)
+    found = pricing.price_recommendations(shop).orderBy("product_id")
+    assert rows_of(found.select("product_id", "price_elasticity", "recommended_price")) == [
+        ("loyal", pytest.approx(0, abs=0.05), 110),
+        ("sensitive", pytest.approx(np.log(1 / 3) / np.log(1.25), rel=0.1), 95),
+    ]
+
+
 @pytest.mark.parametrize("store", STORES)
 def test_every_product_due_for_review_gets_advice_that_loses_nothing(request, spark, store):
     store_dir = request.getfixturevalue(store)

@@ -2,10 +2,12 @@
 
 Expected profit is lines times units per line times the margin after the full cost:
 
-* Units per line rise with the discount. The rate is fitted per product, and drawn towards that of
-  its category as far as the product's own discounts have varied too little to tell.
-* Lines fall as the list price rises, with a constant elasticity. Sales data shows only the buyers
-  who did buy, so this cannot be learned from it and is an assumption of the caller's.
+* Lines fall as the list price rises. The elasticity is learned from past price changes, by
+  comparing a product's part of the shop's traffic in its dearer and its cheaper months.
+* Units per line rise with the discount, at a rate fitted to the product's own lines.
+
+Each effect is the ``movement`` seen over the ``spread`` of the values tried. A product with little
+spread of its own leans on its category, and a category with little leans on a prior.
 """
 
 from collections.abc import Sequence
@@ -13,60 +15,51 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import zero_if_null
+from tillwise.functions.columns import total, zero_if_null
+from tillwise.functions.dates import month_start
 from tillwise.functions.money import cents
 from tillwise.model import Shop
 from tillwise.reports import products
 from tillwise.scratch import materialize
 from tillwise.session import run_concurrently
 
-PRICE_RISES = (0.0, 0.025, 0.05, 0.075, 0.1)
+# The model is only trusted near the prices and discounts that it has seen.
+PRICE_CHANGES = (-0.05, 0.0, 0.025, 0.05, 0.075, 0.1)
 DISCOUNTS = (0.0, 0.05, 0.1, 0.15, 0.2)
-PRICE_ELASTICITY = 2.0
 
-# The category's rate counts as much as some 200 lines with discounts spread from 0 to 20 percent.
+# The effects assumed without evidence. Both make a change look less attractive.
+PRIORS = {"price_elasticity": -2.0, "discount_response": 0.0}
 _PRIOR_SPREAD = 1.0
 
 
 def price_recommendations(
     shop: Shop,
-    price_rises: Sequence[float] = PRICE_RISES,
+    price_changes: Sequence[float] = PRICE_CHANGES,
     discounts: Sequence[float] = DISCOUNTS,
-    elasticity: float = PRICE_ELASTICITY,
 ) -> DataFrame:
     """The most profitable of the allowed prices and discounts for each product due for review.
 
-    Profits are expected over as many lines as the product has had. A product that no option
+    Profits are those expected from the traffic that the product has had. A product that no option
     would improve keeps its price and its mean discount.
     """
-    price, cost = F.col("price").cast("double"), F.col("cost").cast("double")
-
-    def option(rise: Column, discount: Column) -> Column:
-        new_price = cents(price * (1 + rise))
-        response = 1 + F.col("unit_response") * (discount - F.col("current_discount"))
-        units = F.col("units") * F.greatest(response, F.lit(0.0))
-        profit = units * F.pow(new_price / price, -elasticity) * (new_price * (1 - discount) - cost)
-        return F.struct(
-            profit.alias("profit"), new_price.alias("price"), discount.alias("discount")
-        )
-
-    rises, offers = (F.lit([float(x) for x in values]) for values in (price_rises, discounts))
-    grid = F.transform(rises, lambda rise: F.transform(offers, lambda offer: option(rise, offer)))
+    changes, offers = (F.lit([float(x) for x in values]) for values in (price_changes, discounts))
+    grid = F.transform(changes, lambda change: F.transform(offers, lambda d: _option(change, d)))
     gain = F.col("best.profit") - F.col("current.profit")
     due, responses = run_concurrently(
         shop.spark,
         lambda: products.high_volume_low_margin_products(shop),
-        lambda: _discount_responses(shop),
+        lambda: demand_responses(shop),
     )
     return (
         responses.join(due, "product_id", "left_semi")
-        .withColumn("current", option(F.lit(0.0), F.col("current_discount")))
+        .withColumn("current", _option(F.lit(0.0), F.col("current_discount")))
         .withColumn("best", F.array_max(F.flatten(grid)))
         .withColumn("best", F.when(gain > 0, F.col("best")).otherwise(F.col("current")))
         .select(
             "product_id",
             "category",
             "cost",
+            *PRIORS,
             F.col("price").alias("current_price"),
             "current_discount",
             F.col("best.price").alias("recommended_price"),
@@ -78,24 +71,85 @@ def price_recommendations(
     )
 
 
-def _discount_responses(shop: Shop) -> DataFrame:
-    """Per product, the relative change in units per line for each unit of discount."""
+def _option(price_change: Column, discount: Column) -> Column:
+    price = cents(F.col("price") * (1 + price_change))
+    lines = F.pow(price / F.col("price"), "price_elasticity")
+    per_line = 1 + F.col("discount_response") * (discount - F.col("current_discount"))
+    units = F.col("units") * lines * F.greatest(per_line, F.lit(0.0))
+    profit = units * (price * (1 - discount) - F.col("cost"))
+    return F.struct(profit.alias("profit"), price.alias("price"), discount.alias("discount"))
+
+
+def demand_responses(shop: Shop) -> DataFrame:
+    """Every product with its ``price_elasticity`` and ``discount_response``.
+
+    The first is the relative change in lines per relative change in price, and is never above 0.
+    The second is the relative change in units per line for each unit of discount.
+    """
+    evidence = materialize(
+        shop.products.select("product_id", "category", "price", "cost")
+        .join(_price_evidence(shop), "product_id", "left")
+        .join(_discount_evidence(shop), "product_id", "left")
+        .fillna(0, ["units", "current_discount"])
+    )
+
+    def blend(movement: Column, spread: Column, prior: Column | float) -> Column:
+        return (movement + _PRIOR_SPREAD * prior) / (spread + _PRIOR_SPREAD)
+
+    pooled = (
+        blend(total(f"{effect}.movement"), total(f"{effect}.spread"), prior).alias(effect)
+        for effect, prior in PRIORS.items()
+    )
+    categories = evidence.groupBy("category").agg(F.struct(*pooled)).toDF("peers", "pooled")
+    effects = {
+        effect: blend(
+            zero_if_null(f"{effect}.movement"),
+            zero_if_null(f"{effect}.spread"),
+            F.col(f"pooled.{effect}"),
+        )
+        for effect in PRIORS
+    }
+    return (
+        evidence.join(materialize(categories), F.col("category").eqNullSafe(F.col("peers")))
+        .withColumns(effects)
+        .withColumn("price_elasticity", F.least("price_elasticity", F.lit(0.0)))
+        .drop("peers", "pooled")
+    )
+
+
+def _evidence(movement: Column, spread: Column) -> Column:
+    return F.struct(movement.alias("movement"), spread.alias("spread"))
+
+
+def _discount_evidence(shop: Shop) -> DataFrame:
     quantity, discount = F.col("quantity").cast("double"), F.col("discount").cast("double")
-    fits = materialize(
+    movement = F.regr_sxy(quantity, discount) / F.avg(quantity)
+    return (
         products.regular_lines(shop)
         .groupBy("product_id")
         .agg(
             F.sum("quantity").alias("units"),
             F.round(F.avg("discount"), 4).cast("double").alias("current_discount"),
-            F.regr_sxx(quantity, discount).alias("spread"),
-            (F.regr_sxy(quantity, discount) / F.avg(quantity)).alias("movement"),
+            _evidence(movement, F.regr_sxx(quantity, discount)).alias("discount_response"),
         )
-        .join(shop.products.drop("name", "sub_category"), "product_id", "right")
-        .fillna(0, ["units", "current_discount", "spread", "movement"])
     )
-    pooled = zero_if_null(F.try_divide(F.sum("movement"), F.sum("spread") + _PRIOR_SPREAD))
-    categories = materialize(fits.groupBy("category").agg(pooled).toDF("peers", "pooled"))
-    blended = F.col("movement") + _PRIOR_SPREAD * F.col("pooled")
-    return fits.join(categories, F.col("category").eqNullSafe(F.col("peers"))).withColumn(
-        "unit_response", blended / (F.col("spread") + _PRIOR_SPREAD)
+
+
+def _price_evidence(shop: Shop) -> DataFrame:
+    """The first Newton step of a Poisson regression of a product's monthly lines on log price."""
+    months = materialize(
+        products.regular_lines(shop)
+        .where(F.col("unit_price") > 0)
+        .groupBy("product_id", month_start("order_date").alias("month"))
+        .agg(F.count("*").alias("lines"), F.avg(F.log("unit_price")).alias("log_price"))
+    )
+    shop_months = materialize(months.groupBy("month").agg(F.sum("lines").alias("traffic")))
+    lines, traffic, log_price = F.col("lines"), F.col("traffic"), F.col("log_price")
+    mean = F.sum(traffic * log_price) / F.sum(traffic)
+    variance = F.sum(traffic * log_price**2) / F.sum(traffic) - mean**2
+    movement = F.sum(lines * log_price) - F.sum(lines) * mean
+    return (
+        months.join(shop_months, "month")
+        .groupBy("product_id")
+        .agg(_evidence(movement, F.sum(lines) * variance).alias("price_elasticity"))
     )
