@@ -20,6 +20,7 @@ ORDER_VALUES = f"""
     SELECT strftime(order_date, '%Y-%m') AS month, coalesce(sum(value), 0) AS value
     FROM ({duckdb_sql("sold")}) WHERE order_date IS NOT NULL GROUP BY order_id, month
 """
+MONTHLY_REVENUE = f"SELECT month, sum(value) FROM ({ORDER_VALUES}) GROUP BY month"
 
 
 @pytest.fixture(params=["sample_store", "awkward_store", "empty_store"])

@@ -86,5 +86,9 @@ def test_a_giant_basket_is_not_expanded_into_its_billions_of_pairs(spark):
     giant = spark.range(100_000).select(F.lit("giant"), F.col("id").cast("string"))
     members = materialize(members_of(spark, [["1", "2"], ["1", "2", "new"]]).union(giant))
     assert_rows(frequent_itemsets(members, 3, 3), [(["1", "2"], 3)])
-    nodes = CooccurrenceGraph(members).nodes().groupBy("neighbours", "weight").count()
-    assert_rows(nodes, [(99_999, 99_999, 99_998), (100_000, 100_002, 2), (2, 2, 1)])
+    graph = CooccurrenceGraph(members)
+    nodes = materialize(graph.nodes())
+    kinds = [(99_999, 99_999, 99_998), (100_000, 100_002, 2), (2, 2, 1)]
+    assert_rows(nodes.groupBy("neighbours", "weight").count(), kinds)
+    inflows = graph.inflows(nodes.select("node", F.lit(1).alias("value")))
+    assert nodes.drop("neighbours").exceptAll(inflows.groupBy("node").sum("value")).isEmpty()

@@ -47,6 +47,16 @@ def test_a_reader_keeps_the_version_it_opened(folder, pairs):
     assert_rows(folder.spark.read.parquet(*folder.superseded()), [("old", 1)])
 
 
+def test_many_appends_are_all_read_though_the_manifest_stays_short(folder, pairs, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LISTED_APPENDS", 2)
+    rows = [("k", n) for n in range(6)]
+    for row in rows:
+        folder.publish(Write("t", pairs(row), append=True))
+    assert_rows(reopened(folder).read("t"), rows)
+    assert not folder.superseded()
+    assert max(Path(folder.root).glob("_manifests/*.json")).read_text().count("table_version") == 2
+
+
 def test_a_writer_that_missed_a_version_is_refused(folder, pairs):
     stale = reopened(folder)
     folder.save("t", pairs(("first", 1)))

@@ -76,8 +76,8 @@ def holdings(history: DataFrame) -> DataFrame:
     buyers = materialize(
         owned.groupBy("customer_id").agg(F.count("*").alias("kinds"), F.sum("count").alias("total"))
     )
-    part = F.col("count") / F.col("total")
-    return owned.join(buyers, "customer_id").select(*_PAIR, "kinds", part.alias("part"))
+    part = (F.col("count") / F.col("total")).alias("part")
+    return materialize(owned.join(buyers, "customer_id").select(*_PAIR, "kinds", part))
 
 
 def recommend(model: FittedModel, owned: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
@@ -127,9 +127,12 @@ def backtest_recommender(shop: Shop, cutoff: date, output_dir: str) -> DataFrame
     with scope(shop.spark):
         bought = materialize(purchases(shop))
         history = bought.where(F.col("order_date") < cutoff)
-        later = bought.where(F.col("order_date") >= cutoff)
-        model, owned = run_concurrently(
-            shop.spark, lambda: fit_recommender(history).save(folder), lambda: holdings(history)
+        held_out = bought.where(F.col("order_date") >= cutoff)
+        model, owned, later = run_concurrently(
+            shop.spark,
+            lambda: fit_recommender(history).save(folder),
+            lambda: holdings(history),
+            lambda: materialize(held_out.select(*_PAIR).distinct()),
         )
         lists, baseline_hits = run_concurrently(
             shop.spark,
@@ -143,7 +146,8 @@ def backtest_recommender(shop: Shop, cutoff: date, output_dir: str) -> DataFrame
 
 def _most_bought(owned: DataFrame, later: DataFrame) -> DataFrame:
     """The baseline's lists, for just those buyers who bought again and so can score a hit."""
-    returning = owned.join(later, "customer_id", "left_semi")
+    buyers = materialize(later.select("customer_id").distinct())
+    returning = owned.join(buyers, "customer_id", "left_semi")
     offers = _top_of_ranking(returning, _rank_products(owned), LIST_LENGTH)
     new = offers.join(owned, _PAIR, "left_anti")
     return top_k_per_group(new, ["customer_id"], "count", "product_id", LIST_LENGTH)

@@ -11,7 +11,7 @@ to do in a bulk basket is cut into blocks that spread over the cluster.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import is_true, zero_if_null
@@ -21,6 +21,16 @@ from tillwise.scratch import ScratchTable, materialize
 
 BULK_SIZE = 32
 
+_ITEMS_PER_SALT = 50_000
+
+
+def _own_part(parts: Column) -> Column:
+    return F.pmod(F.xxhash64("item"), parts)
+
+
+def _every_part(parts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), parts - 1))
+
 
 class _Baskets:
     """Basket members, each knowing the ``rests`` largest bulk baskets that hold its item.
@@ -33,32 +43,40 @@ class _Baskets:
         item = ["item", *scope]
         sizes = members.groupBy(*self._basket).agg(F.count("*").alias("size"))
         bulk = ScratchTable(sizes.where(F.col("size") > bulk_size), baskets=F.count("*"))
-        # An empty limit lets the optimizer drop every step that serves bulk baskets.
-        self.bulk_members = members.join(bulk.rows, self._basket)
-        store = materialize if bulk.metrics["baskets"] else lambda rows: rows.limit(0)
-        rest_places = store(
-            top_k_per_group(self.bulk_members, item, "size", "basket", rests)
+        rest_places = (
+            top_k_per_group(members.join(bulk.rows, self._basket), item, "size", "basket", rests)
             .groupBy(*item)
             .agg(F.sort_array(F.collect_list("basket")).alias("rests_in"))
         )
-        self.members = (
+        self._any_bulk = bool(bulk.metrics["baskets"])
+        blocks = F.coalesce(F.ceil(F.col("size") / bulk_size**2), F.lit(1))
+        self._members = (
             members.join(bulk.rows, self._basket, "left")
-            .join(rest_places, item, "left")
+            .join(self._store_if_bulk(rest_places), item, "left")
             .withColumn("resting", is_true(F.array_contains("rests_in", F.col("basket"))))
-            .withColumn("blocks", F.coalesce(F.ceil(F.col("size") / bulk_size), F.lit(1)))
+            .withColumn("blocks", blocks)
         )
 
+    def _store_if_bulk(self, rows: DataFrame) -> DataFrame:
+        """Without bulk baskets, a result known to be empty lets the optimizer drop its uses."""
+        return materialize(rows) if self._any_bulk else rows.limit(0)
+
+    def bulk_members(self) -> DataFrame:
+        """The stored members of bulk baskets, with the basket's ``size`` and ``resting``."""
+        in_bulk = self._members.where(F.col("size").isNotNull())
+        return self._store_if_bulk(in_bulk.select(*self._basket, "item", "size", "resting"))
+
     def meetings(self) -> DataFrame:
         """Each member that is not resting, with every ``partner`` in its basket."""
-        seekers = self.members.where(~F.col("resting")).select(
+        seekers = self._members.where(~F.col("resting")).select(
             *self._basket,
-            F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
+            _every_part(F.col("blocks")).alias("block"),
             "item",
             "rests_in",
         )
-        partners = self.members.select(
+        partners = self._members.select(
             *self._basket,
-            F.pmod(F.xxhash64("item"), F.col("blocks")).alias("block"),
+            _own_part(F.col("blocks")).alias("block"),
             F.col("item").alias("partner"),
             F.col("resting").alias("partner_resting"),
             F.col("rests_in").alias("partner_rests_in"),
@@ -131,9 +149,7 @@ class CooccurrenceGraph:
 
     def __init__(self, members: DataFrame, bulk_size: int = BULK_SIZE):
         baskets = _Baskets(members, [], 1, bulk_size)
-        in_bulk = baskets.members.where(F.col("size").isNotNull())
-        bulk = ScratchTable(in_bulk.select("basket", "item", "size", "resting"), size=F.count("*"))
-        self._bulk = bulk.rows if bulk.metrics["size"] else bulk.rows.limit(0)
+        self._bulk = baskets.bulk_members()
         self._edges = materialize(
             baskets.meetings()
             .groupBy("item", "partner", F.get("rests_in", 0).alias("basket"))
@@ -161,8 +177,15 @@ class CooccurrenceGraph:
             "item", F.col("weight") * F.col("value")
         )
         in_bulk = self._bulk.withColumn("partner", F.col("item")).join(values, "partner")
-        totals = in_bulk.groupBy("basket").agg(F.sum("value").alias("total"))
-        implied = in_bulk.where("resting").join(totals, "basket")
+        # A giant basket's total is copied once per salt, so that many tasks hand it back.
+        salts = F.ceil(F.col("size") / _ITEMS_PER_SALT)
+        totals = (
+            in_bulk.groupBy("basket", "size")
+            .agg(F.sum("value").alias("total"))
+            .select("basket", "total", _every_part(salts).alias("salt"))
+        )
+        resting = in_bulk.where("resting").withColumn("salt", _own_part(salts))
+        implied = resting.join(totals, ["basket", "salt"])
         return built.union(implied.select("item", F.col("total") - F.col("value"))).toDF(
             "node", "value"
         )

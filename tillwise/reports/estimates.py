@@ -4,6 +4,7 @@ Every sketch has a fixed size and merges inside each task before the shuffle.
 """
 
 import math
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -94,31 +95,32 @@ def approx_best_sellers(shop: Shop, min_share: float = 0.005) -> DataFrame:
     )
 
 
-def _merits_with_nulls_lowest() -> dict[str, Column]:
-    lowest = F.lit(-math.inf)
-    return {name: F.coalesce(merit.cast("double"), lowest) for name, merit in rfm.merits().items()}
+def _merit(measure: str, sign: int) -> Column:
+    """An RFM measure signed so that more is better, with null as the worst."""
+    return F.coalesce(F.col(measure).cast("double") * sign, F.lit(-math.inf))
 
 
 def rfm_cut_points(measures: DataFrame) -> DataFrame:
-    """Three rows: each ``score`` with the estimated quartile ``cuts`` of its signed measure."""
+    """Each RFM ``measure`` with its three estimated quartile ``cuts``, from worst to best."""
     quartiles = [step / rfm.QUARTILES for step in range(1, rfm.QUARTILES)]
-    cuts = (
-        F.percentile_approx(merit, quartiles, QUANTILE_ACCURACY).alias(score)
-        for score, merit in _merits_with_nulls_lowest().items()
-    )
-    return measures.agg(*cuts).unpivot([], None, "score", "cuts")
+
+    def cuts(measure: str, sign: int) -> Column:
+        signed = F.percentile_approx(_merit(measure, sign), quartiles, QUANTILE_ACCURACY)
+        return F.transform(signed, lambda cut: cut * sign).alias(measure)
+
+    return measures.agg(*starmap(cuts, rfm.SCORES.values())).unpivot([], None, "measure", "cuts")
 
 
 def score_by_cut_points(measures: DataFrame, cut_points: DataFrame) -> DataFrame:
     """Add RFM scores from stored cut points: equal buyers score alike, and so will later ones."""
-    merits = _merits_with_nulls_lowest()
+    stored = dict(cut_points.collect())
 
-    def score(name: str, cuts: list[float] | None) -> Column:
-        passed = ((merits[name] > cut).cast("long") for cut in cuts or ())
+    def score(measure: str, sign: int) -> Column:
+        merit = _merit(measure, sign)
+        passed = ((merit > cut * sign).cast("long") for cut in stored[measure] or ())
         return sum(passed, F.lit(1).cast("long"))
 
-    stored = dict(cut_points.collect())
-    return measures.withColumns({name: score(name, stored[name]) for name in merits})
+    return measures.withColumns({name: score(*basis) for name, basis in rfm.SCORES.items()})
 
 
 def sampled_revenue_estimate(shop: Shop, rate: float = 0.1, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -36,12 +36,9 @@ LAPSING_SEGMENTS = ("At Risk", "Lost")
 DISENGAGED_SEGMENTS = (*LAPSING_SEGMENTS, FALLBACK_SEGMENT)
 
 QUARTILES = 4
-SCORES = ("r_score", "f_score", "m_score")
 
-
-def merits() -> dict[str, Column]:
-    """For each score, the measure behind it, signed so that larger is better."""
-    return dict(zip(SCORES, (-F.col("recency_days"), F.col("frequency"), F.col("monetary"))))
+# Each score with the measure behind it, and the sign under which more of that is better.
+SCORES = {"r_score": ("recency_days", -1), "f_score": ("frequency", 1), "m_score": ("monetary", 1)}
 
 
 def rfm_label() -> Column:
@@ -80,7 +77,8 @@ def score_buyers(measures: DataFrame) -> DataFrame:
 
 def _score_stored(measures: DataFrame) -> DataFrame:
     quartile = partial(global_ntile, measures, key="customer_id", tiles=QUARTILES)
-    scores = map_concurrently(measures.sparkSession, quartile, merits().values())
+    merits = (F.col(measure) * sign for measure, sign in SCORES.values())
+    scores = map_concurrently(measures.sparkSession, quartile, merits)
     r, f, m = map(F.col, SCORES)
     return measures.withColumns(dict(zip(SCORES, scores))).withColumns(
         {"rfm_total": r + f + m, "rfm_segment": rfm_label()}

@@ -30,6 +30,10 @@ from tillwise.sources.literals import literal_rows
 # An upserted table is rewritten in one piece once it consists of this many writes.
 MAX_UPSERT_LAYERS = 32
 
+# A manifest lists at most this many appends to a table, and points to an earlier manifest for the
+# rest. It would otherwise grow with every batch of a stream.
+MAX_LISTED_APPENDS = 256
+
 # Spark's folder name for a partition value that is null or empty.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -48,7 +52,7 @@ class WriteError(RuntimeError):
 class Write:
     """New rows for one table. They replace its contents unless one of these is given:
 
-    * ``append``: they are added to it.
+    * ``append``: they are added to it, unpartitioned.
     * ``partitions``: they replace just these values of the ``partition_by`` column.
     * ``upsert_key``: they replace the rows that have the same key, and rows for which the SQL
       condition ``delete_when`` holds remove theirs. Only the changed rows are written.
@@ -64,6 +68,10 @@ class Write:
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
+    def __post_init__(self):
+        if sum(map(bool, (self.append, self.partition_by, self.upsert_key))) > 1:
+            raise ValueError("A write takes only one of append, partition_by and upsert_key")
+
 
 class TableFolder:
     """The tables published under one root, as of its newest manifest when it was opened.
@@ -78,8 +86,7 @@ class TableFolder:
         self._manifests = f"{self.root}/_manifests"
         self._number, self._tables, self.notes = 0, {}, {}
         if newest := Location(spark, self._manifests).last_child("*.json"):
-            manifest = json.loads(Location(spark, f"{self._manifests}/{newest}").read_text())
-            self._adopt(manifest)
+            self._adopt(self._read_manifest(int(newest.removesuffix(".json"))))
 
     def __contains__(self, table: str) -> bool:
         return table in self._tables
@@ -90,7 +97,10 @@ class TableFolder:
 
     def folders(self, table: str) -> list[str]:
         """The folders that hold a table's current files, for readers other than this class."""
-        return [f"{self.root}/{table}/{folder}" for folder in self._entry(table)["folders"]]
+        entries = [self._entry(table)]
+        while earlier := entries[0]["continues"]:
+            entries.insert(0, self._read_manifest(earlier)["tables"][table])
+        return [f"{self.root}/{table}/{folder}" for entry in entries for folder in entry["folders"]]
 
     def superseded(self) -> list[str]:
         """The version folders that no current table uses: older writes, and failed ones.
@@ -98,10 +108,12 @@ class TableFolder:
         They can be expired by the storage's own rules once no reader or writer is using them.
         """
         found = []
-        for table, entry in self._tables.items():
-            current = {folder.partition("/")[0] for folder in entry["folders"]}
-            versions = Location(self.spark, f"{self.root}/{table}").children(f"{_VERSION}=*")
-            found += [f"{self.root}/{table}/{name}" for name in versions if name not in current]
+        for table in Location(self.spark, self.root).children("*"):
+            home = f"{self.root}/{table}/"
+            in_use = self.folders(table) if table in self else []
+            current = {folder.removeprefix(home).split("/")[0] for folder in in_use}
+            versions = Location(self.spark, home).children(f"{_VERSION}=*")
+            found += [home + version for version in versions if version not in current]
         return found
 
     def read(self, table: str, partitions: Collection | None = None) -> DataFrame:
@@ -141,7 +153,7 @@ class TableFolder:
         }
         draft = Location(self.spark, f"{self._manifests}/{uuid.uuid4().hex}.draft")
         draft.write_text(json.dumps(manifest))
-        draft.move_to(f"{self._manifests}/{number:010d}.json")
+        draft.move_to(self._manifest_path(number))
         self._adopt(manifest)
 
     def start_over(self) -> None:
@@ -153,6 +165,12 @@ class TableFolder:
         self.publish(Write(table, rows))
         return self.read(table)
 
+    def _manifest_path(self, number: int) -> str:
+        return f"{self._manifests}/{number:010d}.json"
+
+    def _read_manifest(self, number: int) -> dict:
+        return json.loads(Location(self.spark, self._manifest_path(number)).read_text())
+
     def _adopt(self, manifest: dict) -> None:
         self._number, self._tables = manifest["number"], manifest["tables"]
         self.notes = manifest["notes"]
@@ -173,7 +191,7 @@ class TableFolder:
 
     def _run(self, write: Write, version: str) -> dict:
         """Write the files and return the table's next manifest entry."""
-        kept = self._folders_kept_by(write)
+        kept, continues = self._kept_by(write)
         if write.upsert_key and len(kept) >= MAX_UPSERT_LAYERS:
             whole = _overlay(self.read(write.table), write.rows, write.upsert_key)
             write, kept = replace(write, rows=_without(whole, write.delete_when)), []
@@ -189,6 +207,7 @@ class TableFolder:
             added = [f"{version}/{partition}" for partition in written]
         return {
             "folders": kept + added,
+            "continues": continues,
             "schema": write.rows.schema.jsonValue(),
             "format": write.format,
             "options": dict(write.options),
@@ -196,14 +215,17 @@ class TableFolder:
             "delete_when": write.delete_when,
         }
 
-    def _folders_kept_by(self, write: Write) -> list[str]:
-        current = self._tables[write.table]["folders"] if write.table in self else []
+    def _kept_by(self, write: Write) -> tuple[list[str], int | None]:
+        """What a write leaves of its table: folders, and the manifest that lists older ones."""
+        entry = self._tables.get(write.table, {"folders": [], "continues": None})
+        if write.append and len(entry["folders"]) >= MAX_LISTED_APPENDS:
+            return [], self._number
         if write.append or write.upsert_key:
-            return current
+            return entry["folders"], entry["continues"]
         if write.partitions is None:
-            return []
-        replaced = set(_holding(current, write.partitions))
-        return [folder for folder in current if folder not in replaced]
+            return [], None
+        replaced = set(_holding(entry["folders"], write.partitions))
+        return [folder for folder in entry["folders"] if folder not in replaced], None
 
 
 def _holding(folders: list[str], partitions: Collection) -> list[str]:

@@ -30,9 +30,9 @@ def start_feed_archive(
     def append_new(batch: DataFrame, _batch_id: int) -> None:
         marked = batch.withColumns({"late": is_late(), "event_day": utc_day("event_time")})
         arrived = ScratchTable(marked, spark, days=F.collect_set(F.col("event_day").cast("string")))
-        wanted = {f"event_day={day}" for day in arrived.metrics["days"]}
+        its_days = "event_day={" + ",".join(arrived.metrics["days"]) + "}"
         fresh = arrived.rows.dropDuplicates(["event_id"])
-        if present := wanted.intersection(Location(spark, archive).children("event_day=*")):
+        if present := Location(spark, archive).children(its_days):
             known = spark.read.schema(ORDER_FEED).parquet(*(f"{archive}/{day}" for day in present))
             fresh = fresh.join(known, "event_id", "left_anti")
         fresh.hint("rebalance", "event_day").write.parquet(archive, "append", "event_day")

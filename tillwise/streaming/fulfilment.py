@@ -15,7 +15,7 @@ from tillwise.functions.columns import is_true
 from tillwise.functions.dates import seconds_between, shift_time
 from tillwise.model import CANCELLED, DELIVERED, PROCESSING, RETURNED, SHIPPED
 from tillwise.reports import feed
-from tillwise.scratch import ScratchTable
+from tillwise.scratch import ScratchTable, materialize
 from tillwise.sources.tables import TableFolder, Write
 from tillwise.streaming.runner import Pace, start_publishing, watch_feed
 
@@ -52,7 +52,7 @@ def start_order_state(
     )
 
     def upsert(tables: TableFolder, orders: DataFrame) -> list[Write]:
-        return [Write("order_state", ScratchTable(orders, spark).rows, upsert_key="order_id")]
+        return [Write("order_state", materialize(orders, tables.spark), upsert_key="order_id")]
 
     return start_publishing(spark, changed, output_dir, pace, upsert)
 
@@ -98,8 +98,10 @@ def _raise_alerts(tables: TableFolder, orders: DataFrame) -> Iterator[Write]:
         changed.rows.where(F.col("deadline").isNotNull() & ~handled).select(*waiting.columns)
     )
     settled = _passed_by(tables, "happened") & _passed_by(tables, "received")
-    raised = tables.read_or_empty("alerts", _ALERT)
-    yield Write("alerts", unhandled.where(settled).join(raised, "order_id", "left_anti"), True)
+    alerted = tables.read_or_empty("alerted_orders", "order_id string")
+    new_alerts = materialize(unhandled.where(settled).join(alerted, "order_id", "left_anti"))
+    yield Write("alerts", new_alerts, append=True)
+    yield Write("alerted_orders", new_alerts.select("order_id"), upsert_key="order_id")
     yield Write("pending", unhandled.where(~settled))
 
 

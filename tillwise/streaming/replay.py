@@ -4,6 +4,7 @@ The input is cut into deliveries that are moved into a watched folder one by one
 started after each and resumes from its checkpoint.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,16 +15,19 @@ from tillwise import scratch
 from tillwise.sources.csv_files import restore_export
 from tillwise.sources.files import Location
 
-DELIVERIES = 2
+# Unless the caller chooses, the input's size decides the number of deliveries.
+ROWS_PER_DELIVERY = 1_000_000_000
+MIN_DELIVERIES = 2
 
 StartJob = Callable[[SparkSession, str, str], StreamingQuery]
 
 
 def replay_feed(
-    events: DataFrame, start: StartJob, output_dir: str, deliveries: int = DELIVERIES
+    events: DataFrame, start: StartJob, output_dir: str, deliveries: int | None = None
 ) -> None:
     """Run a job over stored events, in order of receipt and in deliveries of about equal size."""
     spark = events.sparkSession
+    deliveries = deliveries or _deliveries_for(events)
     received = F.unix_micros("received_at")
     shares = [step / deliveries for step in range(1, deliveries + 1)]
     limits = events.agg(F.percentile_approx(received, shares)).first()[0] or []
@@ -35,16 +39,20 @@ def replay_feed(
 
 
 def replay_export(
-    lines: DataFrame, start: StartJob, output_dir: str, deliveries: int = DELIVERIES
+    lines: DataFrame, start: StartJob, output_dir: str, deliveries: int | None = None
 ) -> None:
     """Run a job over the files of an archived CSV export."""
     spark = lines.sparkSession
     with scratch.scope(spark):
         waiting = scratch.new_folder(spark, "waiting")
-        restore_export(lines, waiting, deliveries)
+        restore_export(lines, waiting, deliveries or _deliveries_for(lines))
         _deliver(spark, waiting, start, output_dir)
 
 
+def _deliveries_for(rows: DataFrame) -> int:
+    return max(MIN_DELIVERIES, math.ceil(rows.count() / ROWS_PER_DELIVERY))
+
+
 def _deliver(spark: SparkSession, waiting: str, start: StartJob, output_dir: str) -> None:
     if Location(spark, output_dir).children("*"):
         raise FileExistsError(f"A replay needs an empty output folder, not {output_dir}")
