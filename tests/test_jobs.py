@@ -64,6 +64,27 @@ def test_sql_parameters_are_values_and_commands_are_refused(spark, golden_store)
     assert not spark.catalog.tableExists("orders")
 
 
+def test_reports_written_for_sqlite_keep_their_date_functions(spark, golden_store):
+    console = sql_reports.SqlConsole(spark, golden_store, sqlite=True)
+    statement = """
+        SELECT strftime('%Y-%m', order_date) AS month,
+               strftime('day %j, %Y%m%d', max(order_date)) AS last_day,
+               CAST(julianday('2024-03-01') - julianday(max(order_date)) AS INTEGER) AS days,
+               strftime('%d', max(order_date)) - strftime('%d', min(order_date)) AS span,
+               count(*) / sum(shipping_cost * 0) AS undefined
+        FROM orders WHERE order_date < '2024-03-01'
+        GROUP BY strftime('%Y-%m', order_date) ORDER BY month;
+    """
+    assert rows_of(console.query(statement)) == [
+        ("2024-01", "day 015, 20240115", 46, 5, None),
+        ("2024-02", "day 060, 20240229", 1, 28, None),
+    ]
+    assert rows_of(console.query("SELECT julianday('2000-01-01 12:00')")) == [(2451545,)]
+    with pytest.raises(Exception, match="Unsupported strftime layout %w"):
+        console.query("SELECT strftime('%w', order_date) FROM orders").collect()
+    assert spark.conf.get("spark.sql.ansi.enabled") == "true"
+
+
 @pytest.mark.parametrize("column", ["no_such_column", "int(status)"])
 def test_a_failing_sql_file_is_named_and_nothing_published(spark, golden_store, tmp_path, column):
     statement = f"SELECT {column} FROM orders"

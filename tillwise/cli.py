@@ -126,13 +126,15 @@ def _dashboard(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run one SQL query on a store."""
-    return sql_reports.SqlConsole(spark, args.store).query(args.statement, dict(args.param))
+    console = sql_reports.SqlConsole(spark, args.store, sqlite=args.sqlite)
+    return console.query(args.statement, dict(args.param))
 
 
 def _sql_reports(spark: SparkSession, args: Arguments) -> None:
     """Run a folder of SQL files on a store and write each result."""
-    parameters = dict(args.param)
-    results = sql_reports.run_sql_reports(spark, args.store, args.sql, args.output, parameters)
+    results = sql_reports.run_sql_reports(
+        spark, args.store, args.sql, args.output, dict(args.param), sqlite=args.sqlite
+    )
     print(*results.names, sep="\n")
 
 
@@ -200,6 +202,7 @@ def _parser() -> argparse.ArgumentParser:
         each.add_argument("--category", action="append")
     for each in (sql, sql_folder):
         each.add_argument("--param", action="append", type=_parameter, default=[], metavar="N=V")
+        each.add_argument("--sqlite", action="store_true", help="offer strftime and julianday")
     return parser
 
 

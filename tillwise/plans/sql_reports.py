@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import total
+from tillwise.functions.sqlite import adopt_sqlite_habits
 from tillwise.operators.frames import stack
 from tillwise.session import fork
 from tillwise.sources.files import Location
@@ -45,10 +46,15 @@ class ReportError(RuntimeError):
 
 
 class SqlConsole:
-    """Runs read-only statements on a store, in a session that keeps its views from the caller."""
+    """Runs read-only statements on a store, in a session that keeps its views from the caller.
 
-    def __init__(self, spark: SparkSession, store_dir: str):
+    With ``sqlite``, statements may use SQLite's date functions (see ``functions.sqlite``).
+    """
+
+    def __init__(self, spark: SparkSession, store_dir: str, *, sqlite: bool = False):
         self._session = fork(spark)
+        if sqlite:
+            adopt_sqlite_habits(self._session)
         for name, rows in read_shop(self._session, store_dir).tables().items():
             rows.createTempView(name)
 
@@ -65,6 +71,8 @@ def run_sql_reports(
     sql_dir: str,
     output_dir: str,
     parameters: Mapping[str, object] | None = None,
+    *,
+    sqlite: bool = False,
 ) -> TableFolder:
     """Publish the result of every ``.sql`` file in a folder under that file's name.
 
@@ -73,7 +81,7 @@ def run_sql_reports(
     file_names = Location(spark, sql_dir).children("*.sql")
     if not file_names:
         raise FileNotFoundError(f"No .sql files in {sql_dir}")
-    console = SqlConsole(spark, store_dir)
+    console = SqlConsole(spark, store_dir, sqlite=sqlite)
     writes = []
     for file_name in file_names:
         statement = Location(spark, f"{sql_dir}/{file_name}").read_text()
