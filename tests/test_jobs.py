@@ -192,3 +192,11 @@ def test_the_command_line_loads_and_queries_a_store(spark, tmp_path, capsys):
     assert "8642" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="takes no seed"):
         main(["query", "monthly_revenue_growth", store, "--seed", "1"])
+
+
+def test_every_named_query_is_listed_and_documented(capsys):
+    main(["list"])
+    documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    names = [line.partition(":")[0] for line in capsys.readouterr().out.splitlines()]
+    assert "rfm_segments" in names
+    assert [name for name in names if f"| `{name}` |" not in documented] == []

@@ -1,5 +1,6 @@
 """Models beat their baselines on held-out orders, never see those orders, and can be reloaded."""
 
+import random
 from collections import Counter, defaultdict
 from dataclasses import replace
 from datetime import date
@@ -16,6 +17,7 @@ from tillwise.models import buyers, clusters, demand, pricing, recommendations,
 from tillwise.models.fitted import FittedModel
 from tillwise.queries import duckdb_sql, predictions
 from tillwise.reports import rfm
+from tillwise.sources.literals import literal_rows
 from tillwise.sources.tables import TableFolder
 
 CUTOFF = date(2025, 10, 1)
@@ -178,6 +180,38 @@ def test_recommendations_are_new_ordered_and_beat_popularity(backtest, sample_st
     assert hits["hits", "model"] > 1.2 * hits["hits", "popularity"]
 
 
+def test_lists_equal_those_from_scoring_the_whole_catalogue(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "KINDS_PER_SALT", 7)
+    rng = random.Random(5)
+    shares = {f"P{n:02d}": (40 - n) // 2 / 64 for n in range(40)}
+    strengths = {tuple(rng.sample([*shares], 2)): rng.randint(1, 8) / 16 for _ in range(60)}
+    held = {f"C{n}": rng.sample([*shares], n) for n in (1, 3, 20, 38, 40)}
+    held["best sellers only"] = [*shares][:17]
+    popularity = [(key, n, share) for n, (key, share) in enumerate(shares.items(), 1)]
+    associations = [(a, b, shares[b], strength) for (a, b), strength in strengths.items()]
+    holdings = [(buyer, key, len(keys), 0.25) for buyer, keys in held.items() for key in keys]
+    tables = {
+        name: literal_rows(spark, rows, f"product_id string, {columns}")
+        for name, rows, columns in [
+            ("popularity", popularity, "position bigint, share double"),
+            ("associations", associations, "suggestion string, share double, strength double"),
+        ]
+    }
+    owned = literal_rows(
+        spark, holdings, "customer_id string, product_id string, kinds bigint, part double"
+    )
+    expected = []
+    for buyer, keys in held.items():
+        scores = {
+            other: share + sum(strengths.get((key, other), 0) for key in keys) / 2
+            for other, share in shares.items()
+            if other not in keys
+        }
+        best = sorted(scores.items(), key=lambda pair: (-pair[1], pair[0]))[:4]
+        expected += [(buyer, position, *pair) for position, pair in enumerate(best, 1)]
+    assert_rows(recommendations.recommend(FittedModel(tables=tables), owned, length=4), expected)
+
+
 @pytest.mark.parametrize(
     ("query", "job", "cutoff", "columns"),
     [

@@ -26,6 +26,9 @@ from tillwise.sources.tables import TableFolder
 
 LIST_LENGTH = 10
 
+# A buyer's candidates are spread over one task for every so many products that they hold.
+KINDS_PER_SALT = 10_000
+
 # A product's associations are damped as though it had been in this many more baskets alone.
 _PRIOR_BASKETS = 10
 # Weaker associations are noise, and are not part of the model.
@@ -81,20 +84,29 @@ def holdings(history: DataFrame) -> DataFrame:
 
 
 def recommend(model: FittedModel, owned: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
-    """For each buyer, the best-scoring products outside their ``holdings``."""
+    """For each buyer, the best-scoring products outside their ``holdings``.
+
+    One shuffle brings a buyer's candidates together, to be both scored and ranked. Those of a
+    buyer who holds very many products are salted, and the winners of each salt ranked again.
+    """
     # Pulls are added as decimals, so that ties do not depend on the order of the rows.
     pull = (_TASTE_WEIGHT * F.col("strength") * F.col("part")).cast("decimal(8,7)")
     suggested = owned.join(model.tables["associations"], "product_id").select(
-        "customer_id", F.col("suggestion").alias("product_id"), "share", pull.alias("pull")
+        "customer_id", F.col("suggestion").alias("product_id"), "kinds", "share", pull.alias("pull")
     )
-    popular = _top_of_ranking(owned, model.tables["popularity"], length).select(*_PAIR, "share")
+    popular = _top_of_ranking(owned, model.tables["popularity"], length)
+    salt = F.pmod(F.hash("product_id"), F.ceil(F.col("kinds") / KINDS_PER_SALT))
+    group = ["customer_id", "salt"]
     candidates = (
-        stack([suggested, popular, owned.select(*_PAIR, "kinds")])
-        .groupBy(*_PAIR)
-        .agg((F.max("share") + total("pull")).alias("score"), F.count("kinds").alias("owned"))
+        stack([suggested, popular, owned])
+        .withColumn("salt", salt)
+        .repartition(*group)
+        .groupBy(*group, "product_id")
+        .agg((F.max("share") + total("pull")).alias("score"), F.count("part").alias("owned"))
         .where(F.col("owned") == 0)
     )
-    best = top_k_per_group(candidates, ["customer_id"], "score", "product_id", length)
+    finalists = top_k_per_group(candidates, group, "score", "product_id", length)
+    best = top_k_per_group(finalists, ["customer_id"], "score", "product_id", length)
     return best.select("customer_id", "position", "product_id", "score")
 
 
@@ -110,8 +122,8 @@ def _top_of_ranking(owned: DataFrame, ranking: DataFrame, length: int) -> DataFr
     """
     position, page = F.col("position"), F.col("page")
     within_reach = owned.join(ranking, "product_id").where(position < F.col("kinds") + length)
-    pages = owned.select("customer_id", F.lit(0).alias("page")).union(
-        within_reach.select("customer_id", F.ceil(position / length))
+    pages = owned.select("customer_id", "kinds", F.lit(0).alias("page")).union(
+        within_reach.select("customer_id", "kinds", F.ceil(position / length))
     )
     positions = F.explode(F.sequence(page * length + 1, page * length + length))
     return pages.distinct().withColumn("position", positions).join(ranking, "position")

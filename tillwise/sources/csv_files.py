@@ -9,6 +9,7 @@ the order of their names.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillwise.functions.columns import first_match
 from tillwise.model import SCHEMAS, Shop
 from tillwise.scratch import materialize
 from tillwise.session import tune
@@ -32,13 +33,7 @@ CSV_OPTIONS = {
     "maxRecordsPerFile": "2000000",
 }
 
-_TABLES = "|".join(SCHEMAS)
-_PIECE = r"table_name=([^/]*)/file_name=([^/]*)/[^/]*\z"
-_TABLE_PATTERNS = (
-    _PIECE,
-    rf"/({_TABLES})(?![A-Za-z])[^/]*\z",
-    rf"(?:\A|/)({_TABLES})(?:/[^/]*=[^/]*)?/[^/]*\z",
-)
+_PIECE = r"/table_name=[^/]*/file_name=([^/]*)/[^/]*\z"
 
 
 def csv_write(table: str, rows: DataFrame, partition_by: str | None = None) -> Write:
@@ -57,7 +52,7 @@ def read_csv_tables(spark: SparkSession, source_dir: str) -> Shop:
     def read(table: str) -> DataFrame:
         if table in exported:
             return exported.read(table)
-        names = Location(spark, source_dir).children(f"{{{table},{table}[!A-Za-z]*}}")
+        names = Location(spark, source_dir).children(f"{table}*")
         if not names:
             raise FileNotFoundError(f"No CSV files for {table} in {source_dir}")
         paths = [f"{source_dir}/{name}" for name in names]
@@ -68,11 +63,18 @@ def read_csv_tables(spark: SparkSession, source_dir: str) -> Shop:
 
 def locate_text(text: DataFrame) -> DataFrame:
     """Rows of a text source, batch or stream, with the table, file and block they come from."""
-    path_end = F.substring_index("_metadata.file_path", "/", -3)
-    tables = (F.nullif(F.regexp_extract(path_end, p, 1), F.lit("")) for p in _TABLE_PATTERNS)
+    path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
+
+    # This runs for every line, so it keeps to cheap string functions.
+    def folder(levels_up: int) -> Column:
+        return F.substring_index(F.substring_index(path, "/", -1 - levels_up), "/", 1)
+
+    by_name = [(name.startswith(table), table) for table in SCHEMAS]
+    by_key = [(path.contains(f"/table_name={table}/"), table) for table in SCHEMAS]
+    above_partition = (folder(1).contains("="), folder(2))
     return text.select(
-        F.coalesce(*tables).alias("table_name"),
-        F.col("_metadata.file_path").alias("path"),
+        first_match([*by_name, *by_key, above_partition], default=folder(1)).alias("table_name"),
+        path.alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line_text"),
     )
@@ -90,7 +92,7 @@ def check_text(located: DataFrame, spark: SparkSession | None = None) -> DataFra
     is_piece = F.col("path").rlike(_PIECE)
     whole_file = F.when(is_piece, F.regexp_replace("path", r"[^/]+\z", "")).otherwise(F.col("path"))
     lines_so_far = F.sum("lines").over(Window.partitionBy(whole_file).orderBy("path", "block"))
-    piece_name = _unescape(_unescape(F.regexp_extract("path", _PIECE, 2)))
+    piece_name = _unescape(_unescape(F.regexp_extract("path", _PIECE, 1)))
     file_name = (
         F.when(~is_piece, _unescape(F.substring_index("path", "/", -1)))
         .when(piece_name != NULL_PARTITION, piece_name)
