@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, rows_of, run_duckdb
 from tillwise.operators.cooccurrence import CooccurrenceGraph, frequent_itemsets
+from tillwise.operators.frames import stack
 from tillwise.operators.graph import connected_components, pagerank
 from tillwise.queries import duckdb_sql
 from tillwise.queries.products import product_copurchase_rank
@@ -82,6 +83,17 @@ def test_nothing_is_ranked_without_baskets(spark, empty_store):
     assert product_copurchase_rank(spark, empty_store).isEmpty()
 
 
+def test_overlapping_giant_baskets_are_counted_from_their_overlaps(spark):
+    spans = {"a": (0, 90_000), "b": (60_000, 120_000), "c": (80_000, 130_000)}
+    giants = stack(
+        spark.range(*span).select(F.lit(name).alias("basket"), F.col("id").alias("item"))
+        for name, span in spans.items()
+    )
+    nodes = CooccurrenceGraph(materialize(giants)).nodes()
+    expected = {89_999: 60_000, 119_999: 20_000, 129_999: 10_000, 69_999: 30_000, 49_999: 10_000}
+    assert_rows(nodes.groupBy("neighbours").count(), expected.items())
+
+
 def test_a_giant_basket_is_not_expanded_into_its_billions_of_pairs(spark):
     giant = spark.range(100_000).select(F.lit("giant"), F.col("id").cast("string"))
     members = materialize(members_of(spark, [["1", "2"], ["1", "2", "new"]]).union(giant))

@@ -21,6 +21,7 @@ from tillwise.scratch import ScratchTable, materialize
 
 BULK_SIZE = 32
 
+_GRAPH_RESTS = 4
 _ITEMS_PER_SALT = 50_000
 
 
@@ -43,10 +44,11 @@ class _Baskets:
         item = ["item", *scope]
         sizes = members.groupBy(*self._basket).agg(F.count("*").alias("size"))
         bulk = ScratchTable(sizes.where(F.col("size") > bulk_size), baskets=F.count("*"))
+        largest_first = F.sort_array(F.collect_list(F.struct("position", "basket")))["basket"]
         rest_places = (
             top_k_per_group(members.join(bulk.rows, self._basket), item, "size", "basket", rests)
             .groupBy(*item)
-            .agg(F.sort_array(F.collect_list("basket")).alias("rests_in"))
+            .agg(largest_first.alias("rests_in"))
         )
         self._any_bulk = bool(bulk.metrics["baskets"])
         blocks = F.coalesce(F.ceil(F.col("size") / bulk_size**2), F.lit(1))
@@ -62,9 +64,8 @@ class _Baskets:
         return materialize(rows) if self._any_bulk else rows.limit(0)
 
     def bulk_members(self) -> DataFrame:
-        """The stored members of bulk baskets, with the basket's ``size`` and ``resting``."""
-        in_bulk = self._members.where(F.col("size").isNotNull())
-        return self._store_if_bulk(in_bulk.select(*self._basket, "item", "size", "resting"))
+        """The stored members of bulk baskets, with ``size``, ``rests_in`` and ``resting``."""
+        return self._store_if_bulk(self._members.where(F.col("size").isNotNull()))
 
     def meetings(self) -> DataFrame:
         """Each member that is not resting, with every ``partner`` in its basket."""
@@ -143,33 +144,54 @@ def _longer_stems(meetings: DataFrame, frequent: DataFrame) -> DataFrame:
 class CooccurrenceGraph:
     """Items as nodes, joined with the number of baskets that they share as the weight.
 
-    The edges that an item has through its largest bulk basket are never built. They are counted
-    from the basket's size and followed through the basket's total.
+    The edges that an item has through the baskets in which it rests are never built. They are
+    counted from the baskets' sizes and overlaps, and followed through the baskets' totals.
     """
 
     def __init__(self, members: DataFrame, bulk_size: int = BULK_SIZE):
-        baskets = _Baskets(members, [], 1, bulk_size)
+        baskets = _Baskets(members, [], _GRAPH_RESTS, bulk_size)
         self._bulk = baskets.bulk_members()
         self._edges = materialize(
             baskets.meetings()
-            .groupBy("item", "partner", F.get("rests_in", 0).alias("basket"))
+            .groupBy("item", "partner", "rests_in")
             .agg(F.count("*").alias("weight"))
         )
 
     def nodes(self) -> DataFrame:
-        """Each ``node`` that has a neighbour, with its ``neighbours`` and total edge ``weight``."""
-        built = self._edges.select("item", F.lit(1).alias("neighbours"), "weight")
-        others = F.col("size") - 1
-        implied = self._bulk.where("resting").select("item", others, others)
-        bulk_partners = self._bulk.select("basket", F.col("item").alias("partner"))
-        counted_twice = self._edges.join(bulk_partners, ["basket", "partner"], "left_semi")
+        """Each ``node`` that has a neighbour, with its ``neighbours`` and total edge ``weight``.
+
+        A basket in which an item rests brings as neighbours the members that the item's larger
+        baskets lack. That is worked out once for all items that have the same larger baskets.
+        """
+        rank = F.array_position("rests_in", F.col("basket")).cast("int")
+        resting = self._bulk.where("resting").withColumn("larger", F.slice("rests_in", 1, rank - 1))
+        overlap = ["basket", "larger"]
+        cases = resting.where(rank > 1).select(*overlap).distinct().join(self._partners(), "basket")
+        shared = self._count_within(cases, overlap, "larger")
+        implied = resting.join(shared, overlap, "left").select(
+            "item",
+            # Without a larger basket, the only member that is no new neighbour is the item itself.
+            (F.col("size") - F.coalesce("count", F.lit(1))).alias("neighbours"),
+            (F.col("size") - 1).alias("weight"),
+        )
+        built = self._edges.withColumn("neighbours", F.lit(1))
+        counted_twice = self._count_within(self._edges, ["item"], "rests_in")
         return (
-            built.union(implied)
-            .union(counted_twice.select("item", F.lit(-1), F.lit(0)))
+            stack([built, implied, counted_twice.withColumn("neighbours", -F.col("count"))])
             .groupBy(F.col("item").alias("node"))
             .agg(F.sum("neighbours").alias("neighbours"), F.sum("weight").alias("weight"))
         )
 
+    def _partners(self) -> DataFrame:
+        return self._bulk.select("basket", F.col("item").alias("partner"))
+
+    def _count_within(self, rows: DataFrame, keys: Sequence[str], baskets: str) -> DataFrame:
+        """Per key, the partners that are members of any basket in an array column."""
+        probes = rows.select(*keys, "partner", F.explode(baskets).alias("probed"))
+        members = self._partners().withColumnRenamed("basket", "probed")
+        found = probes.join(members, ["partner", "probed"], "left_semi")
+        return found.groupBy(*keys).agg(F.count_distinct("partner").alias("count"))
+
     def inflows(self, values: DataFrame) -> DataFrame:
         """``(node, value)`` rows that add up to the weighted sum of each node's neighbours."""
         values = values.withColumnRenamed("node", "partner")
