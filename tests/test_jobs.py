@@ -190,6 +190,9 @@ def test_the_command_line_loads_and_queries_a_store(spark, tmp_path, capsys):
     assert "2024-03" in capsys.readouterr().out
     main(["sql", store, "SELECT quantity * :factor FROM order_items", "--param", "factor=4321"])
     assert "8642" in capsys.readouterr().out
+    repeated = write_files(tmp_path / "export", {"orders-2.csv": EXPORT["orders.csv"]})
+    with pytest.raises(SystemExit, match="orders 'O1'"):
+        main(["load", repeated, store, "--strict"])
     with pytest.raises(SystemExit, match="takes no seed"):
         main(["query", "monthly_revenue_growth", store, "--seed", "1"])
 

@@ -1,6 +1,5 @@
 """Streaming results do not depend on batch boundaries, restarts, copies or late arrival."""
 
-import json
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
@@ -54,7 +53,7 @@ def stopping_after_each_batch(start):
         query = start(spark, source_dir, output_dir)
         query.awaitTermination()
         commits = Path(output_dir, "_checkpoint", "commits")
-        batch = json.loads(query.lastProgress.json)["batchId"]
+        batch = query.lastProgress.batchId
         (commits / str(batch)).unlink()
         (commits / f".{batch}.crc").unlink()
         return start(spark, source_dir, output_dir)
@@ -162,6 +161,21 @@ def test_a_failed_batch_is_applied_on_restart(spark, golden, tmp_path, monkeypat
     assert_rows(TableFolder(spark, feed.output).read("late_events").select("event_id"), [(2,)])
 
 
+def test_copies_in_later_batches_add_nothing_and_old_events_leave_the_state(spark, tmp_path):
+    feed = Feed(spark, tmp_path, shipments.start_trending_products)
+    first, much_later = (
+        event(n, "O1", "Shipped", 480 * n, lines=[("I1", f"P{n}", 3, 1, 0)]) for n in (0, 1)
+    )
+    feed.deliver(first, first)
+    feed.deliver(first, much_later)
+    feed.drop(much_later)
+    query = shipments.start_trending_products(spark, str(feed.inbox), feed.output)
+    query.awaitTermination()
+    ranking = shipments.read_trending_products(spark, feed.output).drop("window_start")
+    assert_rows(ranking, [(1, "P0", 3), (1, "P1", 3)] * shipments.TREND_DAYS)
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+
+
 def test_a_job_with_an_interval_keeps_running(spark, tmp_path):
     feed = Feed(spark, tmp_path, start=None)
     pace = Pace(interval="100 milliseconds", max_batch_bytes=10**6)

@@ -17,7 +17,7 @@ from tillwise.plans.export_to_reports import run_export_to_reports
 from tillwise.reports.quality import table_row_counts
 from tillwise.reports.slices import SalesFilter
 from tillwise.session import build_session
-from tillwise.sources.store import read_shop
+from tillwise.sources.store import SchemaError, read_shop
 from tillwise.sources.tables import TableFolder
 from tillwise.streaming import archive, csv_ingest, fulfilment, ledger, shipments
 from tillwise.streaming.runner import Pace
@@ -215,6 +215,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     spark = SparkSession.getActiveSession() or build_session(args.master)
     with scratch.scope(spark):
-        result = args.run(spark, args)
+        try:
+            result = args.run(spark, args)
+        except (load.LoadRefused, SchemaError, sql_reports.ReportError) as refusal:
+            raise SystemExit(str(refusal)) from refusal
         if result is not None:
             result.show(args.rows, truncate=60)

@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tillwise import scratch
@@ -66,9 +67,18 @@ def without_copies(events: DataFrame) -> DataFrame:
 
     The watermark follows ``received_at``. One on ``event_time`` would let a single sender with a
     fast clock push it ahead and make Spark drop events that are on time.
+
+    ``dropDuplicates`` would send every copy of an event to one task, where an aggregation merges
+    them before the shuffle. An event is new as long as only one batch has seen it.
     """
-    watermarked = events.withWatermark("received_at", REORDER_TOLERANCE)
-    return watermarked.dropDuplicates(["event_id", "received_at"])
+    return (
+        events.withWatermark("received_at", REORDER_TOLERANCE)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*events.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
 
 
 def start_batches(
