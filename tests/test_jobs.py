@@ -1,5 +1,6 @@
 """The batch jobs: what they write, what they reuse, and how they resume."""
 
+import re
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -203,3 +204,17 @@ def test_every_named_query_is_listed_and_documented(capsys):
     names = [line.partition(":")[0] for line in capsys.readouterr().out.splitlines()]
     assert "rfm_segments" in names
     assert [name for name in names if f"| `{name}` |" not in documented] == []
+
+
+def test_the_command_line_updates_and_exports_a_store(spark, golden_store, tmp_path, capsys):
+    store, feed, live, export = (str(tmp_path / name) for name in ("store", "feed", "live", "csv"))
+    frame(spark, "order_feed", [event(1, "O08", "Returned", 0)]).write.parquet(feed)
+    main(["stream", "monthly-revenue", feed, live, "--store", golden_store])
+    assert TableFolder(spark, live).read("monthly_revenue").count() == 3
+    main(["cluster", golden_store, store])
+    main(["upsert", feed, store])
+    capsys.readouterr()
+    main(["dashboard", store, str(tmp_path / "page"), "--region", "West", "--start", "2024-02-01"])
+    assert re.search(r"kpi\| +all\| *130.00\|", capsys.readouterr().out)
+    main(["export", store, export])
+    assert f"orders {export}/orders/" in capsys.readouterr().out

@@ -7,6 +7,7 @@ import pytest
 from tests.comparing import assert_rows, rows_of
 from tests.stores import AWKWARD_TEXTS, GOLDEN, csv_text, frame, make_shop, write_files
 from tillwise import read_shop
+from tillwise.cli import main
 from tillwise.model import SCHEMAS
 from tillwise.plans import exports, layout, load
 from tillwise.sources import csv_files, csv_records
@@ -144,6 +145,15 @@ def test_any_text_survives_an_export(spark, golden, store):
     assert_rows(TableFolder(spark, store).read("preview_orders"), rows_of(golden.orders)[:5])
 
 
+@pytest.mark.parametrize("options", [[], ["--trusted"]])
+def test_loading_an_export_ignores_the_one_it_replaced(spark, golden, store, tmp_path, options):
+    export, orders = str(tmp_path / "csv"), [("O01", "C9", date(2025, 5, 5), "Returned", 1)]
+    exports.export_tables_csv(golden, export)
+    exports.export_tables_csv(make_shop(spark, orders=orders), export)
+    main(["load", export, store, *options])
+    assert_rows(read_shop(spark, store).orders, orders)
+
+
 def test_trusted_files_fail_on_an_unreadable_record(spark, tmp_path):
     files = {f"{table}.csv": csv_text(table) for table in SCHEMAS}
     files["products.csv"] = csv_text("products", 'P1,"two\nlines",,,1,2')

@@ -17,6 +17,7 @@ from tillwise.plans.export_to_reports import run_export_to_reports
 from tillwise.reports.quality import table_row_counts
 from tillwise.reports.slices import SalesFilter
 from tillwise.session import build_session
+from tillwise.sources.csv_files import read_csv_tables
 from tillwise.sources.store import SchemaError, read_shop
 from tillwise.sources.tables import TableFolder
 from tillwise.streaming import archive, csv_ingest, fulfilment, ledger, shipments
@@ -86,8 +87,20 @@ def _show(spark: SparkSession, args: Arguments) -> DataFrame:
     return TableFolder(spark, args.folder).read(args.table)
 
 
+def _tables(spark: SparkSession, args: Arguments) -> None:
+    """Print where the files of each published table are, and which folders may be expired."""
+    published = TableFolder(spark, args.folder)
+    for table in published.names:
+        print(table, *published.folders(table))
+    for folder in published.superseded():
+        print("(superseded)", folder)
+
+
 def _load(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load a folder of CSV files into a store."""
+    if args.trusted:
+        mode = "append" if args.append else "replace"
+        return load.load_tables(read_csv_tables(spark, args.source), args.store, mode)
     if args.append:
         return load.append_csv_export(spark, args.source, args.store)
     return load.load_csv_export(spark, args.source, args.store, strict=args.strict)
@@ -106,10 +119,8 @@ def _upsert(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Write a store's tables as CSV files, and print their folders."""
-    exports.export_tables_csv(read_shop(spark, args.store), args.output)
-    exported = TableFolder(spark, args.output)
-    for table in exported.names:
-        print(table, *exported.folders(table))
+    exports.export_tables_csv(read_shop(spark, args.store), args.folder)
+    _tables(spark, args)
 
 
 def _analyse(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -175,13 +186,18 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="folder for the tables that the query writes")
     query.add_argument("--save", help="folder in which to publish the result itself")
     query.add_argument("--seed", type=int)
+    command("tables", _tables, "folder")
     command("show", _show, "folder", "table")
-    mode = command("load", _load, "source", "store").add_mutually_exclusive_group()
+    loader = command("load", _load, "source", "store")
+    loader.add_argument(
+        "--trusted", action="store_true", help="allow line breaks in values; fail on any fault"
+    )
+    mode = loader.add_mutually_exclusive_group()
     mode.add_argument("--append", action="store_true", help="add to the tables")
     mode.add_argument("--strict", action="store_true", help="refuse the load if a key repeats")
     command("cluster", _cluster, "store", "output")
     command("upsert", _upsert, "feed", "store")
-    command("export", _export, "store", "output")
+    command("export", _export, "store", "folder")
     analyse = command("analyse", _analyse, "store", "output")
     panels = command("dashboard", _dashboard, "store", "output")
     sql = command("sql", _sql, "store", "statement")

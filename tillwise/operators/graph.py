@@ -5,7 +5,7 @@ step gathers a node's neighbours: a hub is only met by aggregations that combine
 shuffle, and by joins between stored tables, whose hot keys Spark splits.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,8 @@ from tillwise.scratch import ScratchTable
 
 _MAX_PAGERANK_STEPS = 200
 
+Inflows = Callable[[DataFrame], DataFrame]
+
 
 def connected_components(nodes: DataFrame, key: str, links: DataFrame) -> DataFrame:
     """Add each node's ``component`` (the smallest key in it) and ``component_size``.
@@ -73,10 +75,7 @@ def _collapse_to_stars(links: DataFrame) -> DataFrame:
 
 
 def pagerank(
-    nodes: DataFrame,
-    inflows: Callable[[DataFrame], DataFrame],
-    damping: float = 0.85,
-    tolerance: float = 1e-3,
+    nodes: DataFrame, inflows: Inflows, damping: float = 0.85, tolerance: float = 1e-3
 ) -> DataFrame:
     """Add the weighted PageRank ``score`` of an undirected graph, within a relative tolerance.
 
@@ -91,39 +90,51 @@ def pagerank(
     start = ScratchTable(nodes, size=F.count("*"), weight=F.sum("weight"))
     if not start.metrics["size"]:
         return start.rows.withColumn("score", F.lit(0.0))
-    weight, x, residual = F.col("weight"), F.col("x"), F.col("residual")
-    direction, image = F.col("direction"), F.col("image")
-    jump, level = 1 - damping, 1 / start.metrics["weight"]
+    # The first guess is the undamped solution, in which scores are proportional to weights.
+    weight, level = F.col("weight"), 1 / start.metrics["weight"]
+    residual = (1 - damping) * (1 / start.metrics["size"] - weight * level)
     state = start.rows.withColumns(
-        {"x": F.lit(level), "residual": jump * (1 / start.metrics["size"] - weight * level)}
-    ).withColumn("direction", residual / weight)
-    carried = [F.first(name, True).alias(name) for name in ("weight", "x", "residual", "direction")]
-    measures = {
-        "error": F.max(F.abs(residual) / weight) / jump,
-        "smallest": F.min(x),
-        "curvature": F.sum(direction * image),
-        "norm": F.sum(residual * residual / weight),
-        "overlap": F.sum(residual * image / weight),
-        "image_norm": F.sum(image * image / weight),
-    }
+        {"x": F.lit(level), "residual": residual, "direction": residual / weight}
+    )
     previous = None
     for _ in range(_MAX_PAGERANK_STEPS):
-        flows = inflows(state.select("node", direction.alias("value")))
-        step = ScratchTable(
-            state.unionByName(flows, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(*carried, F.sum("value").alias("inflow"))
-            .withColumn("image", weight * direction - damping * F.col("inflow")),
-            **measures,
-        )
+        step = _follow_direction(state, inflows, damping)
         if previous:
             previous.discard()
-        previous, found = step, step.metrics
-        if found["error"] <= tolerance * (found["smallest"] - found["error"]):
-            return start.rows.join(step.rows.select("node", (weight * x).alias("score")), "node")
-        stride = found["norm"] / found["curvature"]
-        next_norm = found["norm"] - 2 * stride * found["overlap"] + stride**2 * found["image_norm"]
-        state = step.rows.withColumns(
-            {"x": x + stride * direction, "residual": residual - stride * image}
-        ).withColumn("direction", residual / weight + next_norm / found["norm"] * direction)
+        error = step.metrics["largest_residual"] / (1 - damping)
+        if error <= tolerance * (step.metrics["smallest_x"] - error):
+            scores = step.rows.select("node", (weight * F.col("x")).alias("score"))
+            return start.rows.join(scores, "node")
+        previous, state = step, _advance(step.rows, step.metrics)
     raise ArithmeticError(f"PageRank did not converge in {_MAX_PAGERANK_STEPS} steps")
+
+
+def _follow_direction(state: DataFrame, inflows: Inflows, damping: float) -> ScratchTable:
+    """One pass over the edges: adds the ``image`` of the search direction under the equations.
+
+    Every sum that the next step needs is measured during the same write.
+    """
+    flows = inflows(state.select("node", F.col("direction").alias("value")))
+    carried = (F.max(name).alias(name) for name in ("weight", "x", "residual", "direction"))
+    return ScratchTable(
+        stack([state, flows])
+        .groupBy("node")
+        .agg(*carried, (damping * F.sum("value")).alias("inflow"))
+        .withColumn("image", F.expr("weight * direction - inflow")),
+        largest_residual=F.expr("max(abs(residual) / weight)"),
+        smallest_x=F.expr("min(x)"),
+        curvature=F.expr("sum(direction * image)"),
+        norm=F.expr("sum(residual * residual / weight)"),
+        overlap=F.expr("sum(residual * image / weight)"),
+        image_norm=F.expr("sum(image * image / weight)"),
+    )
+
+
+def _advance(state: DataFrame, sums: Mapping[str, float]) -> DataFrame:
+    """Move as far along the direction as helps, then turn to the next conjugate direction."""
+    stride = sums["norm"] / sums["curvature"]
+    next_norm = sums["norm"] - 2 * stride * sums["overlap"] + stride**2 * sums["image_norm"]
+    residual, direction = F.col("residual"), F.col("direction")
+    return state.withColumns(
+        {"x": F.col("x") + stride * direction, "residual": residual - stride * F.col("image")}
+    ).withColumn("direction", residual / F.col("weight") + next_norm / sums["norm"] * direction)

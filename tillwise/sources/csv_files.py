@@ -115,9 +115,15 @@ def check_text(located: DataFrame, spark: SparkSession | None = None) -> DataFra
 
 
 def read_checked_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every line of the CSV files under a folder, numbered and judged."""
+    """Every line of the CSV files under a folder, numbered and judged.
+
+    Of an export that this library has published, only the current version is read.
+    """
     tune(spark)
-    return check_text(locate_text(spark.read.text(source_dir, recursiveFileLookup=True)))
+    exported = TableFolder(spark, source_dir)
+    current = [path for table in SCHEMAS if table in exported for path in exported.folders(table)]
+    text = spark.read.text(current or source_dir, recursiveFileLookup=True)
+    return check_text(locate_text(text))
 
 
 def _unescape(text: Column) -> Column:
