@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from tests.comparing import assert_rows, rows_of
-from tests.stores import AWKWARD_TEXTS, GOLDEN, csv_text, frame, make_shop, write_files
+from tests.stores import AWKWARD_TEXTS, GOLDEN, csv_text, frame, make_shop, write_files, write_store
 from tillwise import read_shop
 from tillwise.cli import main
 from tillwise.model import SCHEMAS
@@ -135,6 +135,15 @@ def test_a_clustered_store_refuses_appends(spark, golden, source, store):
         load.append_csv_export(spark, source, store)
 
 
+def test_adding_to_a_plain_store_is_refused_since_it_would_hide_its_rows(spark, source, tmp_path):
+    plain = write_store(tmp_path / "plain", **GOLDEN)
+    with pytest.raises(load.LoadRefused, match="plain files"):
+        load.append_csv_export(spark, source, plain)
+    with pytest.raises(load.LoadRefused, match="plain files"):
+        load.load_tables(make_shop(spark), plain, "create")
+    assert read_shop(spark, plain).orders.count() == len(GOLDEN["orders"])
+
+
 def test_any_text_survives_an_export(spark, golden, store):
     customers = [(f"{x}{n}", x, x, None, None, x) for n, x in enumerate(AWKWARD_TEXTS)]
     exports.export_tables_csv(golden, store)

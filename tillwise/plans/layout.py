@@ -47,19 +47,19 @@ def clustered_write(table: str, rows: DataFrame, months: Collection | None = Non
 def write_clustered(shop: Shop, store_dir: str) -> Shop:
     """Publish the shop with orders and items partitioned by order month, and reopen it.
 
-    An item lies in its order's month, or in the null month if the order is unknown. Customers and
-    products are copied only if the destination lacks them, so it may be the shop's own store.
+    An item lies in its order's month, or in the null month if the order is unknown. The
+    destination may be the shop's own store.
     """
     store = TableFolder(shop.spark, store_dir)
     orders = with_order_month(shop.orders)
     items = shop.order_items.drop(ORDER_MONTH).join(
         orders.select("order_id", ORDER_MONTH), "order_id", "left"
     )
-    lacking = [name for name in SCHEMAS if name not in _SORT_KEYS and name not in store]
     store.publish(
         clustered_write("order_items", items),
         clustered_write("orders", orders),
-        *(Write(name, shop.tables()[name]) for name in lacking),
+        Write("customers", shop.customers),
+        Write("products", shop.products),
     )
     return read_shop(shop.spark, store_dir)
 

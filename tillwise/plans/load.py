@@ -20,7 +20,7 @@ from tillwise.operators.frames import stack
 from tillwise.reports import quality
 from tillwise.sources import csv_records
 from tillwise.sources.csv_files import read_checked_lines
-from tillwise.sources.store import check_columns, read_shop
+from tillwise.sources.store import check_columns, has_plain_tables, read_shop
 from tillwise.sources.tables import TableFolder, Write
 
 # The money column whose sum is a table's control total.
@@ -101,12 +101,14 @@ def load_tables(
     check_columns(shop)
     store = TableFolder(shop.spark, store_dir)
     result = incoming = shop.declared().tables()
-    if mode == "append":
+    if mode == "create":
+        _refuse_plain(store)
+    elif mode == "replace":
+        store.start_over()
+    else:
         stored = _appendable(store).tables()
         result = {name: stored[name].unionByName(rows) for name, rows in incoming.items()}
     _refuse_any(quality.broken_keys(Shop(**result)))
-    if mode == "replace":
-        store.start_over()
     wanted = [name for name in SCHEMAS if mode == "append" or name not in store]
     store.publish(*(Write(name, incoming[name], append=mode == "append") for name in wanted))
     return quality.table_row_counts(read_shop(shop.spark, store_dir))
@@ -114,12 +116,20 @@ def load_tables(
 
 def _appendable(store: TableFolder) -> Shop:
     """The store's tables, taken as empty where absent."""
+    _refuse_plain(store)
     shop = Shop(**{name: store.read_or_empty(name, schema) for name, schema in SCHEMAS.items()})
     if ORDER_MONTH in shop.orders.columns:
         raise LoadRefused("A clustered store takes changes through plans.upsert, not by appending")
     return shop
 
 
+def _refuse_plain(store: TableFolder) -> None:
+    if has_plain_tables(store):
+        raise LoadRefused(
+            f"New tables would hide the plain files in {store.root}; copy it with load_tables first"
+        )
+
+
 def _refuse_any(offenders: DataFrame) -> None:
     if found := offenders.select(*csv_records.KEY).take(_EXAMPLES):
         keys = ", ".join(f"{table} {key!r}" for table, key in found)

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tillwise.model import EXPORT_LINES, ORDER_FEED, SAVED_FILTERS, SCHEMAS, Shop
 from tillwise.session import tune
+from tillwise.sources.files import Location
 from tillwise.sources.tables import TableFolder
 
 
@@ -30,7 +31,7 @@ def read_shop(spark: SparkSession, store_dir: str, *, verify: bool = False) -> S
         if table in published:
             return published.read(table)
         reader = spark.read if verify else spark.read.schema(SCHEMAS[table])
-        return reader.parquet(f"{store_dir}/shop_{table}.parquet")
+        return reader.parquet(_plain_path(store_dir, table))
 
     shop = Shop(**{table: read(table) for table in SCHEMAS})
     if verify:
@@ -38,6 +39,16 @@ def read_shop(spark: SparkSession, store_dir: str, *, verify: bool = False) -> S
     return shop
 
 
+def has_plain_tables(store: TableFolder) -> bool:
+    """Whether any of the store's tables is read from a plain file."""
+    unpublished = (table for table in SCHEMAS if table not in store)
+    return any(Location(store.spark, _plain_path(store.root, t)).exists() for t in unpublished)
+
+
+def _plain_path(store_dir: str, table: str) -> str:
+    return f"{store_dir}/shop_{table}.parquet"
+
+
 def check_columns(shop: Shop) -> None:
     """Raise ``SchemaError`` naming every declared column that is missing or of another type."""
     faults = []
