@@ -24,7 +24,7 @@ _application_folders: dict[tuple[str, str | None], str] = {}
 _lock = threading.Lock()
 
 
-def _application_folder(spark: SparkSession) -> str:
+def lasting_folder(spark: SparkSession) -> str:
     """This application's own folder, created on first use and removed when the application ends."""
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -42,7 +42,7 @@ def _application_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path that lasts as long as the enclosing ``scope``, or else the application."""
-    return f"{_scope.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex[:16]}"
+    return f"{_scope.get() or lasting_folder(spark)}/{label}-{uuid.uuid4().hex[:16]}"
 
 
 @contextmanager
