@@ -21,7 +21,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("local[*]", settings)
+    session = SparkSession.getActiveSession() or build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -61,9 +61,20 @@ def background() -> Iterator[ThreadPoolExecutor]:
 
 @pytest.fixture(scope="session")
 def sample_store() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds the sample stores")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def stores(request, awkward_store, empty_store) -> dict[str, str]:
+    """The folders of those stores that are at hand, by fixture name."""
+    found = {"awkward_store": awkward_store, "empty_store": empty_store}
+    if "TEST_DATA_DIR" in os.environ:
+        found["sample_store"] = request.getfixturevalue("sample_store")
+    return found
+
+
 @pytest.fixture(scope="session")
 def awkward_store(tmp_path_factory) -> str:
     return write_store(tmp_path_factory.mktemp("awkward"), **AwkwardShop(seed=1).tables())

@@ -12,13 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillwise.model import EXPORT_LINES, ORDER_FEED, SAVED_FILTERS, SCHEMAS, STATUSES, Shop
+from tillwise.model import (
+    EXPORT_LINES,
+    ORDER_FEED,
+    PRICE_TRIALS,
+    SAVED_FILTERS,
+    SCHEMAS,
+    STATUSES,
+    Shop,
+)
 
 ALL_SCHEMAS = {
     **SCHEMAS,
     "order_feed": ORDER_FEED,
     "export_lines": EXPORT_LINES,
     "saved_filters": SAVED_FILTERS,
+    "price_trials": PRICE_TRIALS,
 }
 
 FEED_START = datetime(2026, 3, 1, tzinfo=UTC)

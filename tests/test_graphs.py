@@ -104,3 +104,11 @@ def test_a_giant_basket_is_not_expanded_into_its_billions_of_pairs(spark):
     assert_rows(nodes.groupBy("neighbours", "weight").count(), kinds)
     inflows = graph.inflows(nodes.select("node", F.lit(1).alias("value")))
     assert nodes.drop("neighbours").exceptAll(inflows.groupBy("node").sum("value")).isEmpty()
+
+
+def test_many_equal_giant_baskets_are_ranked_without_their_pairs(spark):
+    giants = spark.range(8 * 20_000).selectExpr("string(id % 8)", "string(id div 8)")
+    graph = CooccurrenceGraph(materialize(members_of(spark, [["1", "2", "new"]]).union(giants)))
+    ranked = materialize(pagerank(graph.nodes(), graph.inflows))
+    assert_rows(ranked.groupBy("neighbours").count(), [(19_999, 19_998), (20_000, 2), (2, 1)])
+    assert ranked.agg(F.sum("score")).first()[0] == pytest.approx(1, rel=1e-3)

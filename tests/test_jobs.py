@@ -1,6 +1,9 @@
 """The batch jobs: what they write, what they reuse, and how they resume."""
 
 import re
+import shutil
+import subprocess
+import sys
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -14,6 +17,8 @@ from tillwise import SalesFilter, read_shop
 from tillwise.cli import main
 from tillwise.functions.money import as_doubles
 from tillwise.plans import analysis, dashboard, export_to_reports, layout, load, sql_reports, upsert
+from tillwise.plans.strict import enforce_strict_schema
+from tillwise.queries import jobs
 from tillwise.sources.store import SchemaError, read_order_feed
 from tillwise.sources.tables import TableFolder
 
@@ -128,6 +133,34 @@ def test_a_stopped_run_resumes_and_new_input_starts_over(spark, tmp_path, monkey
     assert ("orders", 2) in rows_of(TableFolder(spark, f"{output}/checks").read("table_row_counts"))
 
 
+def test_a_second_run_over_an_archived_export_publishes_nothing(spark, awkward_store, tmp_path):
+    jobs.export_to_reports_run(spark, awkward_store, str(tmp_path))
+    files = set(tmp_path.rglob("*"))
+    again = jobs.export_to_reports_run(spark, awkward_store, str(tmp_path))
+    assert set(tmp_path.rglob("*")) == files
+    assert_matches_sql(again, "export_to_reports_run", awkward_store)
+
+
+def test_a_strict_store_and_its_quarantine_hold_every_row_once(spark, awkward_store, tmp_path):
+    shop, store = read_shop(spark, awkward_store), str(tmp_path)
+    enforce_strict_schema(shop, store)
+    tables = TableFolder(spark, store)
+    for name, rows in shop.tables().items():
+        left_out = tables.read(f"quarantine_{name}").drop("reason", "column_name")
+        assert_rows(tables.read(name).union(left_out), rows_of(rows))
+    assert enforce_strict_schema(read_shop(spark, store), store).isEmpty()
+
+
+def test_the_core_sql_reports_run_from_a_zipped_package(golden_store, tmp_path):
+    archive = shutil.make_archive(str(tmp_path / "package"), "zip", Path(__file__).parents[1], "tillwise")
+    script = (
+        f"import sys; sys.path.insert(0, {archive!r})\n"
+        "import tillwise.cli; assert '.zip' in tillwise.__file__\n"
+        f"tillwise.cli.main(['--master', 'local[2]', 'query', 'sql_report_run', {golden_store!r}])"
+    )
+    assert b"rfm_segments" in subprocess.check_output([sys.executable, "-c", script], cwd=tmp_path)
+
+
 def test_upserts_give_the_same_store_however_the_feed_is_split(spark, awkward_store, tmp_path):
     store, feed = str(tmp_path), read_order_feed(spark, awkward_store)
     layout.write_clustered(read_shop(spark, awkward_store), store)

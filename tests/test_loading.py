@@ -10,10 +10,11 @@ from tillwise import read_shop
 from tillwise.cli import main
 from tillwise.model import SCHEMAS
 from tillwise.plans import exports, layout, load
+from tillwise.queries.campaigns import win_back_audience
 from tillwise.sources import csv_files, csv_records
 from tillwise.sources.tables import TableFolder
 
-VERDICTS = {
+REASONS = {
     ("orders", "O1,C1,2024-02-29,Shipped,-0.5"): None,
     ("orders", '"O2","a ""b"", c\\",,"",0000000000009999999999.99'): None,
     ("orders", "O3,C1,2025-02-29,Shipped,1"): "bad_value",
@@ -59,10 +60,10 @@ def store(tmp_path) -> str:
 
 
 def test_each_record_gets_the_first_reason_that_applies(spark):
-    lines = [(n, table, "f.csv", n + 2, text) for n, (table, text) in enumerate(VERDICTS)]
+    lines = [(n, table, "f.csv", n + 2, text) for n, (table, text) in enumerate(REASONS)]
     judged = csv_records.judge_records(frame(spark, "export_lines", lines))
     found = rows_of(judged.select("table_name", "line_text", "reason"))
-    assert {(table, text): reason for table, text, reason in found} == VERDICTS
+    assert {(table, text): reason for table, text, reason in found} == REASONS
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_many_blocks(configured, tmp_path):
@@ -101,7 +102,47 @@ def test_a_load_replaces_the_store_and_reports_its_refusals(spark, golden, sourc
     assert_rows(tables.read("quarantine").drop("line_id"), quarantine)
     header_faults = tables.read("header_faults").drop("declared")
     assert_rows(header_faults, [("products", "part-0.csv", "id,name")])
-    assert "part-0.csv" in caplog.text
+    assert_rows(tables.read("skipped_files"), [("export", "notes.txt", 1)])
+    assert "part-0.csv" in caplog.text and "notes.txt" in caplog.text
+
+
+@pytest.mark.parametrize("job", [load.load_csv_export, load.append_csv_export, load.load_csv_by_header])
+def test_a_folder_without_a_known_file_changes_nothing(spark, golden, store, tmp_path, job):
+    load.load_tables(golden, store)
+    source = write_files(tmp_path / "odd", {"Products.csv": csv_text("products", "P1,,,,,")})
+    with pytest.raises(load.LoadRefused, match="Products.csv"):
+        job(spark, source, store)
+    assert_rows(read_shop(spark, store).products, rows_of(golden.products))
+
+
+def test_each_append_adds_its_own_quarantine_once(spark, store, tmp_path):
+    first, second = (
+        write_files(tmp_path / key, {"orders.csv": csv_text("orders", f"{key},,,,", f"bad {key}")})
+        for key in ("A", "B")
+    )
+    for source in (first, second, first):
+        load.append_csv_export(spark, source, store)
+    quarantine = TableFolder(spark, store).read("quarantine")
+    assert_rows(quarantine.select("line_text"), [("bad A",), ("bad B",)])
+
+
+def test_columns_are_matched_by_each_files_own_header(spark, store, tmp_path):
+    files = {
+        "products [1].csv": '\ufeffCOST,"Price",product_id,name\r\n5,9,P1,"two\nlines"\r\n',
+        "products-2.csv": "product_id,price\nP2,1\n\nP3,1%\nP4\nP5,1,2\nP1,3\n",
+        "products-3.csv": 'product_id,note\nP6,"a\nb"\nP7,\n',
+        "products-4.csv": "product_id,name,NAME\nP8,a,b\n",
+        "orders.csv": "status\n",
+        "notes.txt": "hello\nthere\n",
+    }
+    main(["load", write_files(tmp_path / "a folder", files), store, "--by-header"])
+    tables = TableFolder(spark, store)
+    products = [("P1", "two\nlines", None, None, 9, 5), ("P2", None, None, None, 1, None)]
+    assert_rows(tables.read("products"), products)
+    reasons = ["bad_value", "malformed", "malformed", "repeated_key"]
+    assert_rows(tables.read("quarantine").select("line_no", "reason"), enumerate(reasons, 3))
+    refused = {"unknown_column": 2, "repeated_column": 1, "no_key_column": 0, "unknown_table": 1}
+    assert_rows(tables.read("refused_files").select("reason", "records"), refused.items())
 
 
 def test_a_strict_load_with_a_repeated_key_changes_nothing(spark, golden, source, store):
@@ -151,7 +192,20 @@ def test_any_text_survives_an_export(spark, golden, store):
     read_back = exports.export_tables_csv(awkward, store)
     assert_rows(read_back.customers, [[value or None for value in row] for row in customers])
     assert_rows(read_back.order_items, GOLDEN["order_items"])
-    assert_rows(TableFolder(spark, store).read("preview_orders"), rows_of(golden.orders)[:5])
+
+    def plain_read(folder: str):
+        return spark.read.csv(f"{store}/{folder}", SCHEMAS["orders"], header=True)
+
+    assert_rows(plain_read("preview_orders"), rows_of(golden.orders)[:5])
+    assert_rows(plain_read("orders"), rows_of(golden.orders))
+    assert len(TableFolder(spark, store).superseded()) == 1
+
+
+def test_a_mailing_list_written_twice_holds_each_address_once(spark, sample_store, store):
+    for _ in range(2):
+        audience = win_back_audience(spark, sample_store, store)
+    written = spark.read.csv(f"{store}/win_back_audience", header=True)
+    assert_rows(written.select("email", "rfm_segment"), rows_of(audience.select("email", "rfm_segment")))
 
 
 @pytest.mark.parametrize("options", [[], ["--trusted"]])

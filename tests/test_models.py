@@ -11,9 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, rows_of, run_duckdb
-from tests.stores import make_shop
+from tests.stores import frame, make_shop
 from tillwise import read_shop
 from tillwise.models import buyers, clusters, demand, pricing, recommendations, returns
+from tillwise.models import quality as metrics
 from tillwise.models.fitted import FittedModel
 from tillwise.queries import duckdb_sql, predictions
 from tillwise.reports import rfm
@@ -76,7 +77,7 @@ FACTS = {
 
 
 @pytest.fixture(scope="module")
-def backtest(request, spark, background, tmp_path_factory):
+def backtest(request, spark, background, stores, tmp_path_factory):
     """Gives a query's rows and its output folder; all are started at once."""
 
     def run(query: str, store_dir: str, output_dir: str):
@@ -84,13 +85,15 @@ def backtest(request, spark, background, tmp_path_factory):
         return rows, TableFolder(spark, output_dir)
 
     started = {
-        (query, store): background.submit(
-            run, query, request.getfixturevalue(store), str(tmp_path_factory.mktemp(query))
-        )
+        (query, folder): background.submit(run, query, folder, str(tmp_path_factory.mktemp(query)))
         for query in FACTS
-        for store in STORES
+        for folder in stores.values()
     }
-    return lambda query, store="sample_store": started[query, store].result()
+
+    def result(query: str, store: str = "sample_store"):
+        return started[query, request.getfixturevalue(store)].result()
+
+    return result
 
 
 def reported(folder: TableFolder) -> dict[tuple[str, str], float]:
@@ -117,7 +120,7 @@ def test_churn_scores_beat_recency_and_the_best_constant(backtest):
     rows, folder = backtest("churn_risk_scores")
     scores, quality = rows.to_pandas(), reported(folder)
     area = area_under_roc(scores.churn_probability, scores.churned)
-    assert area == pytest.approx(quality["area_under_roc", "model"], abs=1e-3)
+    assert area == pytest.approx(quality["area_under_roc", "model"], abs=1e-9)
     assert area > quality["area_under_roc", "recency"] > 0.7
     assert ((scores.churn_probability - scores.churned) ** 2).mean() < scores.churned.var(ddof=0)
 
@@ -128,7 +131,7 @@ def test_value_forecasts_beat_past_revenue_and_the_mean(backtest):
     ranks, actual = scores.rank().corr().actual_revenue, scores.actual_revenue
     assert ranks.predicted_revenue > ranks.past_revenue
     correlation = reported(folder)["rank_correlation", "model"]
-    assert correlation == pytest.approx(ranks.predicted_revenue, abs=1e-3)
+    assert correlation == pytest.approx(ranks.predicted_revenue, abs=1e-9)
     assert (scores.predicted_revenue - actual).abs().mean() < (actual - actual.mean()).abs().mean()
 
 
@@ -290,7 +293,7 @@ def test_prices_rise_only_where_an_earlier_rise_cost_few_orders(spark):
     items += [("O2", "filler", 1, 1, 0)] * 2000
     numbered = [(f"I{n}", *item) for n, item in enumerate(items)]
     shop = make_shop(spark, products=products, orders=orders, order_items=numbered)
-    found = pricing.price_recommendations(shop).orderBy("product_id")
+    found = pricing.price_recommendations(shop, None, [-0.05, 0, 0.05, 0.1]).orderBy("product_id")
     assert rows_of(found.select("product_id", "price_elasticity", "recommended_price")) == [
         ("loyal", pytest.approx(0, abs=0.05), 110),
         ("sensitive", pytest.approx(np.log(1 / 3) / np.log(1.25), rel=0.1), 95),
@@ -298,9 +301,69 @@ def test_prices_rise_only_where_an_earlier_rise_cost_few_orders(spark):
 
 
 @pytest.mark.parametrize("store", STORES)
-def test_every_product_due_for_review_gets_advice_that_loses_nothing(request, spark, store):
+def test_every_product_due_for_review_gets_advice(request, spark, store):
     store_dir = request.getfixturevalue(store)
     advice = predictions.price_recommendations(spark, store_dir).toArrow()
     due = run_duckdb(duckdb_sql("high_volume_low_margin_products"), store_dir)
     assert_rows(advice.select(["product_id"]), rows_of(due.select(["product_id"])))
-    assert all(gain >= 0 for gain in advice["expected_gain"].to_pylist())
+    assert np.isfinite(advice.to_pandas().select_dtypes("number").to_numpy()).all()
+
+
+def shop_with_products_due(spark, keys, lines=()):
+    """Products that sell well at a price of 100 and a cost of 60, next to as many that do not."""
+    products = [(key, "", "All", "", 100, 60) for key in keys]
+    products += [(f"rare {key}", "", "All", "", 100, 1) for key in keys]
+    orders = [(f"O{month}", "C1", f"2025-0{month}-01", "Shipped", 0) for month in range(1, 10)]
+    lines = [*lines, *(("O1", key, 9 if key in keys else 1, 100, 0) for key, *_ in products)]
+    items = [(f"I{n}", *line) for n, line in enumerate(lines)]
+    return make_shop(spark, products=products, orders=orders, order_items=items)
+
+
+def test_trials_reveal_each_products_own_best_price(spark):
+    # With a constant elasticity e, the best price is cost * e / (e + 1).
+    elasticities = {"95": -19 / 7, "120": -2, "140": -1.75, "300": -1.25, "70": -7}
+    rng, trials = np.random.default_rng(1), []
+    for key, elasticity in elasticities.items():
+        for price in rng.uniform(85, 155, 60).round(2):
+            units = int(rng.poisson(50_000 * (price / 100) ** elasticity))
+            trials.append((len(trials), key, "2025-01-01", price, 0, 10**6, units))
+    trials += [(-1, "120", None, 0, 0, 9, 9), (-2, "120", None, 999, 1, 9, 9), (-3, *[None] * 6)]
+    shop = shop_with_products_due(spark, elasticities)
+    found = pricing.price_recommendations(shop, frame(spark, "price_trials", trials)).collect()
+    assert {row.product_id: (row.recommended_price, row.limited_by) for row in found} == {
+        **{key: (pytest.approx(int(key), rel=0.02), None) for key in ("95", "120", "140")},
+        "300": (pytest.approx(155, rel=0.03), "highest"),
+        "70": (pytest.approx(85, rel=0.03), "lowest"),
+    }
+
+
+def test_months_without_a_sale_count_against_a_higher_price(spark):
+    # As many lines in the first dear month as in the cheap one, and then none for seven months.
+    lines = [("O1", "P", 9, 100, 0)] * 19 + [("O2", "P", 9, 120, 0)] * 20
+    lines += [(f"O{month}", "others", 1, 1, 0) for month in range(1, 10)] * 300
+    (advice,) = pricing.price_recommendations(shop_with_products_due(spark, ["P"], lines)).collect()
+    assert advice.price_elasticity < -6
+    assert (advice.recommended_price, advice.limited_by) == (100, "lowest")
+
+
+def test_ranks_are_exact_for_tiny_scores_rare_outcomes_and_ties(scattered):
+    rng = np.random.default_rng(2)
+    actual = (rng.random(3000) < 0.01).astype(float)
+    perfect, noisy = 1e-4 + 3e-4 * actual, (actual + rng.normal(size=3000)).round(1) * 1e-6
+    scores = pd.DataFrame({"actual": actual, "perfect": perfect, "noisy": noisy, "flat": 1.0})
+    rows = literal_rows(scattered, scores.values, " double, ".join(scores) + " double")
+    predictors = {name: name for name in ("perfect", "noisy", "flat")}
+    areas = {"perfect": 1, "noisy": area_under_roc(scores.noisy, scores.actual > 0), "flat": 0.5}
+    assert_rows(metrics.area_under_roc(rows, "actual", predictors).drop("metric"), areas.items())
+    ranks = {"perfect": 1, "noisy": scores.rank().corr().actual.noisy, "flat": None}
+    assert_rows(metrics.rank_correlation(rows, "actual", predictors).drop("metric"), ranks.items())
+
+
+def test_equal_giant_baskets_are_learned_from_without_their_pairs(spark):
+    lines = spark.range(8 * 20_000).selectExpr("id % 8", "id % 8", "id div 8")
+    names = ("order_id", "customer_id", "product_id")
+    history = lines.union(spark.range(8, 9).select("id", "id", "id")).toDF(*names)
+    model = recommendations.fit_recommender(history)
+    assert model.tables["associations"].count() < 20_000
+    lists = recommendations.recommend(model, recommendations.holdings(history))
+    assert_rows(lists.select("customer_id", "position"), [(8, n + 1) for n in range(10)])

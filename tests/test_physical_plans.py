@@ -9,10 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
+from tests.stores import event, frame
 from tillwise import SalesFilter, read_shop
 from tillwise.cli import named_queries
-from tillwise.plans import layout
+from tillwise.functions.money import as_doubles
+from tillwise.model import SCHEMAS
+from tillwise.operators import joins
+from tillwise.plans import layout, sql_reports, upsert
 from tillwise.reports import feed, products, revenue, slices
+from tillwise.session import fork
 from tillwise.sources.store import read_order_feed
 
 
@@ -75,11 +80,64 @@ def test_a_date_range_skips_other_months_of_orders_and_items(large, golden_store
     assert_rows(slices.sales_slice(clustered, selection), expected)
 
 
-def test_bucketed_tables_join_without_a_shuffle(large, golden_store, tmp_path):
-    shop = read_shop(large, golden_store)
-    monthly = revenue.monthly_revenue_growth(layout.write_bucketed(shop, str(tmp_path), "test_", 4))
+def forget_catalog_tables(session) -> None:
+    for table in session.catalog.listTables(pattern="tillwise_*"):
+        session.sql(f"DROP TABLE {table.name}")
+
+
+def test_a_reopened_bucketed_store_joins_without_a_shuffle(large, awkward_store, golden, tmp_path):
+    store = str(tmp_path / "it's a store")
+    layout.write_bucketed(golden, store, 2)
+    layout.write_bucketed(read_shop(large, awkward_store), store, 5)
+    forget_catalog_tables(large)
+    reopened = read_shop(fork(large), store, verify=True)
+    for query, rows in {
+        "monthly_revenue_growth": revenue.monthly_revenue_growth(reopened),
+        "write_bucketed": layout.month_matches(reopened),
+    }.items():
+        assert "hashpartitioning(order_id" not in plan_of(rows)
+        assert_matches_sql(as_doubles(rows), query, awkward_store)
+
+
+def test_a_bucketed_store_skips_other_months_and_survives_an_upsert(large, golden, tmp_path):
+    store, line = str(tmp_path), [("N1", "SKU1", 1, 5, 0)]
+    layout.write_bucketed(golden, store, 3)
+    added = event(1, "O99", "Shipped", 0, day="2024-02-09", lines=line)
+    upsert.upsert_orders(frame(large, "order_feed", [added]), store)
+    for path in tmp_path.rglob("order_month=*/*.parquet"):
+        if path.parent.name != "order_month=2024-02":
+            path.write_bytes(b"made-up damage")
+    february = read_shop(large, store).between(date(2024, 2, 1), date(2024, 2, 29))
+    monthly = revenue.monthly_revenue_growth(february)
     assert "hashpartitioning(order_id" not in plan_of(monthly)
-    assert_rows(monthly, rows_of(revenue.monthly_revenue_growth(shop)))
+    assert_rows(monthly, [("2024-02", 135, None, None)])
+
+
+def test_a_salted_join_spreads_a_hot_key_evenly(scattered, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 50)
+    many = scattered.range(9000).selectExpr("id AS line", "if(id < 6000, 7, id) AS key")
+    one = scattered.range(8000).selectExpr("id AS key", "-id AS value")
+    joined = joins.salted_join(many, one, "key", "line")
+    assert_rows(joined, rows_of(many.join(one, "key")))
+    assert max(n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()) < 2400
+
+
+def test_the_sql_quartiles_rank_in_small_blocks_whatever_the_ids(large, tmp_path):
+    keys = large.range(60_000).selectExpr("md5(string(id)) AS key", "id % 3 AS n")
+    rows = {
+        "customers": "key, '', '', NULL, '', ''",
+        "orders": "key, key, '2025-01-01', 'Shipped', 0",
+        "order_items": "key, key, '', n, 1, 0",
+        "products": "key, '', '', '', 1, 1",
+    }
+    for table, values in rows.items():
+        typed = zip(values.split(", "), SCHEMAS[table])
+        columns = (F.expr(value).cast(field.dataType).alias(field.name) for value, field in typed)
+        keys.select(*columns).write.parquet(str(tmp_path / f"shop_{table}.parquet"))
+    steps = (sql_reports.CORE_REPORT_SQL / "rfm_segments.sql").read_text().rpartition("\nSELECT")[0]
+    sizes = f"{steps} SELECT count(*) AS n FROM blocked GROUP BY measure, block ORDER BY n DESC"
+    console = sql_reports.SqlConsole(large, str(tmp_path))
+    assert console.query(sizes, {"as_of": date(2026, 1, 1)}).first().n < 300
 
 
 def test_top_rows_per_group_are_cut_before_the_shuffle(large, golden_store):

@@ -15,7 +15,7 @@ SETTINGS = {"awkward_store": {"spark.sql.session.timeZone": "America/Los_Angeles
 
 
 @pytest.fixture(scope="module")
-def results(request, configured, background) -> dict[tuple[str, str], Future]:
+def results(request, configured, background, stores) -> dict[tuple[str, str], Future]:
     """Starts the selected cases of this module, in the order in which they will be checked."""
     sessions = {store: configured(SETTINGS.get(store, {})) for store in STORES}
     queries = named_queries()
@@ -27,13 +27,15 @@ def results(request, configured, background) -> dict[tuple[str, str], Future]:
     cases = [item.callspec.params for item in selected]
     return {
         (case["query"], case["store"]): background.submit(
-            run, case["query"], case["store"], request.getfixturevalue(case["store"])
+            run, case["query"], case["store"], stores[case["store"]]
         )
         for case in cases
+        if case["store"] in stores
     }
 
 
 @pytest.mark.parametrize("store", STORES)
 @pytest.mark.parametrize("query", queries_with_sql())
 def test_query_matches_its_sql(request, results, query, store):
-    assert_matches_sql(results[query, store].result(), query, request.getfixturevalue(store))
+    store_dir = request.getfixturevalue(store)
+    assert_matches_sql(results[query, store].result(), query, store_dir)

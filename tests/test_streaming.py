@@ -1,5 +1,6 @@
 """Streaming results do not depend on batch boundaries, restarts, copies or late arrival."""
 
+import os
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
@@ -7,14 +8,16 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.stores import FEED_START, arrow_table, event
 from tillwise import read_shop
 from tillwise.functions.money import as_doubles
+from tillwise.queries import streams
 from tillwise.sources.store import read_export_lines, read_order_feed
 from tillwise.sources.tables import TableFolder
-from tillwise.streaming import archive, csv_ingest, fulfilment, ledger, shipments
+from tillwise.streaming import archive, csv_ingest, fulfilment, ledger, pages, shipments
 from tillwise.streaming.replay import replay_export, replay_feed
 from tillwise.streaming.runner import Pace
 
@@ -61,30 +64,74 @@ def stopping_after_each_batch(start):
     return start_twice
 
 
+def taking_one_file_per_batch(start):
+    return partial(start, pace=Pace(max_batch_bytes=1))
+
+
+MANNERS = {"interrupted": (stopping_after_each_batch, 4), "file by file": (taking_one_file_per_batch, 1)}
+
+
 @pytest.fixture(scope="module")
-def interrupted(spark, awkward_store, background, tmp_path_factory):
+def replayed(spark, scattered, awkward_store, background, tmp_path_factory):
     shop = read_shop(spark, awkward_store)
     bound = {
         name: (partial(start, shop=shop), read) for name, (start, read) in JOBS_WITH_SHOP.items()
     }
 
-    def run(name, start, read, output_dir):
-        start = stopping_after_each_batch(start)
+    def run(name, start, read, manner, output_dir):
+        change, deliveries = MANNERS[manner]
         if name == "stream_csv_ingest":
-            replay_export(read_export_lines(spark, awkward_store), start, output_dir, deliveries=3)
+            replay, source = replay_export, read_export_lines(spark, awkward_store)
         else:
-            replay_feed(read_order_feed(spark, awkward_store), start, output_dir, deliveries=4)
-        return as_doubles(read(spark, output_dir)).toArrow()
+            replay, source = replay_feed, read_order_feed(scattered, awkward_store)
+        replay(source, change(start), output_dir, deliveries)
+        batches = len(list(Path(output_dir, "_checkpoint", "commits").glob("[0-9]*")))
+        return as_doubles(read(spark, output_dir)).toArrow(), batches
 
     return {
-        name: background.submit(run, name, *job, str(tmp_path_factory.mktemp(name)))
+        (name, manner): background.submit(run, name, *job, manner, str(tmp_path_factory.mktemp(name)))
+        for manner in MANNERS
         for name, job in (JOBS | bound).items()
     }
 
 
 @pytest.mark.parametrize("job", JOBS | JOBS_WITH_SHOP)
-def test_repeated_batches_change_nothing(interrupted, awkward_store, job):
-    assert_matches_sql(interrupted[job].result(), job, awkward_store)
+@pytest.mark.parametrize("manner", MANNERS)
+def test_repeated_and_small_batches_change_nothing(replayed, awkward_store, job, manner):
+    rows, batches = replayed[job, manner].result()
+    assert batches >= 3
+    assert_matches_sql(rows, job, awkward_store)
+
+
+@pytest.mark.parametrize("job", ["stream_region_daily_kpis", "stream_trending_products"])
+def test_shipments_may_come_file_by_file_in_reverse_order(spark, awkward_store, tmp_path, job):
+    events = pq.read_table(f"{awkward_store}/order_feed.parquet")
+    events = events.sort_by([("received_at", "descending")])
+    feed = Feed(spark, tmp_path, start=None)
+    for n in range(3):
+        # The files overlap, so that some copies come in different batches.
+        pq.write_table(events.slice(n * len(events) // 3, len(events) // 2), feed.inbox / f"{n}.parquet")
+        os.utime(feed.inbox / f"{n}.parquet", (10**9 + n,) * 2)
+    start, read = (JOBS | JOBS_WITH_SHOP)[job]
+    options = {"shop": read_shop(spark, awkward_store)} if job in JOBS_WITH_SHOP else {}
+    taking_one_file_per_batch(start)(spark, str(feed.inbox), feed.output, **options).awaitTermination()
+    assert_matches_sql(as_doubles(read(spark, feed.output)), job, awkward_store)
+    if options:
+        late = read_order_feed(spark, awkward_store).where("received_at > event_time + INTERVAL 24 HOURS")
+        side = TableFolder(spark, feed.output).read("late_events")
+        assert_rows(side.select("event_id"), rows_of(late.select("event_id").distinct()))
+
+
+@pytest.mark.parametrize("job", ["stream_order_state", "stream_csv_ingest"])
+def test_a_named_stream_resumes_on_its_own_folder(spark, awkward_store, tmp_path, job):
+    output, (start, _) = str(tmp_path), JOBS[job]
+    if job == "stream_csv_ingest":
+        replay_export(read_export_lines(spark, awkward_store).where("file_name < 'o'"), start, output, 1)
+    else:
+        replay_feed(read_order_feed(spark, awkward_store).where("event_id < 200"), start, output, 1)
+    for _ in range(2):
+        assert_matches_sql(getattr(streams, job)(spark, awkward_store, output), job, awkward_store)
+    assert len(list(tmp_path.glob("_inbox/*"))) == 3
 
 
 class Feed:
@@ -133,6 +180,37 @@ def test_a_buyer_whose_only_order_moves_to_another_is_removed(spark, golden, tmp
     assert_rows(measures, [("C1", 3, 339.60), ("C2", 2, 81), ("C3", 1, 30.30), ("C5", 1, 170)])
 
 
+def test_a_small_batch_neither_reads_nor_rewrites_the_whole_history(spark, awkward_store, tmp_path):
+    shop = read_shop(spark, awkward_store)
+    feed = Feed(spark, tmp_path, partial(ledger.start_buyer_measures, shop=shop))
+    feed.deliver()
+    tables = TableFolder(spark, feed.output)
+    before = tables.read("buyer_measures").where("customer_id = 'C0'").first()
+    for table, keys in {"ledger": ["O0", "new"], "buyer_days": ["C0"]}.items():
+        touched = spark.range(1).select(F.explode(F.lit(keys)).alias("key"))
+        paged = pages.with_hashed_page(touched, "key", tables.notes["pages"])
+        needed = {f"page={row.page}" for row in paged.collect()}
+        # A batch that opened one of the other pages would fail.
+        for path in Path(feed.output, table).rglob("*.parquet"):
+            if path.parent.name not in needed:
+                path.write_bytes(b"made-up damage")
+    order = {"customer": "C0", "day": "2027-01-01", "lines": [("I", "P", 1, 1, 0)]}
+    feed.deliver(event(1, "O0", "Returned", 0, **order), event(2, "new", "Shipped", 0, **order))
+    after = ledger.read_buyer_measures(spark, feed.output).where("customer_id = 'C0'").first()
+    assert (after.frequency, after.last_order_date.year) == (before.frequency, 2027)
+    assert set(tables.folders("ledger")) < set(TableFolder(spark, feed.output).folders("ledger"))
+
+
+def test_merging_the_layers_of_pages_changes_nothing(spark, awkward_store, tmp_path, monkeypatch):
+    monkeypatch.setattr(pages, "MAX_PAGE_LAYERS", 2)
+    output, shop = str(tmp_path), read_shop(spark, awkward_store)
+    start = partial(ledger.start_buyer_measures, shop=shop)
+    replay_feed(read_order_feed(spark, awkward_store), start, output, deliveries=3)
+    measures = as_doubles(ledger.read_buyer_measures(spark, output))
+    assert_matches_sql(measures, "stream_customer_rfm_measures", awkward_store)
+    assert len(TableFolder(spark, output).folders("ledger")) <= 2 * ledger.MIN_PAGES
+
+
 def test_an_alert_waits_out_the_allowed_delay_and_is_raised_once(spark, tmp_path):
     feed = Feed(spark, tmp_path, fulfilment.start_unshipped_alerts)
     feed.deliver(
@@ -161,7 +239,7 @@ def test_a_failed_batch_is_applied_on_restart(spark, golden, tmp_path, monkeypat
     assert_rows(TableFolder(spark, feed.output).read("late_events").select("event_id"), [(2,)])
 
 
-def test_copies_in_later_batches_add_nothing_and_old_events_leave_the_state(spark, tmp_path):
+def test_copies_in_later_batches_add_nothing_and_no_state_is_kept(spark, tmp_path):
     feed = Feed(spark, tmp_path, shipments.start_trending_products)
     first, much_later = (
         event(n, "O1", "Shipped", 480 * n, lines=[("I1", f"P{n}", 3, 1, 0)]) for n in (0, 1)
@@ -173,7 +251,7 @@ def test_copies_in_later_batches_add_nothing_and_old_events_leave_the_state(spar
     query.awaitTermination()
     ranking = shipments.read_trending_products(spark, feed.output).drop("window_start")
     assert_rows(ranking, [(1, "P0", 3), (1, "P1", 3)] * shipments.TREND_DAYS)
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    assert not query.lastProgress.stateOperators
 
 
 def test_a_job_with_an_interval_keeps_running(spark, tmp_path):

@@ -11,8 +11,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise import queries, scratch
-from tillwise.model import ORDER_FEED
-from tillwise.plans import analysis, dashboard, exports, layout, load, sql_reports, upsert
+from tillwise.model import ORDER_FEED, SCHEMAS
+from tillwise.plans import analysis, dashboard, exports, layout, load, sql_reports, strict, upsert
 from tillwise.plans.export_to_reports import run_export_to_reports
 from tillwise.reports.quality import table_row_counts
 from tillwise.reports.slices import SalesFilter
@@ -98,17 +98,28 @@ def _tables(spark: SparkSession, args: Arguments) -> None:
 
 def _load(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load a folder of CSV files into a store."""
+    if args.by_header and (args.trusted or args.append):
+        raise SystemExit("--by-header replaces the store, and goes only with --strict")
     if args.trusted:
         mode = "append" if args.append else "replace"
         return load.load_tables(read_csv_tables(spark, args.source), args.store, mode)
     if args.append:
         return load.append_csv_export(spark, args.source, args.store)
-    return load.load_csv_export(spark, args.source, args.store, strict=args.strict)
+    replace = load.load_csv_by_header if args.by_header else load.load_csv_export
+    return replace(spark, args.source, args.store, strict=args.strict)
 
 
 def _cluster(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Lay a store's orders and items out by month."""
-    return layout.month_contents(layout.write_clustered(read_shop(spark, args.store), args.output))
+    """Lay a store's orders and items out by month, and on request in buckets by order id."""
+    shop = read_shop(spark, args.store)
+    if args.buckets is None:
+        return layout.month_contents(layout.write_clustered(shop, args.output))
+    return layout.month_matches(layout.write_bucketed(shop, args.output, args.buckets))
+
+
+def _enforce(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Copy a store without the rows that hold a null or a broken reference."""
+    return strict.enforce_strict_schema(read_shop(spark, args.store), args.output)
 
 
 def _upsert(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -120,6 +131,8 @@ def _upsert(spark: SparkSession, args: Arguments) -> DataFrame:
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Write a store's tables as CSV files, and print their folders."""
     exports.export_tables_csv(read_shop(spark, args.store), args.folder)
+    for table in SCHEMAS:
+        print(table, f"{args.folder}/{table}/")
     _tables(spark, args)
 
 
@@ -195,7 +208,10 @@ def _parser() -> argparse.ArgumentParser:
     mode = loader.add_mutually_exclusive_group()
     mode.add_argument("--append", action="store_true", help="add to the tables")
     mode.add_argument("--strict", action="store_true", help="refuse the load if a key repeats")
-    command("cluster", _cluster, "store", "output")
+    loader.add_argument("--by-header", action="store_true", help="match columns by their names")
+    cluster = command("cluster", _cluster, "store", "output")
+    cluster.add_argument("--buckets", type=int, help="join orders and items without a shuffle")
+    command("enforce", _enforce, "store", "output")
     command("upsert", _upsert, "feed", "store")
     command("export", _export, "store", "folder")
     analyse = command("analyse", _analyse, "store", "output")

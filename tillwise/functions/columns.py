@@ -23,6 +23,14 @@ def total(column: ColumnOrName) -> Column:
     return zero_if_null(F.sum(column))
 
 
+def saturating(column: ColumnOrName, scale: Column | float) -> Column:
+    """A value that is about itself well below ``scale``, and grows only by its logarithm beyond.
+
+    It keeps outliers from dominating a fit, while no value is cut off and their order is kept.
+    """
+    return zero_if_null(F.asinh(F.try_divide(as_column(column).cast("double"), F.lit(scale))) * scale)
+
+
 def is_true(condition: Column) -> Column:
     """A condition with false in place of null."""
     return F.coalesce(condition, F.lit(False))

@@ -27,11 +27,12 @@ def format_key(prefix: str, number: ColumnOrName, width: int) -> Column:
 def product_label(name: ColumnOrName, sub_category: ColumnOrName) -> Column:
     """The name's first word, capitalised, and the sub-category less one final ``s``.
 
+    The first character takes its full title case, so that a sharp s gives "Ss".
     Null if either is null or the name has no word.
     """
     word = F.nullif(F.substring_index(F.ltrim(name), " ", 1), F.lit(""))
     return F.concat(
-        F.upper(F.substring(word, 1, 1)),
+        F.initcap(F.substring(word, 1, 1)),
         F.lower(F.substr(word, F.lit(2))),
         F.lit(" "),
         F.regexp_replace(sub_category, r"s\z", ""),

@@ -5,8 +5,9 @@
    similar sets must share one of those.
 3. The sets that share such a shingle form a group, named after its smallest member. Near copies
    share many shingles but few names, so a set is sent to few groups, and most sets to none.
-4. Only the members of groups are shingled in full. Each cell of a group (``linking``) stores its sets
-   in a prefix tree and walks it (``prefix_tree``).
+4. Each cell of a group (``linking``) stores those prefixes in a tree and walks it
+   (``prefix_tree``). Sets that merely share a passage are pruned there.
+5. Only the sets that survive are shingled in full, and walked again to the end.
 """
 
 import math
@@ -29,6 +30,9 @@ from tillwise.llm.workers import text_udf
 # However short a set is, it takes this much of a block, which limits the pairs in a cell.
 _LEAST_LOAD = 500
 
+_SUMMARY = "struct<signature binary, n_shingles long, prefix array<long>, size_classes array<long>>"
+_WHOLE_SET = "struct<signature binary, tokens array<long>>"
+
 
 def jaccard_join(
     docs: DataFrame, n: int = 5, threshold: float = 0.8, block_shingles: int = 500_000
@@ -50,21 +54,21 @@ def jaccard_join(
     docs = docs.select("doc_id", "text")
     order = ShingleOrder.learn(docs, n)
 
-    summarise = text_udf(
-        spark,
-        partial(_summarise, order, least),
-        "struct<signature binary, n_shingles long, prefix array<long>>",
-    )
+    summarise = text_udf(spark, partial(_summarise, order, least), _SUMMARY)
     summaries = stored(docs.select("doc_id", summarise("text").alias("s")).select("doc_id", "s.*"))
     classes = linking.copy_classes(summaries, "n_shingles")
-    members = _group_members(summaries, classes, block_shingles)
+    members = _with_blocks(_route(summaries, classes), block_shingles)
+    prefixes = summaries.select("signature", F.col("prefix").alias("tokens"))
+    hopeful = _walk_trees(members, prefixes, least)
+
+    survivors = hopeful.groupBy("signature").agg(F.collect_set("group").alias("groups"))
+    survivors = stored(classes.join(survivors, "signature"))
+    spell_out = text_udf(spark, partial(_spell_out, order), _WHOLE_SET)
+    sets = docs.join(survivors, "doc_id", "left_semi").select(spell_out("text").alias("s"))
+    tallies = _walk_trees(_with_blocks(survivors, block_shingles), stored(sets.select("s.*")), least)
 
-    spell_out = text_udf(spark, partial(_spell_out, order), "struct<signature binary, set binary>")
-    needed = docs.join(stored(members.select("doc_id").distinct()), "doc_id", "left_semi")
-    sets = needed.select(spell_out("text").alias("s")).select("s.*").dropDuplicates(["signature"])
-    cells = linking.spread_over_cells(members.join(stored(sets), "signature"))
-    tallies = linking.compare_cells(cells, partial(_find_links, least))
-    return linking.with_components(summaries.drop("prefix"), classes, tallies).drop("signature")
+    signed = summaries.select("doc_id", "signature", "n_shingles")
+    return linking.with_components(signed, classes, tallies).drop("signature")
 
 
 def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -80,16 +84,27 @@ def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8) ->
     return docs.where("doc_id is null").unionByName(firsts)
 
 
-def _group_members(summaries: DataFrame, classes: DataFrame, block_shingles: int) -> DataFrame:
-    """Each class once per ``group`` that has to compare it, with all the ``groups`` it is in."""
+def _route(summaries: DataFrame, classes: DataFrame) -> DataFrame:
+    """The classes that share a key with another, each with the ``groups`` of its keys.
+
+    A key is a shingle of the prefix combined with a size class. A set offers its own class and
+    those of the smaller sets that it could link with, so a book never meets the notes it quotes.
+    """
     name = F.xxhash64("signature").alias("name")
-    prefixes = summaries.select(name, "prefix").select("name", F.explode("prefix").alias("key"))
-    shared = prefixes.groupBy("key").agg(F.min("name").alias("group"), F.max("name").alias("last"))
+    keys = (
+        summaries.select(name, "prefix", F.explode("size_classes").alias("size_class"))
+        .select("name", "size_class", F.explode("prefix").alias("shingle"))
+        .select("name", F.expr("shingle ^ size_class").alias("key"))
+    )
+    shared = keys.groupBy("key").agg(F.min("name").alias("group"), F.max("name").alias("last"))
     shared = stored(shared.where(F.col("group") != F.col("last")).drop("last"))
-    routes = prefixes.join(shared, "key").groupBy("name").agg(F.collect_set("group").alias("groups"))
-    routed = stored(classes.select("*", name).join(routes, "name").drop("name"))
-    members = routed.withColumn("group", F.explode("groups"))
+    routes = keys.join(shared, "key").groupBy("name").agg(F.collect_set("group").alias("groups"))
+    return stored(classes.select("*", name).join(routes, "name").drop("name"))
 
+
+def _with_blocks(routed: DataFrame, block_shingles: int) -> DataFrame:
+    """Each class once per ``group`` that has to compare it, with the group's number of blocks."""
+    members = routed.withColumn("group", F.explode("groups"))
     # A pair is compared in the first group that holds both. A group whose members all start in the
     # same earlier one has nothing left to do.
     first = F.array_min("groups")
@@ -97,37 +112,38 @@ def _group_members(summaries: DataFrame, classes: DataFrame, block_shingles: int
         linking.block_count(F.greatest("n_shingles", F.lit(_LEAST_LOAD)), block_shingles),
         ((F.min(first) < F.max(first)) | (F.min(first) == F.col("group"))).alias("has_work"),
     )
-    return stored(members.join(stored(groups.where("has_work").drop("has_work")), "group"))
+    earlier = F.filter("groups", lambda other: other < F.col("group"))
+    members = members.withColumn("earlier_groups", earlier).drop("groups")
+    return members.join(stored(groups.where("has_work").drop("has_work")), "group")
 
 
-def _summarise(order: ShingleOrder, threshold: Fraction, text: bytes) -> tuple:
-    """A set's digest, its size, and keys of which it shares one with every similar set.
+def _walk_trees(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    cells = linking.spread_over_cells(members.join(sets.dropDuplicates(["signature"]), "signature"))
+    return linking.compare_cells(cells, partial(_find_links, threshold))
 
-    A key is a shingle of the prefix combined with a size class. A set offers its own class and
-    those of the smaller sets that it could link with, so a book never meets the notes it quotes.
-    """
-    shingles = order.sorted_set(text)
-    if not len(shingles):
-        return None, 0, None
-    overlap = math.ceil(threshold * len(shingles))
-    prefix = shingles[: len(shingles) - overlap + 1].view(np.int64)
-    size_classes = range(overlap.bit_length() // 2, len(shingles).bit_length() // 2 + 1)
-    keys = np.concatenate([prefix ^ size_class for size_class in size_classes])
-    return xxhash.xxh3_128_digest(shingles), len(shingles), keys
+
+def _summarise(order: ShingleOrder, threshold: Fraction, text: bytes) -> tuple:
+    signature, shingles = _spell_out(order, text)
+    size = len(shingles)
+    if not size:
+        return None, 0, None, None
+    overlap = math.ceil(threshold * size)
+    size_classes = range(overlap.bit_length() // 2, size.bit_length() // 2 + 1)
+    return signature, size, shingles[: size - overlap + 1].copy(), list(size_classes)
 
 
-def _spell_out(order: ShingleOrder, text: bytes) -> tuple:
+def _spell_out(order: ShingleOrder, text: bytes) -> tuple[bytes, np.ndarray]:
     shingles = order.sorted_set(text)
-    return xxhash.xxh3_128_digest(shingles), shingles.tobytes()
+    return xxhash.xxh3_128_digest(shingles), shingles.view(np.int64)
 
 
 def _find_links(threshold: Fraction, cell: pa.Table, n_probes: int, first_target: int):
-    sets = [np.frombuffer(value.as_buffer(), np.uint64) for value in cell["set"]]
-    groups = cell["groups"].combine_chunks()
-    names, holders = groups.flatten().to_numpy(), pc.list_parent_indices(groups).to_numpy()
-    is_earlier = names < cell["group"][0].as_py()
-    names, holders = names[is_earlier], holders[is_earlier]
-    for target, partners in similar_sets(sets, n_probes, first_target, threshold):
+    """The pairs that the tree leaves, unless an earlier group holds both."""
+    sets = [tokens.values.to_numpy().view(np.uint64) for tokens in cell["tokens"]]
+    sizes = cell["n_shingles"].to_numpy()
+    earlier = cell["earlier_groups"].combine_chunks()
+    names, holders = earlier.flatten().to_numpy(), pc.list_parent_indices(earlier).to_numpy()
+    for target, partners in similar_sets(sets, sizes, n_probes, first_target, threshold):
         is_new = np.ones(len(sets), bool)
         is_new[holders[np.isin(names, names[holders == target])]] = False
         yield target, partners[is_new[partners]]

@@ -60,7 +60,7 @@ def compare_cells(members: DataFrame, find_links: FindLinks) -> DataFrame:
         return _tally(cell, find_links(cell, probes, first_target) if has_pairs else ())
 
     added = (F.col("doc_id").alias("root"), F.col("copies").alias("links"))
-    schema = members.select("signature", "doc_id", *added).schema
+    schema = members.select("group", "signature", "doc_id", *added).schema
     return stored(members.groupBy("group", "cell").applyInArrow(compare, schema))
 
 
@@ -71,7 +71,7 @@ def with_components(signed: DataFrame, classes: DataFrame, tallies: DataFrame) -
     """
     within = classes.select("signature", "doc_id", (F.col("copies") - 1).alias("links"))
     totals = (
-        within.unionByName(tallies.drop("root"))
+        within.unionByName(tallies.drop("group", "root"))
         .where("links > 0")
         .groupBy("signature")
         .agg(F.min("doc_id").alias("first_copy"), F.sum("links").alias("n_links"))
@@ -95,6 +95,6 @@ def _tally(cell: pa.Table, found: Iterable[tuple[int, np.ndarray]]) -> pa.Table:
             is_met = np.zeros(len(cell), bool)
             is_met[met] = True
             roots[is_met[roots]] = met[ids[met].argmin()]
-    result = cell.select(["signature", "doc_id"])
+    result = cell.select(["group", "signature", "doc_id"])
     result = result.append_column("root", pa.array(ids[roots])).append_column("links", [links])
     return result.filter(links > 0)

@@ -9,43 +9,50 @@ import pyarrow as pa
 
 
 class _Probes:
-    """The sets that walk the tree together. Tokens are dense ranks."""
+    """The known tokens of the sets that walk the tree together. Tokens are dense ranks."""
 
     def __init__(self, sets: Sequence[np.ndarray], n_tokens: int):
-        self.sizes = np.array([len(tokens) for tokens in sets])
-        self._ends, self._n_tokens = self.sizes.cumsum(), n_tokens
-        tokens, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), self.sizes)
+        self.known = np.array([len(tokens) for tokens in sets])
+        self._starts, self._n_tokens = self.known.cumsum() - self.known, n_tokens
+        tokens, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), self.known)
         self._by_owner = owners * n_tokens + tokens
         bounds = np.append(0, np.bincount(tokens, minlength=n_tokens).cumsum())
         self._holders = pa.LargeListArray.from_arrays(bounds, owners[tokens.argsort(kind="stable")])
 
     def overlaps(self, edge: np.ndarray) -> np.ndarray:
         """How many of an edge's tokens each probe holds."""
-        return np.bincount(self._holders.take(edge).values.to_numpy(), minlength=len(self.sizes))
+        return np.bincount(self._holders.take(edge).values.to_numpy(), minlength=len(self.known))
 
-    def remaining(self, probes: np.ndarray, token: int) -> np.ndarray:
-        """How many tokens each of these probes has after the given one."""
-        passed = self._by_owner.searchsorted(probes * self._n_tokens + token, "right")
-        return self._ends[probes] - passed
+    def passed(self, probes: np.ndarray, token: int) -> np.ndarray:
+        """How many known tokens each of these probes has up to the given one."""
+        ends = self._by_owner.searchsorted(probes * self._n_tokens + token, "right")
+        return ends - self._starts[probes]
 
 
 def similar_sets(
-    sets: Sequence[np.ndarray], n_probes: int, first_target: int, threshold: Fraction
+    sets: Sequence[np.ndarray],
+    sizes: np.ndarray,
+    n_probes: int,
+    first_target: int,
+    threshold: Fraction,
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """Each target with the probes before it whose Jaccard similarity reaches the threshold.
+    """Each target with the probes before it whose Jaccard similarity can reach the threshold.
 
-    The sets are sorted and not empty. The first ``n_probes`` are probes, and those from
-    ``first_target`` on are stored in the tree. In lexicographic order, a node is a run of sets with
-    a common prefix, so a probe's overlap with that prefix is counted once for all of them. A probe
-    leaves a subtree when even a match of everything that remains could not reach the threshold, and
-    a subtree that all probes have left is not visited.
+    ``sets`` are the first tokens, in order and at least one, of sets that have ``sizes`` tokens in
+    all. For whole sets the answer is exact; for prefixes it leaves out no similar pair.
+
+    The first ``n_probes`` sets are probes, and those from ``first_target`` on are stored in the
+    tree. In lexicographic order, a node is a run of sets with a common prefix, so a probe's overlap
+    with that prefix is counted once for all of them. A probe leaves a subtree when even a match of
+    everything that remains could not reach the threshold, and a subtree that all probes have left
+    is not visited.
     """
     vocabulary, ranks = np.unique(np.concatenate(sets), return_inverse=True)
     sets = np.split(ranks, np.cumsum([len(tokens) for tokens in sets])[:-1])
     probes = _Probes(sets[:n_probes], len(vocabulary))
     targets = sorted(range(first_target, len(sets)), key=lambda i: sets[i].astype(">u4").tobytes())
-    sizes = np.array([len(sets[i]) for i in targets])
     shared = np.array([_common_prefix(sets[a], sets[b]) for a, b in pairwise(targets)], np.int64)
+    target_sizes = sizes[targets].tolist()
     least, whole = threshold.as_integer_ratio()
 
     pending = [(0, len(targets), 0, np.arange(n_probes), np.zeros(n_probes, np.int64))]
@@ -55,24 +62,25 @@ def similar_sets(
         live, overlap = live[earlier], overlap[earlier]
         path = sets[targets[low]]
         fork = shared[low : high - 1].min(initial=len(path))
-        shortest, longest = sizes[low:high].min(), sizes[low:high].max()
-
-        # An edge is checked early too, at the depth by which a probe must have matched something.
-        for stop in (min(fork, longest * (whole - least) // whole + 1), fork):
-            if stop > depth and len(live):
-                overlap = overlap + probes.overlaps(path[depth:stop])[live]
-                depth = stop
-                gain = np.minimum(probes.remaining(live, path[depth - 1]), longest - depth)
-                best = overlap + gain
-                union = probes.sizes[live] + np.maximum(shortest, depth + gain) - best
+        shortest, longest = min(target_sizes[low:high]), max(target_sizes[low:high])
+
+        # A long edge is checked early too, at the depth by which a probe must have matched.
+        early = longest * (whole - least) // whole + 1
+        for stop in (early, fork) if depth < early < fork else (fork,):
+            if stop and len(live):
+                overlap, depth = overlap + probes.overlaps(path[depth:stop])[live], stop
+                passed = probes.passed(live, path[depth - 1])
+                # Beyond a probe's known tokens, any token of the path may have been a match.
+                missed = (depth - overlap) * (passed < probes.known[live])
+                best = np.minimum(overlap + sizes[live] - passed, longest - missed)
+                union = sizes[live] + np.maximum(shortest - best, missed)
                 hopeful = best * whole >= union * least
                 live, overlap = live[hopeful], overlap[hopeful]
 
         if not len(live):
             continue
         if high - low == 1:
-            union = probes.sizes[live] + len(path) - overlap
-            yield targets[low], live[overlap * whole >= union * least]
+            yield targets[low], live
         else:
             branches = low + 1 + np.flatnonzero(shared[low : high - 1] == fork)
             pending += [(a, b, fork, live, overlap) for a, b in pairwise([low, *branches, high])]

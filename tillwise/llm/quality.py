@@ -1,9 +1,9 @@
 """Quality rules: a table of thresholds, compiled into one projection of built-in functions.
 
-There is no shuffle and no user function, so the cost is one scan whatever the rules are.
+There is no shuffle and no user function, and only the measures that some rule needs are computed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +23,6 @@ STOP_WORDS = tuple(
     """.split()
 )
 
-_SYMBOL = "[#*$%&|<>]"
 _BULLET_LINE = f"^{SPACE}*+[-*•‣◦]"
 _WINDOW_WORDS = 3
 
@@ -31,7 +30,10 @@ _WINDOW_WORDS = 3
 _RATIOS = {
     "mean_word_length": ("word_chars", "n_words"),
     "symbol_ratio": ("n_symbols", "n_words"),
+    "mark_ratio": ("n_marks", "word_chars"),
+    "capital_ratio": ("n_capitals", "word_chars"),
     "stop_word_ratio": ("n_stop_words", "n_words"),
+    "distinct_word_ratio": ("n_distinct_words", "n_words"),
     "repeat_word_ratio": ("n_repeat_words", "n_words"),
     "dup_line_ratio": ("n_dup_lines", "n_lines"),
     "bullet_line_ratio": ("n_bullet_lines", "n_lines"),
@@ -66,7 +68,7 @@ STANDARD_RULES = (
 def apply_rules(
     docs: DataFrame, rules: Sequence[Rule] = STANDARD_RULES, stop_words: Sequence[str] = STOP_WORDS
 ) -> DataFrame:
-    """Add the ``text_measures``, the measures of the ``failed_rules`` in table order, and ``kept``.
+    """Add the ``text_measures`` that the rules need, the ``failed_rules`` in order, and ``kept``.
 
     Every row is judged by its own text alone, so null ids and repeated rows pass through. A null or
     empty text has all measures 0, and a measure exactly on a bound passes.
@@ -77,7 +79,7 @@ def apply_rules(
         failed = F.array_compact(F.array(*broken).cast("array<string>"))
         return measures.withField("failed_rules", failed).withField("kept", F.size(failed) == 0)
 
-    return with_fields(docs, let(text_measures("text", stop_words), judge))
+    return with_fields(docs, let(_measures_for(rules, stop_words), judge))
 
 
 def keep_passing(
@@ -88,17 +90,21 @@ def keep_passing(
     def passes(measures: Column) -> Column:
         return F.array_min(F.array(F.lit(True), *(rule.holds(measures) for rule in rules)))
 
-    return docs.where(let(text_measures("text", stop_words), passes))
+    return docs.where(let(_measures_for(rules, stop_words), passes))
 
 
-def text_measures(text: ColumnOrName, stop_words: Sequence[str] = STOP_WORDS) -> Column:
-    """A struct of a text's counts and of the ratios between them; a ratio over 0 is 0.
+def text_measures(
+    text: ColumnOrName, names: Sequence[str], stop_words: Sequence[str] = STOP_WORDS
+) -> Column:
+    """A struct of the named counts and ratios, and of the counts behind those ratios.
 
-    ``word_chars`` counts code points, and a line counts only if it has a word. ``n_dup_lines`` are
-    equal to an earlier line. ``n_repeat_words`` lie in a three-word window that the text holds more
-    than once. Stop words match in lower case or capitalised.
+    A ratio over 0 is 0. ``word_chars`` counts code points, marks are ASCII punctuation, and a line
+    counts only if it has a word. ``n_dup_lines`` are equal to an earlier line. ``n_repeat_words`` lie
+    in a three-word window that the text holds more than once. Stop words match in lower case or
+    capitalised.
     """
     spellings = sorted({*stop_words, *(word.capitalize() for word in stop_words)})
+    needed = dict.fromkeys(count for name in names for count in _RATIOS.get(name, [name]))
     text = or_empty(text)
 
     def count(parts: Column) -> Column:
@@ -106,48 +112,73 @@ def text_measures(text: ColumnOrName, stop_words: Sequence[str] = STOP_WORDS) ->
         counts = {
             "n_words": F.size(tokens),
             "word_chars": F.length(F.array_join(tokens, "")),
-            "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
+            "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
+            "n_marks": F.regexp_count(text, F.lit(r"\p{Punct}")),
+            "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
             "n_stop_words": F.size(F.filter(tokens, lambda word: word.isin(spellings))),
+            "n_distinct_words": F.size(F.array_distinct(tokens)),
             "n_repeat_words": _repeated_words(tokens),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(_BULLET_LINE))),
             "n_ellipsis_lines": F.size(F.filter(lines, _trails_off)),
         }
-        return F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))
+        if unknown := [name for name in needed if name not in counts]:
+            raise ValueError(f"Unknown measures {unknown}; there are {[*counts, *_RATIOS]}")
+        return F.struct(*(counts[name].cast("long").alias(name) for name in needed))
 
     def add_ratios(counts: Column) -> Column:
-        measures = counts
-        for name, (part, whole) in _RATIOS.items():
-            measures = measures.withField(name, counts[part] / F.greatest(counts[whole], F.lit(1)))
-        return measures
+        ratios = (
+            (counts[part] / F.greatest(counts[whole], F.lit(1))).alias(name)
+            for name, (part, whole) in _RATIOS.items()
+            if name in names
+        )
+        return F.struct(*(counts[name].alias(name) for name in needed), *ratios)
 
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(NON_SPACE))
     return let(let(F.struct(words(text).alias("words"), lines.alias("lines")), count), add_ratios)
 
 
+def _measures_for(rules: Sequence[Rule], stop_words: Sequence[str]) -> Column:
+    return text_measures("text", ["n_words", *(rule.measure for rule in rules)], stop_words)
+
+
 def _trails_off(line: Column) -> Column:
     end = F.rtrim(line, F.lit(" \t\r"))
     return end.endswith("...") | end.endswith("…")
 
 
 def _repeated_words(tokens: Column) -> Column:
-    """How many words lie in a repeated window. Sorting puts equal windows side by side."""
+    """How many words lie in a repeated window. Sorting puts equal windows side by side.
 
-    def window(start: Column) -> Column:
-        members = (tokens[start + offset] for offset in range(_WINDOW_WORDS))
-        return F.struct(F.xxhash64(*members).alias("hash"), start.alias("start"))
+    Numbers sort much faster than phrases, so each window is first a hash above its start. Only those
+    whose hash repeats are compared word by word.
+    """
 
-    def covered(windows: Column) -> Column:
-        def is_repeated(this: Column, i: Column) -> Column:
-            before, after = (F.get(windows, i + step)["hash"] for step in (-1, 1))
-            return (this["hash"] == before) | (this["hash"] == after)
+    def members(start: Column) -> list[Column]:
+        return [tokens[start + offset if offset else start] for offset in range(_WINDOW_WORDS)]
 
-        places = F.transform(
-            F.filter(windows, is_repeated),
-            lambda this: F.sequence(this["start"], this["start"] + _WINDOW_WORDS - 1),
-        )
-        return F.size(F.array_distinct(F.flatten(places)))
+    def as_number(start: Column) -> Column:
+        return F.shiftleft(F.hash(*members(start)).cast("long"), 32) + start
+
+    def as_phrase(number: Column) -> Column:
+        start = number.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *members(start)).alias("phrase"), start.alias("start"))
+
+    numbers = F.transform(index_range(F.lit(0), F.size(tokens) - _WINDOW_WORDS + 1), as_number)
+    suspects = _recurring(numbers, lambda number: F.shiftright(number, 32))
+    starts = _recurring(F.transform(suspects, as_phrase), lambda window: window["phrase"])["start"]
+    places = F.transform(starts, lambda start: F.sequence(start, start + _WINDOW_WORDS - 1))
+    return F.size(F.array_distinct(F.flatten(places)))
+
+
+def _recurring(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose key another item has too."""
+
+    def select(ordered: Column) -> Column:
+        def has_twin(item: Column, i: Column) -> Column:
+            return key(item).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1)))
+
+        return F.filter(ordered, has_twin)
 
-    starts = index_range(F.lit(0), F.size(tokens) - _WINDOW_WORDS + 1)
-    return let(F.sort_array(F.transform(starts, window)), covered)
+    return let(F.sort_array(items), select)

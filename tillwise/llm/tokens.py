@@ -1,9 +1,10 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 from itertools import count
 from struct import pack
 
@@ -26,14 +27,18 @@ _CACHED_WORDS = 650_000
 _MISSES_PER_CACHE = 10 * _CACHED_WORDS
 _LONGEST_CACHED_WORD = 40
 
+# Most words that a worker has not met yet are Latin letters, perhaps followed by punctuation.
+_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,:;!?]*)")
+
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A file of the ``tokenizers`` library, at the same path on every executor.
 
     A relative ``file`` is looked for in the folder that ``TOKENIZER_DIR`` names. ``end_id`` closes
-    each document. Set ``wordwise`` if the tokenizer drops white space and no token reaches across it.
-    Each distinct word is then encoded once, which gives the same ids several times faster.
+    each document. Set ``wordwise`` if the tokenizer drops white space, and splits a text there and
+    around each run of letters. Each distinct word is then encoded once, which gives the same ids
+    several times faster.
     """
 
     file: str
@@ -82,6 +87,7 @@ class _Encoder(dict):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._tokenize = self._tokenizer.model.tokenize
         self._misses = 0
 
     def ids(self, text: bytes) -> bytes:
@@ -92,10 +98,27 @@ class _Encoder(dict):
         self._misses += 1
         if self._misses % _MISSES_PER_CACHE == 0:
             self.clear()
-        ids = self.ids(word)
+        plain = _PLAIN_WORD.fullmatch(word.decode(errors="replace"))
+        if not plain:
+            ids = self.ids(word)
+        elif marks := len(plain[2]):
+            ids = self[word[:-marks]] + self[word[-marks:]]
+        else:
+            tokens = self._tokenize(plain[1].translate(self._letter_forms))
+            ids = pack(f"<{len(tokens)}I", *[token.id for token in tokens])
         if len(self) < _CACHED_WORDS and len(word) <= _LONGEST_CACHED_WORD:
             self[word] = ids
         return ids
 
+    @cached_property
+    def _letter_forms(self) -> dict[int, str]:
+        """What the steps before the model, which take most of the time, make of each plain letter."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        forms = {}
+        for letter in filter(_PLAIN_WORD.fullmatch, map(chr, range(256))):
+            normal = normalizer.normalize_str(letter) if normalizer else letter
+            forms[ord(letter)] = splitter.pre_tokenize_str(normal)[0][0]
+        return forms
+
 
 _encoder = cache(_Encoder)

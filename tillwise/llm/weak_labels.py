@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import ColumnOrName
-from tillwise.llm.expressions import let, or_empty
+from tillwise.llm.expressions import let
 from tillwise.llm.quality import text_measures
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
@@ -31,8 +31,8 @@ _PRIOR_RIGHT, _PRIOR_WRONG = 3.0, 1.0
 class Labeller:
     """Votes on a measure: good at or beyond ``good``, bad at or beyond ``bad``, else not at all.
 
-    The measure is one of ``quality.text_measures``, ``capital_ratio`` or ``mark_ratio``. Texts of
-    fewer than ``min_words`` words are too short for it to tell.
+    The measure is one of ``quality.text_measures``. Texts of fewer than ``min_words`` words are too
+    short for it to tell.
     """
 
     measure: str
@@ -59,17 +59,7 @@ STANDARD_LABELLERS = (
 
 def votes(text: ColumnOrName, labellers: Sequence[Labeller]) -> Column:
     """The array of the labellers' votes on a text. All abstain on a null or empty one."""
-
-    def share_of_word_chars(pattern: str, measures: Column) -> Column:
-        found = F.regexp_count(or_empty(text), F.lit(pattern))
-        return found / F.greatest(measures["word_chars"], F.lit(1))
-
-    def extend(measures: Column) -> Column:
-        capitals = share_of_word_chars(r"\p{Lu}", measures)
-        marks = share_of_word_chars(r"\p{Punct}", measures)
-        return measures.withField("capital_ratio", capitals).withField("mark_ratio", marks)
-
-    measures = let(text_measures(text), extend)
+    measures = text_measures(text, ["n_words", *(each.measure for each in labellers)])
     return let(measures, lambda bound: F.array(*(each.vote(bound) for each in labellers)))
 
 

@@ -79,6 +79,17 @@ SAVED_FILTERS = _schema(
     categories=T.ArrayType(_TEXT),
 )
 
+# Offers of a product at a trial price, with how many people saw each and what they bought.
+PRICE_TRIALS = _schema(
+    trial_id=T.LongType(),
+    product_id=_TEXT,
+    start_date=_DATE,
+    list_price=_MONEY,
+    discount=T.DecimalType(5, 4),
+    visitors=T.IntegerType(),
+    units=T.IntegerType(),
+)
+
 
 def primary_key(table: str) -> str:
     """Name of the key column of one of the four tables."""

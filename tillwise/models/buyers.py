@@ -12,7 +12,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import first_match, total, zero_if_null
+from tillwise.functions.columns import first_match, saturating, total, zero_if_null
 from tillwise.functions.dates import HOLIDAY_MONTHS
 from tillwise.functions.money import cents
 from tillwise.model import Shop
@@ -27,9 +27,9 @@ QUARTER_DAYS = 92
 _TRAINING_LAGS = (QUARTER_DAYS, 365)
 _LOOKBACK_DAYS = (91, 182, 365)
 
-# Counts beyond this say nothing more about a buyer's habits, and would make outliers of the
+# Counts beyond this say little more about a buyer's habits, and would make outliers of the
 # marketplace accounts.
-_SATURATION = 50
+_SATURATION = 20
 
 # A buyer's mean order value is blended with this many orders of the shop's mean value.
 _PRIOR_ORDERS = 5
@@ -74,9 +74,9 @@ def _features(days: Sequence[date]) -> list[Column]:
     counts = (recency / usual_gap, "past_orders", *(f"orders_{span}d" for span in _LOOKBACK_DAYS))
     return [
         F.log1p(recency),
-        F.least(recency / 365, F.lit(2.0)),
+        saturating(recency / 365, 2.0),
         F.log1p("tenure"),
-        *(F.log1p(F.least(count, F.lit(_SATURATION))) for count in counts),
+        *(F.log1p(saturating(count, _SATURATION)) for count in counts),
         first_match((F.col("snapshot") == day, _holiday_share(day)) for day in days),
     ]
 

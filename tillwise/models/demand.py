@@ -10,7 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import total, zero_if_null
+from tillwise.functions.columns import saturating, total, zero_if_null
 from tillwise.functions.money import cents, line_revenue
 from tillwise.model import Shop
 from tillwise.models import quality
@@ -25,9 +25,9 @@ HORIZON_DAYS = 92
 _HALF_LIFE_DAYS = 365
 _TREND_HEAD_START_DAYS = 30
 
-# In training, a day counts as no more than this many of its category's busy days, so that one
-# bulk order is not taken for a season.
-_OUTLIER_FACTOR = 3
+# In training, revenue beyond this many of its category's busy days counts logarithmically, so that
+# one bulk order is not taken for a season.
+_BUSY_DAYS = 2
 
 
 def category_days(shop: Shop) -> DataFrame:
@@ -51,8 +51,11 @@ def _features(first_day: date) -> list[Column]:
 
 def fit_daily_revenue(history: DataFrame, cutoff: date) -> FittedModel:
     """Learn from the rows of ``category_days`` before ``cutoff``; older days weigh less."""
-    busy_day = F.percentile("revenue", 0.9).over(Window.partitionBy("category"))
-    usual = F.greatest(F.least("revenue", _OUTLIER_FACTOR * busy_day), F.lit(0))
+    category = Window.partitionBy("category")
+    busy_day = F.percentile(F.abs("revenue"), 0.9).over(category)
+    scale = F.coalesce(F.nullif(busy_day, F.lit(0)), F.max(F.abs("revenue")).over(category))
+    # A day on which refunds outweigh sales shows no demand.
+    usual = saturating(F.greatest("revenue", F.lit(0)), _BUSY_DAYS * scale)
     history = materialize(history.where(F.col("day") < cutoff).withColumn("revenue", usual))
     first_day, level = history.agg(
         F.coalesce(F.min("day"), F.lit(cutoff)),

@@ -1,155 +1,233 @@
 """Better prices and discounts for products that sell a lot at a thin margin.
 
-Expected profit is lines times units per line times the margin after the full cost:
+Demand is a Poisson regression per product. Its logarithm is a parabola in the logarithm of the price
+paid, plus the extra appeal that a discount has over an equal cut of the list price. It learns from
+three kinds of evidence, each with its own level of sales:
 
-* Lines fall as the list price rises. The elasticity is learned from past price changes, by
-  comparing a product's part of the shop's traffic in its dearer and its cheaper months.
-* Units per line rise with the discount, at a rate fitted to the product's own lines.
+* Price trials: the units that the visitors of each offer bought.
+* The shop's months: the product's part of all order lines, months without a sale included.
+* The order lines: their units at each discount.
 
-Each effect is the ``movement`` seen over the ``spread`` of the values tried. A product with little
-spread of its own leans on its category, and a category with little leans on a prior.
+Each category is fitted first, and a product with little evidence of its own leans on that.
 """
 
 from collections.abc import Sequence
+from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import total, zero_if_null
-from tillwise.functions.dates import month_start
+from tillwise.functions.columns import first_match, total
 from tillwise.functions.money import cents
 from tillwise.model import Shop
+from tillwise.operators.frames import stack
 from tillwise.reports import products
-from tillwise.scratch import materialize
+from tillwise.scratch import ScratchTable, materialize
 from tillwise.session import run_concurrently
 
-# The model is only trusted near the prices and discounts that it has seen.
-PRICE_CHANGES = (-0.05, 0.0, 0.025, 0.05, 0.075, 0.1)
-DISCOUNTS = (0.0, 0.05, 0.1, 0.15, 0.2)
+# The effects assumed without evidence: on the log price paid, on its square and on the discount.
+PRIORS = {"price_elasticity": -2.0, "elasticity_drift": 0.0, "discount_response": 0.0}
 
-# The effects assumed without evidence. Both make a change look less attractive.
-PRIORS = {"price_elasticity": -2.0, "discount_response": 0.0}
-_PRIOR_SPREAD = 1.0
+_PRIOR_PRECISION = 0.25
+_MAX_NEWTON_STEPS = 20
+_TOLERANCE = 0.05
+# A Newton step is shortened smoothly towards this length, which keeps it from overshooting.
+_STRIDE = 4.0
+
+_PRICE_STEPS, _DISCOUNT_STEPS = 60, 4
+_AXES = range(len(PRIORS))
 
 
 def price_recommendations(
-    shop: Shop,
-    price_changes: Sequence[float] = PRICE_CHANGES,
-    discounts: Sequence[float] = DISCOUNTS,
+    shop: Shop, trials: DataFrame | None = None, price_changes: Sequence[float] | None = None
 ) -> DataFrame:
-    """The most profitable of the allowed prices and discounts for each product due for review.
+    """The most profitable list price and discount for each product due for review.
 
-    Profits are those expected from the traffic that the product has had. A product that no option
-    would improve keeps its price and its mean discount.
+    The choice is among the prices and discounts between the lowest and highest of the product's
+    trials, or without trials of its sales, unless ``price_changes`` names the allowed changes.
+    ``limited_by`` says if the best price is the ``lowest`` or ``highest`` of them, or the ``only``
+    one, so that a trial beyond it may pay. Profits are after the full cost, for the traffic that the
+    product has had.
     """
-    changes, offers = (F.lit([float(x) for x in values]) for values in (price_changes, discounts))
-    grid = F.transform(changes, lambda change: F.transform(offers, lambda d: _option(change, d)))
-    gain = F.col("best.profit") - F.col("current.profit")
-    due, responses = run_concurrently(
+    catalogue = shop.products.where("price > 0").select("product_id", "category", "price", "cost")
+    due, evidence = run_concurrently(
         shop.spark,
-        lambda: products.high_volume_low_margin_products(shop),
-        lambda: demand_responses(shop),
+        lambda: materialize(products.high_volume_low_margin_products(shop)),
+        lambda: materialize(_evidence(shop, trials).join(catalogue, "product_id")),
+    )
+    in_lines = F.col("kind") == "lines"
+    lines = F.when(in_lines, F.col("exposure"))
+    seen = evidence.groupBy("product_id").agg(
+        total(F.when(in_lines, F.col("sold"))).alias("units"),
+        F.round(F.sum(lines * F.col("discount")) / F.sum(lines), 4).alias("current_discount"),
+        _range_tried("list_price").alias("price_range"),
+        _range_tried("discount").alias("discount_range"),
     )
+    reviewed = catalogue.join(due, "product_id", "left_semi")
+    curves = demand_curves(reviewed, evidence).join(seen, "product_id", "left")
+
+    if price_changes is None:
+        prices = _steps(F.coalesce("price_range", F.array("price", "price")), _PRICE_STEPS)
+    else:
+        prices = F.array(*(F.col("price") * (1.0 + change) for change in price_changes))
+    discounts = _steps(F.coalesce("discount_range", F.lit([0.0, 0.0])), _DISCOUNT_STEPS)
+    grid = F.transform("prices", lambda p: F.transform(discounts, lambda d: _option(p, d)))
+    is_lowest, is_highest = (F.col("best.price") == end("prices") for end in (F.array_min, F.array_max))
+    limits = [(is_lowest & is_highest, "only"), (is_lowest, "lowest"), (is_highest, "highest")]
     return (
-        responses.join(due, "product_id", "left_semi")
-        .withColumn("current", _option(F.lit(0.0), F.col("current_discount")))
+        curves.fillna(0, ["units", "current_discount"])
+        .withColumn("prices", F.transform(prices, lambda price: cents(price)))
+        .withColumn("current", _option(F.col("price"), F.col("current_discount")))
         .withColumn("best", F.array_max(F.flatten(grid)))
-        .withColumn("best", F.when(gain > 0, F.col("best")).otherwise(F.col("current")))
         .select(
             "product_id",
             "category",
             "cost",
-            *PRIORS,
+            *(F.col("effects")[axis].alias(name) for axis, name in enumerate(PRIORS)),
             F.col("price").alias("current_price"),
             "current_discount",
             F.col("best.price").alias("recommended_price"),
-            F.col("best.discount").alias("recommended_discount"),
-            cents("current.profit").alias("current_profit"),
-            cents("best.profit").alias("expected_profit"),
-            cents(gain).alias("expected_gain"),
+            F.round("best.discount", 4).alias("recommended_discount"),
+            first_match(limits).alias("limited_by"),
+            cents(F.expr("units * current.profit")).alias("current_profit"),
+            cents(F.expr("units * best.profit")).alias("expected_profit"),
+            cents(F.expr("units * (best.profit - current.profit)")).alias("expected_gain"),
         )
     )
 
 
-def _option(price_change: Column, discount: Column) -> Column:
-    price = cents(F.col("price") * (1 + price_change))
-    lines = F.pow(price / F.col("price"), "price_elasticity")
-    per_line = 1 + F.col("discount_response") * (discount - F.col("current_discount"))
-    units = F.col("units") * lines * F.greatest(per_line, F.lit(0.0))
-    profit = units * (price * (1 - discount) - F.col("cost"))
-    return F.struct(profit.alias("profit"), price.alias("price"), discount.alias("discount"))
+def demand_curves(catalogue: DataFrame, evidence: DataFrame) -> DataFrame:
+    """Add to some products their ``effects``, in the order of ``PRIORS``."""
+    # A struct equals itself even around a null category.
+    peers = F.struct("category").alias("peers")
+    unfitted = catalogue.select(peers).distinct().withColumn("effects", F.lit([*PRIORS.values()]))
+    categories = _fit(evidence.select("*", peers), unfitted, "peers")
+    unfitted = catalogue.select("product_id", peers).join(categories, "peers")
+    return catalogue.join(_fit(evidence, unfitted, "product_id"), "product_id")
 
 
-def demand_responses(shop: Shop) -> DataFrame:
-    """Every product with its ``price_elasticity`` and ``discount_response``.
+def _range_tried(name: str) -> Column:
+    in_trials = F.when(F.col("kind") == "trials", F.col(name))
+    return F.array(*(F.coalesce(end(in_trials), end(name)) for end in (F.min, F.max)))
 
-    The first is the relative change in lines per relative change in price, and is never above 0.
-    The second is the relative change in units per line for each unit of discount.
-    """
-    evidence = materialize(
-        shop.products.select("product_id", "category", "price", "cost")
-        .join(_price_evidence(shop), "product_id", "left")
-        .join(_discount_evidence(shop), "product_id", "left")
-        .fillna(0, ["units", "current_discount"])
-    )
 
-    def blend(movement: Column, spread: Column, prior: Column | float) -> Column:
-        return (movement + _PRIOR_SPREAD * prior) / (spread + _PRIOR_SPREAD)
+def _steps(ends: Column, count: int) -> Column:
+    return F.array(*(ends[0] + (ends[1] - ends[0]) * (step / count) for step in range(count + 1)))
 
-    pooled = (
-        blend(total(f"{effect}.movement"), total(f"{effect}.spread"), prior).alias(effect)
-        for effect, prior in PRIORS.items()
-    )
-    categories = evidence.groupBy("category").agg(F.struct(*pooled)).toDF("peers", "pooled")
-    effects = {
-        effect: blend(
-            zero_if_null(f"{effect}.movement"),
-            zero_if_null(f"{effect}.spread"),
-            F.col(f"pooled.{effect}"),
-        )
-        for effect in PRIORS
-    }
-    return (
-        evidence.join(materialize(categories), F.col("category").eqNullSafe(F.col("peers")))
-        .withColumns(effects)
-        .withColumn("price_elasticity", F.least("price_elasticity", F.lit(0.0)))
-        .drop("peers", "pooled")
-    )
 
+def _features(list_price: Column, discount: Column) -> list[Column]:
+    paid = F.log(list_price * (1 - discount) / F.col("price"))
+    return [paid, paid * paid, discount]
 
-def _evidence(movement: Column, spread: Column) -> Column:
-    return F.struct(movement.alias("movement"), spread.alias("spread"))
 
+def _appeal(features: Sequence[Column]) -> Column:
+    return F.exp(sum(F.col("effects")[axis] * features[axis] for axis in _AXES))
 
-def _discount_evidence(shop: Shop) -> DataFrame:
-    quantity, discount = F.col("quantity").cast("double"), F.col("discount").cast("double")
-    movement = F.regr_sxy(quantity, discount) / F.avg(quantity)
-    return (
+
+def _option(price: Column, discount: Column) -> Column:
+    """An offer, with its profit for each unit that sells on the present terms."""
+    present = _appeal(_features(F.col("price"), F.col("current_discount")))
+    profit = _appeal(_features(price, discount)) / present * (price * (1 - discount) - F.col("cost"))
+    return F.struct(profit.alias("profit"), price.alias("price"), discount.alias("discount"))
+
+
+def _evidence(shop: Shop, trials: DataFrame | None) -> DataFrame:
+    """Offers of a ``list_price`` and ``discount``, with their ``exposure`` and what they ``sold``."""
+    month = F.year("order_date") * 12 + F.month("order_date")
+    lines = materialize(
         products.regular_lines(shop)
-        .groupBy("product_id")
+        .where(F.col("unit_price") > 0)
+        .groupBy("product_id", month.alias("month"), "discount")
         .agg(
+            F.count("*").alias("lines"),
             F.sum("quantity").alias("units"),
-            F.round(F.avg("discount"), 4).cast("double").alias("current_discount"),
-            _evidence(movement, F.regr_sxx(quantity, discount)).alias("discount_response"),
+            F.sum(F.log("unit_price")).alias("log_prices"),
         )
     )
+    by_discount = lines.groupBy("product_id", "discount").agg(
+        F.sum("lines").alias("exposure"), F.sum("units").alias("sold")
+    )
+    catalogue_price = shop.products.select("product_id", F.col("price").alias("list_price"))
+    kinds = {"lines": by_discount.join(catalogue_price, "product_id"), "months": _months(lines)}
+    if trials is not None:
+        sound = "list_price > 0 and discount >= 0 and discount < 1 and visitors > 0 and units >= 0"
+        offers = trials.where(sound).drop("trial_id").distinct()
+        kinds["trials"] = offers.withColumnsRenamed({"visitors": "exposure", "units": "sold"})
+    numbers = [F.col(name).cast("double") for name in ("list_price", "discount", "exposure", "sold")]
+    return stack(
+        rows.select("product_id", F.lit(kind).alias("kind"), *numbers) for kind, rows in kinds.items()
+    )
 
 
-def _price_evidence(shop: Shop) -> DataFrame:
-    """The first Newton step of a Poisson regression of a product's monthly lines on log price."""
-    months = materialize(
-        products.regular_lines(shop)
-        .where(F.col("unit_price") > 0)
-        .groupBy("product_id", month_start("order_date").alias("month"))
-        .agg(F.count("*").alias("lines"), F.avg(F.log("unit_price")).alias("log_price"))
+def _months(lines: DataFrame) -> DataFrame:
+    """Every month since a product's first sale; one without a sale has the nearest month's price."""
+    dated = lines.where(F.col("month").isNotNull())
+    traffic = ScratchTable(
+        dated.groupBy("month").agg(F.sum("lines").alias("exposure")), last=F.max("month")
     )
-    shop_months = materialize(months.groupBy("month").agg(F.sum("lines").alias("traffic")))
-    lines, traffic, log_price = F.col("lines"), F.col("traffic"), F.col("log_price")
-    mean = F.sum(traffic * log_price) / F.sum(traffic)
-    variance = F.sum(traffic * log_price**2) / F.sum(traffic) - mean**2
-    movement = F.sum(lines * log_price) - F.sum(lines) * mean
+    selling = dated.groupBy("product_id", F.col("month").alias("sold_in")).agg(
+        F.sum("lines").alias("lines"), F.exp(F.sum("log_prices") / F.sum("lines")).alias("list_price")
+    )
+    own, history = F.col("sold_in"), Window.partitionBy("product_id").orderBy("sold_in")
+    spans = {
+        "first": F.coalesce(F.floor((F.lag(own).over(history) + own) / 2) + 1, own),
+        "last": F.coalesce(F.floor((F.lead(own).over(history) + own) / 2), F.lit(traffic.metrics["last"])),
+    }
     return (
-        months.join(shop_months, "month")
-        .groupBy("product_id")
-        .agg(_evidence(movement, F.sum(lines) * variance).alias("price_elasticity"))
+        selling.withColumns(spans)
+        .withColumn("month", F.explode(F.sequence("first", "last")))
+        .withColumn("sold", F.when(F.col("month") == own, F.col("lines")).otherwise(0))
+        .withColumn("discount", F.lit(0))
+        .join(traffic.rows, "month")
     )
+
+
+def _fit(evidence: DataFrame, start: DataFrame, key: str) -> DataFrame:
+    """Newton's method for the ``effects`` of each key, whose values at the start are their prior."""
+    fitted = materialize(start.select(key, "effects", F.col("effects").alias("prior")))
+    effects, prior, step = F.col("effects"), F.col("prior"), F.col("step")
+    features = _features(F.col("list_price"), F.col("discount"))
+    x, expected, sold = F.col("x"), F.col("expected"), F.col("sold")
+
+    # The level of each product and kind of evidence is the one that matches its total sales.
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(expected * value), F.sum(expected))
+
+    sums = {f"slope_{i}": F.sum(sold * x[i]) - F.sum(sold) * mean(x[i]) for i in _AXES} | {
+        f"bend_{i}{j}": F.sum(sold) * (mean(x[i] * x[j]) - mean(x[i]) * mean(x[j]))
+        for i, j in product(_AXES, _AXES)
+    }
+    slope = [F.col(f"slope_{i}") - _PRIOR_PRECISION * (effects[i] - prior[i]) for i in _AXES]
+    bend = [[F.col(f"bend_{i}{j}") + _PRIOR_PRECISION * (i == j) for j in _AXES] for i in _AXES]
+    solution = _solve(bend, slope)
+    length = F.sqrt(sum(step[i] * step[i] for i in _AXES))
+    moved = F.array(*(effects[i] + step[i] / F.hypot(length / _STRIDE, 1.0) for i in _AXES))
+
+    for _ in range(_MAX_NEWTON_STEPS):
+        stepped = ScratchTable(
+            evidence.join(fitted, key)
+            .withColumns({"x": F.array(*features), "expected": F.col("exposure") * _appeal(features)})
+            .groupBy(*{key, "product_id"}, "kind")
+            .agg(*(value.alias(name) for name, value in sums.items()))
+            .groupBy(key)
+            .agg(*(F.sum(name).alias(name) for name in sums))
+            .join(fitted, key, "right")
+            .fillna(0.0)
+            .withColumn("step", solution)
+            .select(key, moved.alias("effects"), "prior", length.alias("length")),
+            longest=F.max("length"),
+        )
+        fitted = stepped.rows.drop("length")
+        if (stepped.metrics["longest"] or 0) < _TOLERANCE:
+            break
+    return fitted.drop("prior")
+
+
+def _solve(matrix: Sequence[Sequence[Column]], vector: Sequence[Column]) -> Column:
+    """Cramer's rule for three equations with a symmetric matrix."""
+
+    def determinant(a: Sequence[Column], b: Sequence[Column], c: Sequence[Column]) -> Column:
+        return sum(a[i] * (b[i - 2] * c[i - 1] - b[i - 1] * c[i - 2]) for i in range(3))
+
+    replaced = (determinant(*matrix[:i], vector, *matrix[i + 1 :]) for i in range(3))
+    return F.array(*(each / determinant(*matrix) for each in replaced))

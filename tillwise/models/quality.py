@@ -1,8 +1,8 @@
 """Comparing predictions with what happened.
 
 Each function scores several predictors in one pass and returns rows of ``metric``, ``predictor``
-and ``value``. Ranks are taken over bins of about a tenth of a percent of the value, so that the
-windows see a bounded number of rows and a value shared by most buyers is no hot key.
+and ``value``. Ranks are exact, with ties sharing their mean rank. Equal values are counted before
+they are ranked by a distributed sort, so a value shared by most buyers is no hot key.
 """
 
 from collections.abc import Mapping
@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import ColumnOrName, as_column
+from tillwise.operators.ranking import with_running_total
+from tillwise.scratch import materialize
 
 REPORT = "metric string, predictor string, value double"
 
-_BINS_PER_E_FOLD = 1000
-
 Predictors = Mapping[str, ColumnOrName]
 
 
@@ -30,13 +30,13 @@ def _report(rows: DataFrame, metric: str, value: Column) -> DataFrame:
     return values.select(F.lit(metric).alias("metric"), "predictor", "value")
 
 
-def _binned(name: str) -> Column:
-    return F.round(F.signum(name) * F.log1p(F.abs(name)) * _BINS_PER_E_FOLD).alias(name)
-
-
-def _mid_rank(count: str, order: str) -> Column:
-    """How many of the counted rows lie in lower bins, plus half of those in the row's own."""
-    return F.sum(count).over(Window.partitionBy("predictor").orderBy(order)) - F.col(count) / 2
+def _with_mid_rank(counted: DataFrame, value: str, count: str) -> DataFrame:
+    """Add ``rank``: the counts of a predictor's lower values, plus half of the row's own."""
+    totals = with_running_total(counted, ["predictor", value], count)
+    before = F.col("running_total") - F.col(count)
+    starts = materialize(totals.groupBy("predictor").agg(F.min(before).alias("start")))
+    rank = before - F.col("start") + F.col(count) / 2
+    return totals.join(starts, "predictor").select(*counted.columns, rank.alias("rank"))
 
 
 def mean_absolute_error(rows: DataFrame, actual: ColumnOrName, predictors: Predictors) -> DataFrame:
@@ -53,24 +53,31 @@ def mean_squared_error(rows: DataFrame, actual: ColumnOrName, predictors: Predic
 
 def area_under_roc(rows: DataFrame, outcome: ColumnOrName, predictors: Predictors) -> DataFrame:
     """The chance that a true case is ranked above a false one; null without both kinds."""
-    bins = (
+    counted = (
         _pairs(rows, outcome, predictors)
-        .groupBy("predictor", _binned("predicted"))
+        .groupBy("predictor", "predicted")
         .agg(F.sum("actual").alias("hits"), F.sum(1 - F.col("actual")).alias("misses"))
-        .withColumn("outranked", _mid_rank("misses", "predicted"))
     )
-    area = F.try_divide(F.sum(F.col("hits") * F.col("outranked")), F.sum("hits") * F.sum("misses"))
-    return _report(bins, "area_under_roc", area)
+    ranked = _with_mid_rank(counted, "predicted", "misses")
+    area = F.try_divide(F.sum(F.col("hits") * F.col("rank")), F.sum("hits") * F.sum("misses"))
+    return _report(ranked, "area_under_roc", area)
 
 
 def rank_correlation(rows: DataFrame, actual: ColumnOrName, predictors: Predictors) -> DataFrame:
     """Spearman's correlation; null if either side is constant."""
     sides = ("predicted", "actual")
-    ranked = pairs = _pairs(rows, actual, predictors).select("predictor", *map(_binned, sides))
+    ranked = pairs = materialize(_pairs(rows, actual, predictors).groupBy("predictor", *sides).count())
     for side in sides:
-        bins = pairs.groupBy("predictor", side).count()
-        ranks = bins.select("predictor", side, _mid_rank("count", side).alias(f"{side}_rank"))
-        ranked = ranked.join(ranks, ["predictor", side])
-    spreads = F.stddev_pop("predicted_rank") * F.stddev_pop("actual_rank")
-    correlation = F.try_divide(F.covar_pop("predicted_rank", "actual_rank"), spreads)
+        values = pairs.groupBy("predictor", side).agg(F.sum("count").alias("count"))
+        ranks = _with_mid_rank(values, side, "count").drop("count")
+        ranked = ranked.join(ranks.withColumnRenamed("rank", f"{side}_rank"), ["predictor", side])
+
+    def covariance(a: str, b: str) -> Column:
+        # Mid-ranks from 0 to n have the mean n / 2.
+        products = F.sum(F.col("count") * F.col(f"{a}_rank") * F.col(f"{b}_rank"))
+        return products / F.sum("count") - F.pow(F.sum("count") / 2, 2)
+
+    both_vary = (F.min("predicted") < F.max("predicted")) & (F.min("actual") < F.max("actual"))
+    spreads = F.sqrt(covariance("predicted", "predicted") * covariance("actual", "actual"))
+    correlation = F.when(both_vary, F.try_divide(covariance(*sides), spreads))
     return _report(ranked, "rank_correlation", correlation)

@@ -1,9 +1,12 @@
 """Products that each buyer has not bought yet and is most likely to.
 
-A product's score for a buyer is its share of all baskets, plus how much likelier it becomes in a
-basket that holds what the buyer usually takes. Only associations stronger than chance are kept,
-so most products score by popularity alone. The best of those are found by walking down the
-popularity ranking, which gives each buyer's exact top list without scoring the whole catalogue.
+A product's score for a buyer is its share of all baskets, plus how much likelier it becomes next to
+what the buyer usually takes. Every product in a basket gives one unit of evidence, shared among the
+others there, so a bulk order weighs by its size and not by its number of pairs.
+
+Associations are shrunk towards zero, as in a lasso, so most products score by popularity alone. The
+best of those are found by walking down the popularity ranking, which gives each buyer's exact top
+list without scoring the whole catalogue.
 """
 
 from datetime import date
@@ -16,25 +19,26 @@ from tillwise.model import Shop
 from tillwise.models import quality
 from tillwise.models.fitted import FittedModel
 from tillwise.operators.frames import stack
+from tillwise.operators.joins import salted_join
 from tillwise.operators.ranking import top_k_per_group, with_position
 from tillwise.reports import sales
-from tillwise.reports.baskets import frequent_pairs
-from tillwise.scratch import materialize, scope
+from tillwise.reports.baskets import order_products
+from tillwise.scratch import ScratchTable, materialize, scope
 from tillwise.session import run_concurrently
 from tillwise.sources.literals import literal_rows
 from tillwise.sources.tables import TableFolder
 
 LIST_LENGTH = 10
+SHRINKAGE = 0.001
 
 # A buyer's candidates are spread over one task for every so many products that they hold.
 KINDS_PER_SALT = 10_000
 
 # A product's associations are damped as though it had been in this many more baskets alone.
 _PRIOR_BASKETS = 10
-# Weaker associations are noise, and are not part of the model.
-_MIN_STRENGTH = 0.005
+_TRAY_SIZE = 16
 # The weight of a buyer's own taste against general popularity.
-_TASTE_WEIGHT = 2.0
+_TASTE_WEIGHT = 4.0
 
 _PAIR = ["customer_id", "product_id"]
 
@@ -42,35 +46,64 @@ _PAIR = ["customer_id", "product_id"]
 def purchases(shop: Shop) -> DataFrame:
     """Each known product in each completed order of a known customer, once."""
     orders = sales.completed_orders(shop).join(shop.customers.select("customer_id"), "customer_id")
-    lines = shop.order_items.join(shop.products.select("product_id"), "product_id")
-    return lines.join(orders, "order_id").select("order_id", "order_date", *_PAIR).distinct()
+    return order_products(shop, orders).select("order_id", "order_date", *_PAIR)
+
 
+def fit_recommender(history: DataFrame, shrinkage: float = SHRINKAGE) -> FittedModel:
+    """Learn the ``popularity`` ranking and the ``associations`` from stored ``purchases``.
 
-def fit_recommender(history: DataFrame) -> FittedModel:
-    """Learn the ``popularity`` ranking and the ``associations`` from stored ``purchases``."""
-    members = history.select("order_id", "product_id").toDF("basket", "item")
-    pairs, ranking, baskets = run_concurrently(
+    ``shrinkage`` is taken off every association. A product's associations add up to less than 1, so
+    fewer than ``1 / shrinkage`` of them stay positive.
+    """
+    ranking, sizes = run_concurrently(
         history.sparkSession,
-        lambda: frequent_pairs(members, min_orders=2),
         lambda: _rank_products(history),
-        lambda: members.select("basket").distinct().count() or 1,
+        lambda: ScratchTable(
+            history.groupBy("order_id").count(), baskets=F.count("*"), lines=F.sum("count")
+        ),
     )
-    by_chance = F.col("orders_a") / baskets * F.col("orders_b")
+    baskets, lines = (sizes.metrics[name] or 1 for name in ("baskets", "lines"))
+    counts = ranking.select("product_id", "count")
+    by_chance = F.col("count") / lines * F.col("suggestion_count")
     # One standard deviation is taken off, so that a lucky meeting or two counts for nothing.
-    excess = F.col("pair_orders") - F.sqrt("pair_orders") - by_chance
-    directions = (
-        F.struct(
-            F.col(f"product_{given}").alias("product_id"),
-            F.col(f"product_{other}").alias("suggestion"),
-            (F.col(f"orders_{other}") / baskets).alias("share"),
-            (excess / (F.col(f"orders_{given}") + _PRIOR_BASKETS)).alias("strength"),
+    excess = F.col("evidence") - F.sqrt("variance") - by_chance
+    strength = excess / (F.col("count") + _PRIOR_BASKETS) - shrinkage
+    associations = (
+        _shared_evidence(history, sizes.rows)
+        .join(counts, "product_id")
+        .join(counts.toDF("suggestion", "suggestion_count"), "suggestion")
+        .select(
+            "product_id",
+            "suggestion",
+            (F.col("suggestion_count") / baskets).alias("share"),
+            strength.alias("strength"),
         )
-        for given, other in ("ab", "ba")
     )
-    associations = pairs.select(F.inline(F.array(*directions)))
     popularity = ranking.select("product_id", "position", (F.col("count") / baskets).alias("share"))
-    strong = associations.where(F.col("strength") >= _MIN_STRENGTH)
-    return FittedModel(tables={"popularity": popularity, "associations": strong})
+    tables = {"popularity": popularity, "associations": associations.where("strength > 0")}
+    return FittedModel(tables=tables)
+
+
+def _shared_evidence(history: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Per product and ``suggestion``, the ``evidence`` from their baskets, and its ``variance``.
+
+    A large basket is dealt into trays by a hash that differs from order to order, and a product
+    shares its unit within its tray. On average each pair gets the same as from the whole basket,
+    and the work stays in proportion to the lines.
+    """
+    tray = F.pmod(F.xxhash64("order_id", "product_id"), F.ceil(F.col("count") / _TRAY_SIZE))
+    sized = salted_join(history, sizes.where("count > 1"), "order_id", "product_id")
+    trays = sized.groupBy("order_id", tray).agg(F.collect_list("product_id").alias("products"))
+    # Decimals add up the same in any order.
+    part = (1 / (F.size("products") - 1)).cast("decimal(7,6)")
+    return (
+        trays.where(F.size("products") > 1)
+        .select(part.alias("part"), "products", F.explode("products").alias("product_id"))
+        .select("part", "product_id", F.explode("products").alias("suggestion"))
+        .where(F.col("product_id") != F.col("suggestion"))
+        .groupBy("product_id", "suggestion")
+        .agg(F.sum("part").alias("evidence"), F.sum(F.col("part") * F.col("part")).alias("variance"))
+    )
 
 
 def holdings(history: DataFrame) -> DataFrame:

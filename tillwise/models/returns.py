@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import zero_if_null
+from tillwise.functions.columns import saturating, total, zero_if_null
 from tillwise.model import DELIVERED, RETURNED, Shop
 from tillwise.models import quality
 from tillwise.models.fitted import FittedModel, fit_regression
@@ -21,6 +21,9 @@ from tillwise.sources.tables import TableFolder, Write
 _CATEGORY_PRIOR = 50
 _CUSTOMER_PRIOR = 10
 
+# Deeper discounts than this count for less and less more.
+_USUAL_DISCOUNT = 0.05
+
 
 def _settled(shop: Shop) -> DataFrame:
     """The dated orders whose fate is known."""
@@ -33,9 +36,8 @@ def _lines(shop: Shop) -> DataFrame:
 
 
 def _tally(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(key).agg(
-        F.count("*").alias("cases"), F.count_if("returned").alias("returns")
-    )
+    returns = total(F.when(F.col("returned"), F.col("count")))
+    return rows.groupBy(key).agg(F.sum("count").alias("cases"), returns.alias("returns"))
 
 
 def _log_lift(returns: Column, cases: Column, prior: int, base_rate: float) -> Column:
@@ -47,7 +49,7 @@ def _describe(orders: DataFrame, shop: Shop, model: FittedModel) -> DataFrame:
     """Add what the model knows of each order's basket and customer."""
     base_rate = model.values["base_rate"]
     category_lift = _log_lift(F.col("returns"), F.col("cases"), _CATEGORY_PRIOR, base_rate)
-    discount = F.when(F.col("discount").between(0, 0.5), F.col("discount").cast("double"))
+    discount = saturating("discount", _USUAL_DISCOUNT)
     baskets = (
         _lines(shop)
         .join(model.tables["categories"], "category", "left")
@@ -73,10 +75,11 @@ def fit_return_risk(shop: Shop) -> FittedModel:
     """Learn from the shop's delivered and returned orders."""
     orders = _settled(shop)
     customers = ScratchTable(
-        _tally(orders, "customer_id"),
+        _tally(orders.withColumn("count", F.lit(1)), "customer_id"),
         base_rate=(zero_if_null(F.sum("returns")) + 1) / (zero_if_null(F.sum("cases")) + 2),
     )
-    categories = materialize(_tally(_lines(shop).join(orders, "order_id"), "category"))
+    baskets = _lines(shop).groupBy("order_id", "category").count()
+    categories = materialize(_tally(baskets.join(orders, "order_id"), "category"))
     tables = {"customers": customers.rows, "categories": categories}
     rates = FittedModel(tables=tables, values=customers.metrics)
     # A training order is taken out of its customer's history, or its own label would leak in.

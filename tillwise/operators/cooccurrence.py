@@ -18,6 +18,7 @@ from tillwise.functions.columns import is_true, zero_if_null
 from tillwise.operators.frames import stack
 from tillwise.operators.ranking import top_k_per_group
 from tillwise.scratch import ScratchTable, materialize
+from tillwise.session import map_concurrently, run_concurrently
 
 BULK_SIZE = 32
 
@@ -97,21 +98,50 @@ def frequent_itemsets(
     """
     if min_baskets < 1 or max_size < 2:
         raise ValueError("min_baskets must be at least 1 and max_size at least 2")
+    if max_size == 2:
+        return _grow_itemsets(members, min_baskets, max_size, bulk_size)
+
+    # Longer sets take several passes over pairs, which repays numbering the items and baskets.
+    counts = members.groupBy("item").count().where(F.col("count") >= min_baskets)
+    items, baskets = run_concurrently(
+        members.sparkSession,
+        lambda: _numbered(counts.select("item").orderBy("count"), "item_no"),
+        lambda: _numbered(members.groupBy("basket").count().where("count > 1"), "basket_no"),
+    )
+    numbered = members.join(items, "item").join(baskets, "basket").select("basket_no", "item_no")
+    found = _grow_itemsets(materialize(numbered.toDF("basket", "item")), min_baskets, max_size, bulk_size)
+    return (
+        found.select(F.col("items").alias("numbers"), "baskets", F.explode("items").alias("item_no"))
+        .join(items, "item_no")
+        .groupBy("numbers", "baskets")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .select("items", "baskets")
+    )
+
+
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+
+
+def _grow_itemsets(members: DataFrame, min_baskets: int, max_size: int, bulk_size: int) -> DataFrame:
     members = members.withColumn("stem", F.array_repeat("item", 0))
     found = []
     for size in range(2, max_size + 1):
         meetings = _pair_meetings(members, min_baskets, bulk_size)
+        stored = ScratchTable(meetings) if size < max_size else None
         pairs = ScratchTable(
-            meetings.groupBy("stem", "a", "b", "both_rest_in")
+            (stored.rows if stored else meetings)
+            .groupBy("stem", "a", "b", "both_rest_in")
             .agg((F.count("*") + zero_if_null(F.array_size("both_rest_in"))).alias("baskets"))
             .where(F.col("baskets") >= min_baskets),
             size=F.count("*"),
         )
         items = F.concat("stem", F.array("a", "b")).alias("items")
         found.append(pairs.rows.select(items, "baskets"))
-        if size == max_size or not pairs.metrics["size"]:
+        if not (stored and pairs.metrics["size"]):
             break
-        members = materialize(_longer_stems(meetings, pairs.rows))
+        members = materialize(_longer_stems(stored.rows, pairs.rows))
+        stored.discard()
     return stack(found)
 
 
@@ -141,64 +171,112 @@ def _longer_stems(meetings: DataFrame, frequent: DataFrame) -> DataFrame:
     )
 
 
+class _BulkNeighbours:
+    """Which items share a bulk basket.
+
+    Items that are in the same bulk baskets are twins, and one ``leader`` stands for them all, so
+    that any number of equal baskets is as cheap as one. Among the leaders, a basket in which one
+    rests is counted from its overlap with that leader's larger baskets.
+    """
+
+    def __init__(self, members: DataFrame, bulk_size: int):
+        digests = (F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in range(2))
+        signed = materialize(members.groupBy("item").agg(F.array(*digests).alias("signature")))
+        twins = materialize(
+            signed.groupBy("signature").agg(F.min("item").alias("leader"), F.count("*").alias("twins"))
+        )
+        self._leaders = signed.join(twins, "signature").select("item", "leader")
+        self._twins = twins.select(F.col("leader").alias("partner"), "twins")
+        self._members = materialize(
+            members.select("basket", F.col("item").alias("partner")).join(self._twins, "partner")
+        )
+        leading = self._members.select("basket", F.col("partner").alias("item"))
+        baskets = _Baskets(leading, [], _GRAPH_RESTS, bulk_size)
+        self._resting = baskets.bulk_members().where("resting")
+        # The leaders that each one meets, itself included, other than in the baskets it rests in.
+        met = baskets.meetings().select("item", "partner").union(twins.select("leader", "leader"))
+        self._met = materialize(self._beyond_rests(met.distinct()))
+
+    def counts(self) -> DataFrame:
+        """Each ``item`` of a bulk basket with its number of ``neighbours`` in such baskets."""
+        rank = F.array_position("rests_in", F.col("basket")).cast("int")
+        resting = self._resting.withColumn("larger", F.slice("rests_in", 1, rank - 1))
+        case = ["basket", "larger"]
+        new = self._outside(resting.select(*case).distinct().join(self._members, "basket"), "larger")
+        implied = resting.join(new.groupBy(*case).agg(F.sum("twins").alias("twins")), case)
+        reached = stack([implied, self._met.join(self._twins, "partner")])
+        totals = reached.groupBy(F.col("item").alias("leader")).agg(F.sum("twins").alias("reach"))
+        neighbours = (F.col("reach") - 1).alias("neighbours")
+        return self._leaders.join(materialize(totals), "leader").select("item", neighbours)
+
+    def strangers(self, pairs: DataFrame) -> DataFrame:
+        """The ``item`` of each ``(item, partner)`` pair that shares no bulk basket."""
+        led = (
+            pairs.select(F.col("item").alias("one"), F.col("partner").alias("other"))
+            .join(self._leaders.toDF("one", "item"), "one", "left")
+            .join(self._leaders.toDF("other", "partner"), "other", "left")
+            .withColumns({"item": F.coalesce("item", "one"), "partner": F.coalesce("partner", "other")})
+        )
+        unmet = self._beyond_rests(led.join(self._met, ["item", "partner"], "left_anti"))
+        return unmet.select(F.col("one").alias("item"))
+
+    def _beyond_rests(self, pairs: DataFrame) -> DataFrame:
+        places = self._resting.where(F.col("basket") == F.col("rests_in")[0])
+        placed = pairs.join(places.select("item", "rests_in"), "item", "left")
+        return self._outside(placed, "rests_in").drop("rests_in")
+
+    def _outside(self, rows: DataFrame, baskets: str) -> DataFrame:
+        """The rows whose ``partner`` is in none of the few baskets of an array column."""
+        members = self._members.select("basket", "partner").toDF("probed", "member")
+        for place in range(_GRAPH_RESTS):
+            found = (F.get(baskets, place) == F.col("probed")) & (F.col("partner") == F.col("member"))
+            rows = rows.join(members, found, "left_anti")
+        return rows
+
+
 class CooccurrenceGraph:
     """Items as nodes, joined with the number of baskets that they share as the weight.
 
-    The edges that an item has through the baskets in which it rests are never built. They are
-    counted from the baskets' sizes and overlaps, and followed through the baskets' totals.
+    Only ordinary baskets are stored as edges, fewer than ``bulk_size`` per member. What flows through
+    a bulk basket is its total less a member's own value.
     """
 
     def __init__(self, members: DataFrame, bulk_size: int = BULK_SIZE):
-        baskets = _Baskets(members, [], _GRAPH_RESTS, bulk_size)
-        self._bulk = baskets.bulk_members()
-        self._edges = materialize(
-            baskets.meetings()
-            .groupBy("item", "partner", "rests_in")
+        self._bulk_size = bulk_size
+        sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+        bulk = materialize(sizes.where(F.col("size") > bulk_size))
+        ordinary = members.join(bulk, "basket", "left_anti").groupBy("basket")
+        edges = (
+            ordinary.agg(F.collect_list("item").alias("items"))
+            .select("items", F.explode("items").alias("item"))
+            .select("item", F.explode("items").alias("partner"))
+            .where(F.col("item") != F.col("partner"))
+            .groupBy("item", "partner")
             .agg(F.count("*").alias("weight"))
         )
+        self._bulk, self._edges = map_concurrently(
+            members.sparkSession, materialize, [members.join(bulk, "basket"), edges]
+        )
 
     def nodes(self) -> DataFrame:
-        """Each ``node`` that has a neighbour, with its ``neighbours`` and total edge ``weight``.
-
-        A basket in which an item rests brings as neighbours the members that the item's larger
-        baskets lack. That is worked out once for all items that have the same larger baskets.
-        """
-        rank = F.array_position("rests_in", F.col("basket")).cast("int")
-        resting = self._bulk.where("resting").withColumn("larger", F.slice("rests_in", 1, rank - 1))
-        overlap = ["basket", "larger"]
-        cases = resting.where(rank > 1).select(*overlap).distinct().join(self._partners(), "basket")
-        shared = self._count_within(cases, overlap, "larger")
-        implied = resting.join(shared, overlap, "left").select(
-            "item",
-            # Without a larger basket, the only member that is no new neighbour is the item itself.
-            (F.col("size") - F.coalesce("count", F.lit(1))).alias("neighbours"),
-            (F.col("size") - 1).alias("weight"),
-        )
-        built = self._edges.withColumn("neighbours", F.lit(1))
-        counted_twice = self._count_within(self._edges, ["item"], "rests_in")
+        """Each ``node`` that has a neighbour, with its ``neighbours`` and total edge ``weight``."""
+        in_bulk = _BulkNeighbours(self._bulk, self._bulk_size)
+        parts = [
+            in_bulk.counts(),
+            in_bulk.strangers(self._edges).withColumn("neighbours", F.lit(1)),
+            self._bulk.select("item", (F.col("size") - 1).alias("weight")),
+            self._edges.select("item", "weight"),
+        ]
         return (
-            stack([built, implied, counted_twice.withColumn("neighbours", -F.col("count"))])
+            stack(parts)
             .groupBy(F.col("item").alias("node"))
             .agg(F.sum("neighbours").alias("neighbours"), F.sum("weight").alias("weight"))
         )
 
-    def _partners(self) -> DataFrame:
-        return self._bulk.select("basket", F.col("item").alias("partner"))
-
-    def _count_within(self, rows: DataFrame, keys: Sequence[str], baskets: str) -> DataFrame:
-        """Per key, the partners that are members of any basket in an array column."""
-        probes = rows.select(*keys, "partner", F.explode(baskets).alias("probed"))
-        members = self._partners().withColumnRenamed("basket", "probed")
-        found = probes.join(members, ["partner", "probed"], "left_semi")
-        return found.groupBy(*keys).agg(F.count_distinct("partner").alias("count"))
-
     def inflows(self, values: DataFrame) -> DataFrame:
         """``(node, value)`` rows that add up to the weighted sum of each node's neighbours."""
-        values = values.withColumnRenamed("node", "partner")
-        built = self._edges.join(values, "partner").select(
-            "item", F.col("weight") * F.col("value")
-        )
-        in_bulk = self._bulk.withColumn("partner", F.col("item")).join(values, "partner")
+        built = self._edges.join(values.withColumnRenamed("node", "partner"), "partner")
+        in_bulk = self._bulk.join(values.withColumnRenamed("node", "item"), "item")
         # A giant basket's total is copied once per salt, so that many tasks hand it back.
         salts = F.ceil(F.col("size") / _ITEMS_PER_SALT)
         totals = (
@@ -206,8 +284,9 @@ class CooccurrenceGraph:
             .agg(F.sum("value").alias("total"))
             .select("basket", "total", _every_part(salts).alias("salt"))
         )
-        resting = in_bulk.where("resting").withColumn("salt", _own_part(salts))
-        implied = resting.join(totals, ["basket", "salt"])
-        return built.union(implied.select("item", F.col("total") - F.col("value"))).toDF(
-            "node", "value"
+        implied = in_bulk.withColumn("salt", _own_part(salts)).join(totals, ["basket", "salt"])
+        return (
+            built.select("item", F.col("weight") * F.col("value"))
+            .union(implied.select("item", F.col("total") - F.col("value")))
+            .toDF("node", "value")
         )

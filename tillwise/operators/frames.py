@@ -1,11 +1,19 @@
-"""Combining DataFrames."""
+"""Combining and comparing DataFrames."""
 
 from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, matched by column name; a column that a part lacks is null there."""
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
+
+
+def content_digest(rows: DataFrame) -> str:
+    """A short text that changes with the rows, but not with their order or partitions."""
+    hashes = F.xxhash64(*rows.columns).cast("decimal(28)")
+    count, combined = rows.agg(F.count("*"), F.sum(hashes)).first()
+    return f"{count} rows, digest {combined}"

@@ -3,8 +3,8 @@
 from datetime import date
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
+from tillwise.operators.frames import content_digest
 from tillwise.plans.analysis import CORE_REPORTS, publish_reports
 from tillwise.plans.load import load_csv_export
 from tillwise.reports import quality
@@ -16,12 +16,17 @@ STAGES = ("store", "checks", "reports")
 
 
 def run_export_to_reports(
-    spark: SparkSession, source_dir: str, output_dir: str, as_of: date | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str,
+    as_of: date | None = None,
+    source_id: str | None = None,
 ) -> list[str]:
     """Run the stages that are not yet finished for this input, and return their names.
 
     A stage publishes the fingerprint of its input in the same step as its tables, so it can never
-    count as finished without them.
+    count as finished without them. The input is known by its files' paths, sizes and times, or, for
+    files that are fetched anew for each run, by a ``source_id``.
     """
     store_dir = f"{output_dir}/store"
 
@@ -40,7 +45,7 @@ def run_export_to_reports(
     def report(folder: TableFolder, **notes) -> None:
         publish_reports(read_shop(spark, store_dir), folder, as_of, CORE_REPORTS, **notes)
 
-    source = _fingerprint(spark, source_dir)
+    source = source_id or _fingerprint(spark, source_dir)
     steps = ((load, source), (check, source), (report, f"{source} as of {as_of}"))
     ran = []
     for stage, (run, fingerprint) in zip(STAGES, steps, strict=True):
@@ -54,6 +59,4 @@ def run_export_to_reports(
 def _fingerprint(spark: SparkSession, folder: str) -> str:
     """Changes when a file is added, removed, resized or rewritten. Reads no file contents."""
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    count, combined = files.agg(F.count("*"), digest).first()
-    return f"{count} files, digest {combined}"
+    return content_digest(files.select("path", "length", "modificationTime"))

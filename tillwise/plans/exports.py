@@ -2,19 +2,16 @@
 
 from tillwise.model import SCHEMAS, Shop
 from tillwise.reports.quality import preview
-from tillwise.sources.csv_files import csv_write, read_csv_tables
-from tillwise.sources.tables import TableFolder
+from tillwise.sources.csv_files import read_csv_tables, write_csv_folders
 
 
 def export_tables_csv(shop: Shop, export_dir: str) -> Shop:
-    """Publish one folder of headed CSV files per table, and return the tables as read back.
+    """Write or replace one folder of headed CSV files per table, and return them as read back.
 
     Empty text comes back as null and every other value unchanged. Each table also gets a
     ``preview_<table>`` with its first five rows by key.
     """
     declared = shop.declared()
-    TableFolder(shop.spark, export_dir).publish(
-        *(csv_write(name, rows) for name, rows in declared.tables().items()),
-        *(csv_write(f"preview_{name}", preview(declared, name)) for name in SCHEMAS),
-    )
+    previews = {f"preview_{name}": preview(declared, name) for name in SCHEMAS}
+    write_csv_folders(export_dir, declared.tables() | previews)
     return read_csv_tables(shop.spark, export_dir)

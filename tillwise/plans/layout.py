@@ -1,14 +1,17 @@
 """File layouts that do for Parquet what indexes on dates and foreign keys do for a database."""
 
 from collections.abc import Collection
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.columns import total
 from tillwise.functions.dates import year_month
+from tillwise.functions.money import cents, line_revenue
 from tillwise.model import ORDER_MONTH, SCHEMAS, Shop
 from tillwise.operators.frames import stack
+from tillwise.reports.sales import is_completed
+from tillwise.sources.buckets import Buckets
 from tillwise.sources.store import read_shop
 from tillwise.sources.tables import TableFolder, Write
 
@@ -25,22 +28,30 @@ _ORDER_LOOKUP = {
     "parquet.bloom.filter.adaptive.enabled": "true",
 }
 
+_MIN_BUCKETS = 4
+_ITEMS_PER_BUCKET = 50_000_000
+
 
 def with_order_month(orders: DataFrame) -> DataFrame:
     """Add the partition column; undated orders go to the null month."""
     return orders.withColumn(ORDER_MONTH, year_month("order_date"))
 
 
-def clustered_write(table: str, rows: DataFrame, months: Collection | None = None) -> Write:
+def clustered_write(
+    table: str, rows: DataFrame, months: Collection | None = None, buckets: Buckets | None = None
+) -> Write:
     """Orders or items with their month, arranged to replace the whole table or some ``months``."""
-    order = (ORDER_MONTH, *_SORT_KEYS[table])
-    arranged = (
-        rows.select(*SCHEMAS[table].names, ORDER_MONTH)
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-    )
+    rows = rows.select(*SCHEMAS[table].names, ORDER_MONTH)
+    # Ranges cut through a bucket where they must, so not even a huge order is written by one task.
+    bucket = [F.pmod(F.hash(buckets.key), F.lit(buckets.number))] if buckets else []
+    order = (ORDER_MONTH, *bucket, *_SORT_KEYS[table])
     return Write(
-        table, arranged, partition_by=ORDER_MONTH, partitions=months, options=_ORDER_LOOKUP
+        table,
+        rows.repartitionByRange(*order).sortWithinPartitions(*order),
+        partition_by=ORDER_MONTH,
+        partitions=months,
+        buckets=buckets,
+        options=_ORDER_LOOKUP,
     )
 
 
@@ -50,34 +61,58 @@ def write_clustered(shop: Shop, store_dir: str) -> Shop:
     An item lies in its order's month, or in the null month if the order is unknown. The
     destination may be the shop's own store.
     """
+    return _write_by_month(shop, store_dir, None)
+
+
+def write_bucketed(shop: Shop, store_dir: str, buckets: int) -> Shop:
+    """As ``write_clustered``, with orders and items also bucketed alike by order id.
+
+    Whichever session opens the store, reports join the two, and add up each order's lines, without
+    the shuffle that is otherwise their main cost. Upserts keep the buckets. One task reads one
+    bucket; ``suggest_buckets`` gives a number that keeps that small.
+    """
+    if buckets < 1:
+        raise ValueError("There must be at least one bucket")
+    return _write_by_month(shop, store_dir, Buckets("order_id", buckets))
+
+
+def suggest_buckets(shop: Shop) -> int:
+    """A number of buckets that suits the shop's size."""
+    return max(_MIN_BUCKETS, shop.order_items.count() // _ITEMS_PER_BUCKET)
+
+
+def _write_by_month(shop: Shop, store_dir: str, buckets: Buckets | None) -> Shop:
     store = TableFolder(shop.spark, store_dir)
     orders = with_order_month(shop.orders)
     items = shop.order_items.drop(ORDER_MONTH).join(
         orders.select("order_id", ORDER_MONTH), "order_id", "left"
     )
     store.publish(
-        clustered_write("order_items", items),
-        clustered_write("orders", orders),
+        clustered_write("order_items", items, buckets=buckets),
+        clustered_write("orders", orders, buckets=buckets),
         Write("customers", shop.customers),
         Write("products", shop.products),
     )
     return read_shop(shop.spark, store_dir)
 
 
-def write_bucketed(shop: Shop, folder: str, prefix: str, buckets: int) -> Shop:
-    """Create the catalog tables ``<prefix>orders`` and ``<prefix>order_items`` under a folder.
-
-    Both are bucketed and sorted by order id. Reports on the returned shop join them, and add up
-    each order's lines, without the shuffle that is otherwise their main cost.
-    """
-
-    def bucketed(table: str, rows: DataFrame) -> DataFrame:
-        writer = rows.repartition(buckets, "order_id").write.bucketBy(buckets, "order_id")
-        writer.sortBy("order_id").saveAsTable(prefix + table, "parquet", path=f"{folder}/{table}")
-        return shop.spark.table(prefix + table)
-
-    tables = shop.declared().tables()
-    return replace(shop, **{table: bucketed(table, tables[table]) for table in _SORT_KEYS})
+def month_matches(clustered: Shop) -> DataFrame:
+    """Per month of a clustered store: orders, lines, those without the other, and revenue."""
+    contents = clustered.order_items.groupBy("order_id").agg(
+        F.count("*").alias("lines"), F.sum(line_revenue()).alias("revenue")
+    )
+    orders = clustered.orders.withColumn("is_order", F.lit(True))
+    return (
+        orders.join(contents, "order_id", "full")
+        .groupBy(ORDER_MONTH)
+        .agg(
+            F.count("is_order").alias("orders"),
+            total("lines").alias("lines"),
+            F.count_if(F.col("lines").isNull()).alias("orders_without_lines"),
+            total(F.when(F.col("is_order").isNull(), F.col("lines"))).alias("unmatched_lines"),
+            cents(total(F.when(is_completed(), F.col("revenue")))).alias("revenue"),
+        )
+    )
 
 
 def month_contents(clustered: Shop) -> DataFrame:

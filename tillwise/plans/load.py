@@ -4,7 +4,9 @@ Everything is checked before anything is replaced, and all tables change in one
 is therefore never visible before its parent, and a stopped load leaves the store as it was.
 
 Next to the four tables, a CSV load publishes what it found: the ``quarantine`` of records turned
-away, the ``header_faults`` and the ``record_counts``.
+away, the ``header_faults``, the ``skipped_files`` that belong to no table, and the
+``record_counts``. An append adds to the first three. A folder that has files, but none to load, is
+refused.
 """
 
 import logging
@@ -16,10 +18,12 @@ from pyspark.sql import functions as F
 from tillwise import scratch
 from tillwise.functions.columns import total
 from tillwise.model import ORDER_MONTH, SCHEMAS, Shop
-from tillwise.operators.frames import stack
+from tillwise.operators.frames import content_digest, stack
 from tillwise.reports import quality
 from tillwise.sources import csv_records
 from tillwise.sources.csv_files import read_checked_lines
+from tillwise.sources.csv_headers import HeadedFiles
+from tillwise.sources.literals import literal_rows
 from tillwise.sources.store import check_columns, has_plain_tables, read_shop
 from tillwise.sources.tables import TableFolder, Write
 
@@ -28,11 +32,14 @@ AMOUNT_COLUMNS = {"products": "price", "orders": "shipping_cost", "order_items":
 
 _EXAMPLES = 5
 
+# The digests of the exports in a store, so that one loaded again is not reported on again.
+_SOURCES = "loaded_sources"
+
 log = logging.getLogger(__name__)
 
 
 class LoadRefused(ValueError):
-    """The load would break a primary key or the store's layout, and has changed nothing."""
+    """The load would break a key or the store's layout, or has no usable file; nothing changed."""
 
 
 def load_csv_export(
@@ -46,11 +53,7 @@ def load_csv_export(
     store = TableFolder(spark, store_dir)
     with scratch.scope(spark):
         lines = read_checked_lines(spark, source_dir)
-        records = csv_records.reject_repeats(csv_records.records_of(lines))
-        if strict:
-            _refuse_any(records.where(F.col("reason") == csv_records.REPEATED_KEY))
-        store.start_over()
-        _publish_records(store, lines, records, append=False, notes=notes)
+        _replace_store(store, lines, _file_findings(lines), strict, notes)
     loaded = stack(_control_figures(store, name) for name in SCHEMAS)
     return (
         loaded.join(store.read("record_counts"), "table_name", "left")
@@ -59,6 +62,36 @@ def load_csv_export(
     )
 
 
+def load_csv_by_header(
+    spark: SparkSession, source_dir: str, store_dir: str, *, strict: bool = False
+) -> DataFrame:
+    """As ``load_csv_export``, but each file's header says which column is which.
+
+    A file that belongs to no table, or whose header lacks the key or has an unknown or repeated
+    name, is left out whole and listed in ``refused_files``. The quarantine holds records in the
+    declared column order. Returns a profile of every loaded column.
+    """
+    store, files = TableFolder(spark, store_dir), HeadedFiles(spark, source_dir)
+    if files.refusals and not files.any_accepted:
+        reasons = ", ".join(f"{path} ({reason})" for _, path, _, reason in files.refusals)
+        raise LoadRefused(f"No file can be loaded: {reasons}")
+    with scratch.scope(spark):
+        findings = {"refused_files": files.refused_files()}
+        _replace_store(store, files.checked_lines(), findings, strict, {})
+    refused = store.read("refused_files").groupBy("table_name").agg(F.sum("records").alias("refused"))
+    shop = read_shop(spark, store_dir)
+    return (
+        quality.column_profile(shop)
+        .join(quality.column_totals(shop), ["table_name", "column_name"], "left")
+        .join(refused, "table_name", "left")
+        .fillna(0, ["refused"])
+        .withColumnRenamed("row_count", "loaded")
+        .select(
+            "table_name", "column_name", "loaded", "refused", "null_count", "distinct_values", "total"
+        )
+    )
+
+
 def append_csv_export(spark: SparkSession, source_dir: str, store_dir: str) -> DataFrame:
     """Add the sound records of a folder of CSV files whose keys the store does not hold yet.
 
@@ -69,9 +102,10 @@ def append_csv_export(spark: SparkSession, source_dir: str, store_dir: str) -> D
     before = _appendable(store)
     with scratch.scope(spark):
         lines = read_checked_lines(spark, source_dir)
+        findings = _file_findings(lines)
         records = csv_records.reject_repeats(csv_records.records_of(lines))
         records = csv_records.reject_taken(records, quality.stored_keys(before))
-        _publish_records(store, lines, records, append=True, notes={})
+        _publish_records(store, records, findings, _digest(lines), append=True, notes={})
     counts = (
         quality.table_row_counts(before).toDF("table_name", "rows_before"),
         quality.table_row_counts(read_shop(spark, store_dir)).toDF("table_name", "rows_after"),
@@ -136,24 +170,52 @@ def _refuse_any(offenders: DataFrame) -> None:
         raise LoadRefused(f"Primary keys are repeated or missing, among them: {keys}")
 
 
+def _file_findings(lines: DataFrame) -> dict[str, DataFrame]:
+    skipped = scratch.materialize(csv_records.skipped_files(lines))
+    examples = ", ".join(file.file_name for file in skipped.take(_EXAMPLES))
+    if examples and lines.where(F.col("table_name").isin(*SCHEMAS)).isEmpty():
+        raise LoadRefused(f"No file is named after one of {', '.join(SCHEMAS)}; found {examples}")
+    return {"header_faults": csv_records.header_faults(lines), "skipped_files": skipped}
+
+
+def _digest(lines: DataFrame) -> str:
+    return content_digest(lines.select("file_name", "line_no", "line_text"))
+
+
+def _replace_store(
+    store: TableFolder, lines: DataFrame, findings: dict[str, DataFrame], strict: bool, notes: dict
+) -> None:
+    records = csv_records.reject_repeats(csv_records.records_of(lines))
+    if strict:
+        _refuse_any(records.where(F.col("reason") == csv_records.REPEATED_KEY))
+    store.start_over()
+    _publish_records(store, records, findings, _digest(lines), append=False, notes=notes)
+
+
 def _publish_records(
-    store: TableFolder, lines: DataFrame, records: DataFrame, *, append: bool, notes: dict
+    store: TableFolder,
+    records: DataFrame,
+    file_findings: dict[str, DataFrame],
+    source: str,
+    *,
+    append: bool,
+    notes: dict,
 ) -> None:
     counts = records.groupBy("table_name").agg(
         F.count("*").alias("records"),
         F.count("reason").alias("rejected"),
         F.count_if(F.col("reason") == csv_records.KEY_TAKEN).alias("refused"),
     )
-    store.publish(
-        *(Write(name, csv_records.accepted_rows(records, name), append) for name in SCHEMAS),
-        Write("quarantine", csv_records.quarantined(records)),
-        Write("header_faults", csv_records.header_faults(lines)),
-        Write("record_counts", counts),
-        **notes,
-    )
-    if faults := store.read("header_faults").take(_EXAMPLES):
-        files = ", ".join(fault.file_name for fault in faults)
-        log.warning("Headers differ from their schemas (see table header_faults): %s", files)
+    tables = {name: csv_records.accepted_rows(records, name) for name in SCHEMAS}
+    if store.read_or_empty(_SOURCES, "digest string").where(F.col("digest") == source).isEmpty():
+        tables |= file_findings
+        tables["quarantine"] = csv_records.quarantined(records)
+        tables[_SOURCES] = literal_rows(store.spark, [[source]], "digest string")
+    writes = (Write(name, rows, append) for name, rows in tables.items())
+    store.publish(*writes, Write("record_counts", counts), **notes)
+    for name in file_findings:
+        if name in store and (examples := store.read(name).take(_EXAMPLES)):
+            log.warning("See table %s for: %s", name, ", ".join(file for _, file, *_ in examples))
 
 
 def _control_figures(store: TableFolder, table: str) -> DataFrame:

@@ -1,9 +1,8 @@
 -- Every known buyer scored by quartiles of recency (as of :as_of), frequency and spend.
 --
--- NTILE over all buyers would sort them in one task. Here buyers fall into small blocks, by value
--- and by the start of their id, and blocks into a bounded number of bands of similar values.
--- A buyer's position is the number in lower bands, plus the number in earlier blocks of the same
--- band, plus their place within the block.
+-- NTILE over all buyers would sort them in one task. Here each buyer has an entry per measure, and
+-- the entries of 4,096 buyers drawn by hash mark the ends of blocks, whatever the ids look like. An
+-- entry's position is the number in earlier blocks plus its place within its own.
 WITH order_values AS (
   SELECT order_id, sum(quantity * unit_price * (1 - discount)) AS value
   FROM order_items
@@ -18,41 +17,38 @@ buyers AS (
   GROUP BY customer_id
 ),
 entries AS (
-  SELECT
-    customer_id,
-    left(customer_id, (SELECT int(avg(length(customer_id))) - 4 FROM customers)) AS block,
-    posexplode(merits) AS (measure, value)
+  SELECT customer_id, posexplode(merits) AS (measure, value)
   FROM buyers LEFT SEMI JOIN customers USING (customer_id)
 ),
-blocks AS (
-  SELECT
-    measure, value, block,
-    floor(sign(value) * log1p(abs(value)) * 1000) AS band,
-    count(*) AS size
-  FROM entries
-  GROUP BY measure, value, block
+marks AS (
+  SELECT sort_array(collect_list(struct(measure, value, customer_id)))
+  FROM (SELECT * FROM entries ORDER BY xxhash64(customer_id), customer_id, measure LIMIT 3 * 4096)
 ),
-band_starts AS (
+blocked AS (
   SELECT
-    measure, band,
-    sum(size) OVER (PARTITION BY measure ORDER BY band NULLS FIRST) - size AS below,
-    sum(size) OVER (PARTITION BY measure) AS n
-  FROM (SELECT measure, band, sum(size) AS size FROM blocks GROUP BY ALL)
+    customer_id, measure, value,
+    -- A binary search for the number of marks up to the entry.
+    aggregate(
+      sequence(13, 0), 0,
+      (n, bit) -> if(
+        get(marks, n + (1 << bit) - 1) <= struct(measure, value, customer_id), n + (1 << bit), n
+      )
+    ) AS block
+  FROM (SELECT *, (SELECT * FROM marks) AS marks FROM entries)
 ),
 block_starts AS (
   SELECT
-    b.measure, b.value, b.block, s.n,
-    s.below - b.size
-      + sum(b.size) OVER (PARTITION BY b.measure, b.band ORDER BY b.value, b.block) AS below
-  FROM blocks b JOIN band_starts s ON s.measure = b.measure AND s.band <=> b.band
+    measure, block,
+    sum(size) OVER (PARTITION BY measure ORDER BY block) - size AS below,
+    sum(size) OVER (PARTITION BY measure) AS n
+  FROM (SELECT measure, block, count(*) AS size FROM blocked GROUP BY ALL)
 ),
 positions AS (
   SELECT
     e.*, s.n,
-    s.below + row_number() OVER (PARTITION BY e.measure, e.value, e.block ORDER BY e.customer_id)
+    s.below + row_number() OVER (PARTITION BY e.measure, e.block ORDER BY e.value, e.customer_id)
       AS position
-  FROM entries e
-  JOIN block_starts s ON s.measure = e.measure AND s.value <=> e.value AND s.block <=> e.block
+  FROM blocked e JOIN block_starts s ON s.measure = e.measure AND s.block = e.block
 ),
 quartiles AS (
   SELECT

@@ -2,7 +2,8 @@
 
 import re
 from collections.abc import Mapping
-from pathlib import Path
+from importlib import resources
+from importlib.resources.abc import Traversable
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from tillwise.sources.store import read_shop
 from tillwise.sources.tables import TableFolder, Write, WriteError
 
 # The core reports in Spark SQL. They take the parameters :as_of and :top_n.
-CORE_REPORT_SQL = f"file://{Path(__file__).resolve().parent / 'report_sql'}"
+CORE_REPORT_SQL = resources.files(__package__) / "report_sql"
 
 # The column of each core report whose sum serves as its control total.
 CONTROL_COLUMNS = {
@@ -68,7 +69,7 @@ class SqlConsole:
 def run_sql_reports(
     spark: SparkSession,
     store_dir: str,
-    sql_dir: str,
+    sql_dir: str | Traversable,
     output_dir: str,
     parameters: Mapping[str, object] | None = None,
     *,
@@ -76,15 +77,15 @@ def run_sql_reports(
 ) -> TableFolder:
     """Publish the result of every ``.sql`` file in a folder under that file's name.
 
-    If a statement fails, ``ReportError`` names its file and no result is replaced.
+    The folder is on storage that Spark can reach, or in a package, as ``CORE_REPORT_SQL`` is. If a
+    statement fails, ``ReportError`` names its file and no result is replaced.
     """
-    file_names = Location(spark, sql_dir).children("*.sql")
-    if not file_names:
+    statements = _read_statements(spark, sql_dir)
+    if not statements:
         raise FileNotFoundError(f"No .sql files in {sql_dir}")
     console = SqlConsole(spark, store_dir, sqlite=sqlite)
     writes = []
-    for file_name in file_names:
-        statement = Location(spark, f"{sql_dir}/{file_name}").read_text()
+    for file_name, statement in statements.items():
         try:
             rows = console.query(statement, parameters)
         except PySparkException as error:
@@ -98,6 +99,14 @@ def run_sql_reports(
     return results
 
 
+def _read_statements(spark: SparkSession, sql_dir: str | Traversable) -> dict[str, str]:
+    if isinstance(sql_dir, str):
+        names = Location(spark, sql_dir).children("*.sql")
+        return {name: Location(spark, f"{sql_dir}/{name}").read_text() for name in names}
+    files = (file for file in sql_dir.iterdir() if file.name.endswith(".sql"))
+    return {file.name: file.read_text(encoding="utf-8-sig") for file in files}
+
+
 def control_totals(results: TableFolder, columns: Mapping[str, str] = CONTROL_COLUMNS) -> DataFrame:
     """Per written report, its rows and the sum of one column, to compare runs by."""
     return stack(

@@ -27,7 +27,7 @@ _MONTHLY = "monthly_revenue"
 
 
 def upsert_orders(events: DataFrame, store_dir: str) -> None:
-    """Merge a batch of feed events into a store written by ``layout.write_clustered``.
+    """Merge a batch of feed events into a store that ``layout`` has clustered or bucketed.
 
     An event no newer than the last one applied to its order is ignored, so batches may repeat,
     overlap and come in any order. Orders and items change in the same step.
@@ -54,7 +54,7 @@ def upsert_orders(events: DataFrame, store_dir: str) -> None:
 
         def merged(table: str, fresh: DataFrame) -> Write:
             kept = store.read(table, months).join(changes.rows, "order_id", "left_anti")
-            return clustered_write(table, kept.unionByName(fresh), months)
+            return clustered_write(table, kept.unionByName(fresh), months, store.buckets(table))
 
         inserted = F.coalesce("previous.inserted", F.col("stored").isNull()).alias("inserted")
         applied = changes.rows.select("order_id", *feed.EVENT_ORDER, inserted)

@@ -9,7 +9,7 @@ from tillwise.operators.sampling import DEFAULT_SEED
 from tillwise.queries import settings
 from tillwise.reports import campaigns, estimates
 from tillwise.scratch import materialize
-from tillwise.sources.csv_files import csv_write
+from tillwise.sources.csv_files import write_csv_folders
 from tillwise.sources.store import read_shop
 from tillwise.sources.tables import TableFolder, Write
 
@@ -18,9 +18,9 @@ def win_back_audience(
     spark: SparkSession, store_dir: str, output_dir: str | None = None, as_of: date = settings.AS_OF
 ) -> DataFrame:
     """Write the mailing list of lapsing buyers as CSV, one folder per segment."""
-    folder = TableFolder(spark, settings.output_folder(spark, output_dir))
+    output_dir = settings.output_folder(spark, output_dir)
     audience = materialize(campaigns.win_back_audience(read_shop(spark, store_dir), as_of))
-    folder.publish(csv_write("win_back_audience", audience, partition_by="rfm_segment"))
+    write_csv_folders(output_dir, {"win_back_audience": audience}, partition_by="rfm_segment")
     return as_doubles(audience)
 
 

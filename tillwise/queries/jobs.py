@@ -12,7 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise import scratch
 from tillwise.functions.money import as_doubles
-from tillwise.plans import analysis, export_to_reports, exports, layout, load, sql_reports, upsert
+from tillwise.operators.frames import content_digest
+from tillwise.plans import (
+    analysis,
+    export_to_reports,
+    exports,
+    layout,
+    load,
+    sql_reports,
+    strict,
+    upsert,
+)
 from tillwise.queries import settings
 from tillwise.reports import feed, quality
 from tillwise.sources.csv_files import restore_export
@@ -69,6 +79,24 @@ def write_clustered_tables(
     return layout.month_contents(layout.write_clustered(read_shop(spark, store_dir), output_dir))
 
 
+def write_bucketed(
+    spark: SparkSession, store_dir: str, output_dir: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Bucket orders and items alike by order id, and match them per month without a shuffle."""
+    output_dir = settings.output_folder(spark, output_dir)
+    shop = read_shop(spark, store_dir)
+    buckets = buckets or layout.suggest_buckets(shop)
+    return as_doubles(layout.month_matches(layout.write_bucketed(shop, output_dir, buckets)))
+
+
+def enforce_strict_schema(
+    spark: SparkSession, store_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Copy the rows without nulls or broken references to a new store, and list the others."""
+    output_dir = settings.output_folder(spark, output_dir)
+    return strict.enforce_strict_schema(read_shop(spark, store_dir), output_dir)
+
+
 def analysis_report_run(
     spark: SparkSession, store_dir: str, output_dir: str | None = None, as_of: date = settings.AS_OF
 ) -> DataFrame:
@@ -94,8 +122,9 @@ def export_to_reports_run(
 ) -> DataFrame:
     """Take the export through load, checks and reports, and return the monthly report."""
     output_dir = settings.output_folder(spark, output_dir)
+    source_id = content_digest(read_export_lines(spark, store_dir))
     with _export_files(spark, store_dir) as source_dir:
-        export_to_reports.run_export_to_reports(spark, source_dir, output_dir, as_of)
+        export_to_reports.run_export_to_reports(spark, source_dir, output_dir, as_of, source_id)
     return as_doubles(TableFolder(spark, f"{output_dir}/reports").read("monthly_revenue_growth"))
 
 

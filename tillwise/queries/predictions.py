@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.functions.money import as_doubles
 from tillwise.models import buyers, clusters, demand, pricing, recommendations, returns
 from tillwise.queries import settings
-from tillwise.sources.store import read_shop
+from tillwise.sources.store import read_price_trials, read_shop
 
 
 def churn_risk_scores(
@@ -79,4 +79,5 @@ def rfm_clusters(
 
 def price_recommendations(spark: SparkSession, store_dir: str) -> DataFrame:
     """A more profitable price and discount for each high-volume, low-margin product."""
-    return as_doubles(pricing.price_recommendations(read_shop(spark, store_dir)))
+    shop, trials = read_shop(spark, store_dir), read_price_trials(spark, store_dir)
+    return as_doubles(pricing.price_recommendations(shop, trials))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.functions.money import as_doubles
-from tillwise.reports import estimates, revenue
+from tillwise.reports import changes, estimates, revenue
 from tillwise.sources.store import read_shop
 
 
@@ -62,3 +62,8 @@ def approx_order_value_quantiles(spark: SparkSession, store_dir: str) -> DataFra
 def sampled_revenue_estimate(spark: SparkSession, store_dir: str) -> DataFrame:
     """Monthly revenue and its standard error from a random tenth of the orders."""
     return estimates.sampled_revenue_estimate(read_shop(spark, store_dir))
+
+
+def revenue_change_drivers(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Each month's change in revenue, split into volume, price, assortment and discount."""
+    return as_doubles(changes.revenue_change_drivers(read_shop(spark, store_dir)))

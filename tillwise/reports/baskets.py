@@ -13,13 +13,22 @@ from tillwise.functions.columns import zero_if_null
 from tillwise.model import Shop
 from tillwise.operators.cooccurrence import CooccurrenceGraph, frequent_itemsets
 from tillwise.operators.graph import connected_components, pagerank
+from tillwise.operators.joins import salted_join
 from tillwise.reports import sales
 from tillwise.scratch import materialize
 
 
+def order_products(shop: Shop, orders: DataFrame) -> DataFrame:
+    """Each of these orders once for every known product in it. A huge order is split over tasks."""
+    lines = shop.order_items.select("order_item_id", "order_id", "product_id")
+    known = shop.products.select("product_id")
+    sold = salted_join(lines, orders, "order_id", "order_item_id").drop("order_item_id")
+    return sold.distinct().join(known, "product_id")
+
+
 def _basket_members(shop: Shop) -> DataFrame:
-    members = sales.sold_product_lines(shop).select("order_id", "product_id").distinct()
-    return materialize(members.toDF("basket", "item"))
+    members = order_products(shop, sales.completed_orders(shop).select("order_id"))
+    return materialize(members.select("order_id", "product_id").toDF("basket", "item"))
 
 
 def frequent_pairs(members: DataFrame, min_orders: int) -> DataFrame:

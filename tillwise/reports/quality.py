@@ -4,10 +4,11 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tillwise.functions.columns import total
 from tillwise.functions.dates import month_start, year_month
-from tillwise.functions.money import cents, line_revenue
+from tillwise.functions.money import EXACT, cents, line_revenue
 from tillwise.model import FOREIGN_KEYS, SCHEMAS, STATUSES, Shop, primary_key
 from tillwise.operators.frames import stack
 from tillwise.reports import sales
@@ -118,6 +119,20 @@ def orphan_keys(shop: Shop) -> DataFrame:
     return stack(check(child, parent) for child, parent in FOREIGN_KEYS)
 
 
+def column_totals(shop: Shop) -> DataFrame:
+    """The exact ``total`` of every numeric column; 0 if it has no values."""
+
+    def totals(table: str, rows: DataFrame, names: list[str]) -> DataFrame:
+        sums = rows.agg(*(total(name).cast(EXACT).alias(name) for name in names))
+        return sums.unpivot(F.lit(table).alias("table_name"), names, "column_name", "total")
+
+    return stack(
+        totals(table, rows, names)
+        for table, rows in shop.tables().items()
+        if (names := [c.name for c in SCHEMAS[table] if isinstance(c.dataType, NumericType)])
+    )
+
+
 def column_profile(shop: Shop) -> DataFrame:
     """Rows, nulls, exact distinct values and, for text, total characters of every column."""
     column = ["table_name", "column_name"]

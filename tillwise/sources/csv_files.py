@@ -1,21 +1,25 @@
 """Folders of headed CSV files.
 
 A file belongs to the table that its name starts with (``orders.csv``, ``orders-00003.csv``) or
-else to the one that its folder is named after (``orders/part-0.csv``). Other files are ignored.
-A large file may also come in pieces: the files in ``table_name=<table>/file_name=<name>/``, in
-the order of their names.
+else to the one that its folder is named after (``orders/part-0.csv``). The loaders report any
+other file. A large file may also come in pieces: the files in
+``table_name=<table>/file_name=<name>/``, in the order of their names.
 """
 
+import uuid
+from collections.abc import Mapping
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import first_match
 from tillwise.model import SCHEMAS, Shop
 from tillwise.scratch import materialize
-from tillwise.session import tune
+from tillwise.session import map_concurrently, tune
 from tillwise.sources.csv_records import check_lines
 from tillwise.sources.files import Location
-from tillwise.sources.tables import NULL_PARTITION, TableFolder, Write
+from tillwise.sources.tables import NULL_PARTITION, SUPERSEDED
 
 # RFC 4180 with nothing trimmed, so that any text survives being written and read back.
 CSV_OPTIONS = {
@@ -33,12 +37,37 @@ CSV_OPTIONS = {
     "maxRecordsPerFile": "2000000",
 }
 
+# Files from elsewhere may end their lines in any way.
+READ_OPTIONS = {key: value for key, value in CSV_OPTIONS.items() if key != "lineSep"}
+
 _PIECE = r"/table_name=[^/]*/file_name=([^/]*)/[^/]*\z"
 
 
-def csv_write(table: str, rows: DataFrame, partition_by: str | None = None) -> Write:
-    """Rows to publish as headed CSV files in place of an earlier export."""
-    return Write(table, rows, partition_by=partition_by, format="csv", options=CSV_OPTIONS)
+def write_csv_folders(
+    root: str, tables: Mapping[str, DataFrame], partition_by: str | None = None
+) -> None:
+    """Write each table as headed CSV files in ``<root>/<table>``, where any tool can read it.
+
+    Only when all are written do they take the place of an earlier export. That is not deleted, but
+    set aside under ``<root>/_superseded``, a name that Spark and Hadoop readers skip.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    incoming, aside = f"{root}/_incoming-{run}", f"{root}/{SUPERSEDED}/{run}"
+
+    def write(table: str) -> None:
+        writer = tables[table].write.options(**CSV_OPTIONS)
+        writer.save(f"{incoming}/{table}", "csv", partitionBy=partition_by)
+
+    try:
+        map_concurrently(spark, write, tables)
+        for table in tables:
+            if (earlier := Location(spark, f"{root}/{table}")).exists():
+                Location(spark, aside).make_folder()
+                earlier.move_to(f"{aside}/{table}")
+            Location(spark, f"{incoming}/{table}").move_to(f"{root}/{table}")
+    finally:
+        Location(spark, incoming).delete()
 
 
 def read_csv_tables(spark: SparkSession, source_dir: str) -> Shop:
@@ -46,17 +75,13 @@ def read_csv_tables(spark: SparkSession, source_dir: str) -> Shop:
 
     Values may hold line breaks. For files that need checking, see ``plans.load``.
     """
-    exported = TableFolder(spark, source_dir)
-    options = {key: value for key, value in CSV_OPTIONS.items() if key != "lineSep"}
 
     def read(table: str) -> DataFrame:
-        if table in exported:
-            return exported.read(table)
         names = Location(spark, source_dir).children(f"{table}*")
         if not names:
             raise FileNotFoundError(f"No CSV files for {table} in {source_dir}")
         paths = [f"{source_dir}/{name}" for name in names]
-        return spark.read.load(paths, "csv", SCHEMAS[table], **options)
+        return spark.read.load(paths, "csv", SCHEMAS[table], **READ_OPTIONS)
 
     return Shop(**{table: read(table) for table in SCHEMAS})
 
@@ -114,16 +139,15 @@ def check_text(located: DataFrame, spark: SparkSession | None = None) -> DataFra
     )
 
 
-def read_checked_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every line of the CSV files under a folder, numbered and judged.
-
-    Of an export that this library has published, only the current version is read.
-    """
+def read_located_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every line of the files under a folder, as ``locate_text`` gives it."""
     tune(spark)
-    exported = TableFolder(spark, source_dir)
-    current = [path for table in SCHEMAS if table in exported for path in exported.folders(table)]
-    text = spark.read.text(current or source_dir, recursiveFileLookup=True)
-    return check_text(locate_text(text))
+    return locate_text(spark.read.text(source_dir, recursiveFileLookup=True))
+
+
+def read_checked_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every line of the files under a folder, numbered and judged."""
+    return check_text(read_located_text(spark, source_dir))
 
 
 def _unescape(text: Column) -> Column:

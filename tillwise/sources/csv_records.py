@@ -69,23 +69,32 @@ def _fault(fields: Column, schema: T.StructType) -> Column:
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """The lines of the four tables, each judged alone: adds ``record_key`` and ``reason``.
+    """The lines, each judged alone: adds ``record_key`` and ``reason``.
 
-    The reason is null for a line that can be loaded.
+    The reason is null for a line that can be loaded, and for one that belongs to no table.
     """
     table, fields = F.col("table_name"), F.col("fields")
     reason = first_match((table == name, _fault(fields, SCHEMAS[name])) for name in SCHEMAS)
     return (
-        lines.where(table.isin(*SCHEMAS))
-        .withColumn("fields", split_fields())
+        lines.withColumn("fields", split_fields())
         .withColumns({"record_key": fields[0], "reason": reason})
         .drop("fields")
     )
 
 
 def records_of(lines: DataFrame) -> DataFrame:
-    """The lines that are neither a header nor empty."""
-    return lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
+    """The lines of the four tables that are neither a header nor empty."""
+    return lines.where(_has_table() & (F.col("line_no") > 1) & (F.col("line_text") != ""))
+
+
+def _has_table() -> Column:
+    return F.col("table_name").isin(*SCHEMAS)
+
+
+def skipped_files(lines: DataFrame) -> DataFrame:
+    """The files that belong to no table, with the folder they lie in and their number of lines."""
+    files = lines.where(~_has_table()).groupBy(F.col("table_name").alias("folder"), "file_name")
+    return files.agg(F.count("*").alias("lines"))
 
 
 def header_faults(lines: DataFrame) -> DataFrame:
@@ -94,7 +103,7 @@ def header_faults(lines: DataFrame) -> DataFrame:
         (F.col("table_name") == name, ",".join(schema.names)) for name, schema in SCHEMAS.items()
     )
     differs = ~split_fields().eqNullSafe(F.split(declared, ","))
-    return lines.where((F.col("line_no") == 1) & differs).select(
+    return lines.where(_has_table() & (F.col("line_no") == 1) & differs).select(
         "table_name", "file_name", F.col("line_text").alias("header"), declared.alias("declared")
     )
 
@@ -156,7 +165,7 @@ def quarantined(records: DataFrame) -> DataFrame:
 def duplicate_keys(lines: DataFrame) -> DataFrame:
     """Keys on more than one record. ``versions`` is 1 for plain repeats, more for conflicts."""
     keyed = F.coalesce("reason", F.lit(BAD_VALUE)) == BAD_VALUE
-    # Grouping on the verdict, where a filter would be pushed down, splits each line only once.
+    # Grouping on the outcome, where a filter would be pushed down, splits each line only once.
     return (
         check_lines(records_of(lines))
         .groupBy("table_name", F.when(keyed, split_fields()).alias("fields"))

@@ -1,12 +1,18 @@
 """File operations on any storage that Spark can reach (local, HDFS, object stores)."""
 
 import re
+import time
 
 from pyspark.sql import SparkSession
 
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
+def escape_glob(path: str) -> str:
+    """A pattern that matches just this path."""
+    return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
+
+
 class Location:
     """A file or folder, accessed through the session's Hadoop file system."""
 
@@ -60,6 +66,10 @@ class Location:
         if not self._system.rename(self._path, target):
             raise OSError(f"Could not move {self._path.toString()} to {path}")
 
+    def touch(self) -> None:
+        """Set the modification time to now, on storage that allows it."""
+        self._system.setTimes(self._path, time.time_ns() // 1_000_000, -1)
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
@@ -73,5 +83,5 @@ class Location:
         self._system.delete(self._path, True)
 
     def _matches(self, pattern: str):
-        folder = _GLOB_CHARACTER.sub(r"\\\g<0>", self._path.toString())
+        folder = escape_glob(self._path.toString())
         return self._system.globStatus(self._new_path(f"{folder}/{pattern}")) or []

@@ -2,13 +2,13 @@
 
 A store is either published by the load jobs (see ``sources.tables``) or a plain folder with one
 Parquet file or directory per table, named ``shop_<table>.parquet``. A plain folder may also hold
-``order_feed.parquet``, ``export_lines.parquet`` and ``saved_filters.parquet``.
+``order_feed``, ``export_lines``, ``saved_filters`` and ``price_trials``, each as ``<name>.parquet``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillwise.model import EXPORT_LINES, ORDER_FEED, SAVED_FILTERS, SCHEMAS, Shop
+from tillwise.model import EXPORT_LINES, ORDER_FEED, PRICE_TRIALS, SAVED_FILTERS, SCHEMAS, Shop
 from tillwise.session import tune
 from tillwise.sources.files import Location
 from tillwise.sources.tables import TableFolder
@@ -77,6 +77,12 @@ def read_saved_filters(spark: SparkSession, store_dir: str) -> DataFrame:
     return _read_extra(spark, f"{store_dir}/saved_filters.parquet", SAVED_FILTERS)
 
 
+def read_price_trials(spark: SparkSession, store_dir: str) -> DataFrame | None:
+    """The offers made at trial prices, if the shop has run any."""
+    path = f"{store_dir}/price_trials.parquet"
+    return _read_extra(spark, path, PRICE_TRIALS) if Location(spark, path).exists() else None
+
+
 def _read_extra(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     tune(spark)
     return spark.read.schema(schema).parquet(path)

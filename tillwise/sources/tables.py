@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.session import map_concurrently
+from tillwise.sources.buckets import Buckets
 from tillwise.sources.files import Location
 from tillwise.sources.literals import literal_rows
 
@@ -37,6 +38,9 @@ MAX_LISTED_APPENDS = 256
 # Spark's folder name for a partition value that is null or empty.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Where CSV exports, which have no manifest, set aside the folders that they replace.
+SUPERSEDED = "_superseded"
+
 _VERSION = "table_version"
 
 
@@ -53,9 +57,12 @@ class Write:
     """New rows for one table. They replace its contents unless one of these is given:
 
     * ``append``: they are added to it, unpartitioned.
-    * ``partitions``: they replace just these values of the ``partition_by`` column.
+    * ``partitions``: they replace just these values of the ``partition_by`` column, and are added
+      to any others.
     * ``upsert_key``: they replace the rows that have the same key, and rows for which the SQL
       condition ``delete_when`` holds remove theirs. Only the changed rows are written.
+
+    A partitioned table may also have ``buckets``, which every write to it must repeat.
     """
 
     table: str
@@ -63,6 +70,7 @@ class Write:
     append: bool = False
     partition_by: str | None = None
     partitions: Collection | None = None
+    buckets: Buckets | None = None
     upsert_key: str | None = None
     delete_when: str | None = None
     format: str = "parquet"
@@ -71,6 +79,8 @@ class Write:
     def __post_init__(self):
         if sum(map(bool, (self.append, self.partition_by, self.upsert_key))) > 1:
             raise ValueError("A write takes only one of append, partition_by and upsert_key")
+        if self.buckets and not self.partition_by:
+            raise ValueError("Buckets need partition_by")
 
 
 class TableFolder:
@@ -102,12 +112,18 @@ class TableFolder:
             entries.insert(0, self._read_manifest(earlier)["tables"][table])
         return [f"{self.root}/{table}/{folder}" for entry in entries for folder in entry["folders"]]
 
+    def buckets(self, table: str) -> Buckets | None:
+        """How a table is bucketed, if it is."""
+        buckets = self._entry(table).get("buckets")
+        return Buckets(*buckets) if buckets else None
+
     def superseded(self) -> list[str]:
-        """The version folders that no current table uses: older writes, and failed ones.
+        """The folders that nothing current uses: older writes and exports, and failed writes.
 
         They can be expired by the storage's own rules once no reader or writer is using them.
         """
-        found = []
+        aside = f"{self.root}/{SUPERSEDED}"
+        found = [f"{aside}/{export}" for export in Location(self.spark, aside).children("*")]
         for table in Location(self.spark, self.root).children("*"):
             home = f"{self.root}/{table}/"
             in_use = self.folders(table) if table in self else []
@@ -185,6 +201,8 @@ class TableFolder:
         schema = StructType.fromJson(entry["schema"])
         if not folders:
             return literal_rows(self.spark, [], schema)
+        if buckets := self.buckets(table):
+            return buckets.read(self.spark, folders, schema)
         reader = self.spark.read.options(basePath=f"{self.root}/{table}", **entry["options"])
         columns = ["`" + name.replace("`", "``") + "`" for name in schema.names]
         return reader.load(folders, entry["format"], schema).select(*columns, *extra_columns)
@@ -198,7 +216,10 @@ class TableFolder:
         target = f"{self.root}/{write.table}/{version}"
         writer = write.rows.write.format(write.format).options(**write.options)
         try:
-            writer.save(target, partitionBy=write.partition_by)
+            if write.buckets:
+                write.buckets.save(self.spark, writer.partitionBy(write.partition_by), target)
+            else:
+                writer.save(target, partitionBy=write.partition_by)
         except (PySparkException, Py4JJavaError) as error:
             raise WriteError(write.table) from error
         added = [version]
@@ -211,6 +232,7 @@ class TableFolder:
             "schema": write.rows.schema.jsonValue(),
             "format": write.format,
             "options": dict(write.options),
+            "buckets": write.buckets,
             "upsert_key": write.upsert_key,
             "delete_when": write.delete_when,
         }

@@ -1,6 +1,7 @@
 """Loading CSV files as they land, each exactly once, into typed landing tables.
 
-Records are judged one by one, so repeated keys land. Faulty records go to a ``quarantine``.
+Records are judged one by one, so repeated keys land. Faulty records go to a ``quarantine``, and
+files that belong to no table are listed in ``skipped_files``.
 """
 
 from collections.abc import Iterator
@@ -28,10 +29,12 @@ def start_csv_ingest(
 
 
 def _land(tables: TableFolder, text: DataFrame) -> Iterator[Write]:
-    records = csv_records.records_of(check_text(text, tables.spark))
+    lines = check_text(text, tables.spark)
+    records = csv_records.records_of(lines)
     for table in SCHEMAS:
         yield Write(table, csv_records.accepted_rows(records, table, "file_name"), append=True)
     yield Write("quarantine", csv_records.quarantined(records), append=True)
+    yield Write("skipped_files", csv_records.skipped_files(lines), append=True)
 
 
 def read_ingest_counts(spark: SparkSession, output_dir: str) -> DataFrame:

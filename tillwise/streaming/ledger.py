@@ -1,8 +1,11 @@
 """Figures that stay current as stored orders are completed, amended, backdated or returned.
 
 A ``ledger`` table holds what each order contributes now. It starts from the store, and each batch
-upserts the orders for which it brings a newer event. Comparing old and new entries tells what to
+enters the orders for which it brings a newer event. Comparing old and new entries tells what to
 withdraw and what to add, so no event is ever too late and copies change nothing.
+
+The ledger is paged by order, and the buyers' daily totals by customer (see ``streaming.pages``). A
+batch reads only the pages of its own orders and customers, and writes only what changed.
 """
 
 from collections.abc import Iterator
@@ -11,23 +14,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwise.functions.columns import is_true, total, zero_if_null
+from tillwise.functions.columns import is_true, zero_if_null
 from tillwise.functions.dates import month_start, year_month
 from tillwise.functions.money import cents
 from tillwise.model import Shop
 from tillwise.reports import feed, sales
-from tillwise.scratch import ScratchTable, materialize
+from tillwise.scratch import ScratchTable, materialize, scope
 from tillwise.sources.tables import TableFolder, Write
+from tillwise.streaming.pages import PAGE, PagedTable, with_hashed_page
 from tillwise.streaming.runner import Pace, start_publishing, watch_feed
 
-_LEDGER = "ledger"
+# The number of pages is chosen once, from the size of the store.
+ORDERS_PER_PAGE = 100_000
+MIN_PAGES, MAX_PAGES = 16, 4096
+
 _MONTHS = "monthly_revenue"
 _BUYERS = "buyer_measures"
 
 
+def _add_up(postings: DataFrame, *keys: str) -> DataFrame:
+    """Sums per key, without those that cancel out."""
+    sums = (F.sum(measure).alias(measure) for measure in ("revenue", "orders"))
+    return postings.groupBy(*keys).agg(*sums).where("orders != 0 or revenue != 0")
+
+
+_LEDGER = PagedTable("ledger", feed.latest_events)
+_BUYER_DAYS = PagedTable("buyer_days", lambda rows: _add_up(rows, "customer_id", "order_date", PAGE))
+
+
 def _open_ledger(shop: Shop, output_dir: str) -> TableFolder:
     tables = TableFolder(shop.spark, output_dir)
-    if _LEDGER not in tables:
+    if _LEDGER.name not in tables:
+        pages = min(max(shop.orders.count() // ORDERS_PER_PAGE, MIN_PAGES), MAX_PAGES)
         entries = sales.sold_orders(shop).select(
             "order_id",
             "customer_id",
@@ -37,17 +55,21 @@ def _open_ledger(shop: Shop, output_dir: str) -> TableFolder:
             F.lit(None).cast("timestamp").alias("event_time"),
             F.lit(None).cast("long").alias("event_id"),
         )
-        tables.publish(_enter(entries))
+        tables.publish(_LEDGER.add(tables, with_hashed_page(entries, "order_id", pages)), pages=pages)
     return tables
 
 
-def _enter(entries: DataFrame) -> Write:
-    """Sorted files let a batch skip the Parquet pages outside its range of order ids."""
-    return Write(_LEDGER, entries.sortWithinPartitions("order_id"), upsert_key="order_id")
+def _postings(entries: DataFrame, sign: int = 1) -> DataFrame:
+    return entries.where("sold").select(
+        "customer_id",
+        "order_date",
+        (F.col("revenue") * sign).alias("revenue"),
+        F.lit(sign).alias("orders"),
+    )
 
 
-def _changes(tables: TableFolder, events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ledger entries that a batch withdraws, and those that it enters."""
+def _changes(tables: TableFolder, events: DataFrame) -> tuple[Write, DataFrame]:
+    """The write that enters a batch in the ledger, and the postings that follow from it."""
     has_lines = F.array_size(F.array_compact("order_lines")) > 0
     entries = events.select(
         "order_id",
@@ -57,12 +79,14 @@ def _changes(tables: TableFolder, events: DataFrame) -> tuple[DataFrame, DataFra
         feed.event_value().alias("revenue"),
         *feed.EVENT_ORDER,
     )
-    latest = ScratchTable(
-        feed.latest_events(entries), tables.spark, low=F.min("order_id"), high=F.max("order_id")
-    )
-    in_range = F.col("order_id").between(latest.metrics["low"], latest.metrics["high"])
-    changes = materialize(feed.superseding(latest.rows, tables.read(_LEDGER).where(in_range)))
-    return changes.select("previous.*").where("sold"), changes.drop("previous")
+    paged = with_hashed_page(feed.latest_events(entries), "order_id", tables.notes["pages"])
+    latest = ScratchTable(paged, tables.spark, pages=F.collect_set(PAGE))
+    known = tables.read(_LEDGER.name, latest.metrics["pages"])
+    known = _LEDGER.merge(known.join(latest.rows, "order_id", "left_semi"))
+    changes = materialize(feed.superseding(latest.rows, known))
+    entered = changes.drop("previous")
+    postings = _postings(changes.select("previous.*"), -1).unionByName(_postings(entered))
+    return _LEDGER.add(tables, entered), postings
 
 
 def start_monthly_revenue(
@@ -71,29 +95,21 @@ def start_monthly_revenue(
     """Keep revenue and orders per month current, starting from the orders in ``shop``."""
     tables = _open_ledger(shop, output_dir)
     if _MONTHS not in tables:
-        tables.publish(Write(_MONTHS, _sum_months(_postings(tables.read(_LEDGER), 1))))
+        opening = _by_month(_postings(tables.read(_LEDGER.name)))
+        tables.publish(Write(_MONTHS, _add_up(opening, "month")))
     events = watch_feed(spark, feed_dir, pace)
     return start_publishing(spark, events, output_dir, pace, _update_months)
 
 
-def _postings(entries: DataFrame, sign: int) -> DataFrame:
-    return sales.dated(entries.where("sold")).select(
-        month_start("order_date").alias("month"),
-        (F.col("revenue") * sign).alias("revenue"),
-        F.lit(sign).alias("orders"),
-    )
-
-
-def _sum_months(postings: DataFrame) -> DataFrame:
-    sums = (F.sum(measure).alias(measure) for measure in ("revenue", "orders"))
-    return postings.groupBy("month").agg(*sums).where(F.col("orders") > 0)
+def _by_month(postings: DataFrame) -> DataFrame:
+    month = month_start("order_date").alias("month")
+    return sales.dated(postings).select(month, "revenue", "orders")
 
 
 def _update_months(tables: TableFolder, events: DataFrame) -> Iterator[Write]:
-    withdrawn, entered = _changes(tables, events)
-    postings = _postings(withdrawn, -1).unionByName(_postings(entered, 1))
-    yield _enter(entered)
-    yield Write(_MONTHS, _sum_months(tables.read(_MONTHS).unionByName(postings)))
+    entry, postings = _changes(tables, events)
+    yield entry
+    yield Write(_MONTHS, _add_up(tables.read(_MONTHS).unionByName(_by_month(postings)), "month"))
 
 
 def read_monthly_revenue(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -110,36 +126,36 @@ def start_buyer_measures(
     """Keep every buyer's last order date, order count and spend current, starting from ``shop``."""
     tables = _open_ledger(shop, output_dir)
     if _BUYERS not in tables:
-        tables.publish(_measure_buyers(tables.read(_LEDGER)))
+        with scope(spark):
+            tables.publish(*_post_to_buyers(tables, _postings(tables.read(_LEDGER.name))))
     events = watch_feed(spark, feed_dir, pace)
     return start_publishing(spark, events, output_dir, pace, _update_buyers)
 
 
-def _measure_buyers(entries: DataFrame) -> Write:
-    sold = F.col("sold")
+def _update_buyers(tables: TableFolder, events: DataFrame) -> Iterator[Write]:
+    entry, postings = _changes(tables, events)
+    yield entry
+    yield from _post_to_buyers(tables, postings)
+
+
+def _post_to_buyers(tables: TableFolder, postings: DataFrame) -> Iterator[Write]:
+    """Totals are kept per day, so that a withdrawn last order uncovers the one before it."""
+    paged = with_hashed_page(sales.attributed(postings), "customer_id", tables.notes["pages"])
+    changes = ScratchTable(_BUYER_DAYS.merge(paged), pages=F.collect_set(PAGE))
+    known = tables.read_or_empty(_BUYER_DAYS.name, changes.rows.schema, changes.metrics["pages"])
+    days = known.join(changes.rows, "customer_id", "left_semi").unionByName(changes.rows)
     measures = (
-        sales.attributed(entries)
+        days.groupBy("customer_id", "order_date")
+        .agg(F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"))
         .groupBy("customer_id")
         .agg(
-            F.max(F.when(sold, F.col("order_date"))).alias("last_order_date"),
-            F.count_if(sold).alias("frequency"),
-            cents(total(F.when(sold, F.col("revenue")))).alias("monetary"),
+            F.max(F.when(F.col("orders") > 0, F.col("order_date"))).alias("last_order_date"),
+            F.sum("orders").alias("frequency"),
+            cents(F.sum("revenue")).alias("monetary"),
         )
     )
-    return Write(_BUYERS, measures, upsert_key="customer_id", delete_when="frequency = 0")
-
-
-def _update_buyers(tables: TableFolder, events: DataFrame) -> Iterator[Write]:
-    """A last order date cannot be withdrawn, so the touched buyers are measured anew."""
-    withdrawn, entered = _changes(tables, events)
-    touched = entered.unionByName(withdrawn.withColumn("sold", F.lit(False)))
-    others = (
-        tables.read(_LEDGER)
-        .join(touched.select("customer_id"), "customer_id", "left_semi")
-        .join(entered.select("order_id"), "order_id", "left_anti")
-    )
-    yield _enter(entered)
-    yield _measure_buyers(others.unionByName(touched))
+    yield _BUYER_DAYS.add(tables, changes.rows)
+    yield Write(_BUYERS, measures, upsert_key="customer_id", delete_when="frequency = 0")
 
 
 def read_buyer_measures(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -1,17 +1,19 @@
 """Backfills: running a streaming job over archived input as though it were arriving now.
 
-The input is cut into deliveries that are moved into a watched folder one by one. The job is
-started after each and resumes from its checkpoint.
+The input is cut into deliveries that are moved one by one into ``_inbox`` under the job's output
+folder. The job is started after each and resumes from its checkpoint. A replay into a folder that
+has seen one before delivers only what the inbox lacks, so it can be stopped, repeated or extended.
 """
 
 import math
+import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwise import scratch
 from tillwise.sources.csv_files import restore_export
 from tillwise.sources.files import Location
 
@@ -25,42 +27,73 @@ StartJob = Callable[[SparkSession, str, str], StreamingQuery]
 def replay_feed(
     events: DataFrame, start: StartJob, output_dir: str, deliveries: int | None = None
 ) -> None:
-    """Run a job over stored events, in order of receipt and in deliveries of about equal size."""
-    spark = events.sparkSession
+    """Run a job over stored events, in deliveries of about equal size.
+
+    Deliveries, and the files within each, follow the order of receipt.
+    """
+    inbox = _Inbox(events.sparkSession, output_dir)
+    if inbox.deliveries:
+        events = events.join(inbox.read("parquet", "event_id long"), "event_id", "left_anti")
     deliveries = deliveries or _deliveries_for(events)
     received = F.unix_micros("received_at")
     shares = [step / deliveries for step in range(1, deliveries + 1)]
     limits = events.agg(F.percentile_approx(received, shares)).first()[0] or []
     delivery = sum(((received > limit).cast("int") for limit in limits[:-1]), F.lit(0))
-    with scratch.scope(spark):
-        waiting = scratch.new_folder(spark, "waiting")
-        events.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
-        _deliver(spark, waiting, start, output_dir)
+    # The position spreads the copies of one event, should there be very many.
+    ordered = events.withColumns({"delivery": delivery, "position": F.monotonically_increasing_id()})
+    ordered = ordered.repartitionByRange("received_at", "position").drop("position")
+    inbox.deliver(ordered.write.partitionBy("delivery").parquet, start)
 
 
 def replay_export(
     lines: DataFrame, start: StartJob, output_dir: str, deliveries: int | None = None
 ) -> None:
     """Run a job over the files of an archived CSV export."""
-    spark = lines.sparkSession
-    with scratch.scope(spark):
-        waiting = scratch.new_folder(spark, "waiting")
-        restore_export(lines, waiting, deliveries or _deliveries_for(lines))
-        _deliver(spark, waiting, start, output_dir)
+    inbox = _Inbox(lines.sparkSession, output_dir)
+    if inbox.deliveries:
+        landed = inbox.read("text", "value string, table_name string, file_name string")
+        files = landed.select("table_name", "file_name").fillna("").distinct()
+        lines = lines.join(files, files.columns, "left_anti")
+    deliveries = deliveries or _deliveries_for(lines)
+    inbox.deliver(lambda folder: restore_export(lines, folder, deliveries), start)
 
 
 def _deliveries_for(rows: DataFrame) -> int:
     return max(MIN_DELIVERIES, math.ceil(rows.count() / ROWS_PER_DELIVERY))
 
 
-def _deliver(spark: SparkSession, waiting: str, start: StartJob, output_dir: str) -> None:
-    if Location(spark, output_dir).children("*"):
-        raise FileExistsError(f"A replay needs an empty output folder, not {output_dir}")
-    inbox = scratch.new_folder(spark, "inbox")
-    Location(spark, inbox).make_folder()
-    deliveries = Location(spark, waiting).children("delivery=*")
-    for delivery in sorted(deliveries, key=lambda name: int(name.partition("=")[2])):
-        Location(spark, f"{waiting}/{delivery}").move_to(f"{inbox}/{delivery}")
-        start(spark, inbox, output_dir).awaitTermination()
-    if not deliveries:
-        start(spark, inbox, output_dir).awaitTermination()
+class _Inbox:
+    """The folder that a replayed job watches, and the number of ``deliveries`` made to it."""
+
+    def __init__(self, spark: SparkSession, output_dir: str):
+        self._spark, self._output_dir, self._folder = spark, output_dir, f"{output_dir}/_inbox"
+        inbox = Location(spark, self._folder)
+        if Location(spark, f"{output_dir}/_checkpoint").exists() and not inbox.exists():
+            raise FileExistsError(f"{output_dir} belongs to a job that watches another folder")
+        inbox.make_folder()
+        self.deliveries = len(inbox.children("delivery=*"))
+
+    def read(self, format: str, schema: str) -> DataFrame:
+        return self._spark.read.load(self._folder, format, schema)
+
+    def deliver(self, write: Callable[[str], None], start: StartJob) -> None:
+        """Have ``write`` fill a folder with numbered deliveries, and run the job after each."""
+        waiting = f"{self._output_dir}/_waiting-{uuid.uuid4().hex}"
+        try:
+            write(waiting)
+            names = Location(self._spark, waiting).children("delivery=*")
+            for name in sorted(names, key=lambda name: int(name.partition("=")[2])):
+                self._move_in(f"{waiting}/{name}")
+                start(self._spark, self._folder, self._output_dir).awaitTermination()
+            if not names:
+                start(self._spark, self._folder, self._output_dir).awaitTermination()
+        finally:
+            Location(self._spark, waiting).delete()
+
+    def _move_in(self, delivery: str) -> None:
+        # Spark takes a backlog in the order of the files' times, to the millisecond.
+        for name in Location(self._spark, delivery).children("part-*"):
+            Location(self._spark, f"{delivery}/{name}").touch()
+            time.sleep(0.001)
+        Location(self._spark, delivery).move_to(f"{self._folder}/delivery={self.deliveries}")
+        self.deliveries += 1

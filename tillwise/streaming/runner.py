@@ -9,7 +9,6 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tillwise import scratch
@@ -17,9 +16,6 @@ from tillwise.model import ORDER_FEED
 from tillwise.session import apply_defaults, fit_partitions_to_cores, fork, tune
 from tillwise.sources.tables import TableFolder, Write
 
-# How far the feed's files may stray from the order of receipt, for the jobs that rely on it.
-REORDER_TOLERANCE = "24 hours"
-
 _STREAM_SETTINGS = {
     # State that is kept per order outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -62,25 +58,6 @@ def watch_feed(spark: SparkSession, feed_dir: str, pace: Pace) -> DataFrame:
     return watch(spark, pace).schema(ORDER_FEED).parquet(feed_dir)
 
 
-def without_copies(events: DataFrame) -> DataFrame:
-    """Each event once, for a stream that comes in order of receipt.
-
-    The watermark follows ``received_at``. One on ``event_time`` would let a single sender with a
-    fast clock push it ahead and make Spark drop events that are on time.
-
-    ``dropDuplicates`` would send every copy of an event to one task, where an aggregation merges
-    them before the shuffle. An event is new as long as only one batch has seen it.
-    """
-    return (
-        events.withWatermark("received_at", REORDER_TOLERANCE)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*events.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
-
-
 def start_batches(
     spark: SparkSession,
     stream: DataFrame,

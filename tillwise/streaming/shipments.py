@@ -1,9 +1,9 @@
 """Live figures on shipments: per day and region, and the products trending over a week.
 
-Both jobs read the feed in order of receipt, count each event once and ignore late ones. A batch
-is added to a table of partial sums that is partitioned by day, and only the days or windows that
-it touches are worked out again. The newest days are thus always shown, without waiting for a
-watermark to close them.
+Both jobs count each event once and ignore late ones. There is no watermark, so files may come in any
+order: a copy is known by the ids stored for its own event day. A batch is added to a table of
+partial sums that is partitioned by day, and only the days or windows that it touches are worked out
+again.
 """
 
 from collections.abc import Collection, Iterable, Iterator
@@ -21,7 +21,8 @@ from tillwise.operators.ranking import top_k_per_group
 from tillwise.reports import feed
 from tillwise.scratch import ScratchTable
 from tillwise.sources.tables import TableFolder, Write
-from tillwise.streaming.runner import Pace, start_publishing, watch_feed, without_copies
+from tillwise.streaming.pages import PAGE, PagedTable
+from tillwise.streaming.runner import Pace, start_publishing, watch_feed
 
 TREND_DAYS = 7
 TRENDING_PRODUCTS = 10
@@ -30,18 +31,25 @@ _REGION_DAYS = (
     "event_day date, region string, shipments bigint, customers bigint, shipped_value decimal(35,2)"
 )
 _RANKING = "window_start date, position bigint, product_id string, units bigint"
+_SEEN = PagedTable("seen_events")
 
 
 def _is_shipment() -> Column:
     return (F.col("status") == SHIPPED) & ~feed.is_late()
 
 
-def _store_batch(tables: TableFolder, events: DataFrame) -> tuple[DataFrame, list[date]]:
-    """The batch with each event's day, and the days on which it has shipments."""
-    shipping_day = F.when(_is_shipment(), F.col("event_day").cast("string"))
-    dated = events.withColumn("event_day", utc_day("event_time"))
-    batch = ScratchTable(dated, tables.spark, days=F.collect_set(shipping_day))
-    return batch.rows, [date.fromisoformat(day) for day in batch.metrics["days"]]
+def _new_events(tables: TableFolder, events: DataFrame) -> tuple[DataFrame, list[date], Write]:
+    """The batch's events not seen before, the days of their shipments, and the write of their ids."""
+    day = utc_day("event_time")
+    dated = events.withColumns({"event_day": day, PAGE: day.cast("string")})
+    arrived = ScratchTable(dated, tables.spark, pages=F.collect_set(PAGE))
+    seen = tables.read_or_empty(_SEEN.name, "event_id bigint", arrived.metrics["pages"])
+    new = ScratchTable(
+        arrived.rows.dropDuplicates(["event_id"]).join(seen, "event_id", "left_anti"),
+        days=F.collect_set(F.when(_is_shipment(), F.col(PAGE))),
+    )
+    days = [date.fromisoformat(day) for day in new.metrics["days"]]
+    return new.rows.drop(PAGE), days, _SEEN.add(tables, new.rows.select("event_id", PAGE))
 
 
 def _sum_by_day(rows: DataFrame, key: str) -> DataFrame:
@@ -58,12 +66,12 @@ def start_region_daily_kpis(
     spark: SparkSession, feed_dir: str, output_dir: str, pace: Pace = Pace(), *, shop: Shop
 ) -> StreamingQuery:
     """Keep shipments, buyers and shipped value per day and region; set ``late_events`` aside."""
-    events = without_copies(watch_feed(spark, feed_dir, pace))
+    events = watch_feed(spark, feed_dir, pace).where(_is_shipment() | feed.is_late())
     return start_publishing(spark, events, output_dir, pace, partial(_update_regions, shop))
 
 
 def _update_regions(shop: Shop, tables: TableFolder, events: DataFrame) -> Iterator[Write]:
-    events, days = _store_batch(tables, events)
+    events, days, seen = _new_events(tables, events)
     added = events.where(_is_shipment()).select(
         "event_day",
         "customer_id",
@@ -82,6 +90,7 @@ def _update_regions(shop: Shop, tables: TableFolder, events: DataFrame) -> Itera
         )
     )
     kept = tables.read_or_empty("region_days", _REGION_DAYS).where(~F.col("event_day").isin(days))
+    yield seen
     yield _replace_days("buyer_days", buyer_days, days)
     yield Write("region_days", kept.unionByName(fresh).hint("rebalance"))
     yield Write("late_events", events.where(feed.is_late()), append=True)
@@ -96,7 +105,7 @@ def start_trending_products(
     spark: SparkSession, feed_dir: str, output_dir: str, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Keep the most shipped products of every window of ``TREND_DAYS`` UTC days."""
-    shipments = without_copies(watch_feed(spark, feed_dir, pace).where(_is_shipment()))
+    shipments = watch_feed(spark, feed_dir, pace).where(_is_shipment())
     return start_publishing(spark, shipments, output_dir, pace, _update_ranking)
 
 
@@ -105,7 +114,7 @@ def _shifted(days: Collection[date], offsets: Iterable[int]) -> set[date]:
 
 
 def _update_ranking(tables: TableFolder, shipments: DataFrame) -> Iterator[Write]:
-    shipments, days = _store_batch(tables, shipments)
+    shipments, days, seen = _new_events(tables, shipments)
     added = (
         feed.event_items(shipments, "event_day")
         .where(F.col("product_id").isNotNull() & (F.col("quantity") > 0))
@@ -127,6 +136,7 @@ def _update_ranking(tables: TableFolder, shipments: DataFrame) -> Iterator[Write
     )
     fresh = top_k_per_group(totals, ["window_start"], "units", "product_id", TRENDING_PRODUCTS)
     kept = tables.read_or_empty("ranking", _RANKING).where(~is_touched)
+    yield seen
     yield _replace_days("product_days", _sum_by_day(units_on(days), "product_id"), days)
     yield Write("ranking", kept.unionByName(fresh).hint("rebalance"))
 
