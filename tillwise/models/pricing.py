@@ -186,7 +186,9 @@ def _fit(evidence: DataFrame, start: DataFrame, key: str) -> DataFrame:
     """Newton's method for the ``effects`` of each key, whose values at the start are their prior."""
     fitted = materialize(start.select(key, "effects", F.col("effects").alias("prior")))
     effects, prior, step = F.col("effects"), F.col("prior"), F.col("step")
-    features = _features(F.col("list_price"), F.col("discount"))
+    paid, curve, discount = _features(F.col("list_price"), F.col("discount"))
+    # The shop's own two or three prices cannot tell a curve from a slope; only trials can.
+    features = [paid, F.when(F.col("kind") == "trials", curve).otherwise(0.0), discount]
     x, expected, sold = F.col("x"), F.col("expected"), F.col("sold")
 
     # The level of each product and kind of evidence is the one that matches its total sales.
