@@ -203,10 +203,10 @@ def test_lists_equal_those_from_scoring_the_whole_catalogue(spark, monkeypatch):
     owned = literal_rows(
         spark, holdings, "customer_id string, product_id string, kinds bigint, part double"
     )
-    expected = []
+    expected, weight = [], 0.25 * recommendations.TASTE_WEIGHT
     for buyer, keys in held.items():
         scores = {
-            other: share + sum(strengths.get((key, other), 0) for key in keys) / 2
+            other: share + weight * sum(strengths.get((key, other), 0) for key in keys)
             for other, share in shares.items()
             if other not in keys
         }

@@ -31,14 +31,15 @@ from tillwise.sources.tables import TableFolder
 LIST_LENGTH = 10
 SHRINKAGE = 0.001
 
+# The weight of a buyer's own taste against general popularity.
+TASTE_WEIGHT = 4.0
+
 # A buyer's candidates are spread over one task for every so many products that they hold.
 KINDS_PER_SALT = 10_000
 
 # A product's associations are damped as though it had been in this many more baskets alone.
 _PRIOR_BASKETS = 10
 _TRAY_SIZE = 16
-# The weight of a buyer's own taste against general popularity.
-_TASTE_WEIGHT = 4.0
 
 _PAIR = ["customer_id", "product_id"]
 
@@ -123,7 +124,7 @@ def recommend(model: FittedModel, owned: DataFrame, length: int = LIST_LENGTH) -
     buyer who holds very many products are salted, and the winners of each salt ranked again.
     """
     # Pulls are added as decimals, so that ties do not depend on the order of the rows.
-    pull = (_TASTE_WEIGHT * F.col("strength") * F.col("part")).cast("decimal(8,7)")
+    pull = (TASTE_WEIGHT * F.col("strength") * F.col("part")).cast("decimal(8,7)")
     suggested = owned.join(model.tables["associations"], "product_id").select(
         "customer_id", F.col("suggestion").alias("product_id"), "kinds", "share", pull.alias("pull")
     )
