@@ -35,6 +35,7 @@ _RATIOS = {
     "stop_word_ratio": ("n_stop_words", "n_words"),
     "distinct_word_ratio": ("n_distinct_words", "n_words"),
     "repeat_word_ratio": ("n_repeat_words", "n_words"),
+    "echo_word_ratio": ("n_echo_words", "n_words"),
     "dup_line_ratio": ("n_dup_lines", "n_lines"),
     "bullet_line_ratio": ("n_bullet_lines", "n_lines"),
     "ellipsis_line_ratio": ("n_ellipsis_lines", "n_lines"),
@@ -100,8 +101,8 @@ def text_measures(
 
     A ratio over 0 is 0. ``word_chars`` counts code points, marks are ASCII punctuation, and a line
     counts only if it has a word. ``n_dup_lines`` are equal to an earlier line. ``n_repeat_words`` lie
-    in a three-word window that the text holds more than once. Stop words match in lower case or
-    capitalised.
+    in a three-word window that the text holds more than once, and ``n_echo_words`` equal the word
+    before them. Stop words match in lower case or capitalised.
     """
     spellings = sorted({*stop_words, *(word.capitalize() for word in stop_words)})
     needed = dict.fromkeys(count for name in names for count in _RATIOS.get(name, [name]))
@@ -118,6 +119,7 @@ def text_measures(
             "n_stop_words": F.size(F.filter(tokens, lambda word: word.isin(spellings))),
             "n_distinct_words": F.size(F.array_distinct(tokens)),
             "n_repeat_words": _repeated_words(tokens),
+            "n_echo_words": F.size(F.filter(tokens, lambda word, i: word == F.get(tokens, i - 1))),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(_BULLET_LINE))),

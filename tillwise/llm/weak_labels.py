@@ -22,6 +22,7 @@ GOOD, ABSTAIN, BAD = 1, 0, -1
 _MAX_LABELLERS = 12
 _MAX_STEPS = 500
 _TOLERANCE = 1e-9
+_INITIAL_DOUBT = 0.1
 
 # Imagined right and wrong votes. They say that a labeller beats chance, until the data disagree.
 _PRIOR_RIGHT, _PRIOR_WRONG = 3.0, 1.0
@@ -53,6 +54,8 @@ STANDARD_LABELLERS = (
     Labeller("capital_ratio", good=0.15, bad=0.4, min_words=3),
     Labeller("stop_word_ratio", good=0.12, bad=0.04, min_words=20),
     Labeller("repeat_word_ratio", good=0.3, bad=0.7, min_words=10),
+    Labeller("distinct_word_ratio", good=0.4, bad=0.2, min_words=10),
+    Labeller("echo_word_ratio", good=0.1, bad=0.3, min_words=10),
     Labeller("dup_line_ratio", good=0.2, bad=0.5),
 )
 
@@ -86,7 +89,11 @@ class LabelModel:
     def from_counts(
         cls, labellers: Sequence[Labeller], patterns: np.ndarray, counts: np.ndarray
     ) -> "LabelModel":
-        """Alternate between the accuracies and the classes, starting from each pattern's majority."""
+        """Alternate between the accuracies and the classes.
+
+        At the start every bad vote counts heavily against a document. Each kind of junk shows to few
+        labellers, so a start from the majority would file the rarer kinds as good, and keep them so.
+        """
         said_good, said_bad = patterns == GOOD, patterns == BAD
         voted = said_good | said_bad
 
@@ -94,7 +101,7 @@ class LabelModel:
             prior_votes = _PRIOR_RIGHT + _PRIOR_WRONG
             return (documents @ right + _PRIOR_RIGHT) / (documents @ voted + prior_votes)
 
-        posterior = (said_good.sum(axis=1) + 0.5) / (voted.sum(axis=1) + 1)
+        posterior = _INITIAL_DOUBT ** said_bad.sum(axis=1)
         for _ in range(_MAX_STEPS):
             good, bad = counts * posterior, counts * (1 - posterior)
             good_share = float((good.sum() + 1) / (counts.sum() + 2))
