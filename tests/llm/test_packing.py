@@ -7,6 +7,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -39,9 +40,10 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text():
     rng, encode = random.Random(1), whole_text_encoder(VOCABULARY)
     parts = [*" \n\t\x0b\x1c\x85  ́aZÉİΣß9.'🛒名", "'s", "'ll", "<|endoftext|>", "x" * 50]
     latin = [*map(chr, range(256)), *"    ..,,!?" * 8]
-    for alphabet in [parts, latin] * 3000:
-        text = "".join(rng.choices(alphabet, k=rng.randrange(25)))
-        assert VOCABULARY.encode(text.encode()) == encode(text), repr(text)
+    batch = ["".join(rng.choices(each, k=rng.randrange(25))) for each in [parts, latin] * 3000]
+    for some in (batch, [None], [None, "only letters"], ["1 2"], []):
+        for text, ids in zip(some, VOCABULARY.encode(pa.array(some, pa.string())), strict=True):
+            assert ids == encode(text), repr(text)
 
 
 @settings(deadline=None, database=None, derandomize=True)

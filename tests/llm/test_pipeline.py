@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -60,8 +61,9 @@ def test_the_mix_is_one_and_a_half_times_its_input(results):
 
 def test_every_token_of_the_mix_is_packed(results):
     expected, packed = Counter(), Counter()
-    for row in results["source_mixing"]:
-        expected[row.doc_id] += len(VOCABULARY.encode(row.text.encode()))
+    mixed = results["source_mixing"]
+    for row, ids in zip(mixed, VOCABULARY.encode(pa.array([row.text for row in mixed]))):
+        expected[row.doc_id] += len(ids)
     for row in results["best_fit_packing"]:
         assert row.offset + row.length <= 4096
         packed[row.doc_id] += len(row.ids)

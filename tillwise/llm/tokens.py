@@ -2,13 +2,15 @@
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache, cached_property
 from itertools import count
 from struct import pack
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
@@ -21,14 +23,11 @@ ID_BYTES = 4
 
 _PIECE = "doc_id long, piece int, start long, length long, ids binary, salt long"
 
-# A worker remembers this many words, about 100 MB. It starts afresh once it has met many times as
-# many, so that it follows a corpus whose language changes.
-_CACHED_WORDS = 650_000
-_MISSES_PER_CACHE = 10 * _CACHED_WORDS
-_LONGEST_CACHED_WORD = 40
-
-# Most words that a worker has not met yet are Latin letters, perhaps followed by punctuation.
-_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,:;!?]*)")
+# Most words are Latin letters, perhaps followed by punctuation.
+_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+_PLAIN_WORD = f"^(?P<letters>{_LETTER}+)(?P<marks>[.,:;!?]*)$"
+_WORDS_PER_CALL = 256
+_NO_IDS = pa.scalar(b"", pa.large_binary())
 
 
 @dataclass(frozen=True)
@@ -36,20 +35,20 @@ class Vocabulary:
     """A file of the ``tokenizers`` library, at the same path on every executor.
 
     A relative ``file`` is looked for in the folder that ``TOKENIZER_DIR`` names. ``end_id`` closes
-    each document. Set ``wordwise`` if the tokenizer drops white space, and splits a text there and
-    around each run of letters. Each distinct word is then encoded once, which gives the same ids
-    several times faster.
+    each document. Set ``wordwise`` if the tokenizer drops white space, splits a text there and around
+    each run of letters, and marks the last token of a word. Each distinct word of a batch is then
+    encoded once, which gives the same ids several times faster.
     """
 
     file: str
     end_id: int
     wordwise: bool = False
 
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text and then ``end_id``, as little-endian unsigned 32-bit numbers."""
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text and then ``end_id``, as little-endian unsigned 32-bit numbers."""
         encoder = _encoder(os.path.join(os.environ.get("TOKENIZER_DIR", ""), self.file))
-        ids = b"".join(map(encoder.__getitem__, text.split())) if self.wordwise else encoder.ids(text)
-        return ids + pack("<I", self.end_id)
+        encoded = encoder.word_by_word(texts) if self.wordwise else encoder.whole(texts)
+        return (ids.as_py() + pack("<I", self.end_id) for ids in encoded)
 
 
 def token_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFrame:
@@ -68,10 +67,9 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> Data
         unused_salts = count((TaskContext.get().partitionId() << 32) + 1)
         for batch in batches:
             pieces, seen = [], set()
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), utf8(batch["text"])):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), vocabulary.encode(batch["text"])):
                 salt = next(unused_salts) if doc_id in seen else 0
                 seen.add(doc_id)
-                ids = vocabulary.encode(text)
                 for piece, start in enumerate(range(0, len(ids) // ID_BYTES, capacity)):
                     part = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]
                     pieces.append((doc_id, piece, start, len(part) // ID_BYTES, part, salt))
@@ -80,45 +78,71 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> Data
     return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
 
-class _Encoder(dict):
-    """A tokenizer, and as a dictionary the ids of the words that it has encoded."""
+class _Encoder:
+    """A tokenizer over Arrow arrays: each text, null as empty, becomes the bytes of its ids."""
 
     def __init__(self, path: str):
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._tokenize = self._tokenizer.model.tokenize
-        self._misses = 0
-
-    def ids(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        return pack(f"<{len(ids)}I", *ids)
-
-    def __missing__(self, word: bytes) -> bytes:
-        self._misses += 1
-        if self._misses % _MISSES_PER_CACHE == 0:
-            self.clear()
-        plain = _PLAIN_WORD.fullmatch(word.decode(errors="replace"))
-        if not plain:
-            ids = self.ids(word)
-        elif marks := len(plain[2]):
-            ids = self[word[:-marks]] + self[word[-marks:]]
-        else:
-            tokens = self._tokenize(plain[1].translate(self._letter_forms))
-            ids = pack(f"<{len(tokens)}I", *[token.id for token in tokens])
-        if len(self) < _CACHED_WORDS and len(word) <= _LONGEST_CACHED_WORD:
-            self[word] = ids
-        return ids
+        self._bare_model = Tokenizer(self._tokenizer.model)
+
+    def whole(self, texts: pa.Array) -> pa.Array:
+        def encode(text: bytes) -> bytes:
+            ids = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
+            return pack(f"<{len(ids)}I", *ids)
+
+        return pa.array([encode(text) for text in utf8(texts)], pa.large_binary())
+
+    def word_by_word(self, texts: pa.Array) -> pa.Array:
+        words = pc.ascii_split_whitespace(texts.fill_null(""))
+        ids = _once_per_value(self._words, words.flatten())
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), _NO_IDS)
+
+    def _words(self, words: pa.Array) -> pa.Array:
+        letters, marks = pc.extract_regex(words, _PLAIN_WORD).flatten()
+        fronts = _once_per_value(self._letter_runs, letters).fill_null(_NO_IDS)
+        rests = _once_per_value(self.whole, pc.coalesce(marks, words))
+        return pc.binary_join_element_wise(fronts, rests, _NO_IDS)
+
+    def _letter_runs(self, runs: pa.Array) -> pa.Array:
+        """Encode many runs in a call to the bare model, and part their ids at the word ends."""
+        spelled = runs.to_numpy(zero_copy_only=False)
+        ids: list[int] = []
+        for start in range(0, len(runs), _WORDS_PER_CALL):
+            forms = " ".join(spelled[start : start + _WORDS_PER_CALL]).translate(self._letter_forms)
+            ids += self._bare_model.encode_batch_fast([forms.split(" ")], is_pretokenized=True)[0].ids
+        flat = np.array(ids, "<u4")
+        bounds = np.append(0, np.flatnonzero(self._ends_word[flat]) + 1) * ID_BYTES
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(flat)]
+        return pa.Array.from_buffers(pa.large_binary(), len(runs), buffers)
 
     @cached_property
     def _letter_forms(self) -> dict[int, str]:
         """What the steps before the model, which take most of the time, make of each plain letter."""
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
-        forms = {}
-        for letter in filter(_PLAIN_WORD.fullmatch, map(chr, range(256))):
+        forms = {ord(" "): " "}
+        for letter in re.findall(_LETTER, "".join(map(chr, range(256)))):
             normal = normalizer.normalize_str(letter) if normalizer else letter
             forms[ord(letter)] = splitter.pre_tokenize_str(normal)[0][0]
         return forms
 
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        if not suffix:
+            raise ValueError("Only a vocabulary that marks word ends can be used word by word")
+        vocabulary = self._tokenizer.get_vocab()
+        ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        ends[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+        return ends
+
+
+def _once_per_value(encode: Callable[[pa.Array], pa.Array], values: pa.Array) -> pa.Array:
+    coded = values.dictionary_encode()
+    return encode(coded.dictionary).take(coded.indices)
+
 
 _encoder = cache(_Encoder)
