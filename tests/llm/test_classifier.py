@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from tests.llm import texts
 from tests.llm.texts import ODD_TEXTS, corpus, prose, words_of
+from tillwise.llm import labellers
 from tillwise.llm.classifier import QualityScorer
 from tillwise.llm.corpus import read_documents
-from tillwise.llm.weak_labels import STANDARD_LABELLERS, LabelModel
+from tillwise.llm.labellers import ABSTAIN, BAD, GOOD, STANDARD_LABELLERS, Labeller, Text, votes
+from tillwise.llm.quality import text_measures
+from tillwise.llm.weak_labels import LabelModel
 
 
 def shouted(text: str) -> str:
@@ -32,6 +35,32 @@ def scorer(spark, rows) -> QualityScorer:
     return QualityScorer.fit(texts.with_clashing_columns(corpus(spark, rows)), max_training_rows=150)
 
 
+def test_labellers_measure_what_the_quality_rules_measure(spark, rows):
+    measures = {
+        "symbol_ratio": labellers.symbols_per_word,
+        "mark_ratio": labellers.mark_share,
+        "capital_ratio": labellers.capital_share,
+        "stop_word_ratio": labellers.stop_word_share,
+        "repeat_word_ratio": labellers.repeated_word_share,
+        "distinct_word_ratio": labellers.distinct_word_share,
+        "echo_word_ratio": labellers.echo_word_share,
+        "dup_line_ratio": labellers.duplicate_line_share,
+    }
+    rng = random.Random(3)
+    noise = [" ".join(rng.choices(["Für", "É#", "a", "\n"], k=n)) for n in range(60)]
+    docs = corpus(spark, [*rows, *enumerate(noise)])
+    for text, expected in docs.select("text", text_measures("text", list(measures))).collect():
+        if words_of(text):
+            found = {name: measure(Text(text.encode())) for name, measure in measures.items()}
+            assert found == {name: expected[name] for name in measures}
+
+
+def test_a_labeller_abstains_between_its_bounds_and_on_short_texts():
+    labeller = Labeller(labellers.symbols_per_word, good=0, bad=1, min_words=2)
+    cases = {b"": ABSTAIN, b"#": ABSTAIN, b"a b": GOOD, b"a #": ABSTAIN, b"# #": BAD}
+    assert {text: votes([labeller], text)[0] for text in cases} == cases
+
+
 def test_expectation_maximisation_recovers_planted_accuracies():
     rng = np.random.default_rng(1)
     on_good, on_bad = np.array([0.95, 0.9, 0.8, 0.7, 0.55, 0.9]), np.array([0.7, 0.9, 0.95, 0.6, 0.8, 0.3])

@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.corpus import stored
-from tillwise.llm.weak_labels import STANDARD_LABELLERS, Labeller, LabelModel
-from tillwise.llm.workers import hash_all, text_udf
+from tillwise.llm.labellers import STANDARD_LABELLERS, Labeller, votes
+from tillwise.llm.weak_labels import LabelModel
+from tillwise.llm.workers import HASH_MULTIPLIER, hash_all, text_udf
 
 _FEATURE_BITS = 18
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 # The class of each byte: letters of either case and digits are one each, the rest stay themselves.
 _SHAPE = np.arange(256, dtype=np.uint64)
@@ -66,10 +66,11 @@ class QualityScorer:
 
         sample = keyed.where(F.col("key") <= last_key).groupBy("key").agg(F.max("text").alias("text"))
         describe = text_udf(docs.sparkSession, features, "struct<at array<int>, value array<float>>")
+        label = text_udf(docs.sparkSession, partial(_weak_label, label_model), "double")
         examples = sample.select(
             F.pmod("key", F.lit(max(shards, 1))).alias("shard"),
             "key",
-            label_model.posterior("text").alias("target"),
+            label("text").alias("target"),
             describe("text").alias("features"),
         )
         examples, weights = stored(examples), np.zeros(2**_FEATURE_BITS)
@@ -95,18 +96,22 @@ def features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """
     words = hash_all(text.lower().split())
     shape = _SHAPE.take(np.frombuffer(b" " + text + b" ", np.uint8))
-    _, pair_counts = np.unique(words[:-1] * _MULTIPLIER + words[1:], return_counts=True)
+    _, pair_counts = np.unique(words[:-1] * HASH_MULTIPLIER + words[1:], return_counts=True)
     recurrence = np.repeat(np.frexp(pair_counts)[1], pair_counts).astype(np.uint64)
 
     places, values = [], []
     for group in (words, shape[:-2] << 16 | shape[1:-1] << 8 | shape[2:], recurrence << 24):
-        slots = (group * _MULTIPLIER >> (64 - _FEATURE_BITS)).astype(np.int32)
+        slots = (group * HASH_MULTIPLIER >> (64 - _FEATURE_BITS)).astype(np.int32)
         at, counts = np.unique(slots, return_counts=True)
         places.append(at)
         values.append(np.sqrt(counts / max(len(group), 1), dtype=np.float32))
     return np.concatenate(places), np.concatenate(values)
 
 
+def _weak_label(model: LabelModel, text: bytes) -> float:
+    return model.posterior(np.array(votes(model.labellers, text)))
+
+
 def _probability(weights: np.ndarray, at: np.ndarray, value: np.ndarray) -> float:
     return 0.5 + 0.5 * math.tanh(0.5 * (weights[at] * value).sum())
 

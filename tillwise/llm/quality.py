@@ -104,7 +104,7 @@ def text_measures(
     in a three-word window that the text holds more than once, and ``n_echo_words`` equal the word
     before them. Stop words match in lower case or capitalised.
     """
-    spellings = sorted({*stop_words, *(word.capitalize() for word in stop_words)})
+    stop_words = spellings(stop_words)
     needed = dict.fromkeys(count for name in names for count in _RATIOS.get(name, [name]))
     text = or_empty(text)
 
@@ -116,7 +116,7 @@ def text_measures(
             "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
             "n_marks": F.regexp_count(text, F.lit(r"\p{Punct}")),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-            "n_stop_words": F.size(F.filter(tokens, lambda word: word.isin(spellings))),
+            "n_stop_words": F.size(F.filter(tokens, lambda word: word.isin(stop_words))),
             "n_distinct_words": F.size(F.array_distinct(tokens)),
             "n_repeat_words": _repeated_words(tokens),
             "n_echo_words": F.size(F.filter(tokens, lambda word, i: word == F.get(tokens, i - 1))),
@@ -141,6 +141,11 @@ def text_measures(
     return let(let(F.struct(words(text).alias("words"), lines.alias("lines")), count), add_ratios)
 
 
+def spellings(lower_case: Sequence[str]) -> list[str]:
+    """Each word as it is given and capitalised."""
+    return sorted({*lower_case, *(word.capitalize() for word in lower_case)})
+
+
 def _measures_for(rules: Sequence[Rule], stop_words: Sequence[str]) -> Column:
     return text_measures("text", ["n_words", *(rule.measure for rule in rules)], stop_words)
 

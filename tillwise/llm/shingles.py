@@ -8,9 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillwise.llm.workers import hash_all, prepare_workers, utf8
+from tillwise.llm.workers import HASH_MULTIPLIER, hash_all, prepare_workers, utf8
 
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _RAREST = 255
 
 # The counters for words and for shingles; their number is the same for any corpus.
@@ -52,7 +51,7 @@ class ShingleOrder:
     def sorted_set(self, text: bytes) -> np.ndarray:
         """The distinct shingles in order: 8 bits of frequency above 56 bits of hash."""
         words = _word_hashes(text)
-        shingles = _fold_windows(words, self.n, _MULTIPLIER)
+        shingles = _fold_windows(words, self.n, HASH_MULTIPLIER)
         by_words = _fold_windows(self.word_rarity[_slots(words)].astype(np.uint64), self.n, 1)
         frequency = _RAREST - np.minimum(by_words, self.shingle_rarity[_slots(shingles)])
         ordered = np.sort(frequency << 56 | shingles >> 8)
@@ -84,7 +83,7 @@ def _count(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch
             words = _word_hashes(text)
             np.add.at(counts[0], _slots(words), 1)
             # Indexed addition counts a slot once, however often the text repeats its shingle.
-            counts[1, _slots(_fold_windows(words, n, _MULTIPLIER))] += 1
+            counts[1, _slots(_fold_windows(words, n, HASH_MULTIPLIER))] += 1
     return _stripe_rows(dict(enumerate(counts.reshape(_STRIPES, -1))))
 
 

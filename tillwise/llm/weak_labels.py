@@ -8,16 +8,13 @@ expectation-maximisation runs on the counts, of which there are at most ``3 ** l
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tillwise.functions.columns import ColumnOrName
-from tillwise.llm.expressions import let
-from tillwise.llm.quality import text_measures
-
-GOOD, ABSTAIN, BAD = 1, 0, -1
+from tillwise.llm.labellers import BAD, GOOD, STANDARD_LABELLERS, Labeller, votes
+from tillwise.llm.workers import text_udf
 
 _MAX_LABELLERS = 12
 _MAX_STEPS = 500
@@ -28,44 +25,6 @@ _INITIAL_DOUBT = 0.1
 _PRIOR_RIGHT, _PRIOR_WRONG = 3.0, 1.0
 
 
-@dataclass(frozen=True)
-class Labeller:
-    """Votes on a measure: good at or beyond ``good``, bad at or beyond ``bad``, else not at all.
-
-    The measure is one of ``quality.text_measures``. Texts of fewer than ``min_words`` words are too
-    short for it to tell.
-    """
-
-    measure: str
-    good: float
-    bad: float
-    min_words: int = 1
-
-    def vote(self, measures: Column) -> Column:
-        badness = (measures[self.measure] - self.good) / (self.bad - self.good)
-        too_short = measures["n_words"] < self.min_words
-        vote = F.when(too_short, ABSTAIN).when(badness <= 0, GOOD).when(badness >= 1, BAD)
-        return vote.otherwise(ABSTAIN)
-
-
-STANDARD_LABELLERS = (
-    Labeller("symbol_ratio", good=0.02, bad=0.2),
-    Labeller("mark_ratio", good=0.08, bad=0.12, min_words=10),
-    Labeller("capital_ratio", good=0.15, bad=0.4, min_words=3),
-    Labeller("stop_word_ratio", good=0.12, bad=0.04, min_words=20),
-    Labeller("repeat_word_ratio", good=0.3, bad=0.7, min_words=10),
-    Labeller("distinct_word_ratio", good=0.4, bad=0.2, min_words=10),
-    Labeller("echo_word_ratio", good=0.1, bad=0.3, min_words=10),
-    Labeller("dup_line_ratio", good=0.2, bad=0.5),
-)
-
-
-def votes(text: ColumnOrName, labellers: Sequence[Labeller]) -> Column:
-    """The array of the labellers' votes on a text. All abstain on a null or empty one."""
-    measures = text_measures(text, ["n_words", *(each.measure for each in labellers)])
-    return let(measures, lambda bound: F.array(*(each.vote(bound) for each in labellers)))
-
-
 @dataclass(frozen=True)
 class LabelModel:
     """The estimated share of good documents, and each labeller's accuracy on either class."""
@@ -80,7 +39,8 @@ class LabelModel:
         """Estimate the model from the votes on every row's ``text``."""
         if not 0 < len(labellers) <= _MAX_LABELLERS:
             raise ValueError(f"Give 1 to {_MAX_LABELLERS} labellers")
-        ballots = docs.select(votes("text", labellers).alias("votes"))
+        vote = text_udf(docs.sparkSession, partial(votes, labellers), "array<int>")
+        ballots = docs.select(vote("text").alias("votes"))
         counted = sorted(ballots.groupBy("votes").count().collect())
         patterns = np.array([row["votes"] for row in counted]).reshape(-1, len(labellers))
         return cls.from_counts(labellers, patterns, np.array([row["count"] for row in counted]))
@@ -106,28 +66,15 @@ class LabelModel:
             good, bad = counts * posterior, counts * (1 - posterior)
             good_share = float((good.sum() + 1) / (counts.sum() + 2))
             model = cls(labellers, good_share, accuracy(good, said_good), accuracy(bad, said_bad))
-            prior, for_good, for_bad = model._evidence()
-            log_odds = prior + said_good @ for_good + said_bad @ for_bad
-            previous, posterior = posterior, 1 / (1 + np.exp(-log_odds))
+            previous, posterior = posterior, model.posterior(patterns)
             if np.abs(posterior - previous).max(initial=0) < _TOLERANCE:
                 break
         return model
 
-    def posterior(self, text: ColumnOrName) -> Column:
-        """The probability that a text is good, given the votes on it."""
-        prior, for_good, for_bad = self._evidence()
-
-        def weigh(vote: Column, i: Column) -> Column:
-            good, bad = F.lit(for_good.tolist())[i], F.lit(for_bad.tolist())[i]
-            return F.when(vote == GOOD, good).when(vote == BAD, bad).otherwise(0.0)
-
-        evidence = F.transform(votes(text, self.labellers), weigh)
-        return 1 / (1 + F.exp(-F.aggregate(evidence, F.lit(prior), lambda a, b: a + b)))
-
-    def _evidence(self) -> tuple[float, np.ndarray, np.ndarray]:
-        """The log-odds of being good before any vote, and what each good or bad vote adds."""
-        return (
-            float(np.log(self.good_share / (1 - self.good_share))),
-            np.log(self.accuracy_on_good / (1 - self.accuracy_on_bad)),
-            np.log((1 - self.accuracy_on_good) / self.accuracy_on_bad),
-        )
+    def posterior(self, ballots: np.ndarray) -> np.ndarray:
+        """The probability that a text is good, for each row of ``votes``."""
+        for_good = np.log(self.accuracy_on_good / (1 - self.accuracy_on_bad))
+        for_bad = np.log((1 - self.accuracy_on_good) / self.accuracy_on_bad)
+        evidence = (ballots == GOOD) * for_good + (ballots == BAD) * for_bad
+        log_odds = np.log(self.good_share / (1 - self.good_share)) + evidence.sum(axis=-1)
+        return 1 / (1 + np.exp(-log_odds))

@@ -18,6 +18,9 @@ from tillwise.scratch import lasting_folder
 from tillwise.session import apply_defaults
 from tillwise.sources.files import Location
 
+# An odd number with well-mixed bits, for combining and spreading hashes.
+HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 _PACKAGE = "tillwise"
 _supplied_applications: set[str] = set()
 
