@@ -103,6 +103,14 @@ def test_one_step_without_seed_cues_finds_only_what_the_seeds_show(spark, letter
     assert [a != b for a, b in zip(found[:5], letters)] == [True, False, True, False, False]
 
 
+def test_access_keys_need_no_cue_and_teach_their_contexts(spark):
+    # These keys are made up for the test.
+    keys = ["AKIA" + "X" * 16, "ASIA" + "X7" * 8, "AIza" + "x" * 34 + "-", "ghp_" + "x1" * 18]
+    clean = ["ASIA and AKIA", "AKIA" + "X" * 17]
+    found = redact(spark, [*(f"é login {key}." for key in keys), "login zz-12345", *clean])
+    assert found == [*["é login [ACCESS_KEY]."] * 4, "login [IDENTIFIER]", *clean]
+
+
 def test_copies_add_no_support_and_overlapping_spans_get_one_tag(spark):
     originals = [None, "", "ref AB-12345", "🛒 +4222222222222 🛒", *["ref a@example.com"] * 20]
     assert redact(spark, originals) == [*originals[:3], "🛒 [PHONE] 🛒", *["ref [EMAIL]"] * 20]

@@ -1,11 +1,11 @@
 """Personal data by bootstrapping: what is known teaches the contexts in which to find more.
 
-The seeds are the e-mail addresses, IP addresses, card and phone numbers of ``pii_spans``. The
-candidates are all other tokens that look like an identifier. A pattern is a cue word at a given
-distance from one of these instances, such as "account" two words before. Patterns and instances form
-a graph, which is scored back and forth: a pattern is as good as its instances, and an instance as
-its trusted patterns (after Agichtein and Gravano, "Snowball", 2000). A candidate that comes out well
-is personal data wherever it appears, in any context.
+The seeds are the e-mail addresses, IP addresses, card and phone numbers of ``pii_spans``, and access
+keys that name their issuer. The candidates are all other tokens that look like an identifier. A
+pattern is a cue word at a given distance from one of these instances, such as "account" two words
+before. Patterns and instances form a graph, which is scored back and forth: a pattern is as good as
+its instances, and an instance as its trusted patterns (after Agichtein and Gravano, "Snowball",
+2000). A candidate that comes out well is personal data wherever it appears, in any context.
 
 Every step is a DataFrame join or aggregation of built-in functions. Aggregations combine before the
 shuffle and joins are between stored tables, whose hot keys Spark splits.
@@ -21,6 +21,13 @@ from tillwise.llm.corpus import look_up, stored, unused_name, with_text
 from tillwise.llm.expressions import matches
 from tillwise.llm.pii_spans import FORMATS, Format, formatted_spans, redacted, with_covered
 
+# The published shapes of AWS, Google and GitHub keys, which often stand without any cue.
+_ACCESS_KEY = Format(
+    "access_key",
+    "A[IKS]|gh[opsur]_",
+    r"\b(?:A[KS]IA[0-9A-Z]{16}|AIza[\w-]{35}|gh[opsur]_[A-Za-z0-9]{36})(?!\w)",
+)
+
 # Six or more letters, digits and inner separators, with at least one digit.
 _CANDIDATE = Format(
     "identifier",
@@ -123,9 +130,10 @@ def _mentions(text_column: str) -> Column:
         span = span.withField("is_seed", is_seed(span)).withField("patterns", patterns(span))
         return span.dropFields("before", "after", "covered")
 
-    spans = F.sort_array(F.concat(formatted_spans(text), _CANDIDATE.find(text, len(FORMATS))))
+    others = (each.find(text, rank) for rank, each in enumerate((_ACCESS_KEY, _CANDIDATE), len(FORMATS)))
+    spans = F.sort_array(F.concat(formatted_spans(text), *others))
     spans = F.filter(with_covered(spans), lambda s: is_seed(s) | (s["end"] > s["covered"]))
-    return F.when(text.rlike("[0-9@]"), F.transform(spans, describe)).alias("mentions")
+    return F.transform(spans, describe).alias("mentions")
 
 
 def _is_seed_pattern(bootstrap: Bootstrap) -> Column:
