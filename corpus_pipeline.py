@@ -5,10 +5,12 @@ that the stage before it kept. All but the last return the columns they were giv
 empty texts and repeated rows are treated is stated by the operator that each stage calls.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.llm import settings
-from tillwise.llm.corpus import read_documents, stored
+from tillwise.llm.corpus import read_documents, run_in_turn
 from tillwise.llm.jaccard import drop_near_duplicates
 from tillwise.llm.mixing import Mixture
 from tillwise.llm.packing import pack_pieces, pool_count
@@ -55,7 +57,5 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result as Parquet for the next."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    stages = (partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES)
+    return run_in_turn(read_documents(spark, sf_dir), stages)

@@ -2,6 +2,8 @@
 
 import random
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pytest
@@ -9,7 +11,7 @@ import pytest
 import corpus_pipeline
 from tests.llm import texts
 from tests.llm.texts import ODD_TEXTS, corpus, edited, prose, words_of
-from tillwise.llm.corpus import stored
+from tillwise.llm.corpus import read_documents, run_in_turn, stored
 from tillwise.llm.settings import VOCABULARY
 
 CLEAN = [prose(random.Random(n), 100 + n) for n in range(30)]
@@ -70,6 +72,20 @@ def test_every_token_of_the_mix_is_packed(results):
     assert packed == expected
 
 
+def test_a_chain_leaves_only_its_input_and_its_last_result(spark, tmp_path):
+    folder = texts.write_corpus(corpus(spark, enumerate(CLEAN)), tmp_path)
+    files = []
+
+    def halve(docs):
+        kept = stored(docs.where("doc_id % 2 = 0").selectExpr("doc_id div 2 as doc_id"))
+        files.extend(Path(urlparse(file).path) for file in docs.inputFiles() + kept.inputFiles())
+        return kept
+
+    result = run_in_turn(read_documents(spark, folder), [halve, halve])
+    assert ids(result.collect()) == Counter(range(8))
+    assert {file for file in files if file.exists()} == set(tmp_path.glob("*/part-*"))
+
+
 def test_a_corpus_of_which_nothing_survives_gives_no_sequences(spark, tmp_path):
     folder = texts.write_corpus(corpus(spark, enumerate(ODD_TEXTS)), tmp_path)
     assert corpus_pipeline.run(spark, folder).isEmpty()

@@ -1,12 +1,14 @@
 """Opening a corpus folder, and the steps that several operators take with its rows."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.scratch import ScratchTable
+from tillwise.scratch import ScratchTable, new_folder, scope
 from tillwise.session import tune
+from tillwise.sources.files import Location
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -29,15 +31,40 @@ def stored(rows: DataFrame) -> DataFrame:
     Otherwise those files stay until a garbage collection, and a job needs the disk of all its steps
     at once.
     """
-    tune(rows.sparkSession)
-    conf = rows.sparkSession.conf
-    if conf.get(_FREE_SHUFFLE_FILES, None) is not None:
+    with _freeing_shuffle_files(rows.sparkSession):
         return ScratchTable(rows).rows
-    conf.set(_FREE_SHUFFLE_FILES, "true")
+
+
+def run_in_turn(docs: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Pass ``docs`` through the stages, writing each result as Parquet and rereading it.
+
+    Once a result is written, the stage's working tables and the result before it are removed, so a
+    chain needs the disk of its largest stage only. The table behind ``docs`` is never touched.
+    """
+    spark, previous = docs.sparkSession, None
+    for stage in stages:
+        folder = new_folder(spark, "stage")
+        with scope(spark):
+            result = stage(docs)
+            with _freeing_shuffle_files(spark):
+                result.write.parquet(folder)
+        if previous:
+            Location(spark, previous).delete()
+        docs, previous = spark.read.schema(result.schema).parquet(folder), folder
+    return docs
+
+
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    tune(spark)
+    if spark.conf.get(_FREE_SHUFFLE_FILES, None) is not None:
+        yield
+        return
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
     try:
-        return ScratchTable(rows).rows
+        yield
     finally:
-        conf.unset(_FREE_SHUFFLE_FILES)
+        spark.conf.unset(_FREE_SHUFFLE_FILES)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
