@@ -22,6 +22,7 @@ from tillwise.llm.corpus import stored
 from tillwise.llm.labellers import STANDARD_LABELLERS, Labeller, votes
 from tillwise.llm.weak_labels import LabelModel
 from tillwise.llm.workers import HASH_MULTIPLIER, hash_all, text_udf
+from tillwise.scratch import scope
 
 _FEATURE_BITS = 18
 
@@ -73,9 +74,10 @@ class QualityScorer:
             label("text").alias("target"),
             describe("text").alias("features"),
         )
-        examples, weights = stored(examples), np.zeros(2**_FEATURE_BITS)
-        for _ in range(_MIXING_STEPS if size else 0):
-            weights = weights + _summed_changes(examples, weights) / shards
+        with scope(docs.sparkSession):
+            examples, weights = stored(examples), np.zeros(2**_FEATURE_BITS)
+            for _ in range(_MIXING_STEPS if size else 0):
+                weights = weights + _summed_changes(examples, weights) / shards
         return cls(weights, label_model)
 
     def score(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:

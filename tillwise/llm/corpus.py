@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial, wraps
+from inspect import signature
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +37,20 @@ def stored(rows: DataFrame) -> DataFrame:
         return ScratchTable(rows).rows
 
 
+def stores_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator on a DataFrame store its result and remove the working tables behind it.
+
+    Those can be as large as the corpus, and would otherwise pile up until the application ends.
+    """
+
+    @wraps(operator)
+    def run(*args, **options) -> DataFrame:
+        spark = signature(operator).bind(*args, **options).args[0].sparkSession
+        return _write_result(spark, partial(operator, *args, **options), new_folder(spark, "rows"))
+
+    return run
+
+
 def run_in_turn(docs: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
     """Pass ``docs`` through the stages, writing each result as Parquet and rereading it.
 
@@ -44,16 +60,21 @@ def run_in_turn(docs: DataFrame, stages: Iterable[Callable[[DataFrame], DataFram
     spark, previous = docs.sparkSession, None
     for stage in stages:
         folder = new_folder(spark, "stage")
-        with scope(spark):
-            result = stage(docs)
-            with _freeing_shuffle_files(spark):
-                result.write.parquet(folder)
+        docs = _write_result(spark, partial(stage, docs), folder)
         if previous:
             Location(spark, previous).delete()
-        docs, previous = spark.read.schema(result.schema).parquet(folder), folder
+        previous = folder
     return docs
 
 
+def _write_result(spark: SparkSession, build: Callable[[], DataFrame], folder: str) -> DataFrame:
+    with scope(spark):
+        result = build()
+        with _freeing_shuffle_files(spark):
+            result.write.parquet(folder)
+    return spark.read.schema(result.schema).parquet(folder)
+
+
 @contextmanager
 def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
     tune(spark)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm import linking
-from tillwise.llm.corpus import stored, unused_name
+from tillwise.llm.corpus import stored, stores_result, unused_name
 from tillwise.llm.prefix_tree import similar_sets
 from tillwise.llm.shingles import ShingleOrder
 from tillwise.llm.workers import text_udf
@@ -34,6 +34,7 @@ _SUMMARY = "struct<signature binary, n_shingles long, prefix array<long>, size_c
 _WHOLE_SET = "struct<signature binary, tokens array<long>>"
 
 
+@stores_result
 def jaccard_join(
     docs: DataFrame, n: int = 5, threshold: float = 0.8, block_shingles: int = 500_000
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from tillwise.llm.corpus import look_up, stored, with_fields, with_text
+from tillwise.llm.corpus import look_up, stored, stores_result, with_fields, with_text
 from tillwise.llm.workers import hash_all, text_udf, utf8
 
 # A 16-bit gear hash: each byte shifts it by one bit, so it depends on the last 16 bytes.
@@ -85,38 +85,43 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 20, reach: int =
     """
     if min_words < 1 or reach < 1:
         raise ValueError("min_words and reach must be positive")
+    result = StructType.fromDDL(_RESULT)
+    arrow_type = to_arrow_type(result)
+
+    @F.arrow_udf(result)
+    def cut(texts: pa.Array, introduced: pa.Array, repeated: pa.Array) -> pa.Array:
+        return pa.array(_cut_texts(texts, introduced, repeated, min_words, reach), arrow_type)
+
+    rows, name = look_up(docs, _shared_chunks(docs, reach), {"doc_id": F.col("doc_id")})
+    rows = with_fields(rows, cut("text", F.col(name)["introduced"], F.col(name)["repeated"]))
+    return with_text(rows.drop(name), F.col("text"))
+
+
+@stores_result
+def _shared_chunks(docs: DataFrame, reach: int) -> DataFrame:
+    """Per document, the digests that it ``introduced`` to later ones or ``repeated`` from earlier."""
     digests = text_udf(docs.sparkSession, lambda text: Chunks.of(text, reach).digests, "array<long>")
     chunked = docs.where("doc_id is not null").select("doc_id", digests("text").alias("digests"))
     chunks = stored(chunked).select("doc_id", F.explode("digests").alias("digest"))
 
     holders = chunks.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     shared = stored(holders.where("first < last").drop("last"))
-    repeats = chunks.join(shared, "digest").groupBy("doc_id").agg(
-        F.collect_set("digest").alias("shared"),
-        F.collect_set(F.when(F.col("doc_id") > F.col("first"), F.col("digest"))).alias("repeated"),
+    is_first = F.col("doc_id") == F.col("first")
+    return chunks.join(shared, "digest").groupBy("doc_id").agg(
+        F.collect_set(F.when(is_first, F.col("digest"))).alias("introduced"),
+        F.collect_set(F.when(~is_first, F.col("digest"))).alias("repeated"),
     )
 
-    result = StructType.fromDDL(_RESULT)
-    arrow_type = to_arrow_type(result)
-
-    @F.arrow_udf(result)
-    def cut(texts: pa.Array, shared: pa.Array, repeated: pa.Array) -> pa.Array:
-        return pa.array(_cut_texts(texts, shared, repeated, min_words, reach), arrow_type)
-
-    rows, name = look_up(docs, stored(repeats), {"doc_id": F.col("doc_id")})
-    rows = with_fields(rows, cut("text", F.col(name)["shared"], F.col(name)["repeated"]))
-    return with_text(rows.drop(name), F.col("text"))
-
 
 def _cut_texts(
-    texts: pa.Array, shared: pa.Array, repeated: pa.Array, min_words: int, reach: int
+    texts: pa.Array, introduced: pa.Array, repeated: pa.Array, min_words: int, reach: int
 ) -> Iterator[tuple]:
-    for original, text, anywhere, earlier in zip(texts, utf8(texts), shared, repeated):
-        if not (text and anywhere.is_valid):
+    for original, text, own, earlier in zip(texts, utf8(texts), introduced, repeated):
+        if not (text and earlier.is_valid):
             yield text if original.is_valid else None, 0, 0, []
             continue
         chunks = Chunks.of(text, reach)
-        shared_spans = chunks.runs(anywhere.values.to_numpy(), min_words)
+        shared_spans = chunks.runs(np.concatenate([own.values, earlier.values]), min_words)
         shared_chars = sum(len(_decode(text[start:end])) for start, end in shared_spans)
         removed_spans = chunks.runs(earlier.values.to_numpy(), min_words) if shared_spans else []
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import total
-from tillwise.llm.corpus import look_up, stored, unused_name, with_text
+from tillwise.llm.corpus import look_up, stored, stores_result, unused_name, with_text
 from tillwise.llm.expressions import matches
 from tillwise.llm.pii_spans import FORMATS, Format, formatted_spans, redacted, with_covered
 
@@ -69,16 +69,7 @@ def find_personal_data(
     no support to its patterns.
     """
     keys = {"doc_id": F.col("doc_id"), "text_hash": F.xxhash64("text")}
-    mentions = docs.select(*(key.alias(field) for field, key in keys.items()), _mentions("text"))
-    mentions = stored(mentions.select(*keys, F.inline_outer("mentions")).where("kind is not null"))
-
-    found = mentions.join(discover_identifiers(docs, mentions, bootstrap), "value", "left_semi")
-    believed = mentions.where("is_seed").unionByName(found.where("not is_seed"))
-    ordered = F.sort_array(F.collect_set(F.struct("start", "rank", "end", "kind")))
-    plain = F.transform(
-        ordered, lambda span: F.struct(*(span[f].alias(f) for f in ("kind", "start", "end")))
-    )
-    rows, facts = look_up(docs, stored(believed.groupBy(*keys).agg(plain.alias("spans"))), keys)
+    rows, facts = look_up(docs, _believed_spans(docs, keys, bootstrap), keys)
     return rows.withColumn(name, F.coalesce(F.col(facts)["spans"], F.array())).drop(facts)
 
 
@@ -107,6 +98,21 @@ def discover_identifiers(docs: DataFrame, mentions: DataFrame, bootstrap: Bootst
     return believed
 
 
+@stores_result
+def _believed_spans(docs: DataFrame, keys: dict[str, Column], bootstrap: Bootstrap) -> DataFrame:
+    """The ``keys`` and ``spans`` of the texts that hold personal data."""
+    mentions = docs.select(*(key.alias(field) for field, key in keys.items()), _mentions("text"))
+    mentions = stored(mentions.select(*keys, F.inline_outer("mentions")).where("kind is not null"))
+
+    found = mentions.join(discover_identifiers(docs, mentions, bootstrap), "value", "left_semi")
+    believed = mentions.where("is_seed").unionByName(found.where("not is_seed"))
+    ordered = F.sort_array(F.collect_set(F.struct("start", "rank", "end", "kind")))
+    plain = F.transform(
+        ordered, lambda span: F.struct(*(span[f].alias(f) for f in ("kind", "start", "end")))
+    )
+    return believed.groupBy(*keys).agg(plain.alias("spans"))
+
+
 def _mentions(text_column: str) -> Column:
     """The seeds of a text and the candidates that lie in none of them, each with its patterns."""
     text = F.col(text_column)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import ColumnOrName, as_column
 from tillwise.llm import linking
-from tillwise.llm.corpus import stored
+from tillwise.llm.corpus import stored, stores_result
 from tillwise.llm.workers import hash_all, text_udf
 
 BITS = 64
@@ -47,6 +47,7 @@ def as_hex(fingerprint: ColumnOrName) -> Column:
     return F.format_string("%016x", fingerprint)
 
 
+@stores_result
 def hamming_join(
     fingerprints: DataFrame, radius: int = 3, parts: int = 6, block_rows: int = 2000
 ) -> DataFrame:
