@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 from dataclasses import replace
 from datetime import date
+from itertools import permutations
 
 import numpy as np
 import pandas as pd
@@ -367,3 +368,29 @@ def test_equal_giant_baskets_are_learned_from_without_their_pairs(spark):
     assert model.tables["associations"].count() < 20_000
     lists = recommendations.recommend(model, recommendations.holdings(history))
     assert_rows(lists.select("customer_id", "position"), [(8, n + 1) for n in range(10)])
+
+
+@pytest.mark.parametrize("shrinkage", [recommendations.SHRINKAGE, 0.025, 0])
+def test_associations_equal_those_from_every_pair_of_every_basket(spark, shrinkage):
+    rng = random.Random(6)
+    baskets = [[0, 1, *range(100 + 46 * n, 146 + 46 * n)] for n in range(3)]
+    baskets += [rng.sample(range(2, 90), size) for size in (2, 3, 5, 17, 33, 40, 41, 42, 80) * 2]
+    baskets += [[2, 3], [4, 5, 6]] * 4 + [[2, 3, *range(300, 1400)]]
+    baskets += [[n] for n in range(2000, 2500)]
+    lines = [(order, product) for order, basket in enumerate(baskets) for product in basket]
+    counts, evidence, variance = Counter(product for _, product in lines), Counter(), Counter()
+    for basket in baskets:
+        for pair in permutations(basket, 2):
+            evidence[pair] += 1 / (len(basket) - 1)
+            variance[pair] += 1 / (len(basket) - 1) ** 2
+    expected = {}
+    for (a, b), shared in evidence.items():
+        excess = shared - variance[a, b] ** 0.5 - counts[a] * counts[b] / len(lines)
+        if (strength := excess / (counts[a] + 10) - shrinkage) > 0:
+            expected[a, b] = strength
+    assert (2, 3) in expected and ((0, 1) in expected) == (shrinkage < 0.025)
+
+    history = literal_rows(spark, lines, "order_id long, product_id long")
+    found = recommendations.fit_recommender(history, shrinkage).tables["associations"].collect()
+    strengths = {(row.product_id, row.suggestion): row.strength for row in found}
+    assert strengths == pytest.approx(expected, abs=1e-9)

@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import total
+from tillwise.functions.columns import total, zero_if_null
 from tillwise.model import Shop
 from tillwise.models import quality
 from tillwise.models.fitted import FittedModel
@@ -39,7 +39,6 @@ KINDS_PER_SALT = 10_000
 
 # A product's associations are damped as though it had been in this many more baskets alone.
 _PRIOR_BASKETS = 10
-_TRAY_SIZE = 16
 
 _PAIR = ["customer_id", "product_id"]
 
@@ -70,7 +69,7 @@ def fit_recommender(history: DataFrame, shrinkage: float = SHRINKAGE) -> FittedM
     excess = F.col("evidence") - F.sqrt("variance") - by_chance
     strength = excess / (F.col("count") + _PRIOR_BASKETS) - shrinkage
     associations = (
-        _shared_evidence(history, sizes.rows)
+        _shared_evidence(history, sizes.rows, counts, shrinkage)
         .join(counts, "product_id")
         .join(counts.toDF("suggestion", "suggestion_count"), "suggestion")
         .select(
@@ -85,26 +84,54 @@ def fit_recommender(history: DataFrame, shrinkage: float = SHRINKAGE) -> FittedM
     return FittedModel(tables=tables)
 
 
-def _shared_evidence(history: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Per product and ``suggestion``, the ``evidence`` from their baskets, and its ``variance``.
+def _shared_evidence(
+    history: DataFrame, sizes: DataFrame, counts: DataFrame, shrinkage: float
+) -> DataFrame:
+    """Per product and ``suggestion``, the ``evidence`` from all their baskets, and its ``variance``.
 
-    A large basket is dealt into trays by a hash that differs from order to order, and a product
-    shares its unit within its tray. On average each pair gets the same as from the whole basket,
-    and the work stays in proportion to the lines.
+    Only pairs whose evidence cannot outweigh the shrinkage are left out. A basket is *faint* if it
+    is so large that it gives a pair no more than ``shrinkage``. Faint baskets alone never make an
+    association, so they are not expanded: the pairs found elsewhere look up their part in them.
+    Either way a line meets at most ``1 / shrinkage`` partners.
     """
-    tray = F.pmod(F.xxhash64("order_id", "product_id"), F.ceil(F.col("count") / _TRAY_SIZE))
-    sized = salted_join(history, sizes.where("count > 1"), "order_id", "product_id")
-    trays = sized.groupBy("order_id", tray).agg(F.collect_list("product_id").alias("products"))
+    pair, part = ["product_id", "suggestion"], F.col("part")
+    sums = F.sum(part).alias("evidence"), F.sum(part * part).alias("variance")
     # Decimals add up the same in any order.
-    part = (1 / (F.size("products") - 1)).cast("decimal(7,6)")
-    return (
-        trays.where(F.size("products") > 1)
-        .select(part.alias("part"), "products", F.explode("products").alias("product_id"))
+    per_partner = (1 / (F.col("count") - 1)).cast("decimal(13,12)")
+    parts = sizes.where("count > 1").select("order_id", per_partner.alias("part"))
+    lines = ScratchTable(
+        salted_join(history.select("order_id", "product_id"), parts, "order_id", "product_id"),
+        faint=F.count_if(part <= shrinkage),
+    )
+    met = (
+        lines.rows.where(part > shrinkage)
+        .groupBy("order_id", "part")
+        .agg(F.collect_list("product_id").alias("products"))
+        .select("part", "products", F.explode("products").alias("product_id"))
         .select("part", "product_id", F.explode("products").alias("suggestion"))
         .where(F.col("product_id") != F.col("suggestion"))
-        .groupBy("product_id", "suggestion")
-        .agg(F.sum("part").alias("evidence"), F.sum(F.col("part") * F.col("part")).alias("variance"))
+        .groupBy(*pair)
+        .agg(*sums)
+    )
+    if not lines.metrics["faint"]:
+        return met
+
+    faint = lines.rows.where(part <= shrinkage)
+    at_most = F.col("evidence") + zero_if_null("faint_evidence")
+    hopeful = materialize(
+        met.join(counts, "product_id")
+        .join(faint.groupBy("product_id").agg(F.sum(part).alias("faint_evidence")), "product_id", "left")
+        .where(at_most > shrinkage * (F.col("count") + _PRIOR_BASKETS))
+        .select(*met.columns)
+    )
+    looked_up = (
+        hopeful.join(faint, "product_id")
+        .join(faint.withColumnRenamed(*pair), ["order_id", "suggestion"], "left_semi")
+        .groupBy(*pair)
+        .agg(*sums)
     )
+    totals = (F.sum(name).alias(name) for name in ("evidence", "variance"))
+    return stack([hopeful, looked_up]).groupBy(*pair).agg(*totals)
 
 
 def holdings(history: DataFrame) -> DataFrame:
