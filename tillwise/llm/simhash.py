@@ -16,10 +16,16 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import ColumnOrName, as_column
 from tillwise.llm import linking
 from tillwise.llm.corpus import stored, stores_result
+from tillwise.llm.jaccard import jaccard_join
 from tillwise.llm.workers import hash_all, text_udf
 
 BITS = 64
 
+# Texts with a Jaccard similarity of 0.8 mostly differ in 2 to 7 bits, but the tail is long.
+NEAR_COPY_RADIUS = 14
+
+# A wide radius makes few, large groups, and a row is sent once for each block of its group.
+_WIDE_BLOCK_ROWS = 20_000
 _FULL_WEIGHT_BYTES = 12
 _TERMS_PER_STEP = 4096
 
@@ -62,6 +68,40 @@ def hamming_join(
     A row without an id or a fingerprint links with nothing. Repeated rows link with each other, and
     rows that share an id share a component.
     """
+    signed, classes, tallies = _search_tables(fingerprints, radius, parts, block_rows)
+    linked = linking.with_components(signed, classes, tallies)
+    return linked.withColumnRenamed("signature", "fingerprint")
+
+
+@stores_result
+def link_near_copies(
+    docs: DataFrame,
+    fingerprints: DataFrame,
+    radius: int = NEAR_COPY_RADIUS,
+    n: int = 5,
+    threshold: float = 0.8,
+) -> DataFrame:
+    """One row per document: ``doc_id``, ``component_id`` and ``n_links`` to its near copies.
+
+    ``fingerprints`` has a row for each of the ``docs``. The documents that have another within
+    ``radius`` bits are checked exactly by ``jaccard_join``, whose rules for ``n``, ``threshold``,
+    nulls and repeated rows apply. So texts that merely share their words never link, and a near copy
+    is missed only if one of the two has no fingerprint at all within the radius.
+    """
+    signed, classes, tallies = _search_tables(fingerprints, radius, radius + 1, _WIDE_BLOCK_ROWS)
+    close = classes.where("copies > 1").select("signature").union(tallies.select("signature"))
+    suspects = stored(signed.join(close.distinct(), "signature", "left_semi").select("doc_id"))
+    checked = jaccard_join(_texts_of(docs, suspects), n, threshold).drop("n_shingles")
+    alone = signed.join(suspects, "doc_id", "left_anti").select(
+        "doc_id", F.col("doc_id").alias("component_id"), F.lit(0).alias("n_links")
+    )
+    return checked.unionByName(alone)
+
+
+def _search_tables(
+    fingerprints: DataFrame, radius: int, parts: int, block_rows: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The rows by ``signature``, their classes of copies, and the tallies of links between those."""
     if not 0 <= radius < parts <= BITS:
         raise ValueError(f"Need 0 <= radius < parts <= {BITS}")
     masks = _table_masks(radius, parts)
@@ -78,9 +118,22 @@ def hamming_join(
     members = members.join(stored(groups.where("size > 1").drop("size")), "group")
 
     cells = linking.spread_over_cells(members)
-    tallies = linking.compare_cells(cells, partial(_find_links, radius, masks))
-    linked = linking.with_components(signed, classes, tallies)
-    return linked.withColumnRenamed("signature", "fingerprint")
+    return signed, classes, linking.compare_cells(cells, partial(_find_links, radius, masks))
+
+
+def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts travel compressed, as Spark's own shuffle compression saves little of prose."""
+
+    def pack(text: bytes) -> bytes:
+        return len(text).to_bytes(8) + pa.compress(text, "zstd", asbytes=True)
+
+    def unpack(packed: bytes) -> bytes:
+        return pa.decompress(packed[8:], int.from_bytes(packed[:8]), "zstd", asbytes=True)
+
+    spark = docs.sparkSession
+    packed = docs.select("doc_id", text_udf(spark, pack, "binary")("text").alias("text"))
+    wanted = packed.join(ids, "doc_id", "left_semi")
+    return stored(wanted.withColumn("text", text_udf(spark, unpack, "string")("text")))
 
 
 def _fingerprint(text: bytes) -> int:
