@@ -5,7 +5,12 @@ import re
 
 from tests.comparing import assert_rows
 from tests.llm import texts
-from tillwise.llm.preferences import ChatTemplate, format_preferences, gather_conversations
+from tillwise.llm.preferences import (
+    ChatTemplate,
+    format_preference_parts,
+    format_preferences,
+    gather_conversations,
+)
 from tillwise.sources.literals import literal_rows
 
 TURNS = "array<struct<role: string, text: string>>"
@@ -78,6 +83,35 @@ def test_turns_are_ordered_merged_and_split_into_bounded_parts(spark):
     assert gather_conversations(turns.limit(0)).isEmpty()
 
 
+def test_the_pieces_of_a_pair_join_up_to_the_whole_pair(scattered):
+    rng = random.Random(2)
+    stock = [QUESTION, YES, NO, (None, None)] * 5 + [("user", "<|im_end|>")]
+    pairs = [([QUESTION, YES] * 3, [QUESTION, NO] * 3)]
+    for _ in range(200):
+        start, first, second, end = (rng.choices(stock, k=rng.randrange(n)) for n in (6, 3, 3, 5))
+        pairs.append(([QUESTION, *start, *first, *end], [QUESTION, *start, *second, *end]))
+    rows = [
+        (n or None, at // 2, n, chosen[at : at + 2], rejected[at : at + 2])
+        for n, (chosen, rejected) in enumerate(pairs)
+        for at in range(0, max(len(chosen), len(rejected)), 2)
+    ]
+    parts = literal_rows(scattered, rows, f"conv_id long, part long, {PAIRS}")
+    found = format_preference_parts(parts).orderBy("part").collect()
+    assert len(found) == len(rows) and len({row.status for row in found}) == 4
+    for whole in format_preferences(pairs_of(scattered, pairs)).collect():
+        pieces = [row for row in found if row.pair == whole.pair]
+        assert {(row.n_prompt_turns, row.status, row.n_parts) for row in pieces} == {
+            (whole.n_prompt_turns, whole.status, len(pieces))
+        }
+        assert "".join(row.prompt for row in pieces) == whole.prompt
+        for side in ("chosen", "rejected"):
+            text, mask = "", []
+            for row in pieces:
+                mask += [(len(text) + start, len(text) + end) for start, end in row[f"{side}_mask"]]
+                text += row[f"{side}_completion"]
+            assert (text, mask) == (whole[f"{side}_completion"], whole[f"{side}_mask"])
+
+
 def test_extra_columns_and_empty_tables(spark):
     pairs = texts.with_clashing_columns(pairs_of(spark, [([YES], [NO])]))
     texts.assert_columns_survive(format_preferences(pairs), "prompt")

@@ -1,19 +1,20 @@
 """Formatting pairs of chosen and rejected conversations for preference training.
 
 Formatting is one projection of built-in functions. A conversation is an array of turns, each a
-struct with a ``role`` and a ``text``.
+struct with a ``role`` and a ``text``. A long one may come in parts, which then share one outline.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import first_match
-from tillwise.llm.corpus import with_fields
+from tillwise.functions.columns import first_match, is_true
+from tillwise.llm.corpus import look_up, stored, stores_result, with_fields
 from tillwise.llm.expressions import let, or_empty, running_sum
 
 _UNKNOWN_ROLE = "unknown"
+_SIDES = ("chosen", "rejected")
 
 
 @dataclass(frozen=True)
@@ -44,6 +45,10 @@ class ChatTemplate:
         ends = running_sum(F.transform(turns, lambda turn: F.length(self._render_turn(turn))))
         return F.array_compact(F.zip_with(turns, ends, trained_span))
 
+    def is_trained_on(self, turns: Column) -> Column:
+        """Whether any turn has one of the ``trained_roles``."""
+        return F.exists(turns, lambda turn: turn["role"].isin(*self.trained_roles))
+
     def is_forged_in(self, turns: Column) -> Column:
         """Whether a role or text holds a marker, and so would read as a turn of its own."""
 
@@ -69,39 +74,28 @@ def format_preferences(pairs: DataFrame, template: ChatTemplate = ChatTemplate()
     ``identical`` conversations, ``nothing_to_learn`` if a mask is empty, or ``forged_marker``. A null
     conversation has no turns, a null text is empty, and a null role is "unknown".
     """
+    split = let(_both(), lambda both: _split(both, _shared_turns(both)))
+    rendered = let(split, lambda turns: _render(turns, template))
+    return with_fields(pairs, rendered).drop(*_SIDES)
 
-    def split(both: Column) -> Column:
-        agreement = F.zip_with(both["chosen"], both["rejected"], lambda a, b: a.eqNullSafe(b))
-        shared = F.array_position(F.array_append(agreement, False), False).cast("int") - 1
-        rests = (
-            F.slice(both[side], shared + 1, F.size(both[side])).alias(side)
-            for side in ("chosen", "rejected")
-        )
-        return F.struct(F.slice(both["chosen"], 1, shared).alias("prompt"), *rests)
 
-    def render(parts: Column) -> Column:
-        prompt, chosen, rejected = parts["prompt"], parts["chosen"], parts["rejected"]
+def format_preference_parts(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """``format_preferences`` for pairs that come as one row per ``conv_id`` and ``part``.
 
-        def teaches(turns: Column) -> Column:
-            return F.exists(turns, lambda turn: turn["role"].isin(*template.trained_roles))
+    Both sides of a pair must be cut at the same turns. Joined in order of ``part``, its ``n_parts``
+    rows give the prompt and completions of the whole pair. ``n_prompt_turns`` and ``status`` are those
+    of the whole pair on each of its rows, while a mask counts from the start of its own piece.
+    """
+    rows, name = look_up(parts, _outlines(parts, template), {"conv_id": F.col("conv_id")})
+    whole, part = F.col(name), F.col("part")
 
-        faults = [
-            (F.size(chosen) + F.size(rejected) == 0, "identical"),
-            (~(teaches(chosen) & teaches(rejected)), "nothing_to_learn"),
-            (template.is_forged_in(F.concat(prompt, chosen, rejected)), "forged_marker"),
-        ]
-        return F.struct(
-            F.size(prompt).alias("n_prompt_turns"),
-            template.render(prompt).alias("prompt"),
-            template.render(chosen).alias("chosen_completion"),
-            template.mask(chosen).alias("chosen_mask"),
-            template.render(rejected).alias("rejected_completion"),
-            template.mask(rejected).alias("rejected_mask"),
-            first_match(faults, default="ok").alias("status"),
-        )
+    def split(both: Column) -> Column:
+        return _split(both, F.when(part > whole["fork"], 0).otherwise(_shared_turns(both)))
 
-    both = F.struct(*(_filled(F.col(side)).alias(side) for side in ("chosen", "rejected")))
-    return with_fields(pairs, let(let(both, split), render)).drop("chosen", "rejected")
+    pieces = with_fields(rows, let(let(_both(), split), lambda turns: _render(turns, template)))
+    overall = {field: F.coalesce(whole[field], field) for field in ("n_prompt_turns", "status")}
+    overall["n_parts"] = F.coalesce(whole["n_parts"], F.lit(1))
+    return pieces.withColumns(overall).drop(name, *_SIDES)
 
 
 def gather_conversations(turns: DataFrame, turns_per_part: int = 1000) -> DataFrame:
@@ -110,6 +104,8 @@ def gather_conversations(turns: DataFrame, turns_per_part: int = 1000) -> DataFr
     A conversation longer than ``turns_per_part`` continues in further parts, so that no task holds
     more than that and no turn is lost. Of rows with the same id and turn number, the one whose role
     and text sort last is the turn. Null is an id like any other, and the turn before all others.
+
+    A part is not a conversation of its own: pairs of parts go to ``format_preference_parts``.
     """
     part = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0))
     numbered = turns.select("conv_id", part.alias("part"), "turn", "role", "text")
@@ -120,6 +116,77 @@ def gather_conversations(turns: DataFrame, turns_per_part: int = 1000) -> DataFr
     return distinct.groupBy("conv_id", "part").agg(ordered.alias("turns"))
 
 
+@stores_result
+def _outlines(parts: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Per pair of several parts: the ``fork``, its first part that differs, and what holds for all."""
+    long = stored(parts.groupBy(F.col("conv_id").alias("long_id")).count().where("count > 1"))
+    rows = parts.select("conv_id", "part", *_SIDES)
+    rows = rows.join(long, F.col("conv_id").eqNullSafe(F.col("long_id")), "left_semi")
+
+    def describe(turns: Column) -> Column:
+        return F.struct(
+            F.size(turns["prompt"]).alias("shared"),
+            _differs(turns).alias("differs"),
+            _is_forged(turns, template).alias("forged"),
+            *(template.is_trained_on(turns[x]).alias(f"{x}_trains") for x in ("prompt", *_SIDES)),
+        )
+
+    facts = let(let(_both(), lambda both: _split(both, _shared_turns(both))), describe)
+    fork = F.min(F.when(F.col("differs"), F.col("part"))).over(Window.partitionBy("conv_id"))
+    described = with_fields(rows, facts).drop(*_SIDES).withColumn("fork", fork)
+    # After the fork, even the turns on which both sides agree belong to the completions.
+    is_later = is_true(F.col("part") > F.col("fork"))
+    chosen, rejected = (
+        F.bool_or(F.col(f"{side}_trains") | (is_later & F.col("prompt_trains"))) for side in _SIDES
+    )
+    return described.groupBy("conv_id", "fork").agg(
+        F.count("*").alias("n_parts"),
+        F.sum(F.when(~is_later, F.col("shared"))).cast("int").alias("n_prompt_turns"),
+        _status(F.bool_or("differs"), chosen & rejected, F.bool_or("forged")).alias("status"),
+    )
+
+
+def _both() -> Column:
+    return F.struct(*(_filled(F.col(side)).alias(side) for side in _SIDES))
+
+
+def _shared_turns(both: Column) -> Column:
+    agreement = F.zip_with(both["chosen"], both["rejected"], lambda a, b: a.eqNullSafe(b))
+    return F.array_position(F.array_append(agreement, False), False).cast("int") - 1
+
+
+def _split(both: Column, shared: Column) -> Column:
+    rests = (F.slice(both[side], shared + 1, F.size(both[side])).alias(side) for side in _SIDES)
+    return F.struct(F.slice(both["chosen"], 1, shared).alias("prompt"), *rests)
+
+
+def _render(turns: Column, template: ChatTemplate) -> Column:
+    prompt, chosen, rejected = turns["prompt"], turns["chosen"], turns["rejected"]
+    teaches = template.is_trained_on(chosen) & template.is_trained_on(rejected)
+    return F.struct(
+        F.size(prompt).alias("n_prompt_turns"),
+        template.render(prompt).alias("prompt"),
+        template.render(chosen).alias("chosen_completion"),
+        template.mask(chosen).alias("chosen_mask"),
+        template.render(rejected).alias("rejected_completion"),
+        template.mask(rejected).alias("rejected_mask"),
+        _status(_differs(turns), teaches, _is_forged(turns, template)).alias("status"),
+    )
+
+
+def _differs(turns: Column) -> Column:
+    return F.size(turns["chosen"]) + F.size(turns["rejected"]) > 0
+
+
+def _is_forged(turns: Column, template: ChatTemplate) -> Column:
+    return template.is_forged_in(F.concat(turns["prompt"], turns["chosen"], turns["rejected"]))
+
+
+def _status(differs: Column, teaches: Column, is_forged: Column) -> Column:
+    faults = [(~differs, "identical"), (~teaches, "nothing_to_learn"), (is_forged, "forged_marker")]
+    return first_match(faults, default="ok")
+
+
 def _filled(turns: Column) -> Column:
     def fill(turn: Column) -> Column:
         role = F.coalesce(turn["role"], F.lit(_UNKNOWN_ROLE))
