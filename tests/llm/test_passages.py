@@ -43,6 +43,22 @@ def test_planted_passages_are_cut_from_later_documents_only(scattered):
         assert (row.text, row.n_chars) == (rest, len(original) - row.removed_chars)
 
 
+def test_runs_of_one_or_two_words_match_long_runs_of_another_length(spark):
+    rng = random.Random(6)
+    # Junk made up for the test: its period, its repeats in an earlier text and in a later one.
+    runs = [("spam ", 60, 75), ("buy now ", 45, 31), ("x ", 200, 55), ("echo ", 12, 80)]
+    originals = [
+        f"{prose(rng, 30)} {period * n}{prose(rng, 30)}" for period, *repeats in runs for n in repeats
+    ]
+    originals += ["alone", "alone " * 80]
+    found = by_id(remove_repeated_passages(corpus(spark, enumerate(originals))))
+    assert {key for key, row in found.items() if row.removed_chars} == {1, 3, 5}
+    for key, (period, _, repeats) in zip((1, 3, 5), runs):
+        [(start, end)] = found[key].removed_spans
+        removed = originals[key][start:end]
+        assert removed in period * repeats and len(removed) >= len(period) * repeats - 40
+
+
 def test_a_copy_of_a_very_long_text_is_emptied(spark):
     book = prose(random.Random(3), 100_000)
     found = by_id(remove_repeated_passages(corpus(spark, [(7, book), (3, book)])))

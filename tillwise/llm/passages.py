@@ -13,6 +13,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -21,6 +22,8 @@ from pyspark.sql.types import StructType
 from tillwise.llm.corpus import look_up, stored, stores_result, with_fields, with_text
 from tillwise.llm.workers import hash_all, text_udf, utf8
 
+MIN_WORDS = 20
+
 # A 16-bit gear hash: each byte shifts it by one bit, so it depends on the last 16 bytes.
 _GEAR = hash_all([bytes([byte]) for byte in range(256)]).astype(np.uint16)
 _IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
@@ -39,8 +42,12 @@ class Chunks:
     digests: np.ndarray
 
     @classmethod
-    def of(cls, text: bytes, reach: int) -> "Chunks":
-        """Cut where the hash is the lowest within ``reach`` words: every ``2 * reach + 1`` or so."""
+    def of(cls, text: bytes, reach: int, min_words: int = MIN_WORDS) -> "Chunks":
+        """Cut where the hash is the lowest within ``reach`` words: every ``2 * reach + 1`` or so.
+
+        Text that repeats itself within that reach has no single lowest hash. Where it does so for
+        ``min_words`` words, every tie for the lowest is a cut, so that runs of any length match.
+        """
         data = np.frombuffer(text, np.uint8)
         edges = np.flatnonzero(np.diff(_IS_SPACE.take(data), prepend=True, append=True))
         starts, ends = edges[::2], edges[1::2]
@@ -49,16 +56,25 @@ class Chunks:
         for shift in (1, 2, 4, 8):
             rolling[shift:] += rolling[:-shift] << shift
         at_words = rolling[starts]
-        is_cut = np.ones(len(starts), bool)
+        is_cut, is_tied = np.ones(len(starts), bool), np.zeros(len(starts), bool)
         for distance in range(1, reach + 1):
             falls = at_words[distance:] < at_words[:-distance]
             is_cut[distance:] &= falls
             is_cut[:-distance] &= ~falls
+            ties = at_words[distance:] == at_words[:-distance]
+            is_tied[distance:] |= ties
+            is_tied[:-distance] |= ties
+        is_periodic = _in_long_run(is_tied, min_words)
+        if is_periodic.any():
+            around = sliding_window_view(np.pad(at_words, reach, "edge"), 2 * reach + 1)
+            is_cut |= is_periodic & (at_words == around.min(axis=1))
         is_cut[:1] = True
 
         bounds = np.append(np.flatnonzero(is_cut), len(starts))
         spans = zip(starts[bounds[:-1]].tolist(), ends[bounds[1:] - 1].tolist())
         digests = hash_all([text[start:end] for start, end in spans])
+        # One period of a long run must not match the same word or two standing alone.
+        np.invert(digests, out=digests, where=is_periodic[bounds[:-1]] & is_periodic[bounds[1:] - 1])
         return cls(starts, ends, bounds, digests.view(np.int64))
 
     def runs(self, digests: np.ndarray, min_words: int) -> list[tuple[int, int]]:
@@ -72,7 +88,9 @@ class Chunks:
         ]
 
 
-def remove_repeated_passages(docs: DataFrame, min_words: int = 20, reach: int = 2) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, min_words: int = MIN_WORDS, reach: int = 2
+) -> DataFrame:
     """Cut from each ``text`` what a document with a smaller id holds too.
 
     Single chunks repeat by chance, so only runs of repeated chunks with ``min_words`` words or more
@@ -92,15 +110,20 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 20, reach: int =
     def cut(texts: pa.Array, introduced: pa.Array, repeated: pa.Array) -> pa.Array:
         return pa.array(_cut_texts(texts, introduced, repeated, min_words, reach), arrow_type)
 
-    rows, name = look_up(docs, _shared_chunks(docs, reach), {"doc_id": F.col("doc_id")})
+    rows, name = look_up(docs, _shared_chunks(docs, min_words, reach), {"doc_id": F.col("doc_id")})
     rows = with_fields(rows, cut("text", F.col(name)["introduced"], F.col(name)["repeated"]))
     return with_text(rows.drop(name), F.col("text"))
 
 
 @stores_result
-def _shared_chunks(docs: DataFrame, reach: int) -> DataFrame:
+def _shared_chunks(docs: DataFrame, min_words: int, reach: int) -> DataFrame:
     """Per document, the digests that it ``introduced`` to later ones or ``repeated`` from earlier."""
-    digests = text_udf(docs.sparkSession, lambda text: Chunks.of(text, reach).digests, "array<long>")
+
+    def distinct_digests(text: bytes) -> np.ndarray:
+        ordered = np.sort(Chunks.of(text, reach, min_words).digests)
+        return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
+
+    digests = text_udf(docs.sparkSession, distinct_digests, "array<long>")
     chunked = docs.where("doc_id is not null").select("doc_id", digests("text").alias("digests"))
     chunks = stored(chunked).select("doc_id", F.explode("digests").alias("digest"))
 
@@ -120,7 +143,7 @@ def _cut_texts(
         if not (text and earlier.is_valid):
             yield text if original.is_valid else None, 0, 0, []
             continue
-        chunks = Chunks.of(text, reach)
+        chunks = Chunks.of(text, reach, min_words)
         shared_spans = chunks.runs(np.concatenate([own.values, earlier.values]), min_words)
         shared_chars = sum(len(_decode(text[start:end])) for start, end in shared_spans)
         removed_spans = chunks.runs(earlier.values.to_numpy(), min_words) if shared_spans else []
@@ -133,5 +156,15 @@ def _cut_texts(
         yield "".join(parts[::2]), shared_chars, sum(map(len, parts[1::2])), spans
 
 
+def _in_long_run(flags: np.ndarray, length: int) -> np.ndarray:
+    """Which flags are among at least ``length`` consecutive ones that are set."""
+    found = np.zeros(len(flags), bool)
+    if np.count_nonzero(flags) >= length:
+        runs = np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)
+        for start, stop in runs[runs[:, 1] - runs[:, 0] >= length]:
+            found[start:stop] = True
+    return found
+
+
 def _decode(text: bytes) -> str:
     return text.decode(errors="replace")
