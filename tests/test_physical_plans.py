@@ -113,6 +113,12 @@ def test_a_bucketed_store_skips_other_months_and_survives_an_upsert(large, golde
     assert_rows(monthly, [("2024-02", 135, None, None)])
 
 
+@pytest.mark.parametrize(("orders", "items"), [(20_000_000, 38_000_000), (30_000_000, 0)])
+def test_suggested_buckets_stay_small_as_the_shop_grows(spark, golden, orders, items):
+    shop = replace(golden, orders=spark.range(orders), order_items=spark.range(items))
+    assert (orders + items) / layout.suggest_buckets(shop) <= 1_500_000
+
+
 def test_a_salted_join_spreads_a_hot_key_evenly(scattered, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 50)
     many = scattered.range(9000).selectExpr("id AS line", "if(id < 6000, 7, id) AS key")

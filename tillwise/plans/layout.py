@@ -1,5 +1,6 @@
 """File layouts that do for Parquet what indexes on dates and foreign keys do for a database."""
 
+import math
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
@@ -29,7 +30,8 @@ _ORDER_LOOKUP = {
 }
 
 _MIN_BUCKETS = 4
-_ITEMS_PER_BUCKET = 50_000_000
+# A bucket cannot be split: one task adds up, sorts and joins its orders and items in memory.
+_ROWS_PER_BUCKET = 1_500_000
 
 
 def with_order_month(orders: DataFrame) -> DataFrame:
@@ -77,8 +79,9 @@ def write_bucketed(shop: Shop, store_dir: str, buckets: int) -> Shop:
 
 
 def suggest_buckets(shop: Shop) -> int:
-    """A number of buckets that suits the shop's size."""
-    return max(_MIN_BUCKETS, shop.order_items.count() // _ITEMS_PER_BUCKET)
+    """A number of buckets that grows with orders and items, so that a bucket's size does not."""
+    rows = shop.orders.count() + shop.order_items.count()
+    return max(_MIN_BUCKETS, math.ceil(rows / _ROWS_PER_BUCKET))
 
 
 def _write_by_month(shop: Shop, store_dir: str, buckets: Buckets | None) -> Shop:
