@@ -21,6 +21,21 @@ _ADAPTIVE_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+# A shop's narrow rows take up to seventy times more room in a task's hash tables and sorts than
+# they do compressed, which is how Spark measures them. Its usual sizes would mean gigabytes a task.
+_NARROW_ROW_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+}
+
+STORED_BYTES_PER_PARTITION = 4 * 2**20
+
+_MAX_FITTED_PARTITIONS = 100_000
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# Tells a number that was fitted to an earlier store from one that the session's owner chose.
+_FITTED_PARTITIONS = "tillwise.fittedPartitions"
+
 # On one machine opening a file is cheap, and Spark's usual minimum sizes leave cores idle.
 _LOCAL_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
@@ -69,6 +84,23 @@ def fit_partitions_to_cores(spark: SparkSession) -> None:
         apply_defaults(spark, {"spark.sql.shuffle.partitions": str(cores)})
 
 
+def fit_partitions_to_store(spark: SparkSession, stored_bytes: int) -> None:
+    """Give a larger store more tasks rather than larger ones, unless the owner has set their sizes.
+
+    Spark merges small shuffle partitions but does not split large ones, so their first number has
+    to grow with the store. It is never lowered.
+    """
+    apply_defaults(spark, _NARROW_ROW_SETTINGS)
+    present = spark.conf.get(_INITIAL_PARTITIONS, None)
+    if present not in (None, spark.conf.get(_FITTED_PARTITIONS, None)):
+        return
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    needed = max(usual, min(stored_bytes // STORED_BYTES_PER_PARTITION, _MAX_FITTED_PARTITIONS))
+    if needed > int(present or usual):
+        for key in (_FITTED_PARTITIONS, _INITIAL_PARTITIONS):
+            spark.conf.set(key, str(needed))
+
+
 def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
     """Apply those of the settings that the session's owner has not chosen."""
     for key, value in settings.items():

@@ -30,6 +30,11 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files at or under this path, which may be a glob pattern."""
+        found = self._system.globStatus(self._path) or []
+        return sum(self._system.getContentSummary(each.getPath()).getLength() for each in found)
+
     def children(self, pattern: str) -> list[str]:
         """Sorted names of the entries of this folder that match a glob pattern."""
         return [status.getPath().getName() for status in self._matches(pattern)]

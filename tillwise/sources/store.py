@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillwise.model import EXPORT_LINES, ORDER_FEED, PRICE_TRIALS, SAVED_FILTERS, SCHEMAS, Shop
-from tillwise.session import tune
+from tillwise.session import fit_partitions_to_store, tune
 from tillwise.sources.files import Location
 from tillwise.sources.tables import TableFolder
 
@@ -19,7 +19,7 @@ class SchemaError(ValueError):
 
 
 def read_shop(spark: SparkSession, store_dir: str, *, verify: bool = False) -> Shop:
-    """Open the four tables of a store, and ``tune`` the session for reading them.
+    """Open the four tables of a store, ``tune`` the session and fit its tasks to their size.
 
     Plain files are read with the declared schemas, which spares a look at their footers. With
     ``verify`` their own schemas are read and checked against the declared ones.
@@ -33,7 +33,12 @@ def read_shop(spark: SparkSession, store_dir: str, *, verify: bool = False) -> S
         reader = spark.read if verify else spark.read.schema(SCHEMAS[table])
         return reader.parquet(_plain_path(store_dir, table))
 
+    def size(table: str) -> int:
+        paths = published.folders(table) if table in published else [_plain_path(store_dir, table)]
+        return sum(Location(spark, path).size() for path in paths)
+
     shop = Shop(**{table: read(table) for table in SCHEMAS})
+    fit_partitions_to_store(spark, sum(map(size, SCHEMAS)))
     if verify:
         check_columns(shop)
     return shop
