@@ -15,6 +15,7 @@ MERGED_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 # Steps that keep an entry in memory for nearly every row of their task.
 STEPS = {
     "saved_filter_kpis": dashboard.saved_filter_kpis,
+    "sales_cube": lambda spark, store: slices.sales_cube(read_shop(spark, store)),
 }
 
 
