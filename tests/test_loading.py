@@ -12,6 +12,7 @@ from tillwise.model import SCHEMAS
 from tillwise.plans import exports, layout, load
 from tillwise.queries.campaigns import win_back_audience
 from tillwise.sources import csv_files, csv_records
+from tillwise.sources.csv_headers import HeadedFiles
 from tillwise.sources.tables import TableFolder
 
 REASONS = {
@@ -145,6 +146,17 @@ def test_columns_are_matched_by_each_files_own_header(spark, store, tmp_path):
     assert_rows(tables.read("refused_files").select("reason", "records"), refused.items())
 
 
+def test_reordered_records_are_quoted_only_where_needed_until_quarantined(spark, store, tmp_path):
+    files = {"products.csv": '\nname,product_id\nplain,P1\n"a, ""b""",P2\nagain,P1\n'}
+    source = write_files(tmp_path / "csv", files)
+    records = csv_records.records_of(HeadedFiles(spark, source).checked_lines())
+    lines = ["P1,plain,,,,", 'P2,"a, ""b""",,,,', "P1,again,,,,"]
+    assert_rows(records.select("line_text"), zip(lines))
+    load.load_csv_by_header(spark, source, store)
+    quarantine = TableFolder(spark, store).read("quarantine")
+    assert_rows(quarantine.select("line_text"), [('"P1","again","","","",""',)])
+
+
 def test_a_strict_load_with_a_repeated_key_changes_nothing(spark, golden, source, store):
     load.load_tables(golden, store)
     with pytest.raises(load.LoadRefused, match="orders 'O1'"):

@@ -12,7 +12,7 @@ refused.
 import logging
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise import scratch
@@ -22,7 +22,7 @@ from tillwise.operators.frames import content_digest, stack
 from tillwise.reports import quality
 from tillwise.sources import csv_records
 from tillwise.sources.csv_files import read_checked_lines
-from tillwise.sources.csv_headers import HeadedFiles
+from tillwise.sources.csv_headers import HeadedFiles, fully_quoted
 from tillwise.sources.literals import literal_rows
 from tillwise.sources.store import check_columns, has_plain_tables, read_shop
 from tillwise.sources.tables import TableFolder, Write
@@ -77,7 +77,7 @@ def load_csv_by_header(
         raise LoadRefused(f"No file can be loaded: {reasons}")
     with scratch.scope(spark):
         findings = {"refused_files": files.refused_files()}
-        _replace_store(store, files.checked_lines(), findings, strict, {})
+        _replace_store(store, files.checked_lines(), findings, strict, {}, fully_quoted())
     refused = store.read("refused_files").groupBy("table_name").agg(F.sum("records").alias("refused"))
     shop = read_shop(spark, store_dir)
     return (
@@ -183,13 +183,21 @@ def _digest(lines: DataFrame) -> str:
 
 
 def _replace_store(
-    store: TableFolder, lines: DataFrame, findings: dict[str, DataFrame], strict: bool, notes: dict
+    store: TableFolder,
+    lines: DataFrame,
+    findings: dict[str, DataFrame],
+    strict: bool,
+    notes: dict,
+    rejected_text: Column | None = None,
 ) -> None:
     records = csv_records.reject_repeats(csv_records.records_of(lines))
     if strict:
         _refuse_any(records.where(F.col("reason") == csv_records.REPEATED_KEY))
     store.start_over()
-    _publish_records(store, records, findings, _digest(lines), append=False, notes=notes)
+    source = _digest(lines)
+    _publish_records(
+        store, records, findings, source, append=False, notes=notes, rejected_text=rejected_text
+    )
 
 
 def _publish_records(
@@ -200,6 +208,7 @@ def _publish_records(
     *,
     append: bool,
     notes: dict,
+    rejected_text: Column | None = None,
 ) -> None:
     counts = records.groupBy("table_name").agg(
         F.count("*").alias("records"),
@@ -210,6 +219,8 @@ def _publish_records(
     if store.read_or_empty(_SOURCES, "digest string").where(F.col("digest") == source).isEmpty():
         tables |= file_findings
         tables["quarantine"] = csv_records.quarantined(records)
+        if rejected_text is not None:
+            tables["quarantine"] = tables["quarantine"].withColumn("line_text", rejected_text)
         tables[_SOURCES] = literal_rows(store.spark, [[source]], "digest string")
     writes = (Write(name, rows, append) for name, rows in tables.items())
     store.publish(*writes, Write("record_counts", counts), **notes)

@@ -136,20 +136,26 @@ def column_totals(shop: Shop) -> DataFrame:
 def column_profile(shop: Shop) -> DataFrame:
     """Rows, nulls, exact distinct values and, for text, total characters of every column."""
     column = ["table_name", "column_name"]
-    cells = stack(_cells(rows, name, SCHEMAS[name].names) for name, rows in shop.tables().items())
-    measured = (
-        cells.groupBy(*column, "value")
-        .count()
-        .groupBy(*column)
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.sum(F.when(F.col("value").isNull(), F.col("count"))).alias("null_count"),
-            F.count("value").alias("distinct_values"),
-            F.sum(F.length("value") * F.col("count")).alias("total_chars"),
-        )
+
+    # Values are counted in their own type, so only the different ones are turned into text.
+    def count_values(table: str, rows: DataFrame, name: str) -> DataFrame:
+        counts = rows.groupBy(F.col(name).alias("value")).count()
+        labelled = counts.select(F.lit(table), F.lit(name), F.col("value").cast("string"), "count")
+        return labelled.toDF(*column, "value", "count")
+
+    counted = stack(
+        count_values(table, rows, name)
+        for table, rows in shop.tables().items()
+        for name in SCHEMAS[table].names
+    )
+    measured = counted.groupBy(*column).agg(
+        F.sum("count").alias("row_count"),
+        F.sum(F.when(F.col("value").isNull(), F.col("count"))).alias("null_count"),
+        F.count("value").alias("distinct_values"),
+        F.sum(F.length("value") * F.col("count")).alias("total_chars"),
     )
     declared = literal_rows(
-        cells.sparkSession,
+        shop.spark,
         ((table, f.name, f.dataType.simpleString()) for table in SCHEMAS for f in SCHEMAS[table]),
         "table_name string, column_name string, type string",
     )

@@ -13,9 +13,12 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.functions.columns import ColumnOrName
 from tillwise.model import SCHEMAS, primary_key
 from tillwise.operators.frames import stack
+from tillwise.session import fork, tune
 from tillwise.sources.csv_files import READ_OPTIONS, check_text, read_located_text
+from tillwise.sources.csv_records import split_fields
 from tillwise.sources.files import escape_glob
 from tillwise.sources.literals import literal_rows
 
@@ -46,10 +49,8 @@ class HeadedFiles:
         self._spark = spark
         self._layouts: dict[tuple, list[str]] = defaultdict(list)
         self.refusals: list[tuple[str, str, str, str]] = []
-        text = read_located_text(spark, source_dir).where(F.col("block") == 0)
-        text = text.withColumn("line_id", F.monotonically_increasing_id()).where("line_text != ''")
-        headers = text.groupBy("table_name", "path").agg(F.min_by("line_text", "line_id"))
-        for table, path, header in sorted(headers.collect()):
+        tune(spark)
+        for table, path, header in sorted(_first_lines(spark, source_dir).collect()):
             names = tuple(next(csv.reader([header.encode().lower().decode()])))
             if reason := _refusal(table, names):
                 self.refusals.append((table, path, header, reason))
@@ -81,7 +82,7 @@ class HeadedFiles:
         return records.withColumn("path", F.col("_metadata.file_path"))
 
     def _in_declared_order(self, table: str, names: Sequence[str], paths: list[str]) -> DataFrame:
-        fields = (_quoted(name) if name in names else F.lit("") for name in SCHEMAS[table].names)
+        fields = (_field(name) if name in names else F.lit("") for name in SCHEMAS[table].names)
         # A record with too few or too many fields becomes a single one, which fits no table.
         line = F.when(F.col("misfit").isNull(), F.concat_ws(",", *fields)).otherwise(_quoted("misfit"))
         return self._read(paths, names).select(
@@ -89,6 +90,26 @@ class HeadedFiles:
         )
 
 
+def fully_quoted() -> Column:
+    """The text of one of the ``checked_lines`` with every field in quotes."""
+    return F.array_join(F.transform(split_fields(), _quoted), ",")
+
+
+def _first_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each file's table, path and first line that is not empty.
+
+    If opening a file costs as much as a whole partition, no two files share one. A file's first line
+    is then its partition's first row, and the other lines need no sorting or grouping.
+    """
+    session = fork(spark)
+    whole_partition = session.conf.get("spark.sql.files.maxPartitionBytes")
+    session.conf.set("spark.sql.files.openCostInBytes", whole_partition)
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    lines = read_located_text(session, source_dir).where("block = 0 and line_text != ''")
+    first_id = F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    return lines.where(F.monotonically_increasing_id() == first_id).drop("block")
+
+
 def _refusal(table: str, names: Sequence[str]) -> str | None:
     if table not in SCHEMAS:
         return UNKNOWN_TABLE
@@ -99,6 +120,12 @@ def _refusal(table: str, names: Sequence[str]) -> str | None:
     return REPEATED_COLUMN if len(set(names)) < len(names) else None
 
 
-def _quoted(name: str) -> Column:
-    escaped = F.replace(F.coalesce(name, F.lit("")), F.lit('"'), F.lit('""'))
+def _field(name: str) -> Column:
+    """A value in quotes only if it needs them, as a line without any is far cheaper to split."""
+    value = F.coalesce(name, F.lit(""))
+    return F.when(value.contains(",") | value.contains('"'), _quoted(name)).otherwise(value)
+
+
+def _quoted(value: ColumnOrName) -> Column:
+    escaped = F.replace(F.coalesce(value, F.lit("")), F.lit('"'), F.lit('""'))
     return F.concat(F.lit('"'), escaped, F.lit('"'))

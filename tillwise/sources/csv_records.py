@@ -111,11 +111,14 @@ def header_faults(lines: DataFrame) -> DataFrame:
 def reject_repeats(records: DataFrame) -> DataFrame:
     """Of the sound records that share a key, keep the first by file name and line number.
 
-    ``records`` is read twice and should be stored. Only keys are shuffled to find the repeats.
+    ``records`` is read three times and should be stored. Only hashes of the keys are shuffled at
+    first, and just the records that share one are compared by key and place.
     """
     place = F.struct("file_name", "line_no", "line_id")
+    sound = records.where(F.col("reason").isNull()).withColumn("key_hash", F.xxhash64(*KEY))
+    shared = materialize(sound.groupBy("key_hash").count().where("count > 1").drop("count"))
     repeated = materialize(
-        records.where(F.col("reason").isNull())
+        sound.join(shared, "key_hash", "left_semi")
         .groupBy(*KEY)
         .agg(F.min(place)["line_id"].alias("first_line"), F.count("*").alias("records"))
         .where(F.col("records") > 1)
