@@ -16,6 +16,7 @@ MERGED_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 STEPS = {
     "saved_filter_kpis": dashboard.saved_filter_kpis,
     "sales_cube": lambda spark, store: slices.sales_cube(read_shop(spark, store)),
+    "product_sales": lambda spark, store: sales.product_sales(read_shop(spark, store)),
 }
 
 
