@@ -18,6 +18,7 @@ STEPS = {
     "sales_cube": lambda spark, store: slices.sales_cube(read_shop(spark, store)),
     "product_sales": lambda spark, store: sales.product_sales(read_shop(spark, store)),
     "broken_keys": lambda spark, store: quality.broken_keys(read_shop(spark, store)),
+    "implausible_orders": lambda spark, store: quality.implausible_orders(read_shop(spark, store)),
 }
 
 
