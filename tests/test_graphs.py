@@ -1,6 +1,7 @@
 """Components, itemsets and PageRank against brute force."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations, pairwise, permutations
 
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, rows_of, run_duckdb
+from tillwise.operators import tiles
 from tillwise.operators.cooccurrence import CooccurrenceGraph, frequent_itemsets
 from tillwise.operators.frames import stack
 from tillwise.operators.graph import connected_components, pagerank
@@ -73,6 +75,22 @@ def test_pagerank_solves_slowly_mixing_graphs_too(spark, bulk_size):
     assert_ranks(rows_of(ranked), baskets)
 
 
+@pytest.mark.parametrize(("edges_per_tile", "lone_pairs"), [(1000, 1), (4, 1), (4, 200)])
+def test_inflows_are_exact_however_the_edges_are_tiled(spark, monkeypatch, edges_per_tile, lone_pairs):
+    monkeypatch.setattr(tiles, "EDGES_PER_TILE", edges_per_tile)
+    baskets = [*random_baskets(2), *([f"x{n}", f"y{n}"] for n in range(lone_pairs))]
+    values = {item: n + 0.5 for n, item in enumerate(sorted({*sum(baskets, [])}))}
+    expected = Counter()
+    for a, b in (pair for basket in baskets for pair in permutations(basket, 2)):
+        expected[a] += values[b]
+    given = literal_rows(spark, values.items(), "node string, value double")
+    flows = CooccurrenceGraph(members_of(spark, baskets)).inflows(given)
+    assert_rows(flows.groupBy("node").sum("value"), expected.items())
+    # Only a graph too sparse for tiles reads its edges as rows in a pass.
+    plan = flows._jdf.queryExecution().executedPlan().toString()
+    assert bool(re.search("ReadSchema.*partner", plan)) == (lone_pairs == 200)
+
+
 def test_product_ranks_match_the_exact_solution(spark, awkward_store):
     statement = f"SELECT list(product_id) FROM ({duckdb_sql('baskets')}) GROUP BY order_id"
     baskets = [basket for (basket,) in rows_of(run_duckdb(statement, awkward_store))]

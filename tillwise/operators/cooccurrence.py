@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import is_true, zero_if_null
 from tillwise.operators.frames import stack
 from tillwise.operators.ranking import top_k_per_group
+from tillwise.operators.tiles import TiledEdges, both_ways
 from tillwise.scratch import ScratchTable, materialize
 from tillwise.session import map_concurrently, run_concurrently
 
@@ -250,22 +251,25 @@ class CooccurrenceGraph:
             ordinary.agg(F.collect_list("item").alias("items"))
             .select("items", F.explode("items").alias("item"))
             .select("item", F.explode("items").alias("partner"))
-            .where(F.col("item") != F.col("partner"))
+            .where(F.col("item") < F.col("partner"))
             .groupBy("item", "partner")
             .agg(F.count("*").alias("weight"))
         )
         self._bulk, self._edges = map_concurrently(
             members.sparkSession, materialize, [members.join(bulk, "basket"), edges]
         )
+        self._tiled = TiledEdges(self._edges)
 
     def nodes(self) -> DataFrame:
         """Each ``node`` that has a neighbour, with its ``neighbours`` and total edge ``weight``."""
         in_bulk = _BulkNeighbours(self._bulk, self._bulk_size)
+        doubtful = both_ways(self._possibly_in_bulk())
         parts = [
             in_bulk.counts(),
-            in_bulk.strangers(self._edges).withColumn("neighbours", F.lit(1)),
+            both_ways(self._edges).select("item", "weight", F.lit(1).alias("neighbours")),
+            doubtful.select("item", F.lit(-1).alias("neighbours")),
+            in_bulk.strangers(doubtful).withColumn("neighbours", F.lit(1)),
             self._bulk.select("item", (F.col("size") - 1).alias("weight")),
-            self._edges.select("item", "weight"),
         ]
         return (
             stack(parts)
@@ -275,7 +279,6 @@ class CooccurrenceGraph:
 
     def inflows(self, values: DataFrame) -> DataFrame:
         """``(node, value)`` rows that add up to the weighted sum of each node's neighbours."""
-        built = self._edges.join(values.withColumnRenamed("node", "partner"), "partner")
         in_bulk = self._bulk.join(values.withColumnRenamed("node", "item"), "item")
         # A giant basket's total is copied once per salt, so that many tasks hand it back.
         salts = F.ceil(F.col("size") / _ITEMS_PER_SALT)
@@ -285,8 +288,15 @@ class CooccurrenceGraph:
             .select("basket", "total", _every_part(salts).alias("salt"))
         )
         implied = in_bulk.withColumn("salt", _own_part(salts)).join(totals, ["basket", "salt"])
-        return (
-            built.select("item", F.col("weight") * F.col("value"))
-            .union(implied.select("item", F.col("total") - F.col("value")))
-            .toDF("node", "value")
-        )
+        through_bulk = implied.select("item", F.col("total") - F.col("value"))
+        return self._tiled.inflows(values).union(through_bulk)
+
+    def _possibly_in_bulk(self) -> DataFrame:
+        """The edges whose ends may also share a bulk basket, and so be counted there already.
+
+        Each bulk basket sets one of 64 bits in the ``marks`` of its items.
+        """
+        bit = F.expr("shiftleft(1L, pmod(hash(basket), 64))")
+        marks = materialize(self._bulk.groupBy("item").agg(F.bit_or(bit).alias("marks")))
+        marked = self._edges.join(marks, "item").join(marks.toDF("partner", "others"), "partner")
+        return materialize(marked.where("(marks & others) != 0").select("item", "partner"))
