@@ -11,6 +11,7 @@ three kinds of evidence, each with its own level of sales:
 Each category is fitted first, and a product with little evidence of its own leans on that.
 """
 
+import math
 from collections.abc import Sequence
 from itertools import product
 
@@ -22,8 +23,10 @@ from tillwise.functions.money import cents
 from tillwise.model import Shop
 from tillwise.operators.frames import stack
 from tillwise.reports import products
-from tillwise.scratch import ScratchTable, materialize
+from tillwise.scratch import ScratchTable, materialize, new_folder
 from tillwise.session import run_concurrently
+from tillwise.sources.buckets import Buckets
+from tillwise.sources.tables import TableFolder, Write
 
 # The effects assumed without evidence: on the log price paid, on its square and on the discount.
 PRIORS = {"price_elasticity": -2.0, "elasticity_drift": 0.0, "discount_response": 0.0}
@@ -37,6 +40,9 @@ _STRIDE = 4.0
 _PRICE_STEPS, _DISCOUNT_STEPS = 60, 4
 _AXES = range(len(PRIORS))
 
+# The order lines and trials whose evidence one task reads.
+_ROWS_PER_BUCKET = 1_000_000
+
 
 def price_recommendations(
     shop: Shop, trials: DataFrame | None = None, price_changes: Sequence[float] | None = None
@@ -53,7 +59,7 @@ def price_recommendations(
     due, evidence = run_concurrently(
         shop.spark,
         lambda: materialize(products.high_volume_low_margin_products(shop)),
-        lambda: materialize(_evidence(shop, trials).join(catalogue, "product_id")),
+        lambda: _evidence_by_product(shop, trials, catalogue),
     )
     in_lines = F.col("kind") == "lines"
     lines = F.when(in_lines, F.col("exposure"))
@@ -131,6 +137,21 @@ def _option(price: Column, discount: Column) -> Column:
     return F.struct(profit.alias("profit"), price.alias("price"), discount.alias("discount"))
 
 
+def _evidence_by_product(shop: Shop, trials: DataFrame | None, catalogue: DataFrame) -> DataFrame:
+    """The catalogue's evidence, stored in buckets by product so that no Newton step shuffles it."""
+    spark = shop.spark
+    size = shop.order_items.count() + (0 if trials is None else trials.count())
+    number = max(spark.sparkContext.defaultParallelism, math.ceil(size / _ROWS_PER_BUCKET))
+    folder = TableFolder(spark, new_folder(spark, "evidence"))
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        folder.publish(Write(name, rows, partition_by="kind", buckets=Buckets("product_id", number)))
+        return folder.read(name)
+
+    offers = store("offers", _evidence(shop, trials).repartition(number, "product_id"))
+    return store("evidence", offers.join(catalogue, "product_id"))
+
+
 def _evidence(shop: Shop, trials: DataFrame | None) -> DataFrame:
     """Offers of a ``list_price`` and ``discount``, with their ``exposure`` and what they ``sold``."""
     month = F.year("order_date") * 12 + F.month("order_date")
@@ -151,8 +172,12 @@ def _evidence(shop: Shop, trials: DataFrame | None) -> DataFrame:
     kinds = {"lines": by_discount.join(catalogue_price, "product_id"), "months": _months(lines)}
     if trials is not None:
         sound = "list_price > 0 and discount >= 0 and discount < 1 and visitors > 0 and units >= 0"
-        offers = trials.where(sound).drop("trial_id").distinct()
-        kinds["trials"] = offers.withColumnsRenamed({"visitors": "exposure", "units": "sold"})
+        # Trials on the same terms add up to one offer, however often a product is tried.
+        terms = ("product_id", "list_price", "discount")
+        offers = trials.where(sound).drop("trial_id").repartition(*terms).distinct()
+        kinds["trials"] = offers.groupBy(*terms).agg(
+            F.sum("visitors").alias("exposure"), F.sum("units").alias("sold")
+        )
     numbers = [F.col(name).cast("double") for name in ("list_price", "discount", "exposure", "sold")]
     return stack(
         rows.select("product_id", F.lit(kind).alias("kind"), *numbers) for kind, rows in kinds.items()
@@ -206,8 +231,10 @@ def _fit(evidence: DataFrame, start: DataFrame, key: str) -> DataFrame:
     moved = F.array(*(effects[i] + step[i] / F.hypot(length / _STRIDE, 1.0) for i in _AXES))
 
     for _ in range(_MAX_NEWTON_STEPS):
+        # Products are too many to broadcast, and a merge join would sort the evidence in each step.
+        lookup = fitted.hint("shuffle_hash") if key == "product_id" else fitted
         stepped = ScratchTable(
-            evidence.join(fitted, key)
+            evidence.join(lookup, key)
             .withColumns({"x": F.array(*features), "expected": F.col("exposure") * _appeal(features)})
             .groupBy(*{key, "product_id"}, "kind")
             .agg(*(value.alias(name) for name, value in sums.items()))
