@@ -109,18 +109,26 @@ def _shared_evidence(
         .agg(F.collect_list("product_id").alias("products"))
         .select("part", "products", F.explode("products").alias("product_id"))
         .select("part", "product_id", F.explode("products").alias("suggestion"))
-        .where(F.col("product_id") != F.col("suggestion"))
+        .where(F.col("product_id") < F.col("suggestion"))
         .groupBy(*pair)
         .agg(*sums)
     )
+    # Most pairs have met once, and then nothing is left of their evidence.
+    sure = F.col("evidence") - F.sqrt("variance")
     if not lines.metrics["faint"]:
-        return met
+        return _both_ways(met.where(sure > shrinkage * _PRIOR_BASKETS))
 
     faint = lines.rows.where(part <= shrinkage)
-    at_most = F.col("evidence") + zero_if_null("faint_evidence")
+    # Faint baskets can only add to the variance.
+    at_most = sure + zero_if_null("faint_evidence")
+    in_faint = ScratchTable(
+        faint.groupBy("product_id").agg(F.sum(part).alias("faint_evidence")),
+        most=F.max("faint_evidence"),
+    )
     hopeful = materialize(
-        met.join(counts, "product_id")
-        .join(faint.groupBy("product_id").agg(F.sum(part).alias("faint_evidence")), "product_id", "left")
+        _both_ways(met.where(sure + in_faint.metrics["most"] > shrinkage * _PRIOR_BASKETS))
+        .join(counts, "product_id")
+        .join(in_faint.rows, "product_id", "left")
         .where(at_most > shrinkage * (F.col("count") + _PRIOR_BASKETS))
         .select(*met.columns)
     )
@@ -134,6 +142,13 @@ def _shared_evidence(
     return stack([hopeful, looked_up]).groupBy(*pair).agg(*totals)
 
 
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    """Each pair's sums twice, with either product as the ``suggestion``."""
+    back = F.struct(F.col("suggestion").alias("product_id"), F.col("product_id").alias("suggestion"))
+    ways = F.inline(F.array(F.struct("product_id", "suggestion"), back))
+    return pairs.select(ways, "evidence", "variance")
+
+
 def holdings(history: DataFrame) -> DataFrame:
     """Per buyer and product in ``purchases``: its ``part`` of them, and their ``kinds`` in all."""
     owned = materialize(history.groupBy(*_PAIR).count())
@@ -155,20 +170,35 @@ def recommend(model: FittedModel, owned: DataFrame, length: int = LIST_LENGTH) -
     suggested = owned.join(model.tables["associations"], "product_id").select(
         "customer_id", F.col("suggestion").alias("product_id"), "kinds", "share", pull.alias("pull")
     )
-    popular = _top_of_ranking(owned, model.tables["popularity"], length)
+    offers = stack([suggested, _top_of_ranking(owned, model.tables["popularity"], length), owned])
+    is_salted = F.col("kinds") > KINDS_PER_SALT
+    usual = _open_pages(offers.where(~is_salted).repartition("customer_id"))
     salt = F.pmod(F.hash("product_id"), F.ceil(F.col("kinds") / KINDS_PER_SALT))
     group = ["customer_id", "salt"]
+    salted = _open_pages(offers.where(is_salted)).withColumn("salt", salt).repartition(*group)
+    finalists = _best_new(salted, group, length)
+    best = [
+        _best_new(usual, ["customer_id"], length),
+        top_k_per_group(finalists, ["customer_id"], "score", "product_id", length),
+    ]
+    return stack(best).select("customer_id", "position", "product_id", "score")
+
+
+def _open_pages(offers: DataFrame) -> DataFrame:
+    """The offers, with a row for each product in place of a page of the ranking."""
+    entry = {name: F.coalesce(name, f"entry.{name}") for name in ("product_id", "share")}
+    opened = offers.withColumn("entry", F.explode_outer("entries"))
+    return opened.withColumns(entry).drop("entries", "entry")
+
+
+def _best_new(offers: DataFrame, group: list[str], length: int) -> DataFrame:
+    """Per group, the best-scoring of the products that are offered and not owned."""
     candidates = (
-        stack([suggested, popular, owned])
-        .withColumn("salt", salt)
-        .repartition(*group)
-        .groupBy(*group, "product_id")
+        offers.groupBy(*group, "product_id")
         .agg((F.max("share") + total("pull")).alias("score"), F.count("part").alias("owned"))
         .where(F.col("owned") == 0)
     )
-    finalists = top_k_per_group(candidates, group, "score", "product_id", length)
-    best = top_k_per_group(finalists, ["customer_id"], "score", "product_id", length)
-    return best.select("customer_id", "position", "product_id", "score")
+    return top_k_per_group(candidates, group, "score", "product_id", length)
 
 
 def _rank_products(rows: DataFrame) -> DataFrame:
@@ -179,15 +209,16 @@ def _top_of_ranking(owned: DataFrame, ranking: DataFrame, length: int) -> DataFr
     """For each buyer, enough of the ranking to hold its first ``length`` products new to them.
 
     The ranking is read in pages of ``length``. Everyone gets the first page, and needs another
-    only after a page on which they own something.
+    only after a page on which they own something. A page travels as one row, with its ``entries``.
     """
-    position, page = F.col("position"), F.col("page")
+    position = F.col("position")
     within_reach = owned.join(ranking, "product_id").where(position < F.col("kinds") + length)
     pages = owned.select("customer_id", "kinds", F.lit(0).alias("page")).union(
         within_reach.select("customer_id", "kinds", F.ceil(position / length))
     )
-    positions = F.explode(F.sequence(page * length + 1, page * length + length))
-    return pages.distinct().withColumn("position", positions).join(ranking, "position")
+    entries = F.collect_list(F.struct(*ranking.drop("position").columns)).alias("entries")
+    contents = ranking.groupBy(F.floor((position - 1) / length).alias("page")).agg(entries)
+    return salted_join(materialize(pages.distinct()), contents, "page", "customer_id").drop("page")
 
 
 def backtest_recommender(shop: Shop, cutoff: date, output_dir: str) -> DataFrame:
@@ -221,8 +252,8 @@ def _most_bought(owned: DataFrame, later: DataFrame) -> DataFrame:
     """The baseline's lists, for just those buyers who bought again and so can score a hit."""
     buyers = materialize(later.select("customer_id").distinct())
     returning = owned.join(buyers, "customer_id", "left_semi")
-    offers = _top_of_ranking(returning, _rank_products(owned), LIST_LENGTH)
-    new = offers.join(owned, _PAIR, "left_anti")
+    pages = _top_of_ranking(returning, _rank_products(owned), LIST_LENGTH)
+    new = pages.select("customer_id", F.inline("entries")).join(owned, _PAIR, "left_anti")
     return top_k_per_group(new, ["customer_id"], "count", "product_id", LIST_LENGTH)
 
 
