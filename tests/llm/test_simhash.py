@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_rows
 from tests.llm import texts
 from tests.llm.texts import ODD_TEXTS, corpus, edited, link_every_pair, prose
-from tillwise.llm.simhash import as_hex, hamming_join, likeness, with_fingerprint
+from tillwise.llm import linking
+from tillwise.llm.simhash import as_hex, hamming_join, likeness, link_near_copies, with_fingerprint
 from tillwise.sources.literals import literal_rows
 
 FINGERPRINTS = "doc_id long, fingerprint long"
@@ -36,6 +37,14 @@ def test_fingerprints_are_the_weighted_vote_of_all_terms(spark):
     assert_rows(found, [(key, f"{simhash(text):016x}") for key, text in rows] * 2)
 
 
+def test_fingerprints_do_not_depend_on_the_place_in_a_large_batch(spark):
+    rng = random.Random(3)
+    made = [prose(rng, 9000), None, prose(rng, 5000), "one"]
+    hexes = [f"{simhash(text):016x}" for text in made]
+    found = with_fingerprint(corpus(spark, enumerate(made * 20), 1))
+    assert_rows(found.select("doc_id", as_hex("fingerprint")), enumerate(hexes * 20))
+
+
 def test_likeness_falls_as_texts_differ(spark):
     rng = random.Random(2)
     originals = [prose(rng, 300) for _ in range(40)]
@@ -69,3 +78,26 @@ def test_extra_columns_and_empty_tables(spark):
     docs = texts.with_clashing_columns(corpus(spark, [(1, "some text")]))
     texts.assert_columns_survive(with_fingerprint(docs), "fingerprint")
     assert hamming_join(with_fingerprint(docs.limit(0))).isEmpty()
+
+
+def test_near_copies_are_found_without_comparing_unrelated_documents(spark, monkeypatch):
+    rng = random.Random(4)
+    made = [prose(rng, 200) for _ in range(60)]
+    made += [edited(rng, text, 1) for text in made[:3]]
+    values = [rng.getrandbits(64) for _ in made]
+    # The first pair is close, both of the second are close to strangers, and the third is isolated.
+    values[60], values[10], values[11] = values[0] ^ 7, values[1] ^ 0x3FFF, values[61] ^ 1
+    values[12], values[13] = values[2] ^ 0x7FFF, values[62] ^ 0x7FFF
+    compared, compare_cells = [], linking.compare_cells
+
+    def counting(members, find_links):
+        compared.append(members.count())
+        return compare_cells(members, find_links)
+
+    monkeypatch.setattr(linking, "compare_cells", counting)
+    monkeypatch.setattr("tillwise.llm.simhash._WIDE_BLOCK_ROWS", 3)
+    fingerprints = literal_rows(spark, enumerate(map(signed, values)), FINGERPRINTS)
+    found = link_near_copies(corpus(spark, enumerate(made)), fingerprints)
+    linked = {0: 0, 60: 0, 1: 1, 61: 1}
+    assert_rows(found, [(key, linked.get(key, key), int(key in linked)) for key in range(63)])
+    assert sum(compared) < len(made)

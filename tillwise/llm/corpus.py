@@ -33,8 +33,13 @@ def stored(rows: DataFrame) -> DataFrame:
     Otherwise those files stay until a garbage collection, and a job needs the disk of all its steps
     at once.
     """
+    return stored_table(rows).rows
+
+
+def stored_table(rows: DataFrame) -> ScratchTable:
+    """As ``stored``, for a table that is to be discarded early."""
     with _freeing_shuffle_files(rows.sparkSession):
-        return ScratchTable(rows).rows
+        return ScratchTable(rows)
 
 
 def stores_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:

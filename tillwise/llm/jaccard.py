@@ -11,6 +11,7 @@
 """
 
 import math
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
 
@@ -22,10 +23,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm import linking
-from tillwise.llm.corpus import stored, stores_result, unused_name
+from tillwise.llm.corpus import stored, stored_table, stores_result, unused_name
 from tillwise.llm.prefix_tree import similar_sets
 from tillwise.llm.shingles import ShingleOrder
+from tillwise.llm.words import word_hashes
 from tillwise.llm.workers import text_udf
+from tillwise.operators.frames import stack
 
 # However short a set is, it takes this much of a block, which limits the pairs in a cell.
 _LEAST_LOAD = 500
@@ -36,7 +39,13 @@ _WHOLE_SET = "struct<signature binary, tokens array<long>>"
 
 @stores_result
 def jaccard_join(
-    docs: DataFrame, n: int = 5, threshold: float = 0.8, block_shingles: int = 500_000
+    docs: DataFrame,
+    n: int = 5,
+    threshold: float = 0.8,
+    block_shingles: int = 500_000,
+    *,
+    passes: int = 1,
+    screen: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
@@ -44,31 +53,41 @@ def jaccard_join(
     shingle. Two rows link when their sets' Jaccard similarity is at least ``threshold``, compared as
     exact fractions. Shingles are told apart by 56-bit hashes. ``component_id`` is the smallest id
     that links lead to. A task compares two blocks of about ``block_shingles`` shingles at a time;
-    the result does not depend on that.
+    the result does not depend on that. Nor does it depend on the number of ``passes`` in which the
+    shingles and the texts are shuffled; more of them need less disk at a time.
+
+    ``screen`` may narrow the candidates before they are compared in full. It gets rows with a
+    ``doc_id`` and the ``root`` id of the candidates around it, and returns those to keep.
 
     A text without words links with nothing, and so does a row without an id, whose component is
     null. Repeated rows link with each other, and rows that share an id share a component.
     """
     if n < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need at least one word, and the threshold must be in (0, 1]")
+    if passes < 1:
+        raise ValueError("There must be at least one pass")
     spark, least = docs.sparkSession, Fraction(threshold).limit_denominator(10**6)
     docs = docs.select("doc_id", "text")
     order = ShingleOrder.learn(docs, n)
 
-    summarise = text_udf(spark, partial(_summarise, order, least), _SUMMARY)
-    summaries = stored(docs.select("doc_id", summarise("text").alias("s")).select("doc_id", "s.*"))
-    classes = linking.copy_classes(summaries, "n_shingles")
-    members = _with_blocks(_route(summaries, classes), block_shingles)
+    summarise = text_udf(spark, partial(_summarise, order, least), _SUMMARY, word_hashes)
+    table = stored_table(docs.select("doc_id", summarise("text").alias("s")).select("doc_id", "s.*"))
+    summaries = table.rows
+    signed = stored(summaries.select("doc_id", "signature", "n_shingles"))
+    classes = linking.copy_classes(signed, "n_shingles")
+    members = _with_blocks(_route(summaries, classes, passes), block_shingles)
     prefixes = summaries.select("signature", F.col("prefix").alias("tokens"))
     hopeful = _walk_trees(members, prefixes, least)
+    table.discard()
+    if screen:
+        hopeful = screen(hopeful)
 
     survivors = hopeful.groupBy("signature").agg(F.collect_set("group").alias("groups"))
     survivors = stored(classes.join(survivors, "signature"))
-    spell_out = text_udf(spark, partial(_spell_out, order), _WHOLE_SET)
-    sets = docs.join(survivors, "doc_id", "left_semi").select(spell_out("text").alias("s"))
-    tallies = _walk_trees(_with_blocks(survivors, block_shingles), stored(sets.select("s.*")), least)
-
-    signed = summaries.select("doc_id", "signature", "n_shingles")
+    spell_out = text_udf(spark, partial(_spell_out, order), _WHOLE_SET, word_hashes)
+    texts = (part.join(survivors, "doc_id", "left_semi") for part in _parts(docs, "doc_id", passes))
+    sets = stack(stored(part.select(spell_out("text").alias("s")).select("s.*")) for part in texts)
+    tallies = _walk_trees(_with_blocks(survivors, block_shingles), sets, least)
     return linking.with_components(signed, classes, tallies).drop("signature")
 
 
@@ -85,7 +104,12 @@ def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8) ->
     return docs.where("doc_id is null").unionByName(firsts)
 
 
-def _route(summaries: DataFrame, classes: DataFrame) -> DataFrame:
+def _parts(rows: DataFrame, key: str, parts: int) -> list[DataFrame]:
+    """The rows, dealt out by a hash of their key."""
+    return [rows.where(F.pmod(F.xxhash64(key), parts) == part) for part in range(parts)]
+
+
+def _route(summaries: DataFrame, classes: DataFrame, passes: int) -> DataFrame:
     """The classes that share a key with another, each with the ``groups`` of its keys.
 
     A key is a shingle of the prefix combined with a size class. A set offers its own class and
@@ -97,10 +121,16 @@ def _route(summaries: DataFrame, classes: DataFrame) -> DataFrame:
         .select("name", "size_class", F.explode("prefix").alias("shingle"))
         .select("name", F.expr("shingle ^ size_class").alias("key"))
     )
+    memberships = stack(_memberships(part) for part in _parts(keys, "key", passes))
+    routes = memberships.groupBy("name").agg(F.collect_set("group").alias("groups"))
+    return stored(classes.select("*", name).join(routes, "name").drop("name"))
+
+
+def _memberships(keys: DataFrame) -> DataFrame:
+    """Each ``name`` with the ``group`` of every key that it shares with another."""
     shared = keys.groupBy("key").agg(F.min("name").alias("group"), F.max("name").alias("last"))
     shared = stored(shared.where(F.col("group") != F.col("last")).drop("last"))
-    routes = keys.join(shared, "key").groupBy("name").agg(F.collect_set("group").alias("groups"))
-    return stored(classes.select("*", name).join(routes, "name").drop("name"))
+    return stored(keys.join(shared.hint("shuffle_hash"), "key").select("name", "group").distinct())
 
 
 def _with_blocks(routed: DataFrame, block_shingles: int) -> DataFrame:
@@ -123,8 +153,8 @@ def _walk_trees(members: DataFrame, sets: DataFrame, threshold: Fraction) -> Dat
     return linking.compare_cells(cells, partial(_find_links, threshold))
 
 
-def _summarise(order: ShingleOrder, threshold: Fraction, text: bytes) -> tuple:
-    signature, shingles = _spell_out(order, text)
+def _summarise(order: ShingleOrder, threshold: Fraction, words: np.ndarray) -> tuple:
+    signature, shingles = _spell_out(order, words)
     size = len(shingles)
     if not size:
         return None, 0, None, None
@@ -133,8 +163,8 @@ def _summarise(order: ShingleOrder, threshold: Fraction, text: bytes) -> tuple:
     return signature, size, shingles[: size - overlap + 1].copy(), list(size_classes)
 
 
-def _spell_out(order: ShingleOrder, text: bytes) -> tuple[bytes, np.ndarray]:
-    shingles = order.sorted_set(text)
+def _spell_out(order: ShingleOrder, words: np.ndarray) -> tuple[bytes, np.ndarray]:
+    shingles = order.sorted_set_of(words)
     return xxhash.xxh3_128_digest(shingles), shingles.view(np.int64)
 
 

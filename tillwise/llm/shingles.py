@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillwise.llm.workers import HASH_MULTIPLIER, hash_all, prepare_workers, utf8
+from tillwise.llm.words import word_hashes
+from tillwise.llm.workers import HASH_MULTIPLIER, prepare_workers
 
 _RAREST = 255
 
@@ -50,7 +51,10 @@ class ShingleOrder:
 
     def sorted_set(self, text: bytes) -> np.ndarray:
         """The distinct shingles in order: 8 bits of frequency above 56 bits of hash."""
-        words = _word_hashes(text)
+        return self.sorted_set_of(next(word_hashes(pa.array([text]))))
+
+    def sorted_set_of(self, words: np.ndarray) -> np.ndarray:
+        """``sorted_set`` of a text that is given as the hashes of its words."""
         shingles = _fold_windows(words, self.n, HASH_MULTIPLIER)
         by_words = _fold_windows(self.word_rarity[_slots(words)].astype(np.uint64), self.n, 1)
         frequency = _RAREST - np.minimum(by_words, self.shingle_rarity[_slots(shingles)])
@@ -58,10 +62,6 @@ class ShingleOrder:
         return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 
 
-def _word_hashes(text: bytes) -> np.ndarray:
-    return hash_all(text.lower().split())
-
-
 def _slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes.view(np.int64) >> 16) & (_SLOTS - 1)
 
@@ -79,8 +79,7 @@ def _fold_windows(values: np.ndarray, n: int, multiplier) -> np.ndarray:
 def _count(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((2, _SLOTS), np.int64)
     for batch in batches:
-        for text in utf8(batch["text"]):
-            words = _word_hashes(text)
+        for words in word_hashes(batch["text"]):
             np.add.at(counts[0], _slots(words), 1)
             # Indexed addition counts a slot once, however often the text repeats its shingle.
             counts[1, _slots(_fold_windows(words, n, HASH_MULTIPLIER))] += 1

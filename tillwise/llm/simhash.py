@@ -3,13 +3,14 @@
 The search follows Manku, Jain and Das Sarma, "Detecting near-duplicates for web crawling" (2007).
 """
 
-from collections import Counter
+import math
 from collections.abc import Sequence
 from functools import partial
 from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,17 +18,22 @@ from tillwise.functions.columns import ColumnOrName, as_column
 from tillwise.llm import linking
 from tillwise.llm.corpus import stored, stores_result
 from tillwise.llm.jaccard import jaccard_join
-from tillwise.llm.workers import hash_all, text_udf
+from tillwise.llm.words import Words, in_steps
+from tillwise.llm.workers import prepare_workers
 
 BITS = 64
 
 # Texts with a Jaccard similarity of 0.8 mostly differ in 2 to 7 bits, but the tail is long.
 NEAR_COPY_RADIUS = 14
 
-# A wide radius makes few, large groups, and a row is sent once for each block of its group.
+# Within a wide radius the tables rule out little, so fingerprints are scanned in blocks this large.
 _WIDE_BLOCK_ROWS = 20_000
+_FIRST_BLOCKS = 4
+
+# So many passes keep the exact check's shuffle files smaller than the corpus.
+_CHECK_PASSES = 3
 _FULL_WEIGHT_BYTES = 12
-_TERMS_PER_STEP = 4096
+_BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)).reshape(256, 8).astype(np.float64)
 
 
 def with_fingerprint(
@@ -40,7 +46,8 @@ def with_fingerprint(
     so that a fingerprint depends on its text alone and can be compared across corpora. A tied vote
     gives 0, so a null or empty text has the fingerprint 0. Other columns are not looked at.
     """
-    return docs.withColumn(name, text_udf(docs.sparkSession, _fingerprint, "long")(text))
+    prepare_workers(docs.sparkSession)
+    return docs.withColumn(name, F.arrow_udf(_fingerprints, "long")(text))
 
 
 def likeness(a: ColumnOrName, b: ColumnOrName) -> Column:
@@ -87,15 +94,68 @@ def link_near_copies(
     ``radius`` bits are checked exactly by ``jaccard_join``, whose rules for ``n``, ``threshold``,
     nulls and repeated rows apply. So texts that merely share their words never link, and a near copy
     is missed only if one of the two has no fingerprint at all within the radius.
+
+    In a large corpus most fingerprints have another that close, and finding them all takes every
+    pair. So only the documents that the join's lossless prefix filter leaves are searched for.
+    """
+    if not 0 <= radius < BITS:
+        raise ValueError(f"Need 0 <= radius < {BITS}")
+    screen = partial(_with_close_fingerprint, fingerprints, radius)
+    return jaccard_join(docs, n, threshold, passes=_CHECK_PASSES, screen=screen).drop("n_shingles")
+
+
+def _with_close_fingerprint(
+    fingerprints: DataFrame, radius: int, candidates: DataFrame
+) -> DataFrame:
+    """The candidates whose fingerprint lies within the radius of that of any other document.
+
+    For nearly all, the ``root`` that they come with is such a document.
     """
-    signed, classes, tallies = _search_tables(fingerprints, radius, radius + 1, _WIDE_BLOCK_ROWS)
-    close = classes.where("copies > 1").select("signature").union(tallies.select("signature"))
-    suspects = stored(signed.join(close.distinct(), "signature", "left_semi").select("doc_id"))
-    checked = jaccard_join(_texts_of(docs, suspects), n, threshold).drop("n_shingles")
-    alone = signed.join(suspects, "doc_id", "left_anti").select(
-        "doc_id", F.col("doc_id").alias("component_id"), F.lit(0).alias("n_links")
+    signed = stored(fingerprints.select("doc_id", F.col("fingerprint").alias("signature")).dropna())
+    classes = linking.copy_classes(signed)
+    pairs = candidates.select("doc_id", "root").distinct().join(signed, "doc_id")
+    pairs = stored(pairs.join(signed.toDF("root", "other"), "root", "left"))
+    close = pairs.where(f"doc_id != root and bit_count(signature ^ other) <= {radius}")
+    settled = close.select(F.explode(F.array("signature", "other"))).union(
+        classes.where("copies > 1").select("signature")
     )
-    return checked.unionByName(alone)
+    isolated = _isolated(stored(pairs.select("signature").subtract(settled)), classes, radius)
+    suspects = stored(pairs.join(isolated, "signature", "left_anti").select("doc_id").distinct())
+    return candidates.join(suspects, "doc_id", "left_semi")
+
+
+def _isolated(sought: DataFrame, classes: DataFrame, radius: int) -> DataFrame:
+    """Those of some classes' signatures that have no other class within the radius.
+
+    The classes are dealt into blocks at random. Each pass scans more blocks than the one before,
+    for just the signatures that are still alone, so a search ends soon after its first hit. A task
+    holds one block and about as many of the sought.
+    """
+    blocks, scanned = math.ceil(classes.count() / _WIDE_BLOCK_ROWS), 0
+    dealt = classes.select("signature", F.pmod(F.xxhash64("signature"), blocks).alias("block"))
+
+    def with_neighbour(cell: pa.Table) -> pa.Table:
+        asked, known = (cell.filter(pc.field("is_sought") == side) for side in (True, False))
+        others = known["signature"].to_numpy().view(np.uint64)
+        values = asked["signature"].to_numpy().view(np.uint64)
+        # A signature's distance of 0 from itself wraps around to 255.
+        hits = [(np.bitwise_count(others ^ value) - 1 < radius).any() for value in values]
+        return asked.select(["signature"]).filter(np.array(hits, bool))
+
+    while scanned < blocks and (lots := math.ceil(sought.count() / _WIDE_BLOCK_ROWS)):
+        first, scanned = scanned, min(blocks, _FIRST_BLOCKS * (scanned + 1))
+        asked = sought.select(
+            "signature",
+            F.explode(F.sequence(F.lit(first), F.lit(scanned - 1))).alias("block"),
+            F.pmod(F.hash("signature"), lots).alias("lot"),
+            F.lit(True).alias("is_sought"),
+        )
+        known = dealt.where(F.col("block").between(first, scanned - 1)).select(
+            "*", F.explode(F.sequence(F.lit(0), F.lit(lots - 1))), F.lit(False)
+        )
+        cells = asked.union(known).groupBy("block", "lot")
+        sought = stored(sought.subtract(cells.applyInArrow(with_neighbour, "signature long")))
+    return sought
 
 
 def _search_tables(
@@ -121,33 +181,24 @@ def _search_tables(
     return signed, classes, linking.compare_cells(cells, partial(_find_links, radius, masks))
 
 
-def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The texts travel compressed, as Spark's own shuffle compression saves little of prose."""
-
-    def pack(text: bytes) -> bytes:
-        return len(text).to_bytes(8) + pa.compress(text, "zstd", asbytes=True)
-
-    def unpack(packed: bytes) -> bytes:
-        return pa.decompress(packed[8:], int.from_bytes(packed[:8]), "zstd", asbytes=True)
-
-    spark = docs.sparkSession
-    packed = docs.select("doc_id", text_udf(spark, pack, "binary")("text").alias("text"))
-    wanted = packed.join(ids, "doc_id", "left_semi")
-    return stored(wanted.withColumn("text", text_udf(spark, unpack, "string")("text")))
+def _fingerprints(texts: pa.Array) -> pa.Array:
+    return pa.array(np.concatenate([_vote(step) for step in in_steps(texts)]))
 
 
-def _fingerprint(text: bytes) -> int:
-    terms = Counter(text.lower().split())
-    hashes = hash_all(terms).astype("<u8", copy=False)
-    _, count_bits = np.frexp(np.fromiter(terms.values(), np.float64, len(terms)))
-    lengths = np.fromiter(map(len, terms), np.float64, len(terms))
+def _vote(texts: pa.Array) -> np.ndarray:
+    words, size = Words(texts), len(texts)
+    owners = np.repeat(np.arange(size) << 32, np.diff(words.bounds))
+    distinct, counts = np.unique(owners | words.terms, return_counts=True)
+    owners, terms = distinct >> 32, distinct & 0xFFFFFFFF
     # The weights are whole numbers, so their sums are exact in any order.
-    weights = count_bits * np.minimum(lengths, _FULL_WEIGHT_BYTES)
-    in_favour = np.zeros(BITS)
-    for start in range(0, len(terms), _TERMS_PER_STEP):
-        step = slice(start, start + _TERMS_PER_STEP)
-        in_favour += weights[step] @ np.unpackbits(hashes[step].view(np.uint8)).reshape(-1, BITS)
-    return int(np.packbits(2 * in_favour > weights.sum()).view("<i8")[0])
+    weights = np.frexp(counts)[1] * np.minimum(words.lengths, float(_FULL_WEIGHT_BYTES))[terms]
+    # The votes for a byte are added up by its value first, and only then spread over its bits.
+    slots, in_favour = owners * 256, []
+    for byte in words.hashes.astype("<u8").view(np.uint8).reshape(-1, BITS // 8).T.copy():
+        by_value = np.bincount(slots + byte[terms], weights, size * 256).reshape(size, 256)
+        in_favour.append(by_value @ _BITS_OF_BYTE)
+    carried = 2 * np.hstack(in_favour) > np.bincount(owners, weights, size)[:, None]
+    return np.packbits(carried).view("<i8")
 
 
 def _table_masks(radius: int, parts: int) -> list[int]:

@@ -2,7 +2,7 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from importlib import resources
 from importlib.resources.abc import Traversable
 
@@ -26,14 +26,20 @@ _supplied_applications: set[str] = set()
 
 
 def text_udf(
-    spark: SparkSession, compute: Callable[[bytes], object], returns: str
+    spark: SparkSession,
+    compute: Callable[..., object],
+    returns: str,
+    read: Callable[[pa.Array], Iterable] | None = None,
 ) -> Callable[..., Column]:
-    """Make a column function of ``compute``, which takes a text's UTF-8 bytes (null: none)."""
+    """Make a column function of ``compute``, which takes a text's UTF-8 bytes (null: none).
+
+    With ``read``, it takes what that gives for each text of a batch instead.
+    """
     prepare_workers(spark)
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
     def over_texts(texts: pa.Array) -> pa.Array:
-        return pa.array([compute(text) for text in utf8(texts)], arrow_type)
+        return pa.array([compute(text) for text in (read or utf8)(texts)], arrow_type)
 
     return F.arrow_udf(over_texts, returns)
 
