@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from tests.comparing import assert_rows
 from tests.llm import texts
 from tests.llm.texts import ODD_TEXTS, corpus, edited, link_every_pair, prose, words_of
+from tillwise.llm import linking
 from tillwise.llm.jaccard import drop_near_duplicates, jaccard_join
 from tillwise.llm.prefix_tree import similar_sets
 from tillwise.llm.shingles import ShingleOrder
@@ -78,6 +79,25 @@ def test_links_and_components_match_brute_force_for_any_block_size(scattered, n,
     )
 
 
+def test_passes_share_out_the_cells_of_one_large_group_and_lose_no_link(spark, monkeypatch):
+    rng = random.Random(9)
+    base = prose(rng, 150)
+    rows = [(key, edited(rng, base, rng.randint(1, 3))) for key in range(60)]
+    shuffled, compare_cells = [], linking.compare_cells
+
+    def counting(members, find_links):
+        shuffled.append(members.count())
+        return compare_cells(members, find_links)
+
+    monkeypatch.setattr(linking, "compare_cells", counting)
+    found = jaccard_join(corpus(spark, rows), block_shingles=2500, passes=3)
+    sets = [(key, shingles(text, 5)) for key, text in rows]
+    expected = link_every_pair(sets, lambda a, b: are_similar(a, b, Fraction("0.8")))
+    assert_rows(found.drop("n_shingles"), expected)
+    # Prefixes and whole sets are each compared in three turns.
+    assert max(shuffled) < sum(shuffled) / 3
+
+
 def test_a_pair_exactly_on_the_threshold_links_even_if_very_long(spark):
     words = [f"w{n}" for n in range(100_002)]
     rows = enumerate(" ".join(part) for part in (words, words[:90_002], words[-90_001:]))

@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.functions.columns import ColumnOrName
 from tillwise.llm import linking
 from tillwise.llm.corpus import stored, stored_table, stores_result, unused_name
 from tillwise.llm.prefix_tree import similar_sets
@@ -54,7 +55,7 @@ def jaccard_join(
     exact fractions. Shingles are told apart by 56-bit hashes. ``component_id`` is the smallest id
     that links lead to. A task compares two blocks of about ``block_shingles`` shingles at a time;
     the result does not depend on that. Nor does it depend on the number of ``passes`` in which the
-    shingles and the texts are shuffled; more of them need less disk at a time.
+    shingles, the texts and the cells are shuffled; more of them need less disk at a time.
 
     ``screen`` may narrow the candidates before they are compared in full. It gets rows with a
     ``doc_id`` and the ``root`` id of the candidates around it, and returns those to keep.
@@ -77,7 +78,7 @@ def jaccard_join(
     classes = linking.copy_classes(signed, "n_shingles")
     members = _with_blocks(_route(summaries, classes, passes), block_shingles)
     prefixes = summaries.select("signature", F.col("prefix").alias("tokens"))
-    hopeful = _walk_trees(members, prefixes, least)
+    hopeful = _walk_trees(members, prefixes, least, passes)
     table.discard()
     if screen:
         hopeful = screen(hopeful)
@@ -87,7 +88,7 @@ def jaccard_join(
     spell_out = text_udf(spark, partial(_spell_out, order), _WHOLE_SET, word_hashes)
     texts = (part.join(survivors, "doc_id", "left_semi") for part in _parts(docs, "doc_id", passes))
     sets = stack(stored(part.select(spell_out("text").alias("s")).select("s.*")) for part in texts)
-    tallies = _walk_trees(_with_blocks(survivors, block_shingles), sets, least)
+    tallies = _walk_trees(_with_blocks(survivors, block_shingles), sets, least, passes)
     return linking.with_components(signed, classes, tallies).drop("signature")
 
 
@@ -104,7 +105,7 @@ def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8) ->
     return docs.where("doc_id is null").unionByName(firsts)
 
 
-def _parts(rows: DataFrame, key: str, parts: int) -> list[DataFrame]:
+def _parts(rows: DataFrame, key: ColumnOrName, parts: int) -> list[DataFrame]:
     """The rows, dealt out by a hash of their key."""
     return [rows.where(F.pmod(F.xxhash64(key), parts) == part) for part in range(parts)]
 
@@ -148,9 +149,11 @@ def _with_blocks(routed: DataFrame, block_shingles: int) -> DataFrame:
     return members.join(stored(groups.where("has_work").drop("has_work")), "group")
 
 
-def _walk_trees(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _walk_trees(members: DataFrame, sets: DataFrame, threshold: Fraction, passes: int) -> DataFrame:
+    """The tallies of all cells. A set is copied to each of its cells, so they are taken in turns."""
     cells = linking.spread_over_cells(members.join(sets.dropDuplicates(["signature"]), "signature"))
-    return linking.compare_cells(cells, partial(_find_links, threshold))
+    turns = _parts(cells, F.struct("group", "cell"), passes)
+    return stack(linking.compare_cells(turn, partial(_find_links, threshold)) for turn in turns)
 
 
 def _summarise(order: ShingleOrder, threshold: Fraction, words: np.ndarray) -> tuple:

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tillwise.llm.corpus import stored_table
 from tillwise.llm.words import word_hashes
 from tillwise.llm.workers import HASH_MULTIPLIER, prepare_workers
 
@@ -38,8 +39,11 @@ class ShingleOrder:
         prepare_workers(docs.sparkSession)
         counted = docs.select("text").mapInArrow(lambda texts: _count(texts, n), _STRIPE_SCHEMA)
         counts = np.zeros((_STRIPES, 2 * _SLOTS // _STRIPES), np.int64)
-        for stripe, sums in counted.repartition("stripe").mapInArrow(_add, _STRIPE_SCHEMA).collect():
+        # Storing the sums frees the shuffle files, which hold the counters of every task.
+        added = stored_table(counted.repartition("stripe").mapInArrow(_add, _STRIPE_SCHEMA))
+        for stripe, sums in added.rows.collect():
             counts[stripe] = np.frombuffer(sums, np.int64)
+        added.discard()
         words, shingles = counts.reshape(2, _SLOTS)
 
         def rarity(count: np.ndarray) -> np.ndarray:
