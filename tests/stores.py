@@ -76,6 +76,39 @@ GOLDEN = {
     ],
 }
 
+# The same with rows that come twice, keys that are null or lead nowhere, and missing values.
+REPEATING = {
+    "customers": [
+        *GOLDEN["customers"],
+        GOLDEN["customers"][0],
+        ("C7", None, None, None, None, None),
+        (None, "Gil", None, "2024-01-05", "West", None),
+    ],
+    "products": [
+        *GOLDEN["products"],
+        GOLDEN["products"][0],
+        ("SKU2", "Beta Footwear", "Sports", "Footwear", 10.10, 8),
+        ("SKU5", None, None, None, None, None),
+    ],
+    "orders": [
+        *GOLDEN["orders"],
+        GOLDEN["orders"][0],
+        ("O03", "C3", "2024-03-01", "Shipped", 0),
+        ("O20", "C7", None, "Shipped", 0),
+        ("O21", None, "2024-06-01", "Shipped", 0),
+        ("O22", "C99", "2024-07-01", "Shipped", 0),
+        (None, "C2", "2024-01-21", "Shipped", 0),
+    ],
+    "order_items": [
+        *GOLDEN["order_items"],
+        GOLDEN["order_items"][0],
+        ("I20", "O20", "SKU5", None, 5, 0),
+        ("I21", "O21", None, 1, 5, 0),
+        ("I22", "O22", "SKU3", 2, None, 0),
+        ("I23", None, "SKU1", 1, 100, 0),
+    ],
+}
+
 AWKWARD_TEXTS = (
     *("", " ", "  padded ", "a,b", 'say "hi"', '"', '""', '"quoted"', "back\\slash", "ends\\"),
     *('\\"', "two\nlines", "dos\r\nlines", "mac\rlines", "\n", "ends\r", "#hash", "tab\there"),
@@ -266,3 +299,11 @@ class AwkwardShop:
                     broken = ("", "  ", line + ",x", line[:9], line + '"', '"' + line, f'x"y{line}')
                     yield table, file_name, line_no, self._any(*[line] * 30, *broken)
         yield "returns", "returns.csv", 2, "not,one,of,the,tables"
+
+
+def busy_tables(orders: int) -> dict[str, list]:
+    """The few golden customers and products, with many completed orders of one line each."""
+    return GOLDEN | {
+        "orders": [(f"O{n}", f"C{n % 6 + 1}", "2024-04-20", "Shipped", 0) for n in range(orders)],
+        "order_items": [(f"I{n}", f"O{n}", f"SKU{n % 4 + 1}", 1, 10, 0) for n in range(orders)],
+    }

sql_report_run: share the joins of orders and lines between reports

Symptom: The eight core SQL reports shuffled about twelve times the size of the store.
Evidence: Six statements each shuffled orders and their lines for the same join, and together wrote 589 of the 622 MB shuffled on a 0.05 GB store.
Fix: A WITH step marked /* materialized */ is stored once per run for all files that have it. The reports now start from shared totals per buyer, month and product, go back to the lines only for the keys behind distinct orders, and score RFM against quartile cuts on the stored buyers. Each file still runs alone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1842 -> 1336 s, shuffle 6.65 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 1.61 GB, longest task 6 -> 15 s, peak JVM execution memory of a task 206 -> 227 MB; at 6 GB of input CPU 9804 -> 6833 s, shuffle 50.36 -> 28.98 GB, spill 0.00 -> 0.00 GB, read 11.47 -> 9.61 GB, longest task 4 -> 14 s, peak JVM execution memory of a task 503 -> 671 MB; with hot keys, at 1 GB of input CPU 1969 -> 1420 s, shuffle 6.37 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 1.54 GB, longest task 6 -> 12 s, peak JVM execution memory of a task 206 -> 227 MB.

@@ -1,15 +1,21 @@
 -- Revenue per month, and its growth over the nearest earlier month that had sales.
 -- DIV cuts a quotient off after three places, so that ROUND is the only rounding.
 WITH order_values AS (
-  SELECT order_id, sum(quantity * unit_price * (1 - discount)) AS value
-  FROM order_items
+  SELECT order_id, sum(value) AS value, count(value) AS priced_lines
+  FROM (SELECT order_id, quantity * unit_price * (1 - discount) AS value FROM order_items)
   GROUP BY order_id
 ),
+-- One row per month and one per buyer, for the monthly, regional and RFM reports.
+sales AS /* materialized */ (
+  SELECT
+    month, customer_id, count(*) AS orders, max(order_date) AS last_order,
+    sum(value) AS value, sum(priced_lines) AS priced_lines
+  FROM (SELECT *, trunc(order_date, 'month') AS month FROM orders) JOIN order_values USING (order_id)
+  WHERE status IN ('Delivered', 'Shipped')
+  GROUP BY GROUPING SETS (month, customer_id)
+),
 months AS (
-  SELECT trunc(order_date, 'month') AS month, round(sum(value), 2) AS revenue
-  FROM orders JOIN order_values USING (order_id)
-  WHERE status IN ('Delivered', 'Shipped') AND order_date IS NOT NULL
-  GROUP BY ALL
+  SELECT month, round(value, 2) AS revenue FROM sales WHERE month IS NOT NULL
 )
 SELECT
   date_format(month, 'yyyy-MM') AS year_month,

@@ -1,8 +1,11 @@
 -- The :top_n sold products with the highest catalogue margin, and the profit they made.
 -- The discount applies to the cost too, so cost is charged on the units as far as they were paid.
-WITH product_sales AS (
+
+-- One row per product, for both product rankings and the category report.
+WITH product_sales AS /* materialized */ (
   SELECT
     product_id,
+    sum(quantity) AS units,
     sum(quantity * unit_price * (1 - discount)) AS revenue,
     sum(quantity * (1 - discount)) FILTER (WHERE unit_price IS NOT NULL) AS paid_units
   FROM order_items JOIN orders USING (order_id)

@@ -1,14 +1,24 @@
-"""Analysts' own SQL, run against ``customers``, ``products``, ``orders`` and ``order_items``."""
+"""Analysts' own SQL, run against ``customers``, ``products``, ``orders`` and ``order_items``.
+
+Spark computes a step of a ``WITH`` clause anew wherever it is used. In a folder of reports, a step
+of the outermost clause that is written as ``name AS /* materialized */ (...)`` is instead stored for
+the length of the run. Files that agree up to the end of such a step, comments and spacing aside,
+share it. The mark is only a comment, so every file also runs by itself.
+"""
 
 import re
 from collections.abc import Mapping
+from contextlib import nullcontext
+from functools import partial
 from importlib import resources
 from importlib.resources.abc import Traversable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise import scratch
 from tillwise.functions.columns import total
 from tillwise.functions.sqlite import adopt_sqlite_habits
 from tillwise.operators.frames import stack
@@ -36,6 +46,12 @@ CONTROL_COLUMNS = {
 _QUOTED = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
 _COMMENT = r"--[^\n]*|/\*.*?\*/"
 _FINAL_SEMICOLON = re.compile(rf"({_QUOTED}|{_COMMENT})|;(?=(?:\s|{_COMMENT})*+\Z)", re.DOTALL)
+_SPACING = re.compile(rf"({_QUOTED})|(?:\s|{_COMMENT})+", re.DOTALL)
+_PARENTHESIS = re.compile(rf"{_QUOTED}|{_COMMENT}|[()]", re.DOTALL)
+_MARKED_STEP = re.compile(
+    rf"{_QUOTED}|{_COMMENT}|\b(?P<name>\w+)\s+AS\s*/\* materialized \*/\s*\(",
+    re.DOTALL | re.IGNORECASE,
+)
 
 
 class ReportError(RuntimeError):
@@ -66,6 +82,43 @@ class SqlConsole:
         return self._session.sql(f"({bare}\n)", args=dict(parameters or {}))
 
 
+class _ReportRun:
+    """Statements that are run together, with the steps that have been stored for them so far."""
+
+    def __init__(self, console: SqlConsole, parameters: Mapping[str, object] | None):
+        self._run = partial(console.query, parameters=parameters)
+        self._views: dict[str, str] = {}
+
+    def query(self, statement: str) -> DataFrame:
+        """The rows of one query, after storing those of its marked steps that are new."""
+        while step := _marked_step(statement):
+            end = _step_end(statement, step.end())
+            query = f"{statement[:end]} TABLE {step['name']}"
+            key = _SPACING.sub(lambda match: match[1] or " ", query).strip()
+            if key not in self._views:
+                view = f"_stored_step_{len(self._views)}"
+                scratch.materialize(self._run(query)).createTempView(view)
+                self._views[key] = view
+            stored = f"{step['name']} AS (TABLE {self._views[key]})"
+            statement = statement[: step.start()] + stored + statement[end:]
+        return self._run(statement)
+
+
+def _marked_step(statement: str) -> re.Match | None:
+    """The opening of the first step that is marked to be stored."""
+    return next((match for match in _MARKED_STEP.finditer(statement) if match["name"]), None)
+
+
+def _step_end(statement: str, start: int) -> int:
+    """The place just after the parenthesis that closes the one open at ``start``."""
+    depth = 1
+    for token in _PARENTHESIS.finditer(statement, start):
+        depth += {"(": 1, ")": -1}.get(token[0], 0)
+        if depth == 0:
+            return token.end()
+    return len(statement)
+
+
 def run_sql_reports(
     spark: SparkSession,
     store_dir: str,
@@ -83,19 +136,21 @@ def run_sql_reports(
     statements = _read_statements(spark, sql_dir)
     if not statements:
         raise FileNotFoundError(f"No .sql files in {sql_dir}")
-    console = SqlConsole(spark, store_dir, sqlite=sqlite)
-    writes = []
-    for file_name, statement in statements.items():
-        try:
-            rows = console.query(statement, parameters)
-        except PySparkException as error:
-            raise ReportError(file_name, error) from error
-        writes.append(Write(file_name.removesuffix(".sql"), rows))
+    run = _ReportRun(SqlConsole(spark, store_dir, sqlite=sqlite), parameters)
     results = TableFolder(spark, output_dir)
-    try:
-        results.publish(*writes)
-    except WriteError as error:
-        raise ReportError(f"{error.table}.sql", error.__cause__) from error
+    # A folder without marked steps also runs on a cluster that has no scratch space.
+    with scratch.scope(spark) if any(map(_marked_step, statements.values())) else nullcontext():
+        writes = []
+        for file_name, statement in statements.items():
+            try:
+                rows = run.query(statement)
+            except (PySparkException, Py4JJavaError) as error:
+                raise ReportError(file_name, error) from error
+            writes.append(Write(file_name.removesuffix(".sql"), rows))
+        try:
+            results.publish(*writes)
+        except WriteError as error:
+            raise ReportError(f"{error.table}.sql", error.__cause__) from error
     return results
 
 
