@@ -3,17 +3,29 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, rows_of
-from tests.stores import AWKWARD_TEXTS, GOLDEN, csv_text, frame, make_shop, write_files, write_store
+from tests.counters import counted
+from tests.stores import (
+    AWKWARD_TEXTS,
+    GOLDEN,
+    REPEATING,
+    csv_text,
+    frame,
+    make_shop,
+    write_files,
+    write_store,
+)
 from tillwise import read_shop
 from tillwise.cli import main
 from tillwise.model import SCHEMAS
 from tillwise.plans import exports, layout, load
 from tillwise.queries.campaigns import win_back_audience
+from tillwise.reports import quality
 from tillwise.sources import csv_files, csv_records
 from tillwise.sources.csv_headers import HeadedFiles
-from tillwise.sources.tables import TableFolder
+from tillwise.sources.tables import TableFolder, WriteError
 
 REASONS = {
     ("orders", "O1,C1,2024-02-29,Shipped,-0.5"): None,
@@ -157,6 +169,56 @@ def test_reordered_records_are_quoted_only_where_needed_until_quarantined(spark,
     assert_rows(quarantine.select("line_text"), [('"P1","again","","","",""',)])
 
 
+def test_a_load_by_header_does_not_reread_its_rows_for_each_figure(spark, store, tmp_path):
+    records = [f"I{n},O{n},P1,1,2,0" for n in range(2000)]
+    source = write_files(tmp_path / "csv", {"order_items.csv": csv_text("order_items", *records)})
+    with counted(spark) as work:
+        profile = load.load_csv_by_header(spark, source, store)
+    assert 0 < work["rows_read"] < 6.5 * len(records)
+    with counted(spark) as work:
+        profile.collect()
+    # One scan for each of the three ids, and one for all numbers and their totals.
+    assert work["rows_read"] == 4 * len(records)
+
+
+def test_a_profile_counts_repeated_keys_nulls_and_empty_texts(spark):
+    blank = [("", "", None, None, "", "West")]
+    shop = make_shop(spark, **REPEATING | {"customers": REPEATING["customers"] + blank, "products": []})
+    expected = []
+    for table, rows in shop.tables().items():
+        for name, values in rows.toArrow().to_pydict().items():
+            filled = [value for value in values if value is not None]
+            chars = sum(map(len, filled)) if dict(rows.dtypes)[name] == "string" else None
+            expected.append((table, name, len(values), values.count(None), len(set(filled)), chars))
+    assert_rows(quality.column_profile(shop), expected)
+    for table, name, total in quality.column_totals(shop).collect():
+        assert total == sum(filter(None, shop.tables()[table].toArrow()[name].to_pylist()))
+
+
+def test_records_are_counted_per_table_even_if_none_is_accepted(scattered, store, tmp_path):
+    files = {
+        "customers.csv": "customer_id\n",
+        "products.csv": "product_id,price\n,1\nP1,cheap\n",
+        "orders.csv": "order_id\nO1\nO1\nO2\n",
+        "order_items.csv": "order_item_id\nI1\n",
+    }
+    load.load_csv_by_header(scattered, write_files(tmp_path / "csv", files), store)
+    tables = TableFolder(scattered, store)
+    counts = [("products", 2, 2, 0), ("orders", 3, 1, 0), ("order_items", 1, 0, 0)]
+    assert_rows(tables.read("record_counts"), counts)
+    reasons = [("products", "missing_key"), ("products", "bad_value"), ("orders", "repeated_key")]
+    assert_rows(tables.read("quarantine").select("table_name", "reason"), reasons)
+
+
+def test_a_load_that_fails_at_its_quarantine_changes_nothing(spark, golden, source, store, monkeypatch):
+    load.load_tables(golden, store)
+    failing = spark.range(1).select(F.raise_error("stopped").cast("string").alias("reason"))
+    monkeypatch.setattr(csv_records, "quarantined", lambda records: failing)
+    with pytest.raises(WriteError, match="quarantine"):
+        load.load_csv_export(spark, source, store)
+    assert_rows(read_shop(spark, store).orders, rows_of(golden.orders))
+
+
 def test_a_strict_load_with_a_repeated_key_changes_nothing(spark, golden, source, store):
     load.load_tables(golden, store)
     with pytest.raises(load.LoadRefused, match="orders 'O1'"):

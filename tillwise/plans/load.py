@@ -12,7 +12,7 @@ refused.
 import logging
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise import scratch
@@ -35,6 +35,8 @@ _EXAMPLES = 5
 # The digests of the exports in a store, so that one loaded again is not reported on again.
 _SOURCES = "loaded_sources"
 
+_RECORD_COUNTS = "table_name string, records long, rejected long, refused long"
+
 log = logging.getLogger(__name__)
 
 
@@ -210,25 +212,44 @@ def _publish_records(
     notes: dict,
     rejected_text: Column | None = None,
 ) -> None:
-    counts = records.groupBy("table_name").agg(
-        F.count("*").alias("records"),
-        F.count("reason").alias("rejected"),
-        F.count_if(F.col("reason") == csv_records.KEY_TAKEN).alias("refused"),
-    )
-    tables = {name: csv_records.accepted_rows(records, name) for name in SCHEMAS}
+    counts = _prepare_tables(store, records, append)
+    tables = {}
     if store.read_or_empty(_SOURCES, "digest string").where(F.col("digest") == source).isEmpty():
         tables |= file_findings
-        tables["quarantine"] = csv_records.quarantined(records)
+        faulty = F.col("table_name").isin([name for name, _, rejected, _ in counts if rejected])
+        tables["quarantine"] = csv_records.quarantined(records.where(faulty))
         if rejected_text is not None:
             tables["quarantine"] = tables["quarantine"].withColumn("line_text", rejected_text)
         tables[_SOURCES] = literal_rows(store.spark, [[source]], "digest string")
     writes = (Write(name, rows, append) for name, rows in tables.items())
-    store.publish(*writes, Write("record_counts", counts), **notes)
+    record_counts = literal_rows(store.spark, counts, _RECORD_COUNTS)
+    store.publish(*writes, Write("record_counts", record_counts), **notes)
     for name in file_findings:
         if name in store and (examples := store.read(name).take(_EXAMPLES)):
             log.warning("See table %s for: %s", name, ", ".join(file for _, file, *_ in examples))
 
 
+def _prepare_tables(store: TableFolder, records: DataFrame, append: bool) -> list[tuple]:
+    """Write the accepted records for the next ``publish``, and count all records on the way.
+
+    Returns a row of ``_RECORD_COUNTS`` for each table that has any.
+    """
+    observations = {name: Observation() for name in SCHEMAS}
+
+    def write(name: str) -> Write:
+        counted = records.where(F.col("table_name") == name).observe(
+            observations[name],
+            F.count("*").alias("records"),
+            F.count("reason").alias("rejected"),
+            F.count_if(F.col("reason") == csv_records.KEY_TAKEN).alias("refused"),
+        )
+        return Write(name, csv_records.accepted_rows(counted, name), append)
+
+    store.prepare(*map(write, SCHEMAS))
+    counts = ((name, observation.get) for name, observation in observations.items())
+    return [(name, n["records"], n["rejected"], n["refused"]) for name, n in counts if n["records"]]
+
+
 def _control_figures(store: TableFolder, table: str) -> DataFrame:
     columns = SCHEMAS[table].names
     filled = sum(F.count(column) for column in columns)

@@ -4,9 +4,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StringType
 
-from tillwise.functions.columns import total
+from tillwise.functions.columns import first_match, total
 from tillwise.functions.dates import month_start, year_month
 from tillwise.functions.money import EXACT, cents, line_revenue
 from tillwise.model import FOREIGN_KEYS, SCHEMAS, STATUSES, Shop, primary_key
@@ -119,11 +119,32 @@ def orphan_keys(shop: Shop) -> DataFrame:
     return stack(check(child, parent) for child, parent in FOREIGN_KEYS)
 
 
+def _few_valued_columns(table: str) -> list[str]:
+    """A table's labels, dates and numbers, whose values repeat as it grows."""
+    labels = LABEL_COLUMNS.get(table, ())
+    return [c.name for c in SCHEMAS[table] if c.name in labels or c.dataType != StringType()]
+
+
+def _frequencies(rows: DataFrame, names: list[str]) -> DataFrame:
+    """The ``count`` of each value of each of some columns, from one scan.
+
+    A row holds its value in the column that ``column_name`` names, and null in the others.
+    """
+    sets = [[name] for name in names]
+    grouped = rows.groupingSets(sets, *names) if len(names) > 1 else rows.groupBy(*names)
+    counted = first_match(((F.grouping(name) == 0, name) for name in names[1:]), default=names[0])
+    return grouped.agg(counted.alias("column_name"), F.count("*").alias("count"))
+
+
 def column_totals(shop: Shop) -> DataFrame:
-    """The exact ``total`` of every numeric column; 0 if it has no values."""
+    """The exact ``total`` of every numeric column; 0 if it has no values.
+
+    It starts from the same counts as ``column_profile``, so a query with both takes them once.
+    """
 
     def totals(table: str, rows: DataFrame, names: list[str]) -> DataFrame:
-        sums = rows.agg(*(total(name).cast(EXACT).alias(name) for name in names))
+        counts = _frequencies(rows, _few_valued_columns(table))
+        sums = counts.agg(*(total(F.col(n) * F.col("count")).cast(EXACT).alias(n) for n in names))
         return sums.unpivot(F.lit(table).alias("table_name"), names, "column_name", "total")
 
     return stack(
@@ -138,15 +159,20 @@ def column_profile(shop: Shop) -> DataFrame:
     column = ["table_name", "column_name"]
 
     # Values are counted in their own type, so only the different ones are turned into text.
-    def count_values(table: str, rows: DataFrame, name: str) -> DataFrame:
-        counts = rows.groupBy(F.col(name).alias("value")).count()
-        labelled = counts.select(F.lit(table), F.lit(name), F.col("value").cast("string"), "count")
+    def count_values(table: str, rows: DataFrame, names: list[str]) -> DataFrame:
+        value = F.coalesce(*(F.col(name).cast("string") for name in names))
+        labelled = _frequencies(rows, names).select(F.lit(table), "column_name", value, "count")
         return labelled.toDF(*column, "value", "count")
 
+    # Ids and free text may differ in every row, so no task has to remember two such columns.
+    def scans(table: str) -> list[list[str]]:
+        together = _few_valued_columns(table)
+        return [together, *([name] for name in SCHEMAS[table].names if name not in together)]
+
     counted = stack(
-        count_values(table, rows, name)
+        count_values(table, rows, names)
         for table, rows in shop.tables().items()
-        for name in SCHEMAS[table].names
+        for names in scans(table)
     )
     measured = counted.groupBy(*column).agg(
         F.sum("count").alias("row_count"),

@@ -172,6 +172,12 @@ class TableFolder:
         draft.move_to(self._manifest_path(number))
         self._adopt(manifest)
 
+    def prepare(self, *writes: Write) -> None:
+        """Run the writes side by side now, and have the next ``publish`` make them visible."""
+        version = f"{_VERSION}={self._number + 1:010d}-{uuid.uuid4().hex[:8]}"
+        entries = map_concurrently(self.spark, lambda write: self._run(write, version), writes)
+        self._tables = self._tables | {write.table: entry for write, entry in zip(writes, entries)}
+
     def start_over(self) -> None:
         """Have the next ``publish`` leave out all tables and notes published so far."""
         self._tables, self.notes = {}, {}
