@@ -12,7 +12,18 @@ import pytest
 from pyspark.errors import ParseException
 
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
-from tests.stores import GOLDEN, arrow_table, csv_text, event, frame, write_files, write_store
+from tests.counters import counted
+from tests.stores import (
+    GOLDEN,
+    REPEATING,
+    arrow_table,
+    busy_tables,
+    csv_text,
+    event,
+    frame,
+    write_files,
+    write_store,
+)
 from tillwise import SalesFilter, read_shop
 from tillwise.cli import main
 from tillwise.functions.money import as_doubles
@@ -29,6 +40,8 @@ EXPORT = {
     "order_items.csv": csv_text("order_items", "I1,O1,P1,2,10,0.5"),
 }
 
+REPEAT_REPORTS = ("repeat_purchase_rate", "repeat_buyer_split", "order_frequency_distribution")
+
 
 def test_every_written_report_matches_its_sql(spark, awkward_store, tmp_path):
     analysis.run_analysis(spark, awkward_store, str(tmp_path), AS_OF)
@@ -40,6 +53,24 @@ def test_every_written_report_matches_its_sql(spark, awkward_store, tmp_path):
     assert totals == sorted(totals, reverse=True)
 
 
+def test_the_reports_on_repeat_buying_share_one_scan_of_the_orders(spark, tmp_path):
+    tables = busy_tables(orders=3000) | {"order_items": busy_tables(orders=6)["order_items"]}
+    store = write_store(tmp_path / "store", **tables)
+    with counted(spark) as work:
+        analysis.run_analysis(spark, store, str(tmp_path / "reports"), AS_OF)
+    # The other scans are for order totals, products, categories and cohorts.
+    assert 0 < work["rows_read"] < 5.5 * len(tables["orders"])
+
+
+@pytest.mark.parametrize("tables", [REPEATING, {}], ids=["repeating", "empty"])
+def test_repeat_buying_is_reported_for_repeated_null_and_no_rows(spark, tmp_path, tables):
+    store = write_store(tmp_path / "store", **tables)
+    reports = TableFolder(spark, str(tmp_path / "reports"))
+    analysis.publish_reports(read_shop(spark, store), reports, AS_OF, REPEAT_REPORTS)
+    for name in REPEAT_REPORTS:
+        assert_matches_sql(as_doubles(reports.read(name)), name, store)
+
+
 def test_the_analysis_refuses_a_store_that_lacks_a_column(spark, tmp_path):
     store = write_store(tmp_path / "store", **GOLDEN)
     orders = arrow_table("orders", GOLDEN["orders"]).drop_columns("status")

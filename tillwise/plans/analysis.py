@@ -54,7 +54,8 @@ def publish_reports(
     **notes,
 ) -> None:
     """Replace the named reports, by default all, in one step."""
-    with scratch.scope(shop.spark), _cached(sales.sold_orders(shop), sales.product_sales(shop)):
+    shared = sales.sold_orders(shop), sales.product_sales(shop), buyers.buyers_by_order_count(shop)
+    with scratch.scope(shop.spark), _cached(*shared):
         reports = _build_reports(shop, as_of)
         folder.publish(*(Write(name, reports[name]) for name in names or reports), **notes)
 
@@ -78,6 +79,7 @@ def _build_reports(shop: Shop, as_of: date | None) -> dict[str, DataFrame]:
         lambda: scratch.materialize(cohorts.cohort_retention(shop)),
         lambda: rfm.rfm_segments(shop, as_of),
     )
+    counts = buyers.buyers_by_order_count(shop)
     return {
         "revenue_by_category": revenue.revenue_by_category(shop),
         "revenue_by_region": revenue.revenue_by_region(shop),
@@ -85,8 +87,8 @@ def _build_reports(shop: Shop, as_of: date | None) -> dict[str, DataFrame]:
         "top_products_by_margin": products.top_products_by_margin(shop),
         "rfm_segments": segments.orderBy(F.desc("rfm_total"), "customer_id"),
         "rfm_segment_summary": rfm.rfm_segment_summary(segments),
-        "repeat_purchase_rate": buyers.repeat_purchase_rate(shop),
-        "repeat_buyer_split": buyers.repeat_buyer_split(shop),
+        "repeat_purchase_rate": buyers.repeat_purchase_rate(shop, counts),
+        "repeat_buyer_split": buyers.repeat_buyer_split(shop, counts),
         "order_frequency_distribution": buyers.order_frequency_distribution(shop),
         "monthly_revenue_growth": monthly,
         "monthly_trend_flags": revenue.monthly_trend_flags(monthly),

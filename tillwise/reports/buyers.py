@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.functions.columns import total
 from tillwise.functions.dates import days_since, month_start, year_month
 from tillwise.functions.money import percent, ratio
 from tillwise.model import Shop
@@ -28,23 +29,37 @@ def _purchases(shop: Shop) -> DataFrame:
     return orders.select("customer_id", F.col("order_date").alias("day"))
 
 
-def repeat_purchase_rate(shop: Shop) -> DataFrame:
-    """One row: the share of buyers who ordered more than once, and mean and largest counts."""
-    buyers, repeaters = F.count("*"), F.count_if(F.col("order_count") > 1)
-    return _order_counts(shop).agg(
+def buyers_by_order_count(shop: Shop) -> DataFrame:
+    """``num_customers`` per ``order_count``, from which the reports on repeat buying follow.
+
+    It stays small: a billion orders make fewer than 45,000 different counts.
+    """
+    return _order_counts(shop).groupBy("order_count").agg(F.count("*").alias("num_customers"))
+
+
+def repeat_purchase_rate(shop: Shop, counts: DataFrame | None = None) -> DataFrame:
+    """One row: the share of buyers who ordered more than once, and mean and largest counts.
+
+    A caller that already has the shop's ``buyers_by_order_count`` can pass it as ``counts``.
+    """
+    if counts is None:
+        counts = _order_counts(shop).withColumn("num_customers", F.lit(1))
+    orders, customers = F.col("order_count"), F.col("num_customers")
+    buyers, repeaters = total(customers), total(F.when(orders > 1, customers))
+    return counts.agg(
         buyers.alias("total_customers_with_orders"),
         repeaters.alias("repeat_customers"),
         percent(repeaters, buyers).alias("repeat_purchase_rate_pct"),
-        ratio(F.sum("order_count"), buyers).alias("avg_orders_per_customer"),
+        ratio(F.sum(orders * customers), buyers).alias("avg_orders_per_customer"),
         F.max("order_count").alias("max_orders_single_customer"),
     )
 
 
-def repeat_buyer_split(shop: Shop) -> DataFrame:
+def repeat_buyer_split(shop: Shop, counts: DataFrame | None = None) -> DataFrame:
     """Two rows, repeat buyers and one-time buyers, with their shares."""
     buyers, repeaters = F.col("total_customers_with_orders"), F.col("repeat_customers")
     kinds = F.create_map(F.lit("Repeat Buyers"), repeaters, F.lit("One-Time"), buyers - repeaters)
-    split = repeat_purchase_rate(shop).select(
+    split = repeat_purchase_rate(shop, counts).select(
         buyers, F.explode(kinds).alias("buyer_type", "customers")
     )
     share = percent("customers", buyers, 1, half_even=True)
@@ -53,11 +68,10 @@ def repeat_buyer_split(shop: Shop) -> DataFrame:
 
 def order_frequency_distribution(shop: Shop, max_orders: int | None = None) -> DataFrame:
     """Buyers per number of orders. ``max_orders`` cuts off the tail, as for a chart."""
-    counts = _order_counts(shop)
+    counts = buyers_by_order_count(shop)
     if max_orders is not None:
         counts = counts.where(F.col("order_count") <= max_orders)
-    buyers = counts.groupBy("order_count").agg(F.count("*").alias("num_customers"))
-    return buyers.orderBy("order_count")
+    return counts.orderBy("order_count")
 
 
 def monthly_buyer_movement(shop: Shop) -> DataFrame:
